@@ -1,12 +1,13 @@
 """This package's exact queries restated as plain DuckDB SQL; the tests compare the two."""
 
-from caseload.functions.duckdb_sql import hours_sql, label_sql, stamp_sql
+from caseload.functions.duckdb_sql import hours_sql, label_sql, stamp_sql, whole_seconds_sql
 from caseload.models.duckdb_sql import (
     ENRICH_REQUESTS_SQL,
     KNOWN_OUTCOMES_SQL,
     RESOLUTION_TIME_SQL,
     STAGE_REQUESTS_SQL,
 )
+from caseload.quality.duckdb_sql import PARSE_TIMES_TO_UTC_SQL
 
 REQUEST_STATUS_HISTORY_SQL = f"""
 WITH versions AS (
@@ -76,3 +77,31 @@ SELECT *, product(1 - n_closed / n_at_risk) OVER (PARTITION BY agency ORDER BY a
           AS share_unresolved
 FROM steps
 """
+
+# Below: the exact figures that incidents and previews are tested against.
+
+INCIDENT_LINKS_SQL = f"""
+WITH reports AS (
+    FROM ({STAGE_REQUESTS_SQL})
+    WHERE latitude != 0 AND longitude != 0 AND complaint_type != 'Unspecified'
+)
+SELECT a.unique_key AS one, b.unique_key AS other
+FROM reports a JOIN reports b USING (complaint_type)
+WHERE abs(a.latitude - b.latitude) <= 5e-4 AND abs(a.longitude - b.longitude) <= 5e-4
+  AND b.created_at_utc BETWEEN a.created_at_utc AND a.created_at_utc + INTERVAL 60 MINUTE
+"""
+
+PUBLICATION_LAGS_SQL = f"""
+SELECT period, list(lag ORDER BY lag) AS hours
+FROM (SELECT unnest([created_at::date::varchar, '(all)']) AS period,
+             {whole_seconds_sql("created_at_utc", "published_at_utc")} / 3600 AS lag
+      FROM ({PARSE_TIMES_TO_UTC_SQL}))
+WHERE lag IS NOT NULL GROUP BY period
+"""
+
+KEYS_PER_RUN_SQL = """
+SELECT run_id, count(*) AS n_rows, count(DISTINCT unique_key) AS n_keys,
+       (SELECT count(DISTINCT unique_key) FROM landed_pages WHERE run_id <= this.run_id)
+           AS n_keys_so_far
+FROM landed_pages this GROUP BY run_id ORDER BY run_id
+"""

@@ -67,7 +67,7 @@ def closed_only_bias(enriched: DataFrame, min_age_days: int = COHORT_MIN_AGE_DAY
     medians = order_statistics(
         aggregate(durations, durations.columns, frequency="count(*)"),
         ["agency", "population"],
-        ranks={"median": nearest_rank(0.5)},
+        ranks={"median": nearest_rank(50)},
         counts={"n_open": "value IS NULL"},
     )
 

@@ -20,8 +20,12 @@ def one_of(text: str, values: Iterable[str]) -> str:
 
 
 def trimmed(text: str) -> str:
-    """The text without outer space separators; Spark's plain `trim` knows only U+0020."""
-    return f"btrim({text}, '{SPACE_SEPARATORS}')"
+    """The text without outer space separators.
+
+    Spark's plain `trim` knows only U+0020. That is enough for ASCII text, and much faster.
+    """
+    is_ascii = f"length({text}) = octet_length({text})"
+    return f"if({is_ascii}, trim({text}), btrim({text}, '{SPACE_SEPARATORS}'))"
 
 
 def upper_trimmed(text: str) -> str:

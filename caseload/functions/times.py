@@ -15,6 +15,7 @@ _TIME_SHAPE = r"^\s*+\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+)?+)?
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _YEAR_ZERO = "TIMESTAMP_NTZ '0000-01-01'"
+_YEAR_ZERO_TO_EPOCH = 719_528 * DAY
 
 
 def time_literal(time: datetime) -> str:
@@ -37,7 +38,7 @@ def epoch_seconds(time: str) -> str:
 
     Casting an interval cuts towards zero, so it is measured from before any readable time.
     """
-    return f"(cast({time} - {_YEAR_ZERO} AS bigint) - cast({_EPOCH} - {_YEAR_ZERO} AS bigint))"
+    return f"(cast({time} - {_YEAR_ZERO} AS bigint) - {_YEAR_ZERO_TO_EPOCH})"
 
 
 def epoch_micros(time: str) -> str:

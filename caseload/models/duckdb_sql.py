@@ -70,20 +70,21 @@ FROM ({STAGE_REQUESTS_SQL})
 GROUP BY ALL
 """
 
+RANKED_HOURS_SQL = f"""
+SELECT agency, if(is_rollup, '(all)', complaint_type) AS complaint_type, is_rollup,
+       list(resolution_hours ORDER BY resolution_hours NULLS LAST) AS hours
+FROM (SELECT *, unnest([false, true]) AS is_rollup FROM ({COHORT_SQL}))
+GROUP BY ALL
+"""
+
 RESOLUTION_TIME_SQL = f"""
-WITH sorted AS (
-    SELECT agency, if(is_rollup, '(all)', complaint_type) AS complaint_type, is_rollup,
-           list(resolution_hours ORDER BY resolution_hours NULLS LAST) AS hours
-    FROM (SELECT *, unnest([false, true]) AS is_rollup FROM ({COHORT_SQL}))
-    GROUP BY ALL
-)
 SELECT agency, complaint_type, is_rollup,
        len(hours) AS n_requests,
        list_count(hours)::bigint AS n_closed,
        (n_requests - n_closed) / n_requests AS share_open,
        hours[(n_requests + 1) // 2] AS median_hours,
        hours[(9 * n_requests + 9) // 10] AS p90_hours
-FROM sorted
+FROM ({RANKED_HOURS_SQL})
 """
 
 BACKLOG_AGING_SQL = f"""

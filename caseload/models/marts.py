@@ -103,7 +103,7 @@ def resolution_time(enriched: DataFrame, min_age_days: int = COHORT_MIN_AGE_DAYS
     return order_statistics(
         by_type_and_agency(durations, {"frequency": "count(*)"}, also_by=["value"]),
         RESOLUTION_GRAIN,
-        ranks={"median": nearest_rank(0.5), "p90": nearest_rank(0.9)},
+        ranks={"median": nearest_rank(50), "p90": nearest_rank(90)},
         counts={"n_closed": "value IS NOT NULL"},
     ).selectExpr(
         *RESOLUTION_GRAIN,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseload.models import marts
 from caseload.models.enrichment import TOTALS, TOTALS_SCHEMA, enrich, request_totals
 from caseload.models.staging import stage
-from caseload.operators.frames import literal_rows, run_together
+from caseload.operators.frames import literal_rows, run_together, spread
 from caseload.storage.scratch import materialize
 
 # The staged columns that marts, tests, checks and exports read; long texts are not among them.
@@ -60,7 +60,8 @@ class Models:
         """
         totals = Observation()
         measures = (F.expr(f"{measure} AS {name}") for name, measure in TOTALS.items())
-        staged = materialize(self.staged.observe(totals, *measures).select(*_ANALYSED_COLUMNS))
+        parsed = stage(spread(self.requests)).observe(totals, *measures)
+        staged = materialize(parsed.selectExpr(*_ANALYSED_COLUMNS))
         return self.using(
             staged=staged, totals=literal_rows(self.spark, [totals.get], TOTALS_SCHEMA)
         )

@@ -8,7 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.storage.files import to_json_text
+from caseload.storage.files import Location, to_json_text
+
+_WORTH_SPREADING = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
@@ -21,6 +24,18 @@ def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     return rows.withColumn("_kept", marker).drop("_kept")
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a table that is a single small file to all cores, ahead of costly work per row.
+
+    Such a file is typically one Parquet row group, which only one task can read. Any larger
+    table splits by itself, and is returned as it is.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    if len(files) == 1 and _WORTH_SPREADING <= Location(spark, files[0]).size() <= _ROW_GROUP_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
+
+
 def with_scalars(rows: DataFrame, *single_rows: DataFrame) -> DataFrame:
     """Add the columns of one-row frames to every row, as scalar subqueries.
 

@@ -10,9 +10,9 @@ _CELL_BITS = 12
 _LAST = 2**63 - 1
 
 
-def nearest_rank(fraction: float) -> str:
-    """The rank `n * fraction`, rounded up; the product is decimal, and therefore exact."""
-    return f"ceil(n * {fraction}BD)"
+def nearest_rank(percent: int) -> str:
+    """The rank `percent` of the way through a group of `n`, rounded up, in exact arithmetic."""
+    return f"(n * {percent:d} + 99) DIV 100"
 
 
 def order_statistics(
@@ -67,16 +67,16 @@ def order_statistics(
 def interpolated_quantiles(
     histogram: DataFrame,
     groups: Sequence[str],
-    fractions: Mapping[str, float],
+    percents: Mapping[str, int],
     counts: Mapping[str, str],
 ) -> DataFrame:
-    """Like `order_statistics`, for quantiles interpolated at place `fraction * (n - 1)`, from 0."""
+    """Like `order_statistics`, for values interpolated `percent` of the way from first to last."""
     ranks, quantiles = {}, []
-    for name, fraction in fractions.items():
-        place = f"({fraction}BD * (n - 1))"
-        ranks[f"{name}_low"] = f"floor({place}) + 1"
-        ranks[f"{name}_high"] = f"ceil({place}) + 1"
-        weight = f"cast({place} % 1 AS double)"
+    for name, percent in percents.items():
+        hundredths = f"(n - 1) * {percent:d}"
+        ranks[f"{name}_low"] = f"{hundredths} DIV 100 + 1"
+        ranks[f"{name}_high"] = f"({hundredths} + 99) DIV 100 + 1"
+        weight = f"({hundredths} % 100 / 100)"
         quantiles.append(f"{name}_low + ({name}_high - {name}_low) * {weight} AS {name}")
     found = order_statistics(histogram, groups, ranks, counts)
     return found.selectExpr(*groups, "n", *counts, *quantiles)

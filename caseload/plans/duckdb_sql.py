@@ -3,7 +3,11 @@
 from caseload.dashboard.duckdb_sql import COHORT_TOTALS_SQL, DASHBOARD_META_SQL
 from caseload.functions.duckdb_sql import reading_from, time_sql
 from caseload.models.duckdb_sql import BUILD_STATUS_SQL
-from caseload.quality.duckdb_sql import CHECK_LATE_ARRIVING_SQL, QUALITY_VERDICTS_SQL
+from caseload.quality.duckdb_sql import (
+    CHECK_LATE_ARRIVING_SQL,
+    CHECK_SOURCE_COUNT_SQL,
+    QUALITY_VERDICTS_SQL,
+)
 from caseload.sources.duckdb_sql import (
     ACCEPTED_ROWS_SQL,
     DEDUPE_LATEST_SQL,
@@ -131,19 +135,24 @@ SELECT max(status) FILTER (check_name = 'freshness') AS freshness_status,
        max(status) FILTER (check_name = 'volume_anomaly') AS volume_status,
        max(status) FILTER (check_name = 'duplicate_rate') AS duplicate_status,
        max(status) FILTER (check_name = 'source_count') AS source_count_status,
-       max(overall) AS overall,
-       max(metric) FILTER (check_name = 'source_count')::bigint AS source_difference
+       max(overall) AS overall
 FROM ({QUALITY_VERDICTS_SQL})
 """
 
+REFRESHED_WAREHOUSE_SQL = f"""
+SELECT data_as_of, n_requests, n_open, cohort.*, ({BUILD_STATUS_SQL}) AS build_status, verdicts.*
+FROM ({DASHBOARD_META_SQL})
+POSITIONAL JOIN ({COHORT_TOTALS_SQL}) cohort
+POSITIONAL JOIN ({_VERDICTS}) verdicts
+"""
+
 DAILY_REFRESH_SQL = reading_from(
     f"""
-    SELECT run_id, rows_fetched, rows_pruned, data_as_of, n_requests, n_open, cohort.*,
-           ({BUILD_STATUS_SQL}) AS build_status, verdicts.*, n_updates, n_late_updates
+    SELECT run_id, rows_fetched, rows_pruned, refreshed.*,
+           (SELECT difference FROM ({CHECK_SOURCE_COUNT_SQL})) AS source_difference,
+           n_updates, n_late_updates
     FROM extract_runs
-    POSITIONAL JOIN ({DASHBOARD_META_SQL})
-    POSITIONAL JOIN ({COHORT_TOTALS_SQL}) cohort
-    POSITIONAL JOIN ({_VERDICTS}) verdicts
+    POSITIONAL JOIN ({REFRESHED_WAREHOUSE_SQL}) refreshed
     POSITIONAL JOIN ({CHECK_LATE_ARRIVING_SQL})
     """,
     raw_requests=EXTRACT_INCREMENTAL_SQL,

@@ -6,15 +6,20 @@ from caseload.operators.counters import run_counters
 from caseload.operators.frames import run_together
 from caseload.operators.merge import collapse_pages
 from caseload.positions import WINDOW_DAYS, make_run_id, utc_now
-from caseload.schemas import KEY
+from caseload.schemas import KEY, PAGE_SCHEMA
 from caseload.sources.answers import accepted_rows, judge_pages, run_outcomes, summarize_pages
 from caseload.storage import request_table, scratch
 from caseload.storage.warehouse import Warehouse
 
-QUARANTINE = "rows_without_key"
+_QUARANTINE = "rows_without_key"
 _MERGE_COUNTERS = ("rows_duplicate_in_run", "rows_inserted", "rows_updated")
 
 
+def quarantined_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of accepted pages that had no key, each with its place in its page."""
+    return warehouse.snapshot().read(_QUARANTINE, f"{PAGE_SCHEMA}, row_no int")
+
+
 def load_answers(warehouse: Warehouse, answers: DataFrame, window_days: int = WINDOW_DAYS) -> None:
     """Land and merge each run's pages up to its first stale or broken one, and log the runs.
 
@@ -36,7 +41,7 @@ def load_answers(warehouse: Warehouse, answers: DataFrame, window_days: int = WI
         entries, *_ = run_together(
             warehouse.spark,
             lambda: scratch.materialize(_log_entries(outcomes, counters, window_days), work),
-            lambda: snapshot.append(QUARANTINE, landed.where(f"{KEY} IS NULL")),
+            lambda: snapshot.append(_QUARANTINE, landed.where(f"{KEY} IS NULL")),
             lambda: request_table.rewrite(snapshot, collapse_pages(pages)),
         )
         snapshot.commit()

@@ -12,9 +12,8 @@ from caseload.operators.frames import aggregate, run_together
 from caseload.operators.merge import collapse_pages
 from caseload.positions import make_run_id, utc_now, watermark_text_of
 from caseload.schemas import KEY, STAMP
-from caseload.sources.fixtures import fixture_pages, parse_fixtures, read_fixture_files
+from caseload.sources.fixtures import fixture_pages, parse_fixtures
 from caseload.storage import request_table, scratch
-from caseload.storage.files import Location
 from caseload.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,11 +40,6 @@ def refused_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.snapshot().read(_REFUSED, _REFUSED_SCHEMA)
 
 
-def load_fixture_folder(warehouse: Warehouse, folder: Location) -> dict[str, int]:
-    """`load_fixtures` for one file, or for all files in a folder."""
-    return load_fixtures(warehouse, read_fixture_files(folder))
-
-
 def load_fixtures(
     warehouse: Warehouse, files: DataFrame, now: datetime | None = None
 ) -> dict[str, int]:

@@ -31,7 +31,7 @@ def publication_lag(staged: DataFrame) -> DataFrame:
     return interpolated_quantiles(
         aggregate(lags, ["value"], frequency="count(*)"),
         groups=[],
-        fractions={"p50": 0.5, "p90": 0.9},
+        percents={"p50": 50, "p90": 90},
         counts={"n_late": f"value > {LATE_PUBLICATION_HOURS * HOUR}"},
     ).selectExpr(
         "n AS n_rows",

@@ -4,10 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they save time on plans that are built and run only once.
+# No result depends on these, so the library runs on any other session too.
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column operation costs more than the operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh, or a stream's batch, generates more classes than the default 100 would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Narrow rows compress so well that a megabyte of shuffle data is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 

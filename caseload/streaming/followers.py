@@ -55,6 +55,9 @@ def follow_late_updates(snapshot: Snapshot, merge: Merge) -> list[str]:
     return []
 
 
+ALL = (follow_daily_volume, follow_backlog, follow_late_updates)
+
+
 def page_metrics(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per page, how its rows relate to their predecessors in earlier pages or else in `stored`.
 

@@ -1,6 +1,7 @@
 """Comparing a query's rows with those of DuckDB SQL over the same folder of tables."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -48,3 +49,14 @@ def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
 
 def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
     assert_same_records(records(frame), sql_records(folder, sql))
+
+
+def groups_of(nodes: Iterable, links: Iterable[tuple]) -> list[set]:
+    """Connected components, the plain way."""
+    group = {node: {node} for node in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            smaller, larger = sorted((group[a], group[b]), key=len)
+            larger |= smaller
+            group.update(dict.fromkeys(smaller, larger))
+    return list({id(members): members for members in group.values()}.values())
