@@ -17,8 +17,9 @@ from pyspark.sql import SparkSession
 from caseload.dashboard.export import export_dashboard, write_summary
 from caseload.models.build import build, published_models
 from caseload.models.marts import COHORT_MIN_AGE_DAYS
+from caseload.operators.frames import only_row
 from caseload.plans import maintenance, refresh
-from caseload.plans.extract import run_extract
+from caseload.plans.extract import preview_extract, run_extract
 from caseload.plans.load_answers import load_answers
 from caseload.plans.load_fixtures import FeedWarehouse, load_fixtures, refused_files
 from caseload.positions import WINDOW_DAYS, midnight_before, utc_now
@@ -97,6 +98,12 @@ class Commands:
             result.write(self._path("stats_out"))
         print(to_json_text(asdict(result.run)))
 
+    def dry_run(self) -> None:
+        """Say what extract would do, without changing the warehouse."""
+        snapshot, options = self._warehouse().snapshot(), self.options
+        preview = preview_extract(snapshot, self._source(), options.window_days, options.now)
+        print(to_json_text(only_row(preview)))
+
     def build(self) -> int:
         """Build the models, run the data tests, and publish the marts that pass."""
         built = build(self._warehouse(), self.options.min_age_days)
@@ -208,6 +215,7 @@ _FEED = "source slice-digits"
 _EXTRACT = f"warehouse {_FEED} window-days page-size pages-per-commit now"
 _COMMAND_OPTIONS: dict[Callable[[Commands], int | None], str] = {
     Commands.extract: f"{_EXTRACT} stats-out",
+    Commands.dry_run: f"warehouse {_FEED} window-days now",
     Commands.build: "warehouse min-age-days",
     Commands.quality: "warehouse out slice-digits",
     Commands.export: "warehouse out quality",

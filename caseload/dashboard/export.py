@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caseload.dashboard import datasets
 from caseload.functions.numbers import rounded
+from caseload.models.marts import RESOLUTION, VOLUME
 from caseload.models.model_set import Models
 from caseload.operators.frames import aggregate, only_row, run_together
 from caseload.positions import utc_now, utc_text
@@ -46,6 +47,7 @@ def export_dashboard(
     An earlier export's `quality.json` says nothing about this data, and is blanked if there is
     no report to take its place. Other files in `folder` are left alone.
     """
+    models = models.computing(VOLUME, RESOLUTION)
     header = datasets.meta(models).withColumn("generated_at_utc", F.lit(utc_text(now or utc_now())))
 
     def write_header() -> None:
@@ -65,11 +67,9 @@ def export_dashboard(
 def _json_array(records: DataFrame) -> Iterator[str]:
     """The pieces of a JSON array of aggregated records, fetched one partition at a time."""
     texts = (row.record for row in records.selectExpr(_RECORD).toLocalIterator())
-    separator = ""
-    yield "["
+    yield "[" + next(texts, "")
     while batch := list(islice(texts, _RECORDS_PER_WRITE)):
-        yield separator + ",\n".join(batch)
-        separator = ",\n"
+        yield "".join(f",\n{text}" for text in batch)
     yield "]\n"
 
 
@@ -92,6 +92,7 @@ def describe_export(folder: Location) -> DataFrame:
 
 def write_summary(models: Models, runs: DataFrame, file: Location) -> dict[str, Any]:
     """Write and return the warehouse's headline numbers together with its run log."""
+    models = models.computing(RESOLUTION)
     cohort = aggregate(
         models.cohort_by_agency, [], n_requests="sum(n_requests)", n_closed="sum(n_closed)"
     ).selectExpr("*", f"{rounded('1 - n_closed / n_requests', 4)} AS share_open")

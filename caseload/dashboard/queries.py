@@ -69,7 +69,7 @@ def dashboard_tiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the six datasets as JSON, and describe each file as read back."""
     folder = scratch.new_folder(spark, "dashboard")
-    export.export_dashboard(saved_models(spark, sf_dir).with_marts_computed(), folder)
+    export.export_dashboard(saved_models(spark, sf_dir), folder)
     return export.describe_export(folder)
 
 

@@ -1,6 +1,7 @@
 """Placing a request in a borough by its coordinates and ZIP code."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseload.functions.text import quoted
 from caseload.learning.splits import split_of
@@ -36,40 +37,37 @@ def impute_borough(staged: DataFrame) -> DataFrame:
     )
     counts = materialize(_count_boroughs(requests.where("split = 'train'")))
 
-    evidence = requests
-    for kind in _PLACES:
-        seen = counts.where(f"kind = '{kind}'").selectExpr(f"place AS {kind}", f"n AS in_{kind}")
-        evidence = evidence.join(seen, kind, "left")
-    evidence = with_scalars(evidence, counts.where("kind = 'city'").selectExpr("n AS in_city"))
-    return evidence.selectExpr(KEY, "borough", "split", f"{_likeliest()} AS predicted_borough")
+    city = counts.where("kind = 'city'").selectExpr("transform(hits, n -> n / total) AS overall")
+    evidence = with_scalars(requests, city).selectExpr("*", "overall AS by_square", "overall AS by_zip")
+    for kind in _SQUARE_DEGREES:
+        evidence = _refine(evidence, "by_square", counts, kind)
+    evidence = _refine(evidence, "by_zip", counts, "zip")
+
+    posterior = "transform(overall, (share, i) -> try_divide(by_square[i] * by_zip[i], share))"
+    likeliest = "int(array_position(posterior, array_max(posterior)))"
+    return evidence.selectExpr("*", f"{posterior} AS posterior").selectExpr(
+        KEY,
+        "borough",
+        "split",
+        f"elt({likeliest}, {', '.join(map(quoted, _NAMES))}) AS predicted_borough",
+    )
 
 
 def _count_boroughs(train: DataFrame) -> DataFrame:
-    """Per `kind` of place and `place`: a struct `n` of its requests in all and in each borough."""
+    """Per `kind` of place and `place`: its `total` of requests, and the `hits` of each borough."""
     kinds = ", ".join(f"'{kind}', {kind}" for kind in _PLACES)
     places = train.selectExpr(
         "borough", f"stack({len(_PLACES) + 1}, 'city', '', {kinds}) AS (kind, place)"
     )
-    per_borough = ", ".join(f"count_if(borough = '{name}') AS `{name}`" for name in _NAMES)
+    hits = ", ".join(f"count_if(borough = '{name}')" for name in _NAMES)
     return aggregate(
-        places.where("place IS NOT NULL"), ["kind", "place"], n=f"struct(count(*) AS total, {per_borough})"
+        places.where("place IS NOT NULL"), ["kind", "place"], total="count(*)", hits=f"array({hits})"
     )
 
 
-def _likeliest() -> str:
-    """The borough with the highest posterior; null only if nothing was learned."""
-
-    def refined(share: str, kind: str, name: str) -> str:
-        hits, total = (f"coalesce(in_{kind}.`{field}`, 0)" for field in (name, "total"))
-        return f"(({hits} + {_PRIOR_WEIGHT} * {share}) / ({total} + {_PRIOR_WEIGHT}))"
-
-    candidates = []
-    for name in _NAMES:
-        prior = by_square = f"(nullif(in_city.`{name}`, 0) / in_city.total)"
-        for kind in _SQUARE_DEGREES:
-            by_square = refined(by_square, kind, name)
-        posterior = f"{by_square} * {refined(prior, 'zip', name)} / {prior}"
-        candidates.append(
-            f"if(in_city.`{name}` > 0, struct(-{posterior} AS odds, {quoted(name)} AS name), NULL)"
-        )
-    return f"least({', '.join(candidates)}).name"
+def _refine(requests: DataFrame, shares: str, counts: DataFrame, kind: str) -> DataFrame:
+    """Update the boroughs' `shares` by what was seen at each request's place of one kind."""
+    seen = counts.where(f"kind = '{kind}'").selectExpr(f"place AS {kind}", "total", "hits")
+    smoothed = f"(n + {_PRIOR_WEIGHT} * share) / (total + {_PRIOR_WEIGHT})"
+    updated = F.expr(f"coalesce(zip_with({shares}, hits, (share, n) -> {smoothed}), {shares})")
+    return requests.join(seen, kind, "left").withColumn(shares, updated).drop("total", "hits")

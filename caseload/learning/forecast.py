@@ -9,8 +9,6 @@ HORIZON_DAYS = 7
 HISTORY_WEEKS = 5
 # A storm or an outage moves a past day no further than this from its weekday's median.
 _OUTLIER_BAND = 0.1
-# How many requests a weekday needs before a borough's share of it outweighs its usual share.
-_SHARE_PRIOR_WEIGHT = 5_000
 
 
 def forecast_daily_volume(daily_by_borough: DataFrame, complete_days: DataFrame) -> DataFrame:
@@ -38,35 +36,56 @@ def forecast_daily_volume(daily_by_borough: DataFrame, complete_days: DataFrame)
             f"if(created_day > last_day, last_day, last_day - {HORIZON_DAYS}) AS origin",
         )
     )
-    share = (
-        f"(on_weekday[weekday] + {_SHARE_PRIOR_WEIGHT} * usual_share) "
-        f"/ (city_total + {_SHARE_PRIOR_WEIGHT})"
-    )
+    weekdays = _city_weekdays(history)
+    share = "trust * coalesce(try_element_at(own_shares, weekday), 0) + (1 - trust) * usual_share"
     return (
-        targets.join(_city_weekdays(history), ["origin", "weekday"], "left")
-        .join(_borough_weeks(history), ["origin", "borough"], "left")
+        targets.join(weekdays, ["origin", "weekday"], "left")
+        .join(_borough_shares(history, weekdays), ["origin", "borough"], "left")
         .join(daily.drop("last_day"), ["borough", "created_day"], "left")
         .selectExpr(
             "borough",
             "created_day",
             "if(created_day > last_day, NULL, coalesce(n, 0)) AS actual",
-            f"coalesce(city_typical * {share}, 0D) AS forecast",
+            f"coalesce(typical * ({share}), 0D) AS forecast",
         )
     )
 
 
 def _city_weekdays(history: DataFrame) -> DataFrame:
-    """Per origin and weekday: the city's requests in all, and on a typical such day."""
-    weekday = ["origin", "weekday"]
-    days = aggregate(history, [*weekday, "created_day"], n="sum(n)").selectExpr(
-        "*", f"median(n) OVER (PARTITION BY {', '.join(weekday)}) AS usual"
+    """Per origin and weekday: how many such days were seen, and the city's `typical` volume."""
+    days = aggregate(history, ["origin", "weekday", "created_day"], n="sum(n)").selectExpr(
+        "*", "median(n) OVER (PARTITION BY origin, weekday) AS usual"
     )
     tamed = f"greatest(least(n, usual * {1 + _OUTLIER_BAND}D), usual * {1 - _OUTLIER_BAND}D)"
-    return aggregate(days, weekday, city_total="sum(n)", city_typical=f"avg({tamed})")
+    weekdays = aggregate(days, ["origin", "weekday"], seen="count(*)", typical=f"avg({tamed})")
+    return weekdays.selectExpr(
+        "*",
+        "sum(seen) OVER (PARTITION BY origin) AS n_days",
+        "count(*) OVER (PARTITION BY origin) AS n_weekdays",
+    )
+
 
+def _borough_shares(history: DataFrame, weekdays: DataFrame) -> DataFrame:
+    """Per origin and borough: its share of the city on each weekday and overall.
 
-def _borough_weeks(history: DataFrame) -> DataFrame:
-    """Per origin and borough: its requests on each weekday, and its share of the city's."""
-    on_weekday = ", ".join(f"sum(if(weekday = {weekday}, n, 0))" for weekday in range(7))
-    weeks = aggregate(history, ["origin", "borough"], total="sum(n)", on_weekday=f"array({on_weekday})")
-    return weeks.selectExpr("*", "total / sum(total) OVER (PARTITION BY origin) AS usual_share")
+    `trust` is how much of the difference between its weekdays is more than noise, going by how
+    much the same weekday varies from week to week.
+    """
+    days = history.selectExpr("*", "n / sum(n) OVER (PARTITION BY origin, created_day) AS share")
+    sums = aggregate(
+        days, ["origin", "borough", "weekday"], total="sum(share)", squares="sum(share * share)"
+    )
+    return aggregate(
+        sums.join(weekdays, ["origin", "weekday"]),
+        ["origin", "borough", "n_days", "n_weekdays"],
+        own_shares="map_from_entries(collect_list(struct(weekday, total / seen)))",
+        usual_share="sum(total) / n_days",
+        within="try_divide(sum(squares - total * total / seen), n_days - n_weekdays)",
+        across="try_divide(sum(total * total / seen) - pow(sum(total), 2) / n_days, n_weekdays - 1)",
+    ).selectExpr(
+        "origin",
+        "borough",
+        "own_shares",
+        "usual_share",
+        "least(greatest(1 - try_divide(within, across), 0), 1) AS trust",
+    )

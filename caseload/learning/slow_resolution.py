@@ -27,7 +27,8 @@ _TRAITS = {
 _INPUTS = tuple(dict.fromkeys(column for trait in _TRAITS for column in trait))
 # Standard deviation, in log-odds, of the prior on a feature of value 1.
 _PRIOR_SD = 0.2
-_HASHED_FEATURES = 1 << 15
+_HASHED_FEATURES = 1 << 14
+_EXAMPLES_PER_TASK = 250_000
 
 
 def predict_slow_resolution(enriched: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ def _fit(train: DataFrame, n_train: int) -> Column:
     examples = aggregate(train, [*_INPUTS, "is_slow"], weight="double(count(*))").selectExpr(
         "double(is_slow) AS label", "weight", f"concat({tokens}) AS tokens"
     )
+    examples, n_examples = materialize_counted(examples)
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
     model = LogisticRegression(
         weightCol="weight",
@@ -71,7 +73,7 @@ def _fit(train: DataFrame, n_train: int) -> Column:
         standardization=False,
         maxIter=50,
         tol=1e-4,
-    ).fit(hasher.transform(examples))
+    ).fit(hasher.transform(examples.coalesce(1 + n_examples // _EXAMPLES_PER_TASK)))
 
     # `HashingTF` and SQL's `hash` are the same MurmurHash3 on whole numbers.
     weights = F.from_json(F.lit(to_json_text(model.coefficients.toArray().tolist())), "array<double>")

@@ -51,7 +51,7 @@ def published_models(warehouse: Warehouse) -> Models:
         for name, schema in _STORED_SCHEMAS.items()
         if snapshot.folders(name)
     }
-    return Models(read_requests(snapshot), **stored).with_marts_computed()
+    return Models(read_requests(snapshot), **stored)
 
 
 def build(warehouse: Warehouse, min_age_days: int = COHORT_MIN_AGE_DAYS) -> Build:

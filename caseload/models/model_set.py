@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseload.models import marts
 from caseload.models.enrichment import TOTALS, TOTALS_SCHEMA, enrich, request_totals
 from caseload.models.staging import stage
-from caseload.operators.frames import literal_rows, run_together, spread
+from caseload.operators.frames import literal_rows, only_row, run_together, spread
 from caseload.storage.scratch import materialize
 
 # The staged columns that marts, tests, checks and exports read; long texts are not among them.
@@ -66,11 +66,14 @@ class Models:
             staged=staged, totals=literal_rows(self.spark, [totals.get], TOTALS_SCHEMA)
         )
 
-    def with_marts_computed(self) -> Models:
-        """Compute, side by side, those marts that are still views, for a job that rereads them."""
-        views = [name for name in marts.MARTS if name not in self._computed]
-        tables = run_together(self.spark, *(partial(self._materialized, name) for name in views))
-        return self.using(**dict(zip(views, tables, strict=True)))
+    def computing(self, *mart_names: str) -> Models:
+        """Compute the totals and the named marts once, for a job that reads them several times."""
+        models = self
+        if "totals" not in self._computed:
+            models = self.using(totals=literal_rows(self.spark, [only_row(self.totals)], TOTALS_SCHEMA))
+        views = [name for name in mart_names if name not in self._computed]
+        tables = run_together(self.spark, *(partial(models._materialized, name) for name in views))
+        return models.using(**dict(zip(views, tables, strict=True)))
 
     def _materialized(self, name: str) -> DataFrame:
         return materialize(getattr(self, name))

@@ -4,13 +4,16 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from caseload.storage.files import Location, to_json_text
+from caseload.storage.files import Location
 
-_WORTH_SPREADING = 1 << 20
+_WORTH_SPREADING = 512 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -56,10 +59,12 @@ def aggregate(rows: DataFrame, groups: Sequence[str], /, **measures: str) -> Dat
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A handful of Python records as a frame, without starting Python workers to convert them."""
-    records = F.from_json(F.lit(to_json_text(list(rows))), f"array<struct<{schema}>>")
-    frame = spark.range(1, numPartitions=1).select(F.inline(records))
-    return frame if rows else frame.limit(0)
+    """A handful of Python records as a frame; fields that `schema` lacks are ignored.
+
+    Going through Arrow gives a local relation, which needs neither a job nor Python workers.
+    """
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
 
 
 def only_row(single_row: DataFrame) -> dict[str, Any] | None:

@@ -21,7 +21,7 @@ from caseload.storage import scratch
 from caseload.storage.files import Location
 
 # Cells meet their neighbours in blocks of this many cells along each axis.
-_CELLS_PER_BLOCK = 4
+_CELLS_PER_BLOCK = 8
 # A box with no more distinct points than this is split straight into them.
 _SMALL_BOX = 16
 
@@ -38,29 +38,41 @@ def cluster_points(
     """
     work = scratch.new_folder(points.sparkSession, "clusters")
     grid = [*group, *(f"{axis}_cell" for axis in reach)]
-    placed = points.selectExpr(
-        "*", *(f"{_cell_of(axis, reach[axis])} AS {axis}_cell" for axis in reach)
-    )
+    placed = _on_grid(points, reach)
     cells = aggregate(placed, grid, first=f"min(struct({', '.join(order)}, id))", **_bounds(reach))
-    cells = scratch.materialize(cells.selectExpr("*", "first.id AS cell"), work)
+    cells = scratch.materialize(cells.selectExpr(*group, "first", *_bounds(reach)), work)
 
-    pairs = scratch.materialize(_nearby_cells(cells, group, reach), work)
-    links, unsettled = pairs.where("linked").select("a", "b"), pairs.where("NOT linked")
-    if not unsettled.isEmpty():
-        involved = cells.join(unsettled.selectExpr("explode(array(a, b)) AS cell"), "cell", "left_semi")
-        members = placed.join(scratch.materialize(involved.select(*grid, "cell"), work), grid)
-        links = links.union(_settle(unsettled, members, reach, work))
+    # Most cells have no neighbour. Only those that do take part in the steps below.
+    pairs, n_unsettled = scratch.materialize_counted(
+        _nearby_cells(cells, group, reach), work, counting="NOT linked"
+    )
+    paired = pairs.selectExpr("inline(array(x, y))").distinct().selectExpr("*", "first.id AS cell")
+    paired = _on_grid(scratch.materialize(paired, work), reach, "_min")
+    edges = pairs.selectExpr("x.first.id AS a", "y.first.id AS b", "linked")
+    links = edges.where("linked").select("a", "b")
+    if n_unsettled:
+        members = placed.join(paired.select(*grid, "cell"), grid)
+        links = links.union(_settle(edges.where("NOT linked"), members, reach, work))
 
     components = connected_components(links, work).toDF("cell", "component")
-    linked_cells = scratch.materialize(cells.select("cell", "first", "n").join(components, "cell"), work)
-    clusters = aggregate(linked_cells, ["component"], leader="min(first).id", size="sum(n)")
-    # Stored, the small side of each join has a known size, and adaptive execution can split a
-    # hot cluster or cell on the other side.
-    joined = linked_cells.join(scratch.materialize(clusters, work), "component")
-    labels = cells.join(joined.select("cell", "leader", "size"), "cell", "left").selectExpr(
-        *grid, "coalesce(leader, cell) AS leader", "coalesce(size, n) AS size"
+    linked = scratch.materialize(paired.join(components, "cell"), work)
+    # Once stored, the small side of a join has a known size, and adaptive execution can either
+    # broadcast it or split a hot cluster or cell on the other side.
+    clusters = aggregate(linked, ["component"], leader="min(first).id", size="sum(n)")
+    in_clusters = linked.join(scratch.materialize(clusters, work), "component")
+    crowded_alone = _on_grid(cells.where("n > 1"), reach, "_min").join(linked, grid, "left_anti")
+    labels = in_clusters.selectExpr(*grid, "leader", "size").union(
+        crowded_alone.selectExpr(*grid, "first.id", "n")
+    )
+    return placed.join(scratch.materialize(labels, work), grid, "left").selectExpr(
+        "id", "coalesce(leader, id) AS leader", "coalesce(size, 1) AS size"
     )
-    return placed.join(labels, grid).select("id", "leader", "size")
+
+
+def _on_grid(rows: DataFrame, reach: Reach, end: str = "") -> DataFrame:
+    """Add the cell along each axis: that of a point, or that of the given `end` of a box."""
+    cells = (f"{_cell_of(axis + end, distance)} AS {axis}_cell" for axis, distance in reach.items())
+    return rows.selectExpr("*", *cells)
 
 
 def _cell_of(value: str, reach: float) -> str:
@@ -90,11 +102,12 @@ def _compare_boxes(pairs: DataFrame, reach: Reach, *columns: str) -> DataFrame:
 
 
 def _nearby_cells(cells: DataFrame, group: Sequence[str], reach: Reach) -> DataFrame:
-    """The pairs of cells (`a`, `b`) whose boxes are within reach, each once.
+    """The pairs of cells, as structs `x` and `y`, whose boxes are within reach; each pair once.
 
-    Every cell lives in one block, and visits the few blocks that its reach overlaps. The grid
-    bounds the number of cells in a block, however many points it holds.
+    Every cell lives in one block, and visits the few blocks that its reach overlaps, looking only
+    ahead on the first axis. The grid bounds the cells in a block, however many points it holds.
     """
+    first_axis = next(iter(reach))
     residents, visitors = cells, cells
     for axis, distance in reach.items():
         margin = f"{1.01 * distance!r}D"
@@ -102,12 +115,18 @@ def _nearby_cells(cells: DataFrame, group: Sequence[str], reach: Reach) -> DataF
             f"floor({_cell_of(value, distance)} / {_CELLS_PER_BLOCK})"
             for value in (f"{axis}_min - {margin}", f"{axis}_min", f"{axis}_max + {margin}")
         )
+        visited = f"sequence({home if axis == first_axis else low}, {high})"
         residents = residents.selectExpr("*", f"{home} AS {axis}_block")
-        visitors = visitors.selectExpr("*", f"explode(sequence({low}, {high})) AS {axis}_block")
-    meetings = visitors.alias("x").join(
-        residents.alias("y"), [*group, *(f"{axis}_block" for axis in reach)]
+        visitors = visitors.selectExpr("*", f"explode({visited}) AS {axis}_block")
+
+    block = [*group, *(f"{axis}_block" for axis in reach)]
+    ahead = f"(x.{first_axis}_min, x.first.id) < (y.{first_axis}_min, y.first.id)"
+    meetings = visitors.alias("x").join(residents.alias("y"), block).where(ahead)
+    both = (
+        f"struct({', '.join(f'{side}.{column}' for column in cells.columns)}) AS {side}"
+        for side in "xy"
     )
-    return _compare_boxes(meetings.where("x.cell < y.cell"), reach, "x.cell AS a", "y.cell AS b")
+    return _compare_boxes(meetings, reach, *both)
 
 
 def _settle(unsettled: DataFrame, members: DataFrame, reach: Reach, work: Location) -> DataFrame:
@@ -116,19 +135,19 @@ def _settle(unsettled: DataFrame, members: DataFrame, reach: Reach, work: Locati
     A box is named by its path of splits. It is halved on every axis, so that a pair of boxes has
     a bounded number of child pairs. Two single points are always settled, which ends the loop.
     """
-    members = aggregate(members, ["cell", *reach], id="min(id)").selectExpr(
-        "array(cell) AS box", "id", *reach
-    )
+    members = members.selectExpr("array(cell) AS box", "id", *reach)
     pairs = unsettled.selectExpr("a", "b", "array(a) AS box_a", "array(b) AS box_b")
     halves = ", ".join(f"int({axis} - {axis}_min > {axis}_max - {axis})" for axis in reach)
     child = f"array_append(box, if(n <= {_SMALL_BOX}, id, concat({halves})))"
 
     links = pairs.select("a", "b").limit(0)
     while True:
+        still_open = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
+        members = aggregate(members.join(still_open, "box", "left_semi"), ["box", *reach], id="min(id)")
+        members = scratch.materialize(members, work)
         boxes = scratch.materialize(aggregate(members, ["box"], **_bounds(reach)), work)
         members = members.join(boxes, "box").selectExpr("box AS parent", f"{child} AS box", "id", *reach)
-        members = scratch.materialize(members, work)
-        children = aggregate(members, ["parent", "box"], **_bounds(reach))
+        children = scratch.materialize(aggregate(members, ["parent", "box"], **_bounds(reach)), work)
         expanded = pairs.join(children.withColumnRenamed("parent", "box_a").alias("x"), "box_a").join(
             children.withColumnRenamed("parent", "box_b").alias("y"), "box_b"
         )
@@ -140,5 +159,3 @@ def _settle(unsettled: DataFrame, members: DataFrame, reach: Reach, work: Locati
         pairs = compared.join(found, ["a", "b"], "left_anti").drop("linked")
         if pairs.isEmpty():
             return links
-        still_open = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
-        members = members.drop("parent").join(still_open, "box", "left_semi")

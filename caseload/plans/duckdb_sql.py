@@ -94,6 +94,12 @@ SELECT {_RUN_ID} AS run_id, mode, 'success' AS status, window_start, window_star
 FROM run_1
 """
 
+EXTRACT_DRY_RUN_SQL = f"""{_DAILY_LOAD}
+SELECT mode, window_start, watermark_before, rows_inserted AS rows_to_insert,
+       rows_updated AS rows_to_update, rows_pruned AS rows_to_prune, rows_stored AS rows_after
+FROM run_1
+"""
+
 _TWO_RUNS = f"""
 SELECT *, if(in_first, {_RUN_ID}, '20251130T080000Z-api-000002') AS run_id,
        if(in_first, {_NOW}, TIMESTAMP '2025-11-30 08:00:00') AS loaded_at

@@ -15,9 +15,10 @@ from time import monotonic
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from caseload.operators.frames import run_together
-from caseload.operators.merge import collapse_pages
+from caseload.operators.frames import aggregate, run_together
+from caseload.operators.merge import collapse_pages, left_window
 from caseload.positions import (
     WINDOW_DAYS,
     ExtractState,
@@ -28,12 +29,13 @@ from caseload.positions import (
     utc_now,
     watermark_text,
 )
+from caseload.schemas import KEY
 from caseload.sources.feed import PAGE_SIZE, Pages, Source, SourceError, as_run
 from caseload.storage import request_table, scratch
 from caseload.storage.files import Location
 from caseload.storage.landing import RETENTION_DAYS
 from caseload.storage.run_log import Run
-from caseload.storage.warehouse import Warehouse
+from caseload.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +52,10 @@ class ExtractResult(NamedTuple):
         file.write_json({**asdict(self.run), "rows_stored": self.rows_stored, "seconds": seconds})
 
 
+def _mode(resume_from: Watermark | None) -> str:
+    return "backfill" if resume_from is None else "incremental"
+
+
 class Extract:
     """One run, step by step; `run_extract` takes the usual steps.
 
@@ -81,7 +87,7 @@ class Extract:
         self.run = Run(
             run_id=run_id or make_run_id(now, "api"),
             source="api",
-            mode="backfill" if self._watermark is None else "incremental",
+            mode=_mode(self._watermark),
             started_at=now,
             source_as_of=now,
             window_start=window_start,
@@ -155,6 +161,35 @@ class Extract:
         return merged
 
 
+def preview_extract(
+    snapshot: Snapshot, source: Source, window_days: int = WINDOW_DAYS, now: datetime | None = None
+) -> DataFrame:
+    """One row on what `run_extract` would do, from keys and dates alone and changing nothing."""
+    window_start = midnight_before(now or utc_now(), window_days)
+    watermark = resume_point(snapshot.state, window_start)
+    stored, fetched = (
+        rows.select(KEY, left_window(window_start).alias(name))
+        for name, rows in (
+            ("stored_leaves", request_table.read_requests(snapshot)),
+            ("fetched_leaves", source.changes(window_start, watermark).rows),
+        )
+    )
+    counts = aggregate(
+        stored.join(fetched, KEY, "full"),
+        [],
+        rows_to_insert="count_if(stored_leaves IS NULL)",
+        rows_to_update="count(stored_leaves, fetched_leaves)",
+        rows_to_prune="count_if(coalesce(fetched_leaves, stored_leaves))",
+        rows_after="count_if(NOT coalesce(fetched_leaves, stored_leaves))",
+    )
+    return counts.select(
+        F.lit(_mode(watermark)).alias("mode"),
+        F.lit(window_start).alias("window_start"),
+        F.lit(watermark_text(watermark)).cast("string").alias("watermark_before"),
+        "*",
+    )
+
+
 def run_extract(
     warehouse: Warehouse,
     source: Source,

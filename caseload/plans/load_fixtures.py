@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.times import time_literal
 from caseload.operators.counters import run_counters
-from caseload.operators.frames import aggregate, run_together
+from caseload.operators.frames import aggregate, run_together, spread
 from caseload.operators.merge import collapse_pages
 from caseload.positions import make_run_id, utc_now, watermark_text_of
 from caseload.schemas import KEY, STAMP
@@ -55,7 +55,7 @@ def load_fixtures(
 
     with scratch.working_folder(warehouse.spark, "fixtures") as work:
         verdicts = Observation()
-        parsed = parse_fixtures(files).observe(
+        parsed = parse_fixtures(spread(files)).observe(
             verdicts, F.expr("count_if(refusal IS NULL) AS loaded"), F.expr("count(refusal) AS refused")
         )
         fixtures = scratch.materialize(parsed, work)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseload.dashboard import datasets
 from caseload.operators.frames import aggregate, literal_rows, with_scalars
 from caseload.plans import maintenance, refresh
-from caseload.plans.extract import Extract, ExtractResult, run_extract
+from caseload.plans.extract import Extract, ExtractResult, preview_extract, run_extract
 from caseload.plans.load_answers import load_answers
 from caseload.plans.load_fixtures import fixture_name_of, load_fixtures, refused_files
 from caseload.quality.reconcile import compare_keys
@@ -45,6 +45,12 @@ def _daily_load(tables: SavedTables) -> tuple[Warehouse, ExtractResult]:
     return warehouse, run_extract(warehouse, tables.source(), **_nth_run(1))
 
 
+def extract_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the daily load would do: its mode, and the rows it would insert, update and prune."""
+    tables = SavedTables(spark, sf_dir)
+    return preview_extract(tables.restore(state=True).snapshot(), tables.source(), now=AS_OF)
+
+
 def extract_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cold start: the request table after copying the source's window into an empty warehouse."""
     tables = SavedTables(spark, sf_dir)

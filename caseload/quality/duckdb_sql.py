@@ -258,3 +258,24 @@ SELECT unique_key, list_sort(list_distinct([{_CHANGED}])) AS changed_columns,
 FROM raw_requests ours JOIN source_requests theirs USING (unique_key)
 WHERE changed_columns != []
 """
+
+CHANGED_COLUMN_COUNTS_SQL = f"""
+SELECT column_name, count(*) FILTER (is_pending) AS n_pending, count(*) - n_pending AS n_missed
+FROM (SELECT unnest(changed_columns) AS column_name, is_pending FROM ({RECONCILE_VERSIONS_SQL}))
+GROUP BY column_name
+"""
+
+REPLICA_STALENESS_SQL = """
+SELECT requested_at::date AS day, hour(requested_at)::int AS hour, count(*) AS n_answers,
+       count(*) FILTER (out_of_date ILIKE 'true') AS n_stale, n_stale / n_answers AS share_stale
+FROM api_responses GROUP BY 1, 2
+"""
+
+LAST_CHANGE_AGES_SQL = f"""
+SELECT age_days, count(*) AS n_requests, max(share) AS share_so_far
+FROM (SELECT floor({whole_seconds_sql("created_at_utc", "source_updated_at_utc")} / 86400)::int
+                 AS age_days,
+             cume_dist() OVER (ORDER BY age_days) AS share
+      FROM ({PARSE_TIMES_TO_UTC_SQL}) WHERE age_days IS NOT NULL)
+GROUP BY age_days
+"""

@@ -127,6 +127,16 @@ def profile_update_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return source_profile.write_profile(SavedTables(spark, sf_dir).source(), file, now=AS_OF)
 
 
+def replica_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hour by hour, the share of the source's answers that came from a stale replica."""
+    return source_profile.replica_staleness(SavedTables(spark, sf_dir).answers())
+
+
+def last_change_ages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How old the source's requests were at their last change, to size the rolling window."""
+    return source_profile.last_change_ages(with_times(SavedTables(spark, sf_dir).source().read()))
+
+
 def _both_sides(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """The warehouse, and the source in the latest feed run's window; both empty without one."""
     tables = SavedTables(spark, sf_dir)
@@ -160,3 +170,8 @@ def reconcile_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     state = tables.state()
     watermark = state.watermark if state else None
     return reconcile.compare_versions(tables.requests(), tables.source().read(), watermark)
+
+
+def changed_column_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per column, how many stored requests differ from the source, pending or missed."""
+    return reconcile.changed_column_counts(reconcile_versions(spark, sf_dir))

@@ -92,6 +92,16 @@ def compare_versions(stored: DataFrame, source: DataFrame, watermark: Watermark
     )
 
 
+def changed_column_counts(versions: DataFrame) -> DataFrame:
+    """Per column that `compare_versions` found to differ: its pending and its missed changes."""
+    return aggregate(
+        versions.selectExpr("explode_outer(changed_columns) AS column_name", "is_pending"),
+        ["column_name"],
+        n_pending="count_if(is_pending)",
+        n_missed="count_if(NOT is_pending)",
+    )
+
+
 def summarize(stored: DataFrame, source: DataFrame) -> DataFrame:
     """One row: both sizes, the missing and extra keys with the smallest of each, and the days."""
     findings = scratch.materialize(one_sided_keys(stored, source).selectExpr(KEY, "finding"))

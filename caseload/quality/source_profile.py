@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.numbers import rounded
-from caseload.operators.frames import aggregate, literal_rows, with_scalars
+from caseload.functions.times import DAY, whole_seconds_between
+from caseload.operators.frames import aggregate, literal_rows, where_computed, with_scalars
 from caseload.operators.ordering import ranked
 from caseload.positions import midnight_before, utc_now, utc_text
 from caseload.schemas import STAMP
+from caseload.sources.answers import IS_STALE
 from caseload.sources.feed import Source
 from caseload.storage.files import Location
 
@@ -50,3 +52,27 @@ def write_profile(
         }
     )
     return literal_rows(file.spark, batches, profile.schema.toDDL())
+
+
+def replica_staleness(answers: DataFrame) -> DataFrame:
+    """Per UTC hour: the share of answers that were stale, to find when a rollout is over."""
+    hours = answers.selectExpr(
+        "cast(requested_at AS date) AS day", "hour(requested_at) AS hour", f"{IS_STALE} AS is_stale"
+    )
+    counts = aggregate(hours, ["day", "hour"], n_answers="count(*)", n_stale="count_if(is_stale)")
+    return counts.selectExpr("*", "n_stale / n_answers AS share_stale")
+
+
+def last_change_ages(timed: DataFrame) -> DataFrame:
+    """Requests by their age in whole days at their last change, with the share changed by then.
+
+    A change that comes after a request has left the rolling window is never loaded, so this shows
+    how long a window has to be.
+    """
+    age = whole_seconds_between("created_at_utc", "source_updated_at_utc")
+    ages = where_computed(
+        timed.selectExpr(f"int(floor({age} / {DAY})) AS age_days"), "age_days IS NOT NULL"
+    )
+    return aggregate(ages, ["age_days"], n_requests="count(*)").selectExpr(
+        "*", "sum(n_requests) OVER (ORDER BY age_days) / sum(n_requests) OVER () AS share_so_far"
+    )

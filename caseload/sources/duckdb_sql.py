@@ -34,6 +34,13 @@ FROM (SELECT *, {_FEED_NO} AS feed_no {SOURCE_WINDOW_SQL})
 GROUP BY ALL
 """
 
+LANDED_PAGE_WATERMARKS_SQL = """
+SELECT DISTINCT ON (run_id, page_no) run_id, page_no,
+       count(*) OVER (PARTITION BY run_id, page_no) AS n_rows,
+       _sys_updated_at AS watermark_updated_at, unique_key AS watermark_unique_key
+FROM landed_pages ORDER BY _sys_updated_at DESC NULLS LAST, unique_key DESC
+"""
+
 LANDING_RETENTION_SQL = """
 SELECT run_id, count(DISTINCT page_no) AS n_pages, count(*) AS n_rows,
        left(run_id, 15) < '20251123T073000' AS dropped, if(dropped, 0, n_rows) AS n_rows_left

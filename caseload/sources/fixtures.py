@@ -32,8 +32,7 @@ class SampleTooLarge(ValueError):
 
 def read_fixture_files(folder: Location) -> DataFrame:
     """The name and bytes of a fixture file, or of all those directly in a folder."""
-    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.{json,gz}")
-    return files.load(folder.path).selectExpr(
+    return folder.spark.read.load(folder.path, format="binaryFile").selectExpr(
         "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
     )
 

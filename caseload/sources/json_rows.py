@@ -17,9 +17,14 @@ def _nested_value(depth: int) -> str:
 # The name `rows` is left out, since it holds the row objects of a saved sample.
 _NAME_END = r'"(?<=\w")(?<!"rows")\s*+:\s*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_NUMBER_FIELD = f"({_NAME_END})({_NUMBER})"
 _NUMBER_OR_NESTED_FIELD = f"({_NAME_END})({_NUMBER}|{_nested_value(depth=16)})"
-_NESTED_COLUMN = rf'"(?:{"|".join(FEED_FIELDS.values())})"\s*+:\s*+[\[{{]'
+
+# Finds a value that Spark might not give back as written: a number other than a whole or a short
+# decimal one without trailing zeros, or an object or array where a column is expected.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?[1-9]\d{0,5}+\.\d{1,9}+(?<!0))[\s,}]"
+_COLUMN_NAMES = "|".join(FEED_FIELDS.values())
+_AFTER_COLUMN = rf'(?<="(?:{_COLUMN_NAMES})"\s{{0,20}}:\s{{0,20}}.)'
+_FRAGILE_VALUE = rf':(?<=["\s]:)\s*+(?:(?=[-\d])(?!{_PLAIN_NUMBER})|[\[{{]{_AFTER_COLUMN})'
 
 
 def row_type(columns: Iterable[str] = SOURCE_COLUMNS) -> str:
@@ -50,11 +55,10 @@ def parse_document(json: str, data_type: str) -> str:
 
 
 def _values_as_strings(json: str) -> str:
-    """The JSON text with field values turned into strings that hold them as written.
+    """The JSON text, with its values turned into strings if that is needed to keep them as written.
 
     Spark renders a value anew when it reads one as text, making 40.7 of 40.70 and 1000.0 of 1e3.
-    Quoting numbers takes one replacement. An object or array where a column is expected also needs
-    escaping; that is rare, and only such a text is taken apart and joined again.
+    Few texts hold such a value, and only those are taken apart, quoted and joined again.
     """
     field = f"r'{_NUMBER_OR_NESTED_FIELD}'"
     pieces = (
@@ -63,6 +67,6 @@ def _values_as_strings(json: str) -> str:
     )
     escaped = "concat_ws('', p.`0`, concat(p.`1`, btrim(to_json(array(p.`2`)), '[]')))"
     return f"""
-        CASE WHEN {json} RLIKE r'{_NESTED_COLUMN}' AND get_json_object({json}, '$') IS NOT NULL
+        CASE WHEN {json} RLIKE r'{_FRAGILE_VALUE}' AND get_json_object({json}, '$') IS NOT NULL
              THEN array_join(transform({pieces}, p -> {escaped}), '')
-             ELSE regexp_replace({json}, r'{_NUMBER_FIELD}', '$1"$2"') END"""
+             ELSE {json} END"""

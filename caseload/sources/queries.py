@@ -39,6 +39,11 @@ def land_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return page_watermarks(landing.read())
 
 
+def landed_page_watermarks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each landed page's size, and the position in the feed that it reaches."""
+    return page_watermarks(SavedTables(spark, sf_dir).landed_pages())
+
+
 def landing_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lay the landed pages out as a landing zone, expire old runs, and say what went and stayed."""
     tables = SavedTables(spark, sf_dir)

@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
+from itertools import chain
 from os import PathLike
 from typing import Any
 
@@ -37,10 +38,13 @@ class Location:
     def __truediv__(self, child: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{child}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def hadoop_path(self):
         """The JVM's `Path` for this location."""
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -69,8 +73,11 @@ class Location:
         """The visible entries of this folder by name; none if the folder is missing."""
         if not self.exists():
             return []
+        # Joined in the JVM, a listing of any length costs a fixed number of calls.
         entries = self.file_system.listStatus(self.hadoop_path)
-        names = sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
         return [self / name for name in names if not name.startswith((".", "_"))]
 
     def size(self) -> int:
@@ -86,10 +93,15 @@ class Location:
             stream.close()
 
     def write_text(self, pieces: Iterable[str]) -> None:
-        """Write the pieces one after another as this file's content."""
+        """Write the pieces one after another as this file's content.
+
+        The old content stays until the first piece is ready, and so survives a failing query.
+        """
+        pieces = iter(pieces)
+        first = next(pieces, "")
         stream = self.file_system.create(self.hadoop_path, True)
         try:
-            for piece in pieces:
+            for piece in chain([first], pieces):
                 stream.write(piece.encode())
         finally:
             stream.close()

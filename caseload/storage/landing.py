@@ -94,7 +94,8 @@ class LandingZone:
         cutoff = self._cutoff()
         layouts = ((self._runs, _RUN_SCHEMA, "run_id"), (self._bundles, _BUNDLE_SCHEMA, "bundle"))
         parts = [
-            new_reader().schema(schema).parquet(folder.path).where(F.col(name) >= cutoff)
+            # A folder name cannot tell an empty run id from a null one, and none is null.
+            new_reader().schema(schema).parquet(folder.path).fillna("", name).where(F.col(name) >= cutoff)
             for folder, schema, name in layouts
             if folder.exists()
         ] or [literal_rows(self.spark, [], _RUN_SCHEMA)]

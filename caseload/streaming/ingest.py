@@ -8,23 +8,28 @@ from caseload.positions import run_id_prefix
 from caseload.schemas import ANSWER_SCHEMA, PAGE
 from caseload.sources import answers
 from caseload.storage.files import Location
+from caseload.storage.scratch import materialize
 from caseload.storage.warehouse import Snapshot, Warehouse
 from caseload.streaming.runner import start_stream
 
 _PAGES_ASKED = "pages_asked"
 
 
-def land_answers(snapshot: Snapshot, batch: DataFrame, _work: Location) -> None:
+def land_answers(snapshot: Snapshot, batch: DataFrame, work: Location) -> None:
     """Land the pages that a batch of answers completes; each run's arrive by page and attempt.
 
     A small summary of every page is kept across batches. It tells that a page was answered
     before, or that its run has stopped, and so a batch that comes again lands nothing more.
     """
-    known = snapshot.read(_PAGES_ASKED, answers.PAGE_SUMMARY_SCHEMA)
-    snapshot.replace(
-        _PAGES_ASKED, answers.combine_summaries(known.union(answers.summarize_pages(batch)))
-    )
-    summaries = snapshot.read(_PAGES_ASKED, answers.PAGE_SUMMARY_SCHEMA)
+    runs = batch.select("run_id").distinct()
+
+    def pages_asked() -> DataFrame:
+        stored = snapshot.read(_PAGES_ASKED, answers.PAGE_SUMMARY_SCHEMA)
+        return stored.join(runs, "run_id", "left_semi")
+
+    known = pages_asked()
+    snapshot.append(_PAGES_ASKED, answers.summarize_pages(batch))
+    summaries = materialize(answers.combine_summaries(pages_asked()), work)
 
     answered_before = known.where("answer IS NOT NULL")
     judged = answers.judge_pages(summaries).join(answered_before, list(PAGE), "left_anti")

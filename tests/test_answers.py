@@ -1,5 +1,7 @@
 """Parsing and loading the source's answers. The damaged bodies are made up for these tests."""
 
+from random import Random
+
 from caseload.operators.frames import literal_rows
 from caseload.plans.load_answers import load_answers, quarantined_rows
 from caseload.schemas import ANSWER_SCHEMA
@@ -20,7 +22,17 @@ def descriptors(spark, bodies) -> dict:
 
 def test_any_value_becomes_its_text_as_written(spark):
     values = ("71", "40.70", "-0", "1e3", "0.00001", "true", '{"a": [1.50, "}\\""], "b" : {}}', "[ 1 ]")
-    expected = {f'[{{"latitude": 1.0, "descriptor" : {value}}}]': [value] for value in values}
+    expected = {f'[{{"latitude": 1.5, "descriptor" : {value}}}]': [value] for value in values}
+    assert descriptors(spark, expected) == expected
+
+
+def test_numbers_of_any_shape_keep_their_digits(spark):
+    random = Random(2)
+    numbers = (
+        f"{random.uniform(-1, 1) * 10 ** random.randint(-4, 20):.{random.randint(0, 12)}f}"
+        for _ in range(20_000)
+    )
+    expected = {f'[{{"descriptor":{number}}}]': [number] for number in numbers}
     assert descriptors(spark, expected) == expected
 
 

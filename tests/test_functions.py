@@ -27,7 +27,7 @@ def test_space_separators_are_exactly_those_of_unicode():
 
 
 def test_trimming_takes_space_separators_and_leaves_tabs(spark):
-    expected = {" a b ": "a b", "  é　": "é", "\ta\n": "\ta\n", "  ": "", None: None}
+    expected = {" a b ": "a b", "\u00a0 é\u3000": "é", "\ta\n": "\ta\n", "  ": "", None: None}
     assert_maps(spark, text.trimmed("value"), expected)
 
 

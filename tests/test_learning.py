@@ -1,6 +1,7 @@
 """The learned models on held-out rows, against simple baselines, and against leaks of labels."""
 
 import math
+from collections.abc import Callable
 from datetime import date, timedelta
 
 import pandas as pd
@@ -100,22 +101,33 @@ def test_the_backtest_is_about_as_good_as_the_same_weekday_mean(spark, tables):
     assert error <= 1.25 * baseline_error
 
 
-def test_a_forecast_sees_nothing_after_its_origin(spark):
+def forecasts(spark, volume: Callable[[str, int], int]) -> list[float]:
+    """The forecasts of two boroughs, given their volume by days since the last complete one."""
     last_day = date(2025, 11, 16)
+    daily = [
+        {"created_day": last_day + timedelta(days=day), "borough": name, "n": volume(name, day)}
+        for name in ("BRONX", "QUEENS")
+        for day in range(-30, 3)
+    ]
+    found = forecast.forecast_daily_volume(
+        literal_rows(spark, daily, "created_day date, borough string, n bigint"),
+        literal_rows(spark, [{"created_day": last_day}], "created_day date"),
+    )
+    return [row.forecast for row in found.orderBy("created_day", "borough").collect()]
+
+
+def test_a_steady_weekly_pattern_of_a_borough_is_learned_exactly(spark):
+    def volume(name: str, day: int) -> int:
+        return 10 + 20 * (day % 7) if name == "BRONX" else 90 - day % 7
 
-    def forecasts(tampered_after: int) -> list[float]:
-        daily = [
-            {"created_day": last_day + timedelta(days=d), "borough": "BRONX", "n": 900 if d > tampered_after else 50}
-            for d in range(-30, 3)
-        ]
-        found = forecast.forecast_daily_volume(
-            literal_rows(spark, daily, "created_day date, borough string, n bigint"),
-            literal_rows(spark, [{"created_day": last_day}], "created_day date"),
-        )
-        return [row.forecast for row in found.orderBy("created_day").collect()]
-
-    assert forecasts(tampered_after=0) == pytest.approx([50] * 14)
-    assert forecasts(tampered_after=-7)[:7] == pytest.approx([50] * 7)
+    expected = [volume(name, day) for day in range(-6, 8) for name in ("BRONX", "QUEENS")]
+    assert forecasts(spark, volume) == pytest.approx(expected)
+
+
+def test_a_forecast_sees_nothing_after_its_origin(spark):
+    assert forecasts(spark, lambda _, day: 900 if day > 0 else 50) == pytest.approx([50] * 28)
+    backtest = forecasts(spark, lambda _, day: 900 if day > -7 else 50)[:14]
+    assert backtest == pytest.approx([50] * 14)
 
 
 @pytest.mark.parametrize(
