@@ -1,3 +1 @@
 """Incremental loading, modelling and checking of service-request feeds on Apache Spark."""
-
-__version__ = "0.1.0"

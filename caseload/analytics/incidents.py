@@ -22,7 +22,9 @@ def incident_clusters(
     and an incident follows links through chains of any length. A request without a type or a
     real position, which the feed writes as null or 0, is an incident of its own.
     """
-    located = (f"abs({axis}) > 0 AND abs({axis}) < double('inf')" for axis in ("latitude", "longitude"))
+    located = (
+        f"abs({axis}) > 0 AND abs({axis}) < double('inf')" for axis in ("latitude", "longitude")
+    )
     linkable = f"complaint_type != '{UNSPECIFIED}' AND {' AND '.join(located)}"
     reports = materialize(
         staged.selectExpr(

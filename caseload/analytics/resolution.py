@@ -11,7 +11,7 @@ from caseload.operators.quantiles import nearest_rank, order_statistics
 
 
 def backlog_by_day(enriched: DataFrame) -> DataFrame:
-    """Per agency and day with any movement: requests created and closed, and those open after it."""
+    """Per agency and day with any movement: requests created, closed, and open after it."""
     entry = "struct(created_day AS calendar_day, true AS enters)"
     exit_ = "struct(cast(closed_at AS date) AS calendar_day, false AS enters)"
     movements = enriched.selectExpr(
@@ -35,10 +35,15 @@ def survival_curve(enriched: DataFrame) -> DataFrame:
     An open request counts as at risk up to its age and no further, so young ones can be used too.
     """
     ages = where_computed(enriched, OUTCOME_KNOWN).selectExpr(
-        "agency", "is_open", "int(floor(if(is_open, open_age_days, resolution_hours / 24))) AS age_days"
+        "agency",
+        "is_open",
+        "int(floor(if(is_open, open_age_days, resolution_hours / 24))) AS age_days",
     )
     steps = aggregate(
-        ages, ["agency", "age_days"], n_closed="count_if(NOT is_open)", n_censored="count_if(is_open)"
+        ages, [
+            "agency",
+            "age_days",
+        ], n_closed="count_if(NOT is_open)", n_censored="count_if(is_open)"
     ).selectExpr(
         "agency",
         "age_days",
@@ -85,5 +90,7 @@ def closed_only_bias(enriched: DataFrame, min_age_days: int = COHORT_MIN_AGE_DAY
             closed_only_median_hours=of("closed", f"median / {HOUR}"),
         )
         .where("n_requests IS NOT NULL")
-        .selectExpr("*", "1 - try_divide(closed_only_median_hours, median_hours) AS understated_share")
+        .selectExpr(
+            "*", "1 - try_divide(closed_only_median_hours, median_hours) AS understated_share"
+        )
     )

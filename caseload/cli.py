@@ -151,7 +151,9 @@ class Commands:
         """Save a fixed 1 in 100 sample of the source's window."""
         now = self.options.now or utc_now()
         window_start = midnight_before(now, self.options.window_days)
-        rows = save_sample(self._source(), self._path("out"), window_start, now, self.options.row_limit)
+        rows = save_sample(
+            self._source(), self._path("out"), window_start, now, self.options.row_limit
+        )
         print(to_json_text({"rows": rows}))
 
     def load_fixture(self) -> int:
@@ -177,7 +179,9 @@ class Commands:
 
     def restore(self) -> None:
         """Start a warehouse from saved raw_requests, extract_state and extract_runs tables."""
-        SavedTables(self.spark, self.options.input).restore(self._warehouse(), state=True, runs=True)
+        SavedTables(self.spark, self.options.input).restore(
+            self._warehouse(), state=True, runs=True
+        )
 
     def replay(self) -> None:
         """Merge a whole landing zone into a restored warehouse."""
@@ -196,7 +200,9 @@ class Commands:
 
     def stream_answers(self) -> None:
         """Land the source's answers as they arrive in a folder."""
-        start_ingesting(self._warehouse(), self._path("input"), self.options.every).awaitTermination()
+        start_ingesting(
+            self._warehouse(), self._path("input"), self.options.every
+        ).awaitTermination()
 
     def stream_merge(self) -> None:
         """Merge pages as they land, keeping volume, backlog and page metrics current."""

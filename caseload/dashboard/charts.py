@@ -22,7 +22,7 @@ def daily_chart(models: Models) -> DataFrame:
 
 
 def resolution_chart(models: Models) -> DataFrame:
-    """A dot per agency and known quantile, above zero as a log scale needs, and the span of both."""
+    """A dot per agency and known quantile, above zero as a log scale needs, and their span."""
     dots = datasets.resolution_by_agency(models).selectExpr(
         "*",
         "if(median_hours > 0, median_hours, NULL) AS median",

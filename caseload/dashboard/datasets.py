@@ -1,4 +1,4 @@
-"""The six exported datasets. They read only the marts and totals, never the request rows."""
+"""The exported datasets. They read only the marts and totals, never the request rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,16 @@ def resolution_top_types(models: Models, top: int = TOP_RESOLUTION_TYPES) -> Dat
     return ranked(pairs, [F.desc("n_requests"), *pair], top)
 
 
+def cohort_totals(models: Models) -> DataFrame:
+    """One row on the whole resolution cohort, small agencies included; nulls if it is empty."""
+    totals = aggregate(
+        models.cohort_by_agency, [], n_requests="sum(n_requests)", n_closed="sum(n_closed)"
+    )
+    return totals.selectExpr("*", f"{rounded('1 - n_closed / n_requests', 4)} AS share_open")
+
+
 def backlog_by_agency(models: Models) -> DataFrame:
     """Open requests per agency and age bucket."""
-    return aggregate(models.backlog_aging, ["agency", "bucket_order", "age_bucket"], n="sum(n_open)")
+    return aggregate(
+        models.backlog_aging, ["agency", "bucket_order", "age_bucket"], n="sum(n_open)"
+    )

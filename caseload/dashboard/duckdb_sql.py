@@ -45,7 +45,8 @@ FROM ({BACKLOG_AGING_SQL}) GROUP BY ALL
 """
 
 DAILY_CHART_SQL = f"""
-FROM ({DAILY_BY_BOROUGH_SQL}) QUALIFY created_day < max(created_day) OVER () AND borough != 'UNSPECIFIED'
+FROM ({DAILY_BY_BOROUGH_SQL})
+QUALIFY created_day < max(created_day) OVER () AND borough != 'UNSPECIFIED'
 """
 
 RESOLUTION_CHART_SQL = f"""
@@ -79,7 +80,8 @@ _UNKNOWN_QUANTILES = "2 * count(*) - count(median_hours) - count(p90_hours)"
 EXPORT_DASHBOARD_SQL = f"""
 WITH files(dataset, n_rows, total, n_nulls) AS (
     SELECT 'meta', count(*), sum(n_requests),
-           4 - count(data_as_of) - count(window_start) - count(source_updated_at_utc) - count(n_open)
+           4 - count(data_as_of) - count(window_start)
+             - count(source_updated_at_utc) - count(n_open)
     FROM ({DASHBOARD_META_SQL})
     UNION ALL SELECT 'daily_by_borough', count(*), sum(n), 0 FROM ({DAILY_BY_BOROUGH_SQL})
     UNION ALL SELECT 'top_complaint_types', count(*), sum(n), 0 FROM ({TOP_COMPLAINT_TYPES_SQL})

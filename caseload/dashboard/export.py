@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.dashboard import datasets
-from caseload.functions.numbers import rounded
 from caseload.models.marts import RESOLUTION, VOLUME
 from caseload.models.model_set import Models
 from caseload.operators.frames import aggregate, only_row, run_together
@@ -93,9 +92,6 @@ def describe_export(folder: Location) -> DataFrame:
 def write_summary(models: Models, runs: DataFrame, file: Location) -> dict[str, Any]:
     """Write and return the warehouse's headline numbers together with its run log."""
     models = models.computing(RESOLUTION)
-    cohort = aggregate(
-        models.cohort_by_agency, [], n_requests="sum(n_requests)", n_closed="sum(n_closed)"
-    ).selectExpr("*", f"{rounded('1 - n_closed / n_requests', 4)} AS share_open")
 
     def records(rows: DataFrame, *order: str) -> list[dict[str, Any]]:
         return [row.asDict() for row in rows.orderBy(*order).collect()]
@@ -103,7 +99,7 @@ def write_summary(models: Models, runs: DataFrame, file: Location) -> dict[str,
     sections = {
         "runs": lambda: records(runs, "started_at", "run_id"),
         "meta": lambda: only_row(datasets.meta(models)),
-        "resolution_cohort": lambda: only_row(cohort),
+        "resolution_cohort": lambda: only_row(datasets.cohort_totals(models)),
         "resolution_by_agency": lambda: records(datasets.resolution_by_agency(models), "rank_no"),
         "top_complaint_types": lambda: records(
             datasets.top_complaint_types(models, SUMMARY_TOP_TYPES), "rank_no"

@@ -26,11 +26,7 @@ def impute_borough(staged: DataFrame) -> DataFrame:
     and ZIP code. A square's shares lean on those of the larger square around it, so borders are
     traced as finely as the data allows. Square and ZIP code then vote as independent evidence.
     """
-    located = "latitude != 0 AND longitude != 0"
-    squares = (
-        f"if({located}, concat(floor(latitude / {side}D), ' ', floor(longitude / {side}D)), NULL) AS {name}"
-        for name, side in _SQUARE_DEGREES.items()
-    )
+    squares = (f"{_square(side)} AS {kind}" for kind, side in _SQUARE_DEGREES.items())
     labelled = split_of(f"borough != '{NO_BOROUGH}'")
     requests = materialize(
         staged.selectExpr(KEY, "borough", f"{labelled} AS split", "incident_zip AS zip", *squares)
@@ -38,7 +34,9 @@ def impute_borough(staged: DataFrame) -> DataFrame:
     counts = materialize(_count_boroughs(requests.where("split = 'train'")))
 
     city = counts.where("kind = 'city'").selectExpr("transform(hits, n -> n / total) AS overall")
-    evidence = with_scalars(requests, city).selectExpr("*", "overall AS by_square", "overall AS by_zip")
+    evidence = with_scalars(requests, city).selectExpr(
+        "*", "overall AS by_square", "overall AS by_zip"
+    )
     for kind in _SQUARE_DEGREES:
         evidence = _refine(evidence, "by_square", counts, kind)
     evidence = _refine(evidence, "by_zip", counts, "zip")
@@ -53,6 +51,12 @@ def impute_borough(staged: DataFrame) -> DataFrame:
     )
 
 
+def _square(side: float) -> str:
+    """The name of a request's map square; null if its position is missing or 0."""
+    name = f"concat(floor(latitude / {side}D), ' ', floor(longitude / {side}D))"
+    return f"if(latitude != 0 AND longitude != 0, {name}, NULL)"
+
+
 def _count_boroughs(train: DataFrame) -> DataFrame:
     """Per `kind` of place and `place`: its `total` of requests, and the `hits` of each borough."""
     kinds = ", ".join(f"'{kind}', {kind}" for kind in _PLACES)
@@ -61,7 +65,10 @@ def _count_boroughs(train: DataFrame) -> DataFrame:
     )
     hits = ", ".join(f"count_if(borough = '{name}')" for name in _NAMES)
     return aggregate(
-        places.where("place IS NOT NULL"), ["kind", "place"], total="count(*)", hits=f"array({hits})"
+        places.where("place IS NOT NULL"), [
+            "kind",
+            "place",
+        ], total="count(*)", hits=f"array({hits})"
     )
 
 

@@ -75,13 +75,14 @@ def _borough_shares(history: DataFrame, weekdays: DataFrame) -> DataFrame:
     sums = aggregate(
         days, ["origin", "borough", "weekday"], total="sum(share)", squares="sum(share * share)"
     )
+    explained = "sum(total * total / seen)"
     return aggregate(
         sums.join(weekdays, ["origin", "weekday"]),
         ["origin", "borough", "n_days", "n_weekdays"],
         own_shares="map_from_entries(collect_list(struct(weekday, total / seen)))",
         usual_share="sum(total) / n_days",
-        within="try_divide(sum(squares - total * total / seen), n_days - n_weekdays)",
-        across="try_divide(sum(total * total / seen) - pow(sum(total), 2) / n_days, n_weekdays - 1)",
+        within=f"try_divide(sum(squares) - {explained}, n_days - n_weekdays)",
+        across=f"try_divide({explained} - pow(sum(total), 2) / n_days, n_weekdays - 1)",
     ).selectExpr(
         "origin",
         "borough",

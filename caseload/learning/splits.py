@@ -4,7 +4,7 @@ from caseload.schemas import KEY
 
 
 def split_of(has_label: str) -> str:
-    """`score` without a label; otherwise `test` for the fifth of keys that end in 0 or 1, else `train`.
+    """`score` without a label; otherwise `test` if the key ends in 0 or 1, else `train`.
 
     Going by the key keeps a request on the same side in every run.
     """

@@ -82,7 +82,9 @@ def _repeated_keys(model: str, key: Sequence[str], models: Models) -> Column:
     return counts.selectExpr("count_if(n > 1)").scalar()
 
 
-def _adds_up(mart: str, name: str, column: str, requests: Callable[[Models], DataFrame]) -> DataTest:
+def _adds_up(
+    mart: str, name: str, column: str, requests: Callable[[Models], DataFrame]
+) -> DataTest:
     """A test that fails once unless a mart's `column` adds up to the number of `requests`."""
     total = f"coalesce(sum({column}), 0)"
 
@@ -109,7 +111,9 @@ COLUMN_TESTS = (
 
 CONSISTENCY_TESTS = (
     _adds_up(VOLUME, "daily_volume_reconciles", "n_requests", lambda models: models.staged),
-    _adds_up(BACKLOG, "backlog_reconciles", "n_open", lambda models: models.enriched.where("is_open")),
+    _adds_up(
+        BACKLOG, "backlog_reconciles", "n_open", lambda models: models.enriched.where("is_open")
+    ),
     # One test with a part for each mart, so that a failure holds back only the mart at fault.
     *map(_unique_grain, MARTS),
     DataTest(

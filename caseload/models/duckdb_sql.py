@@ -62,7 +62,10 @@ FROM ({STAGE_REQUESTS_SQL})
 """
 
 KNOWN_OUTCOMES_SQL = f"FROM ({ENRICH_REQUESTS_SQL}) WHERE is_open OR resolution_hours IS NOT NULL"
-COHORT_SQL = f"FROM ({KNOWN_OUTCOMES_SQL}) WHERE created_at_utc + INTERVAL 14 DAY <= snapshot_at_utc"
+
+COHORT_SQL = f"""
+FROM ({KNOWN_OUTCOMES_SQL}) WHERE created_at_utc + INTERVAL 14 DAY <= snapshot_at_utc
+"""
 
 DAILY_VOLUME_SQL = f"""
 SELECT created_at::date AS created_day, borough, complaint_type, count(*) AS n_requests
@@ -92,7 +95,8 @@ SELECT agency, complaint_type, bucket_order, age_bucket,
        count(*) AS n_open, max(open_age_days) AS max_age_days
 FROM ({ENRICH_REQUESTS_SQL})
 JOIN (VALUES (1, '<1d', 0, 1), (2, '1-3d', 1, 3), (3, '3-7d', 3, 7), (4, '7-14d', 7, 14),
-             (5, '14-30d', 14, 30), (6, '30d+', 30, 1e9)) buckets(bucket_order, age_bucket, low, high)
+             (5, '14-30d', 14, 30), (6, '30d+', 30, 1e9))
+    AS buckets(bucket_order, age_bucket, low, high)
     ON open_age_days >= low AND open_age_days < high
 GROUP BY ALL
 """
@@ -140,7 +144,10 @@ _COLUMN_TESTS = [
     ),
     *(
         _column_test(
-            model, "accepted_values", column, f"WHERE {column} NOT IN split('{values}', ',') GROUP BY 1"
+            model,
+            "accepted_values",
+            column,
+            f"WHERE {column} NOT IN split('{values}', ',') GROUP BY 1",
         )
         for (model, column), values in _ACCEPTED.items()
     ),

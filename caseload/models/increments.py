@@ -14,7 +14,9 @@ from caseload.models.marts import bucket_ages
 from caseload.models.staging import stage
 from caseload.operators.frames import aggregate, with_scalars
 
-BACKLOG_BASIS_SCHEMA = "agency string, complaint_type string, created_second bigint, n_requests bigint"
+BACKLOG_BASIS_SCHEMA = (
+    "agency string, complaint_type string, created_second bigint, n_requests bigint"
+)
 
 # Maps rows of the request table to the columns that a stored count groups them by.
 Grouping = Callable[[DataFrame], DataFrame]
@@ -55,7 +57,11 @@ def recount(counts: DataFrame, old: DataFrame, new: DataFrame, grouping: Groupin
         .union(removed.selectExpr("*", "0", "-1"))
     )
     return aggregate(
-        entries, added.columns, n_before="sum(stored)", n_after="sum(stored + moved)", n_change="sum(moved)"
+        entries,
+        added.columns,
+        n_before="sum(stored)",
+        n_after="sum(stored + moved)",
+        n_change="sum(moved)",
     )
 
 

@@ -70,7 +70,9 @@ class Models:
         """Compute the totals and the named marts once, for a job that reads them several times."""
         models = self
         if "totals" not in self._computed:
-            models = self.using(totals=literal_rows(self.spark, [only_row(self.totals)], TOTALS_SCHEMA))
+            models = self.using(
+                totals=literal_rows(self.spark, [only_row(self.totals)], TOTALS_SCHEMA)
+            )
         views = [name for name in mart_names if name not in self._computed]
         tables = run_together(self.spark, *(partial(models._materialized, name) for name in views))
         return models.using(**dict(zip(views, tables, strict=True)))

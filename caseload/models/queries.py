@@ -21,7 +21,9 @@ _REQUESTS_IN = {
 }
 
 
-def saved_models(spark: SparkSession, sf_dir: str, min_age_days: int = COHORT_MIN_AGE_DAYS) -> Models:
+def saved_models(
+    spark: SparkSession, sf_dir: str, min_age_days: int = COHORT_MIN_AGE_DAYS
+) -> Models:
     """The models as lazy views of the saved request table."""
     return Models(SavedTables(spark, sf_dir).requests(), min_age_days)
 

@@ -10,7 +10,7 @@ from caseload.storage.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame, within: Location | None = None) -> DataFrame:
-    """Give every `node` of the undirected edges (`a`, `b`) a `component`, named after one of its nodes.
+    """Give every `node` of the undirected edges (`a`, `b`) a `component`: one of its nodes.
 
     In each step, every node moves to whichever of itself and its neighbours has the smallest hash,
     and nodes that meet become one. With a fresh hash each time the graph shrinks by a constant

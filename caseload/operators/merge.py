@@ -74,7 +74,9 @@ def tallied(stored: DataFrame, changes: DataFrame, tally: Observation) -> DataFr
     return matched.selectExpr(*(f"incoming.{column}" for column in changes.columns))
 
 
-def _matched(stored: DataFrame, changes: DataFrame, how: str, tally: Observation | None) -> DataFrame:
+def _matched(
+    stored: DataFrame, changes: DataFrame, how: str, tally: Observation | None
+) -> DataFrame:
     matched = stored.alias("stored").join(changes.alias("incoming"), KEY, how)
     if tally is None:
         return matched

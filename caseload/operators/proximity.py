@@ -143,12 +143,20 @@ def _settle(unsettled: DataFrame, members: DataFrame, reach: Reach, work: Locati
     links = pairs.select("a", "b").limit(0)
     while True:
         still_open = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
-        members = aggregate(members.join(still_open, "box", "left_semi"), ["box", *reach], id="min(id)")
+        members = aggregate(
+            members.join(still_open, "box", "left_semi"), ["box", *reach], id="min(id)"
+        )
         members = scratch.materialize(members, work)
         boxes = scratch.materialize(aggregate(members, ["box"], **_bounds(reach)), work)
-        members = members.join(boxes, "box").selectExpr("box AS parent", f"{child} AS box", "id", *reach)
-        children = scratch.materialize(aggregate(members, ["parent", "box"], **_bounds(reach)), work)
-        expanded = pairs.join(children.withColumnRenamed("parent", "box_a").alias("x"), "box_a").join(
+        members = members.join(boxes, "box").selectExpr(
+            "box AS parent", f"{child} AS box", "id", *reach
+        )
+        children = scratch.materialize(
+            aggregate(members, ["parent", "box"], **_bounds(reach)), work
+        )
+        expanded = pairs.join(
+            children.withColumnRenamed("parent", "box_a").alias("x"), "box_a"
+        ).join(
             children.withColumnRenamed("parent", "box_b").alias("y"), "box_b"
         )
         compared = _compare_boxes(expanded, reach, "a", "b", "x.box AS box_a", "y.box AS box_b")

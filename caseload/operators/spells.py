@@ -54,8 +54,11 @@ def spells(versions: DataFrame, chunk: str) -> DataFrame:
 def _stitch(chunks: DataFrame) -> DataFrame:
     """Tell each chunk what lies before it, and where the first spell of a later chunk starts."""
     forward = "OVER (PARTITION BY key ORDER BY chunk)"
-    later = "OVER (PARTITION BY key ORDER BY chunk DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    start = "struct(versions_before + first_start.place AS version_no, first_start.at, first_start.value)"
+    # Counted from the far end, the frame only ever grows, and each row is added to it once.
+    later = """OVER (PARTITION BY key ORDER BY chunk DESC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    start = """struct(versions_before + first_start.place AS version_no,
+                      first_start.at, first_start.value)"""
     return (
         chunks.selectExpr(
             "*",

@@ -47,7 +47,8 @@ def pruned(table: str, start: str = _START) -> str:
 def _run(number: int, start: str) -> str:
     """The steps from `table_<number - 1>` and its state to those after one more run."""
     before = f"table_{number - 1}"
-    pages = f"SELECT *, {_RUN_ID} AS run_id, 1 AS page_no, {_NOW} AS loaded_at FROM fetched_{number}"
+    pages = f"""SELECT *, {_RUN_ID} AS run_id, 1 AS page_no, {_NOW} AS loaded_at
+                FROM fetched_{number}"""
     return f"""
     resume_{number} AS (
         SELECT max(watermark) AS used FROM state_{number - 1} WHERE covered_from <= '{start}'),
@@ -116,7 +117,8 @@ SELECT * EXCLUDE (watermark_before) FROM (FROM run_1 UNION ALL FROM run_2 UNION
 
 RECONCILE_AFTER_EXTRACT_SQL = f"""{_DAILY_LOAD}
 SELECT unique_key,
-       if(_load_count IS NULL, 'missing', if(theirs._sys_id IS NULL, 'extra', 'outdated')) AS finding,
+       if(_load_count IS NULL, 'missing', if(theirs._sys_id IS NULL, 'extra', 'outdated'))
+           AS finding,
        ours._sys_updated_at AS stored_stamp, theirs._sys_updated_at AS source_stamp
 FROM table_1 ours FULL JOIN ({SOURCE_WINDOW_SQL}) theirs USING (unique_key)
 WHERE (stored_stamp = source_stamp) IS NOT true

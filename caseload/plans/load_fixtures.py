@@ -49,14 +49,18 @@ def load_fixtures(
     that the feed resumes from, so no watermark is written.
     """
     if not warehouse.runs.read().where("source = 'api'").isEmpty():
-        raise FeedWarehouse(f"{warehouse.root} holds feed runs; load samples into another warehouse")
+        raise FeedWarehouse(
+            f"{warehouse.root} holds feed runs; load samples into another warehouse"
+        )
     now = now or utc_now()
     load_id = make_run_id(now, "fixture")
 
     with scratch.working_folder(warehouse.spark, "fixtures") as work:
         verdicts = Observation()
         parsed = parse_fixtures(spread(files)).observe(
-            verdicts, F.expr("count_if(refusal IS NULL) AS loaded"), F.expr("count(refusal) AS refused")
+            verdicts, F.expr("count_if(refusal IS NULL) AS loaded"), F.expr(
+                "count(refusal) AS refused"
+            )
         )
         fixtures = scratch.materialize(parsed, work)
         refused = fixtures.where("refusal IS NOT NULL").select("file_name", "refusal")
@@ -81,7 +85,9 @@ def load_fixtures(
         warehouse.runs.record_all(entries.selectExpr("*", f"{finished_at} AS finished_at"))
 
     if verdicts.get["refused"]:
-        log.warning("%d fixture files were refused; see table %s", verdicts.get["refused"], _REFUSED)
+        log.warning(
+            "%d fixture files were refused; see table %s", verdicts.get["refused"], _REFUSED
+        )
     return verdicts.get
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.dashboard import datasets
-from caseload.operators.frames import aggregate, literal_rows, with_scalars
+from caseload.operators.frames import aggregate, literal_rows, only_row, with_scalars
 from caseload.plans import maintenance, refresh
 from caseload.plans.extract import Extract, ExtractResult, preview_extract, run_extract
 from caseload.plans.load_answers import load_answers
@@ -188,12 +188,13 @@ def fixture_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _describe(done: refresh.Refresh, facts: Mapping[str, Any], schema: str) -> DataFrame:
     """One row on a refreshed warehouse: `facts`, its size and cohort, and the verdicts."""
     models, checks = done.build.models, done.report.checks
-    cohort = aggregate(
-        models.cohort_by_agency, [], cohort_requests="sum(n_requests)", cohort_closed="sum(n_closed)"
+    cohort = datasets.cohort_totals(models).selectExpr(
+        "n_requests AS cohort_requests", "n_closed AS cohort_closed"
     )
     record = {
         **facts,
-        **with_scalars(cohort, datasets.meta(models)).first().asDict(),
+        **only_row(datasets.meta(models)),
+        **only_row(cohort),
         "build_status": done.build.status,
         "freshness_status": checks["freshness"].status,
         "volume_status": checks["volume_anomaly"].status,
@@ -240,5 +241,5 @@ def offline_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = aggregate(
         warehouse.runs.read(), [], n_files="count(*)", last_file=fixture_name_of("max(run_id)")
     )
-    facts = {**files.first().asDict(), "source_as_of": done.report.run.source_as_of}
+    facts = {**only_row(files), "source_as_of": done.report.run.source_as_of}
     return _describe(done, facts, schema)

@@ -254,7 +254,8 @@ _CHANGED = ", ".join(
 RECONCILE_VERSIONS_SQL = f"""
 SELECT unique_key, list_sort(list_distinct([{_CHANGED}])) AS changed_columns,
        ours._sys_updated_at AS stored_stamp, theirs._sys_updated_at AS source_stamp,
-       coalesce([source_stamp, unique_key] > (SELECT watermark FROM ({STATE_SQL})), true) AS is_pending
+       coalesce([source_stamp, unique_key] > (SELECT watermark FROM ({STATE_SQL})), true)
+           AS is_pending
 FROM raw_requests ours JOIN source_requests theirs USING (unique_key)
 WHERE changed_columns != []
 """

@@ -17,7 +17,9 @@ LAG_SCHEMA = "n_rows bigint, p50_hours double, p90_hours double, share_late doub
 def with_publication_lag(requests: DataFrame) -> DataFrame:
     """The requests whose first publication is known, with `lag_seconds` since their creation."""
     lag = whole_seconds_between("created_at_utc", "published_at_utc")
-    return where_computed(requests.selectExpr("*", f"{lag} AS lag_seconds"), "lag_seconds IS NOT NULL")
+    return where_computed(
+        requests.selectExpr("*", f"{lag} AS lag_seconds"), "lag_seconds IS NOT NULL"
+    )
 
 
 def is_late_update(updated_at: str) -> str:

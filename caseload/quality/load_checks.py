@@ -1,6 +1,6 @@
 """Checks on a load: is the data recent, was it delivered once, and is all of it there?
 
-They judge by the time at which a run saw the source, never by the current time, so an old
+They go by the time at which a run saw the source, never by the current time, so an old
 warehouse gets the same verdict on any day.
 """
 

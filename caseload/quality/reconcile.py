@@ -35,7 +35,7 @@ def latest_feed_run(runs: DataFrame) -> Run | None:
 
 
 def compare_keys(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """One row per key of either side. `finding` is missing, extra, outdated or, if all is well, null."""
+    """One row per key of either side. `finding` is missing, extra, outdated, or else null."""
     matched = stored.alias("stored").join(source.alias("source"), KEY, "full")
     return matched.selectExpr(
         KEY,
@@ -54,7 +54,9 @@ def one_sided_keys(stored: DataFrame, source: DataFrame) -> DataFrame:
     return (
         compare_keys(stored, source)
         .where("finding IN ('missing', 'extra')")
-        .selectExpr(KEY, "finding", "created_date", f"coalesce(stored_stamp, source_stamp) AS {STAMP}")
+        .selectExpr(
+            KEY, "finding", "created_date", f"coalesce(stored_stamp, source_stamp) AS {STAMP}"
+        )
     )
 
 
@@ -63,12 +65,17 @@ def compare_days(stored: DataFrame, source: DataFrame) -> DataFrame:
     day = "left(created_date, 10) AS day_text"
     both = stored.selectExpr(day, "true AS is_stored").union(source.selectExpr(day, "false"))
     counts = aggregate(
-        both, ["day_text"], warehouse_rows="count_if(is_stored)", source_rows="count_if(NOT is_stored)"
+        both,
+        ["day_text"],
+        warehouse_rows="count_if(is_stored)",
+        source_rows="count_if(NOT is_stored)",
     )
     return counts.selectExpr("*", "warehouse_rows - source_rows AS difference")
 
 
-def compare_versions(stored: DataFrame, source: DataFrame, watermark: Watermark | None) -> DataFrame:
+def compare_versions(
+    stored: DataFrame, source: DataFrame, watermark: Watermark | None
+) -> DataFrame:
     """The requests that both sides have but that differ, with the names of the differing columns.
 
     A change after the watermark is pending: the next run will fetch it. Any other was missed.
@@ -146,7 +153,9 @@ def write_reconciliation(
     return report
 
 
-def reconcile_warehouse(warehouse: Warehouse, source: Source, file: Location) -> dict[str, Any] | None:
+def reconcile_warehouse(
+    warehouse: Warehouse, source: Source, file: Location
+) -> dict[str, Any] | None:
     """`write_reconciliation` for a warehouse. Whatever was published since its load is missing."""
     stored = read_requests(warehouse.snapshot())
     return write_reconciliation(stored, warehouse.runs.read(), source, file)

@@ -109,7 +109,9 @@ def check_warehouse(warehouse: Warehouse, source: Source | None) -> QualityRepor
 def run_checks(models: Models, run: Run, source: Source | None) -> QualityReport:
     """Run the six checks side by side. The publication lag, which two need, is computed once."""
     spark = models.spark
-    counters = literal_rows(spark, [asdict(run)], "rows_fetched bigint, rows_duplicate_in_run bigint")
+    counters = literal_rows(
+        spark, [asdict(run)], "rows_fetched bigint, rows_duplicate_in_run bigint"
+    )
     lag_row, freshness, duplicates, source_count, totals = run_together(
         spark,
         lambda: only_row(lateness.publication_lag(models.staged)),
@@ -162,8 +164,9 @@ def _volume(found: Record) -> Check:
 
 def _duplicates(found: Record) -> Check:
     detail = (
-        f"{found['rows_duplicate_in_run']} of the run's {found['rows_fetched']} rows repeated a key "
-        f"({found['duplicate_rate']:.2%}); more than {load_checks.DUPLICATE_WARN_RATE:.0%} warns."
+        f"{found['rows_duplicate_in_run']} of the run's {found['rows_fetched']} rows "
+        f"({found['duplicate_rate']:.2%}) repeated a key; "
+        f"more than {load_checks.DUPLICATE_WARN_RATE:.0%} warns."
     )
     return Check("duplicate_rate", found["status"], found["duplicate_rate"], detail, found)
 

@@ -45,7 +45,9 @@ def write_profile(
         {
             "checked_at_utc": utc_text(now),
             "updated_since": since,
-            **{name: totals.get(name) for name in ("n_batches", "rows_updated", "share_in_largest")},
+            **{
+                name: totals.get(name) for name in ("n_batches", "rows_updated", "share_in_largest")
+            },
             "largest_batches": [
                 {"updated_at": batch["updated_at"], "n_rows": batch["n_rows"]} for batch in batches
             ],

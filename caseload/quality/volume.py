@@ -79,7 +79,7 @@ def check_volume(days: DataFrame) -> DataFrame:
         flagged_days=f"sort_array(collect_list(if({_EVALUATED} AND flagged, created_day, NULL)))",
         latest=f"max(if({_EVALUATED}, {day}, NULL))",
     ).selectExpr(
-        "CASE latest.flagged WHEN true THEN 'warn' WHEN false THEN 'pass' ELSE 'info' END AS status",
+        "if(latest IS NULL, 'info', if(latest.flagged, 'warn', 'pass')) AS status",
         "* EXCEPT (latest)",
         "latest.created_day AS latest_day",
         "latest.n_requests",

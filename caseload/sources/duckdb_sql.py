@@ -92,7 +92,9 @@ WINDOW earlier AS (PARTITION BY run_id ORDER BY page_no
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
-_FIELDS = ", ".join(f"""element ->> '$."{field}"' AS {name}""" for name, field in FEED_FIELDS.items())
+_FIELDS = ", ".join(
+    f"""element ->> '$."{field}"' AS {name}""" for name, field in FEED_FIELDS.items()
+)
 
 PARSE_RESPONSE_ROWS_SQL = f"""
 SELECT run_id, page_no, attempt, row_no, {_FIELDS}

@@ -122,7 +122,9 @@ class Pages:
 
 def as_run(pages: DataFrame, run_id: str, started_at: datetime) -> DataFrame:
     """Mark pages as delivered by a run."""
-    return pages.withColumns({"run_id": F.lit(run_id), "loaded_at": F.expr(time_literal(started_at))})
+    return pages.withColumns(
+        {"run_id": F.lit(run_id), "loaded_at": F.expr(time_literal(started_at))}
+    )
 
 
 def page_watermarks(pages: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def parse_fixtures(files: DataFrame) -> DataFrame:
         CASE WHEN document IS NULL THEN 'cannot be decoded'
              WHEN fetched_at IS NULL THEN 'has no readable fetched_at'
              WHEN coalesce(array_size(rows), 0) = 0 THEN 'has no rows'
-             WHEN exists(rows, r -> {incomplete}) THEN 'has a row without key, stamp or creation date'
+             WHEN exists(rows, r -> {incomplete}) THEN 'has a row without key, stamp or date'
         END"""
     return (
         files.select("file_name", _file_text().alias("text"))
@@ -116,7 +116,9 @@ def save_sample(
     sample = source.window(window_start).where(F.col(KEY).endswith(SAMPLE_KEY_SUFFIX))
     parts = Pages(sample, rows_per_file)
     if row_limit is not None and parts.n_rows >= row_limit:
-        raise SampleTooLarge(f"{parts.n_rows} rows reach the limit of {row_limit}; shorten the window")
+        raise SampleTooLarge(
+            f"{parts.n_rows} rows reach the limit of {row_limit}; shorten the window"
+        )
 
     row_object = ", ".join(f"{column} AS `{field}`" for column, field in FEED_FIELDS.items())
     placed = f"struct(row_no, struct({row_object}) AS element)"

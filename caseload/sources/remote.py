@@ -185,7 +185,9 @@ def _page_slices(
         for page_no in count(1):
             for attempt, answer in enumerate(patience.attempts(endpoint, query), start=1):
                 place = (f"slice-{slice_no}", page_no, attempt, utc_now())
-                yield pd.DataFrame([(*place, answer.out_of_date, answer.source_version, answer.body)])
+                yield pd.DataFrame(
+                    [(*place, answer.out_of_date, answer.source_version, answer.body)]
+                )
             records = _records(answer)
             if records is None or len(records) < query.limit:
                 break

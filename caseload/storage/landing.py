@@ -60,7 +60,7 @@ class LandingZone:
         return self._open(lambda: self.spark.read)
 
     def stream(self) -> DataFrame:
-        """The landed rows as a stream. A page appears whole, since its folder is moved in at once."""
+        """The landed rows as a stream. A page appears whole: its folder is moved in at once."""
         self._runs.make_folder()
         self._bundles.make_folder()
         return self._open(lambda: self.spark.readStream)
@@ -95,7 +95,9 @@ class LandingZone:
         layouts = ((self._runs, _RUN_SCHEMA, "run_id"), (self._bundles, _BUNDLE_SCHEMA, "bundle"))
         parts = [
             # A folder name cannot tell an empty run id from a null one, and none is null.
-            new_reader().schema(schema).parquet(folder.path).fillna("", name).where(F.col(name) >= cutoff)
+            new_reader().schema(schema).parquet(folder.path).fillna("", name).where(
+                F.col(name) >= cutoff
+            )
             for folder, schema, name in layouts
             if folder.exists()
         ] or [literal_rows(self.spark, [], _RUN_SCHEMA)]

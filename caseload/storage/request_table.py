@@ -44,7 +44,9 @@ def read_requests(snapshot: Snapshot, only_keys: DataFrame | None = None) -> Dat
     return upsert(stored, _fold(read(_PENDING, _PENDING_SCHEMA)))
 
 
-def append_changes(snapshot: Snapshot, changes: DataFrame, tally: Observation | None = None) -> None:
+def append_changes(
+    snapshot: Snapshot, changes: DataFrame, tally: Observation | None = None
+) -> None:
     """Upsert one commit's `changes` by writing only them.
 
     The table is not even read, unless `tally` asks for the counts that `upsert` observes.

@@ -57,7 +57,9 @@ class Snapshot:
         """Where a table's files are; nowhere if it has never been written."""
         spark, root = self.warehouse.spark, self.warehouse.root
         entries = self.tables.get(name, [])
-        return [root / each if each.startswith("tables/") else Location(spark, each) for each in entries]
+        return [
+            root / each if each.startswith("tables/") else Location(spark, each) for each in entries
+        ]
 
     def read(self, name: str, schema: str) -> DataFrame:
         """A table's rows; none if it has never been written."""
@@ -110,7 +112,9 @@ class Snapshot:
         try:
             draft.move_to(commits / f"{self.version + 1:010d}.json")
         except FileExistsError as taken:
-            raise CommitConflict(f"{self.warehouse.root} has moved past commit {self.version}") from taken
+            raise CommitConflict(
+                f"{self.warehouse.root} has moved past commit {self.version}"
+            ) from taken
         self.version += 1
 
     def _write(self, name: str, rows: DataFrame, buckets: Buckets | None) -> str:

@@ -52,7 +52,9 @@ def _bundle_name(batch: DataFrame) -> str | None:
     return found["latest"] and f"{run_id_prefix(found['latest'])}Z-answers-{found['digest']}"
 
 
-def start_ingesting(warehouse: Warehouse, inbox: Location, every: str | None = None) -> StreamingQuery:
+def start_ingesting(
+    warehouse: Warehouse, inbox: Location, every: str | None = None
+) -> StreamingQuery:
     """Land the answers that arrive as Parquet files in `inbox`."""
     arriving = warehouse.spark.readStream.schema(ANSWER_SCHEMA).parquet(inbox.path)
     return start_stream(warehouse, "ingest", arriving, land_answers, every)

@@ -25,7 +25,7 @@ def read_profile(snapshot: Snapshot) -> DataFrame:
 
 
 def batch_profile(pages: DataFrame) -> DataFrame:
-    """Per stamp: its rows, when they were first and last loaded, and how soon they were picked up."""
+    """Per stamp: its rows, their first and last load, and how soon they were picked up."""
     pickup = hours_between(readable_stamp("updated_at"), "first_loaded_at")
     return aggregate(
         pages.select(F.col(STAMP).alias("updated_at"), "loaded_at"),

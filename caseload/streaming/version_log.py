@@ -26,7 +26,9 @@ def log_versions(snapshot: Snapshot, batch: DataFrame, _work: Location) -> None:
     """
     delivered = first_per_group(batch.where(f"{KEY} IS NOT NULL"), [KEY, STAMP], [*PAGE, "row_no"])
     same_version = F.expr(f"new.{KEY} = old.{KEY} AND new.{STAMP} <=> old.{STAMP}")
-    unseen = delivered.alias("new").join(read_versions(snapshot).alias("old"), same_version, "left_anti")
+    unseen = delivered.alias("new").join(
+        read_versions(snapshot).alias("old"), same_version, "left_anti"
+    )
     snapshot.append(_VERSIONS, unseen.drop("row_no"))
 
 

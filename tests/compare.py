@@ -43,7 +43,9 @@ def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
     in_order = (sorted(side, key=exact_part) for side in (actual, expected))
     for ours, theirs in zip(*in_order, strict=True):
         assert list(ours) == list(theirs), f"columns {list(ours)}, expected {list(theirs)}"
-        differing = {name: (ours[name], theirs[name]) for name in ours if not close(ours[name], theirs[name])}
+        differing = {
+            name: (ours[name], theirs[name]) for name in ours if not close(ours[name], theirs[name])
+        }
         assert not differing, f"(actual, expected): {differing} in {ours}"
 
 

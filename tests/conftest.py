@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
     session = get_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
             "spark.executorEnv.PYTHONPATH": repository,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -80,7 +80,9 @@ def run(**changes) -> dict:
 
 def row_object(row: dict) -> dict:
     """A request as the source sends it: its own field names, and no field for a null."""
-    return {field: row[name] for name, field in schemas.FEED_FIELDS.items() if row[name] is not None}
+    return {
+        field: row[name] for name, field in schemas.FEED_FIELDS.items() if row[name] is not None
+    }
 
 
 def answer(run_id: str, page_no: int, attempt: int, body, **changes) -> dict:
@@ -94,8 +96,12 @@ def answer(run_id: str, page_no: int, attempt: int, body, **changes) -> dict:
     }
 
 
-def fixture_file(name: str, rows: list[dict], fetched_at: str | None = "2025-11-21T04:00:00Z") -> dict:
-    text = json.dumps({"fetched_at": fetched_at, "rows": [row_object(row) for row in rows]}).encode()
+def fixture_file(
+    name: str, rows: list[dict], fetched_at: str | None = "2025-11-21T04:00:00Z"
+) -> dict:
+    text = json.dumps(
+        {"fetched_at": fetched_at, "rows": [row_object(row) for row in rows]}
+    ).encode()
     return {"file_name": name, "file_bytes": gzip.compress(text) if name.endswith(".gz") else text}
 
 
@@ -122,7 +128,20 @@ _ODD_TIMES = (
     *("2025-03-09T01:59:59", "2025-03-09T02:30", "2025-03-09T03:15", "1900-01-01T00:00:00.5"),
 )
 _ODD_LABELS = (None, "", " ", "\u3000", "\t", "(all)", "Ünïcode", "\U0001f600", "\uffee", "a|b'c\"")
-_ODD_NUMBERS = (None, "", "0", "-0.0", "+.5", "5.", " 4.07e1\t", "40.7d", "NaN", "0x1p3", "1_0", "4,7")
+_ODD_NUMBERS = (
+    None,
+    "",
+    "0",
+    "-0.0",
+    "+.5",
+    "5.",
+    " 4.07e1\t",
+    "40.7d",
+    "NaN",
+    "0x1p3",
+    "1_0",
+    "4,7",
+)
 
 
 def _awkward_request(random: Random, key: str, last_day: int) -> dict:
@@ -139,11 +158,15 @@ def _awkward_request(random: Random, key: str, last_day: int) -> dict:
         _sys_updated_at=mostly(stamp(last_day - random.randrange(12)), ("", "2025", "2025-11-20")),
         created_date=mostly(created.isoformat(), _ODD_TIMES),
         closed_date=mostly(closed.isoformat(), _ODD_TIMES),
-        agency=mostly(random.choice(("PARKS", "PARKS", " parks\u00a0", "ROADS", "WATER")), _ODD_LABELS),
+        agency=mostly(
+            random.choice(("PARKS", "PARKS", " parks\u00a0", "ROADS", "WATER")), _ODD_LABELS
+        ),
         agency_name=random.choice(_ODD_LABELS),
         complaint_type=mostly(random.choice(("Noise", "Noise", "noise", "(all)")), _ODD_LABELS),
         descriptor=mostly(' "k": 1.50, \\"q\\" [{\n' * random.choice((1, 300)), _ODD_LABELS),
-        status=mostly(random.choice(("Closed", "Closed", " Closed", "Open", "CLOSED")), _ODD_LABELS),
+        status=mostly(
+            random.choice(("Closed", "Closed", " Closed", "Open", "CLOSED")), _ODD_LABELS
+        ),
         resolution_action_updated_date=random.choice(_ODD_TIMES),
         borough=mostly(random.choice(("Kings", "the bronx ", "QUEENS", "\tQUEENS")), _ODD_LABELS),
         incident_zip=random.choice(("00123", "\u200300124-1234", "1234", "００１２３", "", None)),
@@ -156,7 +179,15 @@ def _awkward_request(random: Random, key: str, last_day: int) -> dict:
 def write_awkward_tables(folder: Path, seed: int) -> str:
     """Saved tables dense with nulls, ties, boundaries, repeats and malformed values."""
     random = Random(seed)
-    keys = [*(str(99_999_700 + n) for n in range(600)), "", " 100", "100 ", "é00", "\U0001f600", "\uffee"]
+    keys = [
+        *(str(99_999_700 + n) for n in range(600)),
+        "",
+        " 100",
+        "100 ",
+        "é00",
+        "\U0001f600",
+        "\uffee",
+    ]
 
     def version(key: str | None, last_day: int = 29) -> dict:
         row = _awkward_request(random, key, last_day)
@@ -179,7 +210,10 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             attempt,
             random.choice(broken)
             if random.random() < 0.12
-            else [version(random.choice((any_key(), any_key(), None))) for _ in range(random.randrange(5))],
+            else [
+                version(random.choice((any_key(), any_key(), None)))
+                for _ in range(random.randrange(5))
+            ],
             out_of_date=random.choice((None, "false", "false", " true", "true", "TRUE")),
             source_version=random.choice((None, "v1", "v2")),
         )
@@ -210,9 +244,13 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     ]
 
     runs = [
-        run(rows_fetched=100, rows_duplicate_in_run=1, finished_at=SAVED_AT + timedelta(seconds=1.5)),
+        run(
+            rows_fetched=100, rows_duplicate_in_run=1, finished_at=SAVED_AT + timedelta(seconds=1.5)
+        ),
         run(run_id="20251120T073000Z-api-000000", window_start="2025-11-01T00:00:00", status=None),
-        run(run_id="20251119T073000Z-fixture-0", source="fixture", started_at=datetime(2025, 11, 19)),
+        run(
+            run_id="20251119T073000Z-fixture-0", source="fixture", started_at=datetime(2025, 11, 19)
+        ),
     ]
     state = {"watermark_updated_at": stamp(22), "watermark_unique_key": "99999850"}
     return write_tables(

@@ -25,13 +25,17 @@ def within_one_percent_of_rank(ranked: list, fraction: float) -> list:
 
 
 def test_incidents_are_the_components_of_all_linked_pairs(spark, tables):
-    created = {row["unique_key"]: row["created_at_utc"] for row in sql_records(tables, STAGE_REQUESTS_SQL)}
+    created = {
+        row["unique_key"]: row["created_at_utc"] for row in sql_records(tables, STAGE_REQUESTS_SQL)
+    }
     links = [tuple(link.values()) for link in sql_records(tables, INCIDENT_LINKS_SQL)]
     expected = []
     for incident in groups_of(created, links):
         earliest = min(incident, key=lambda key: (created[key], key))
         expected += [(key, earliest, len(incident)) for key in incident]
-    assert sorted(map(tuple, queries.incident_clusters(spark, tables).collect())) == sorted(expected)
+    assert sorted(
+        map(tuple, queries.incident_clusters(spark, tables).collect())
+    ) == sorted(expected)
 
 
 def test_the_resolution_preview_keeps_its_bounds(spark, tables):

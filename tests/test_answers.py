@@ -21,7 +21,16 @@ def descriptors(spark, bodies) -> dict:
 
 
 def test_any_value_becomes_its_text_as_written(spark):
-    values = ("71", "40.70", "-0", "1e3", "0.00001", "true", '{"a": [1.50, "}\\""], "b" : {}}', "[ 1 ]")
+    values = (
+        "71",
+        "40.70",
+        "-0",
+        "1e3",
+        "0.00001",
+        "true",
+        '{"a": [1.50, "}\\""], "b" : {}}',
+        "[ 1 ]",
+    )
     expected = {f'[{{"latitude": 1.5, "descriptor" : {value}}}]': [value] for value in values}
     assert descriptors(spark, expected) == expected
 
@@ -68,7 +77,10 @@ def test_runs_load_up_to_their_stop_and_keyless_rows_are_set_aside(spark, wareho
     load_answers(warehouse, literal_rows(spark, answers, ANSWER_SCHEMA))
 
     snapshot = warehouse.snapshot()
-    assert dict(read_requests(snapshot).select("unique_key", "_load_count").collect()) == {"1": 2, "2": 1}
+    assert dict(read_requests(snapshot).select("unique_key", "_load_count").collect()) == {
+        "1": 2,
+        "2": 1,
+    }
     assert quarantined_rows(warehouse).select("run_id", "row_no").collect() == [("fine", 3)]
     assert warehouse.landing.read().count() == 5
     assert snapshot.state is None

@@ -81,7 +81,9 @@ def test_quality_tells_bad_data_from_a_crash(tmp_path):
     for now, expected in ((NOW - timedelta(days=11), OK), (NOW, BAD_DATA)):
         caseload("extract", source=tmp_path / "source_requests.parquet", now=now, **at)
         assert caseload("quality", "--offline", out=tmp_path, **at) == expected
-    statuses = {check["name"]: check["status"] for check in read(tmp_path / "quality_report.json")["checks"]}
+    statuses = {
+        check["name"]: check["status"] for check in read(tmp_path / "quality_report.json")["checks"]
+    }
     assert (statuses["freshness"], statuses["source_count"]) == ("fail", "info")
 
 
@@ -90,14 +92,18 @@ def test_a_saved_sample_runs_the_whole_job_offline(typical_tables, tmp_path):
     sample, out = tmp_path / "sample", tmp_path / "out"
     assert caseload("make-fixture", out=sample, row_limit=1, **feed) == BAD_DATA
     assert caseload("make-fixture", out=sample, **feed) == OK
-    assert caseload("offline-refresh", input=sample, warehouse=tmp_path / "warehouse", out=out) == OK
+    assert caseload(
+        "offline-refresh", input=sample, warehouse=tmp_path / "warehouse", out=out
+    ) == OK
     assert read(out / "dashboard/meta.json")["n_requests"] > 0
 
     assert caseload("profile", out=out / "profile.json", days=2, **feed) == OK
     assert read(out / "profile.json")["updated_since"] == "2025-11-28T00:00:00"
 
 
-def test_answers_reach_the_same_requests_by_batch_by_stream_and_by_replay(spark, awkward_tables, tmp_path):
+def test_answers_reach_the_same_requests_by_batch_by_stream_and_by_replay(
+    spark, awkward_tables, tmp_path
+):
     inbox = tmp_path / "inbox"
     SavedTables(spark, awkward_tables).answers().write.parquet(str(inbox))
     assert caseload("load-answers", input=inbox, warehouse=tmp_path / "batch") == OK

@@ -49,7 +49,11 @@ def test_a_backfill_is_followed_by_increments(spark, warehouse, tmp_path):
 
     source = ListedSource(spark, [request(1, _sys_updated_at=stamp(20)), rows[2], request(4)])
     second = run_extract(warehouse, source, now=LATER)
-    assert (second.run.mode, second.run.rows_inserted, second.run.rows_updated) == ("incremental", 1, 1)
+    assert (second.run.mode, second.run.rows_inserted, second.run.rows_updated) == (
+        "incremental",
+        1,
+        1,
+    )
     assert require_latest_run(warehouse.runs.read()) == second.run
     after = table(warehouse)
     assert sorted(after) == ["1", "2", "3", "4"]
@@ -99,7 +103,9 @@ def test_a_run_is_in_the_log_before_it_loads(spark, warehouse):
 
 def test_commit_size_changes_neither_rows_nor_counters(spark, tmp_path):
     versions = ((1, 19), (2, 19), (1, 20), (1, 21), (3, 21), (2, 22), (4, 22))
-    source = ListedSource(spark, [request(key, _sys_updated_at=stamp(day)) for key, day in versions])
+    source = ListedSource(
+        spark, [request(key, _sys_updated_at=stamp(day)) for key, day in versions]
+    )
     outcomes = []
     for pages_per_commit in (None, 1):
         warehouse = Warehouse(spark, tmp_path / str(pages_per_commit))
@@ -108,7 +114,12 @@ def test_commit_size_changes_neither_rows_nor_counters(spark, tmp_path):
         outcomes.append([asdict(replace(run, finished_at=None)), *table(warehouse).values()])
 
     assert_same_records(*outcomes)
-    assert (run.rows_fetched, run.rows_duplicate_in_run, run.rows_inserted, run.rows_updated) == (7, 3, 4, 2)
+    assert (
+        run.rows_fetched,
+        run.rows_duplicate_in_run,
+        run.rows_inserted,
+        run.rows_updated,
+    ) == (7, 3, 4, 2)
 
 
 def test_widening_a_pruned_window_fetches_the_pruned_requests_again(spark, warehouse):

@@ -35,7 +35,9 @@ def decode(name: str, content: bytes) -> tuple[datetime, list[dict]] | None:
     except (OSError, EOFError, zlib.error, ValueError, KeyError, AttributeError):
         return None
     rows = [{name: row.get(field) for name, field in FEED_FIELDS.items()} for row in saved["rows"]]
-    needed = [row[name] for row in rows for name in ("unique_key", "_sys_updated_at", "created_date")]
+    needed = [
+        row[name] for row in rows for name in ("unique_key", "_sys_updated_at", "created_date")
+    ]
     return (fetched_at, rows) if rows and None not in needed else None
 
 
@@ -56,7 +58,12 @@ def load_one_by_one(folder: str) -> tuple[list[dict], list[dict]]:
         size_before = len(table)
         for key, row in (item for page in pages for item in page.items()):
             loads = table[key]["_load_count"] + 1 if key in table else 1
-            table[key] = {**row, "last_file": name, "source_as_of": fetched_at, "_load_count": loads}
+            table[key] = {
+                **row,
+                "last_file": name,
+                "source_as_of": fetched_at,
+                "_load_count": loads,
+            }
         inserted = len(table) - size_before
         entry = (
             fetched_at,
@@ -68,14 +75,20 @@ def load_one_by_one(folder: str) -> tuple[list[dict], list[dict]]:
             sum(map(len, pages)) - inserted,
             f"{rows[-1]['_sys_updated_at']}|{rows[-1]['unique_key']}",
         )
-        log.append({"file_name": name, "status": "success", **dict(zip(LOG_COLUMNS, entry, strict=True))})
+        log.append(
+            {"file_name": name, "status": "success", **dict(zip(LOG_COLUMNS, entry, strict=True))}
+        )
     return list(table.values()), log
 
 
 @pytest.fixture
 def source(spark, tmp_path):
-    rows = [made_up.request(key, descriptor=f' "{key}"\n\U0001f600') for key in range(50, 1_200, 50)]
-    return TableSource(spark, made_up.write_parquet(tmp_path / "source.parquet", rows, SOURCE_SCHEMA))
+    rows = [
+        made_up.request(key, descriptor=f' "{key}"\n\U0001f600') for key in range(50, 1_200, 50)
+    ]
+    return TableSource(
+        spark, made_up.write_parquet(tmp_path / "source.parquet", rows, SOURCE_SCHEMA)
+    )
 
 
 def test_the_table_equals_that_of_loading_file_by_file(spark, tables):
@@ -96,7 +109,11 @@ def test_an_offline_refresh_describes_the_loaded_table(spark, tables, tmp_path):
 
     last = loaded[-1]
     own_columns = ("last_file", "source_as_of", "n_files")
-    assert refreshed.select(*own_columns).first() == (last["file_name"], last["source_as_of"], len(loaded))
+    assert refreshed.select(*own_columns).first() == (
+        last["file_name"],
+        last["source_as_of"],
+        len(loaded),
+    )
     expected = made_up.write_tables(
         tmp_path,
         raw_requests=[made_up.stored(None, **row) for row in table],
@@ -105,7 +122,9 @@ def test_an_offline_refresh_describes_the_loaded_table(spark, tables, tmp_path):
     assert_matches_sql(refreshed.drop(*own_columns), expected, REFRESHED_WAREHOUSE_SQL)
 
 
-def test_a_sample_in_several_files_loads_whole_and_leaves_no_watermark(spark, source, warehouse, tmp_path):
+def test_a_sample_in_several_files_loads_whole_and_leaves_no_watermark(
+    spark, source, warehouse, tmp_path
+):
     folder = Location(spark, tmp_path / "sample")
     assert save_sample(source, folder, WINDOW_START, made_up.NOW, rows_per_file=4) == 11
     saved = read_sample(folder, rows_per_file=4).select("row_no", "unique_key").collect()
@@ -136,7 +155,9 @@ def test_the_same_sample_gives_the_same_bytes_in_the_sources_own_names(spark, so
 
 def test_a_sample_that_reaches_its_limit_is_not_saved(spark, source, tmp_path):
     with pytest.raises(SampleTooLarge):
-        save_sample(source, Location(spark, tmp_path / "out"), WINDOW_START, made_up.NOW, row_limit=11)
+        save_sample(
+            source, Location(spark, tmp_path / "out"), WINDOW_START, made_up.NOW, row_limit=11
+        )
     assert not (tmp_path / "out").exists()
 
 

@@ -57,7 +57,13 @@ def test_only_whole_real_times_are_readable(spark, setting, ansi):
 
 def test_only_decimal_numbers_are_readable(spark):
     unreadable = ("40.7d", "NaN", "Infinity", "0x1p3", "1_000", "4,7", ".", "1e", "")
-    expected = {"40.7": 40.7, " -4.07e1\t": -40.7, "+.5": 0.5, "5.": 5.0, **dict.fromkeys(unreadable)}
+    expected = {
+        "40.7": 40.7,
+        " -4.07e1\t": -40.7,
+        "+.5": 0.5,
+        "5.": 5.0,
+        **dict.fromkeys(unreadable),
+    }
     assert_maps(spark, numbers.readable_number("value"), expected)
 
 
@@ -69,7 +75,9 @@ def test_rounding_follows_the_double_not_its_rendering(spark):
 @pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Australia/Lord_Howe"])
 def test_every_quarter_hour_of_a_year_converts_to_utc(spark, setting, session_zone):
     setting("spark.sql.session.timeZone", session_zone)
-    walls = [datetime(2025, 1, 1, microsecond=7) + n * timedelta(minutes=15) for n in range(365 * 96)]
+    walls = [
+        datetime(2025, 1, 1, microsecond=7) + n * timedelta(minutes=15) for n in range(365 * 96)
+    ]
 
     def as_standard_time(wall: datetime) -> datetime:
         readings = (wall.replace(tzinfo=ZoneInfo(times.CITY_ZONE), fold=fold) for fold in (0, 1))
@@ -80,5 +88,8 @@ def test_every_quarter_hour_of_a_year_converts_to_utc(spark, setting, session_zo
 
 
 def test_fractions_are_dropped_downwards_on_both_sides_of_1970(spark):
-    expected = {datetime(1970, 1, 1, 0, 0, 1, 900_000): 1, datetime(1969, 12, 31, 23, 59, 59, 900_000): -1}
+    expected = {
+        datetime(1970, 1, 1, 0, 0, 1, 900_000): 1,
+        datetime(1969, 12, 31, 23, 59, 59, 900_000): -1,
+    }
     assert_maps(spark, times.epoch_seconds("value"), expected, "timestamp_ntz")

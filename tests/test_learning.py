@@ -37,11 +37,15 @@ def test_slow_resolution_is_predicted_better_than_by_agency_alone(spark, tables)
         tables, f"SELECT unique_key, {HELD_OUT}, is_open OR resolution_hours > 336 {COHORT_SQL}"
     )
     labelled = scored[scored.split != "score"]
-    assert set(zip(labelled.unique_key, labelled.split == "test", labelled.is_slow, strict=True)) == {
+    assert set(
+        zip(labelled.unique_key, labelled.split == "test", labelled.is_slow, strict=True)
+    ) == {
         tuple(label.values()) for label in labels
     }
 
-    train, test = (labelled[labelled.split == name].astype({"is_slow": float}) for name in ("train", "test"))
+    train, test = (
+        labelled[labelled.split == name].astype({"is_slow": float}) for name in ("train", "test")
+    )
     baseline = test.agency.map(train.groupby("agency").is_slow.mean()).fillna(train.is_slow.mean())
     assert scored.p_slow.between(0, 1).all()
     assert ((test.p_slow - test.is_slow) ** 2).mean() < ((baseline - test.is_slow) ** 2).mean()
@@ -57,10 +61,14 @@ def test_held_out_outcomes_do_not_reach_the_slow_model(spark, awkward_tables):
     assert altered == pytest.approx(honest, abs=1e-6)
 
 
-@pytest.mark.parametrize("created", ["2025-11-10", "2025-10-01"], ids=["no cohort", "only slow ones"])
+@pytest.mark.parametrize(
+    "created", ["2025-11-10", "2025-10-01"], ids=["no cohort", "only slow ones"]
+)
 def test_requests_are_scored_even_with_nothing_to_tell_apart(spark, tmp_path, created):
     rows = [made_up.stored(2, created_date=created), made_up.stored(3, agency=None)]
-    scored = queries.predict_slow_resolution(spark, made_up.write_tables(tmp_path, raw_requests=rows))
+    scored = queries.predict_slow_resolution(
+        spark, made_up.write_tables(tmp_path, raw_requests=rows)
+    )
     assert [0.5 <= row.p_slow <= 1 for row in scored.collect()] == [True, True]
 
 
@@ -79,7 +87,9 @@ def test_only_boroughs_of_training_rows_are_predicted(spark, awkward_tables):
     staged = saved_models(spark, awkward_tables).staged
     for taught, expected in (("QUEENS", "QUEENS"), ("UNSPECIFIED", None)):
         rows = staged.withColumn("borough", F.expr(f"if({HELD_OUT}, 'BRONX', '{taught}')"))
-        assert {row.predicted_borough for row in boroughs.impute_borough(rows).collect()} == {expected}
+        assert {
+            row.predicted_borough for row in boroughs.impute_borough(rows).collect()
+        } == {expected}
 
 
 def test_the_backtest_is_about_as_good_as_the_same_weekday_mean(spark, tables):
@@ -89,7 +99,9 @@ def test_the_backtest_is_about_as_good_as_the_same_weekday_mean(spark, tables):
     rows = queries.forecast_daily_volume(spark, tables).collect()
 
     days = [last_day + timedelta(days=offset) for offset in range(-6, 8)]
-    assert sorted(row[:2] for row in rows) == [(b, d) for b in sorted(set(staged.borough)) for d in days]
+    assert sorted(row[:2] for row in rows) == [
+        (b, d) for b in sorted(set(staged.borough)) for d in days
+    ]
     error = baseline_error = 0
     for borough, day, actual, predicted in rows:
         assert 0 <= predicted < math.inf
@@ -131,7 +143,11 @@ def test_a_forecast_sees_nothing_after_its_origin(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.predict_slow_resolution, queries.impute_borough, queries.forecast_daily_volume]
+    "query", [
+        queries.predict_slow_resolution,
+        queries.impute_borough,
+        queries.forecast_daily_volume,
+    ]
 )
 def test_no_requests_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).isEmpty()

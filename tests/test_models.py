@@ -18,7 +18,9 @@ OLD = datetime(2025, 10, 10, 9)
 
 def closed_after(key: str, hours: int, created: datetime = OLD, **changes) -> dict:
     closed = (created + timedelta(hours=hours)).isoformat()
-    return stored(key, created_date=created.isoformat(), closed_date=closed, status="Closed", **changes)
+    return stored(
+        key, created_date=created.isoformat(), closed_date=closed, status="Closed", **changes
+    )
 
 
 REQUEST_ROWS = [

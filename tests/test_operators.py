@@ -32,14 +32,18 @@ def test_rows_are_numbered_across_many_ranges_despite_a_hot_stamp(spark, setting
     assert numbered.total == 5_000
     assert len(numbered.between(1, 5_000).inputFiles()) == 8
     for first, last in ((1, 5_000), (1, 1), (620, 3_333), (5_000, 5_000), (5_001, 5_000)):
-        assert sorted(map(tuple, numbered.between(first, last).collect())) == expected[first - 1 : last]
+        assert sorted(
+            map(tuple, numbered.between(first, last).collect())
+        ) == expected[first - 1 : last]
 
 
 def test_order_statistics_equal_those_of_a_full_sort(spark):
     random = Random(3)
     groups = {
         f"{size}/{spread}": [
-            None if random.random() < censored else random.randint(-spread, spread) for _ in range(size)
+            None if random.random() < censored else random.randint(
+                -spread, spread
+            ) for _ in range(size)
         ]
         for size in (1, 2, 3, 10, 70, 101, 2_000)
         for spread, censored in ((2, 0.5), (5_000, 0.05), (10**9, 0.2))
@@ -52,7 +56,11 @@ def test_order_statistics_equal_those_of_a_full_sort(spark):
     expected = []
     for name, group in groups.items():
         n, ordered = len(group), sorted(group, key=lambda v: math.inf if v is None else v)
-        picks = {"median": ordered[(n - 1) // 2], "p90": ordered[(9 * n - 1) // 10], "least": ordered[0]}
+        picks = {
+            "median": ordered[(n - 1) // 2],
+            "p90": ordered[(9 * n - 1) // 10],
+            "least": ordered[0],
+        }
         expected.append({"name": name, "n": n, "open": group.count(None), **picks})
     found = order_statistics(histogram, ["name"], ranks, {"open": "value IS NULL"})
     assert_same_records(records(found), expected)
@@ -77,7 +85,11 @@ def test_one_merge_equals_merging_page_after_page(spark, awkward_tables):
         rows.sort(key=lambda row: (row["_sys_updated_at"] is not None, row["_sys_updated_at"]))
         newest = {row["unique_key"]: row for row in rows}
         known = len(newest.keys() & table.keys())
-        counts = {"rows_fetched": len(rows), "rows_inserted": len(newest) - known, "rows_updated": known}
+        counts = {
+            "rows_fetched": len(rows),
+            "rows_inserted": len(newest) - known,
+            "rows_updated": known,
+        }
         counters.append({"run_id": run_id, "page_no": page_no, **counts})
         for key, row in newest.items():
             before = table.get(key, {"_first_loaded_at": row["loaded_at"], "_load_count": 0})
@@ -98,13 +110,19 @@ def test_one_merge_equals_merging_page_after_page(spark, awkward_tables):
 def test_spells_do_not_depend_on_how_histories_are_cut(spark, chunk):
     random = Random(5)
     histories = {
-        str(key): [(f"{at:03d}", random.choice(values)) for at in sorted(random.sample(range(300), n))]
-        for key, (n, values) in enumerate([(1, "a"), (2, "ab"), (80, "a"), (80, "ab"), (200, "aaaaaaab")])
+        str(key): [
+            (f"{at:03d}", random.choice(values)) for at in sorted(random.sample(range(300), n))
+        ]
+        for key, (n, values) in enumerate(
+            [(1, "a"), (2, "ab"), (80, "a"), (80, "ab"), (200, "aaaaaaab")]
+        )
     }
     expected = []
     for key, history in histories.items():
         runs = [list(run) for _, run in groupby(history, key=lambda version: version[1])]
-        for number, (run, after) in enumerate(zip(runs, [*runs[1:], [(None, None)]], strict=True), 1):
+        for number, (run, after) in enumerate(
+            zip(runs, [*runs[1:], [(None, None)]], strict=True), 1
+        ):
             expected.append((key, number, run[0][1], run[0][0], after[0][0], len(run), after[0][1]))
 
     versions = [{"key": k, "at": at, "value": v} for k, each in histories.items() for at, v in each]
@@ -162,7 +180,9 @@ def test_clusters_equal_those_of_comparing_all_pairs(spark, layout):
         for member in cluster
     }
 
-    rows = [dict(zip(("id", "kind", "u", "v", "w"), (n, *p), strict=True)) for n, p in points.items()]
+    rows = [
+        dict(zip(("id", "kind", "u", "v", "w"), (n, *p), strict=True)) for n, p in points.items()
+    ]
     frame = literal_rows(spark, rows, "id string, kind string, u double, v double, w double")
     found = cluster_points(frame, ["kind"], dict.fromkeys("uvw", 1.0), ["u"])
     assert sorted(map(tuple, found.collect())) == sorted(expected)

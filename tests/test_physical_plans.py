@@ -30,8 +30,14 @@ def plan_of(capsys, setting):
 
 
 def test_window_and_watermark_are_pushed_into_the_scan(spark, typical_tables, plan_of):
-    (pushed,) = re.findall(r"PushedFilters: (.*)ReadSchema", plan_of(sources.keyset_delta(spark, typical_tables)))
-    for condition in ("GreaterThanOrEqual(created_date", "GreaterThan(_sys_updated_at", "GreaterThan(unique_key"):
+    (pushed,) = re.findall(
+        r"PushedFilters: (.*)ReadSchema", plan_of(sources.keyset_delta(spark, typical_tables))
+    )
+    for condition in (
+        "GreaterThanOrEqual(created_date",
+        "GreaterThan(_sys_updated_at",
+        "GreaterThan(unique_key",
+    ):
         assert condition in pushed
 
 
@@ -81,4 +87,6 @@ def test_exact_quantiles_scan_their_input_once(spark, typical_tables, plan_of):
     ],
 )
 def test_no_nested_loops_and_no_python_rows(spark, typical_tables, plan_of, query):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(query(spark, typical_tables)))
+    assert not re.search(
+        "Cartesian|NestedLoop|Python|Pandas", plan_of(query(spark, typical_tables))
+    )

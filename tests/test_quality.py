@@ -16,7 +16,10 @@ MONDAY = date(2025, 10, 6)
 
 
 def mondays(spark, counts: dict[int, int]):
-    days = [{"created_day": MONDAY + timedelta(weeks=week), "n_requests": n} for week, n in counts.items()]
+    days = [
+        {"created_day": MONDAY + timedelta(weeks=week), "n_requests": n}
+        for week, n in counts.items()
+    ]
     return literal_rows(spark, days, "created_day date, n_requests bigint")
 
 
@@ -26,7 +29,9 @@ def mondays(spark, counts: dict[int, int]):
 )
 def test_freshness_thresholds_are_strict(spark, hours, microseconds, status):
     updated = NOW - timedelta(hours=hours, microseconds=microseconds)
-    totals = literal_rows(spark, [{"source_updated_at_utc": updated}], "source_updated_at_utc timestamp_ntz")
+    totals = literal_rows(
+        spark, [{"source_updated_at_utc": updated}], "source_updated_at_utc timestamp_ntz"
+    )
     assert load_checks.check_freshness(totals, NOW).first().status == status
 
 
@@ -46,16 +51,26 @@ def test_only_the_latest_day_against_its_last_four_weeks_decides(spark, counts,
 
 
 def test_duplicates_warn_only_above_one_percent(spark):
-    runs = spark.sql("FROM VALUES (0, 0), (100, 1), (99, 1) AS runs(rows_fetched, rows_duplicate_in_run)")
-    assert [row.status for row in load_checks.check_duplicates(runs).collect()] == ["pass", "pass", "warn"]
+    runs = spark.sql(
+        "FROM VALUES (0, 0), (100, 1), (99, 1) AS runs(rows_fetched, rows_duplicate_in_run)"
+    )
+    assert [row.status for row in load_checks.check_duplicates(runs).collect()] == [
+        "pass",
+        "pass",
+        "warn",
+    ]
 
 
 def test_source_count_verdicts(spark, tmp_path):
     rows = [made_up.request(key) for key in range(1_000)]
-    source = TableSource(spark, made_up.write_parquet(tmp_path / "source.parquet", rows, SOURCE_SCHEMA))
+    source = TableSource(
+        spark, made_up.write_parquet(tmp_path / "source.parquet", rows, SOURCE_SCHEMA)
+    )
 
     def verdict(stored_rows: int, source, **run) -> tuple:
-        check = load_checks.check_source_count(spark.range(stored_rows), Run(**made_up.run(**run)), source)
+        check = load_checks.check_source_count(
+            spark.range(stored_rows), Run(**made_up.run(**run)), source
+        )
         return tuple(check.select("status", "difference").first())
 
     assert verdict(999, source) == ("pass", -1)
@@ -71,7 +86,9 @@ def test_checking_without_any_run_is_an_error(spark, tmp_path, check):
         check(spark, made_up.write_tables(tmp_path))
 
 
-@pytest.mark.parametrize("query", [queries.reconcile_report, queries.reconcile_keys, queries.reconcile_daily])
+@pytest.mark.parametrize(
+    "query", [queries.reconcile_report, queries.reconcile_keys, queries.reconcile_daily]
+)
 def test_there_is_nothing_to_reconcile_without_a_feed_run(spark, tmp_path, query):
     tables = made_up.write_tables(
         tmp_path, raw_requests=[made_up.stored(1)], extract_runs=[made_up.run(source="fixture")]

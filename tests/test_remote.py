@@ -73,7 +73,11 @@ def test_rows_that_change_during_a_run_are_loaded_in_their_new_version(spark, wa
     result = run_extract(warehouse, source, now=NOW)
 
     closed = read_requests(warehouse.snapshot()).where("status = 'Closed'")
-    assert (result.run.status, result.rows_stored, source.count(WINDOW_START)) == ("success", 51, 51)
+    assert (result.run.status, result.rows_stored, source.count(WINDOW_START)) == (
+        "success",
+        51,
+        51,
+    )
     assert sorted(row.unique_key for row in closed.collect()) == ["13", "new"]
 
 
@@ -103,7 +107,10 @@ def test_waits_double_after_failures_and_obey_the_source(monkeypatch):
     monkeypatch.setattr(remote.time, "sleep", waits.append)
     replies = iter([Answer(503), Answer(0), Answer(429, retry_after=7), STALE, Answer(404)])
 
-    assert list(Patience().attempts(lambda query: next(replies), FeedQuery())) == [STALE, Answer(404)]
+    assert list(Patience().attempts(lambda query: next(replies), FeedQuery())) == [
+        STALE,
+        Answer(404),
+    ]
     assert [wait for wait in waits if wait] == [2, 4, 7, 10]
     assert len(list(Patience().attempts(lambda query: STALE, FeedQuery()))) == 6
 
@@ -119,12 +126,15 @@ def test_a_request_carries_the_keyset_and_the_token(monkeypatch):
 
     monkeypatch.setattr(http, "urlopen", urlopen)
     endpoint = HttpEndpoint("https://requests.example/feed.json", "made-up-token")
-    assert endpoint(FeedQuery(WINDOW_START, after=Watermark("s", "o'k"), key_ending="7", limit=5)) == STALE
+    assert endpoint(
+        FeedQuery(WINDOW_START, after=Watermark("s", "o'k"), key_ending="7", limit=5)
+    ) == STALE
 
     asked = parse_qs(urlsplit(sent[0].full_url).query)
     assert asked["$where"] == [
         f"created_date >= '{WINDOW_START}' AND "
-        "(:updated_at > 's' OR (:updated_at = 's' AND unique_key > 'o''k')) AND unique_key LIKE '%7'"
+        "(:updated_at > 's' OR (:updated_at = 's' AND unique_key > 'o''k')) "
+        "AND unique_key LIKE '%7'"
     ]
     assert (asked["$order"], asked["$limit"]) == ([":updated_at, unique_key"], ["5"])
     assert sent[0].get_header("X-app-token") == "made-up-token"

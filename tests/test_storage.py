@@ -55,7 +55,9 @@ def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, warehouse, tmp_pa
 
 
 @pytest.mark.parametrize("pending_share", [0, 1_000], ids=["into the table", "among themselves"])
-def test_pending_changes_read_the_same_after_being_folded(spark, warehouse, monkeypatch, pending_share):
+def test_pending_changes_read_the_same_after_being_folded(
+    spark, warehouse, monkeypatch, pending_share
+):
     monkeypatch.setattr(request_table, "_MAX_PENDING_FOLDERS", 2)
     monkeypatch.setattr(request_table, "_MAX_PENDING_SHARE", pending_share)
     snapshot = warehouse.snapshot()
@@ -121,7 +123,10 @@ def test_scratch_lies_in_the_shared_folder_and_deletes_nothing_else(spark, tmp_p
 def test_log_files_with_and_without_status_read_as_one_table(spark, tmp_path):
     before_upgrade = RUN_SCHEMA.removesuffix(", status string")
     write_parquet(tmp_path / "old.parquet", [run(run_id="old")], before_upgrade)
-    entries = [run(run_id="new", status="running"), run(run_id="new", status="failed", finished_at=NOW)]
+    entries = [
+        run(run_id="new", status="running"),
+        run(run_id="new", status="failed", finished_at=NOW),
+    ]
     write_parquet(tmp_path / "new.parquet", entries, RUN_SCHEMA)
 
     log = RunLog(Location(spark, tmp_path)).read()

@@ -39,7 +39,9 @@ def crash(monkeypatch):
                 commit(snapshot)
             raise OSError("the machine is gone")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="is gone"
+        ):
             patch.setattr(Snapshot, "commit", die)
             start().awaitTermination()
 
@@ -62,7 +64,9 @@ def test_page_streams_count_each_page_once_through_crashes(spark, awkward_tables
     tables = SavedTables(spark, awkward_tables)
     warehouse, pages = tables.restore(), tables.landed_pages()
     streams = [partial(s, warehouse) for s in (start_following, start_version_log, start_profiling)]
-    wave = F.expr("CASE WHEN day(loaded_at) > 23 THEN 3 WHEN day(loaded_at) * page_no > 21 THEN 2 ELSE 1 END")
+    wave = F.expr(
+        "CASE WHEN day(loaded_at) > 23 THEN 3 WHEN day(loaded_at) * page_no > 21 THEN 2 ELSE 1 END"
+    )
     for number, committed in ((1, None), (2, True), (3, False)):
         warehouse.landing.land(pages.where(wave == number))
         for start in streams:
@@ -113,21 +117,32 @@ def test_a_running_stream_picks_up_pages_from_a_zone_that_began_empty(warehouse)
     stream = start_merging(warehouse, every="100 milliseconds")
     try:
         land(warehouse, landed(25, 1, "a"))
-        bundled = literal_rows(warehouse.spark, [landed(26, 1, "b"), landed(26, 1, None)], PAGE_SCHEMA)
+        bundled = literal_rows(
+            warehouse.spark, [landed(26, 1, "b"), landed(26, 1, None)], PAGE_SCHEMA
+        )
         warehouse.landing.land_bundle(bundled, "20251126T000000Z-answers")
         for _ in range(2):
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert sorted(row.unique_key for row in read_requests(warehouse.snapshot()).collect()) == ["a", "b"]
+    assert sorted(
+        row.unique_key for row in read_requests(warehouse.snapshot()).collect()
+    ) == ["a", "b"]
 
 
 def test_answers_land_once_however_attempts_fall_into_batches(
     spark, awkward_tables, warehouse, tmp_path, crash
 ):
-    answers, inbox = SavedTables(spark, awkward_tables).answers(), Location(spark, tmp_path / "inbox")
+    answers, inbox = SavedTables(spark, awkward_tables).answers(), Location(
+        spark, tmp_path / "inbox"
+    )
     start = partial(start_ingesting, warehouse, inbox)
-    for first, last, committed in ((0, 22, False), (23, 43, True), (44, 74, False), (75, 200, True)):
+    for first, last, committed in (
+        (0, 22, False),
+        (23, 43, True),
+        (44, 74, False),
+        (75, 200, True),
+    ):
         arrived = answers.where(f"10 * page_no + attempt BETWEEN {first} AND {last}")
         arrived.write.parquet(inbox.path, mode="append")
         crash(start, committed)
