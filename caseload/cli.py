@@ -9,7 +9,6 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,7 +21,7 @@ from caseload.plans import maintenance, refresh
 from caseload.plans.extract import preview_extract, run_extract
 from caseload.plans.load_answers import load_answers
 from caseload.plans.load_fixtures import FeedWarehouse, load_fixtures, refused_files
-from caseload.positions import WINDOW_DAYS, midnight_before, utc_now
+from caseload.positions import WINDOW_DAYS, midnight_before, parse_utc, utc_now
 from caseload.quality.reconcile import reconcile_warehouse
 from caseload.quality.report import check_warehouse
 from caseload.quality.source_profile import PROFILE_DAYS, write_profile
@@ -56,7 +55,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "page-size": {"type": int, "default": PAGE_SIZE, "help": "rows per landed page"},
     "pages-per-commit": {"type": int, "help": "save progress this often, not only at the end"},
     "slice-digits": {"type": int, "default": 1, "help": "read a URL in 10**n slices at once"},
-    "now": {"type": datetime.fromisoformat, "help": "run as if at this UTC time, without zone"},
+    "now": {"type": parse_utc, "help": "run as if at this ISO time, by default in UTC"},
     "stats-out": {"help": "also write the run's counters to this file"},
     "row-limit": {"type": int, "help": "fail if the sample reaches this many rows"},
     "min-age-days": {"type": int, "default": COHORT_MIN_AGE_DAYS, "help": "age of the cohort"},

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from caseload.operators.components import connected_components
 from caseload.operators.frames import aggregate
+from caseload.operators.skew import with_group_measures
 from caseload.storage import scratch
 from caseload.storage.files import Location
 
@@ -56,14 +57,15 @@ def cluster_points(
 
     components = connected_components(links, work).toDF("cell", "component")
     linked = scratch.materialize(paired.join(components, "cell"), work)
-    # Once stored, the small side of a join has a known size, and adaptive execution can either
-    # broadcast it or split a hot cluster or cell on the other side.
-    clusters = aggregate(linked, ["component"], leader="min(first).id", size="sum(n)")
-    in_clusters = linked.join(scratch.materialize(clusters, work), "component")
+    in_clusters = with_group_measures(
+        linked, ["component"], "cell", leader="min(first).id", size="sum(n)"
+    )
     crowded_alone = _on_grid(cells.where("n > 1"), reach, "_min").join(linked, grid, "left_anti")
     labels = in_clusters.selectExpr(*grid, "leader", "size").union(
         crowded_alone.selectExpr(*grid, "first.id", "n")
     )
+    # Once stored, the labels have a known size, and adaptive execution can either broadcast them
+    # or split a hot cell on the other side of the join.
     return placed.join(scratch.materialize(labels, work), grid, "left").selectExpr(
         "id", "coalesce(leader, id) AS leader", "coalesce(size, 1) AS size"
     )
@@ -142,28 +144,26 @@ def _settle(unsettled: DataFrame, members: DataFrame, reach: Reach, work: Locati
 
     links = pairs.select("a", "b").limit(0)
     while True:
-        still_open = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
-        members = aggregate(
-            members.join(still_open, "box", "left_semi"), ["box", *reach], id="min(id)"
-        )
-        members = scratch.materialize(members, work)
-        boxes = scratch.materialize(aggregate(members, ["box"], **_bounds(reach)), work)
-        members = members.join(boxes, "box").selectExpr(
+        open_boxes = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
+        points = members.join(open_boxes, "box", "left_semi")
+        points = scratch.materialize(aggregate(points, ["box", *reach], id="min(id)"), work)
+        members = with_group_measures(points, ["box"], "id", **_bounds(reach)).selectExpr(
             "box AS parent", f"{child} AS box", "id", *reach
         )
-        children = scratch.materialize(
-            aggregate(members, ["parent", "box"], **_bounds(reach)), work
-        )
-        expanded = pairs.join(
-            children.withColumnRenamed("parent", "box_a").alias("x"), "box_a"
-        ).join(
-            children.withColumnRenamed("parent", "box_b").alias("y"), "box_b"
+        children = aggregate(members, ["parent", "box"], **_bounds(reach))
+        compared, n_open = scratch.materialize_counted(
+            _compare_children(pairs, scratch.materialize(children, work), reach), work, "NOT linked"
         )
-        compared = _compare_boxes(expanded, reach, "a", "b", "x.box AS box_a", "y.box AS box_b")
-        compared = scratch.materialize(compared, work)
 
         found = compared.where("linked").select("a", "b").distinct()
         links = links.union(found)
         pairs = compared.join(found, ["a", "b"], "left_anti").drop("linked")
-        if pairs.isEmpty():
+        if not n_open or pairs.isEmpty():
             return links
+
+
+def _compare_children(pairs: DataFrame, children: DataFrame, reach: Reach) -> DataFrame:
+    """Replace each pair of boxes by the pairs of their children that are within reach."""
+    for side, box in (("x", "box_a"), ("y", "box_b")):
+        pairs = pairs.join(children.withColumnRenamed("parent", box).alias(side), box)
+    return _compare_boxes(pairs, reach, "a", "b", "x.box AS box_a", "y.box AS box_b")

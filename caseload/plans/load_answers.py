@@ -28,19 +28,17 @@ def load_answers(warehouse: Warehouse, answers: DataFrame, window_days: int = WI
     """
     with scratch.working_folder(warehouse.spark, "answers") as work:
         judged = judge_pages(scratch.materialize(summarize_pages(answers), work))
-        outcomes = scratch.materialize(run_outcomes(judged), work)
-        run_times = outcomes.selectExpr("run_id", "started_at AS loaded_at")
         landed = warehouse.landing.land_bundle(
-            accepted_rows(answers, judged).join(run_times, "run_id"),
-            make_run_id(utc_now(), "answers"),
+            accepted_rows(answers, judged), make_run_id(utc_now(), "answers")
         )
 
         pages = landed.where(f"{KEY} IS NOT NULL")
         snapshot = warehouse.snapshot()
         counters = run_counters(pages, request_table.read_requests(snapshot))
+        entries = _log_entries(run_outcomes(judged), counters, window_days)
         entries, *_ = run_together(
             warehouse.spark,
-            lambda: scratch.materialize(_log_entries(outcomes, counters, window_days), work),
+            lambda: scratch.materialize(entries, work),
             lambda: snapshot.append(_QUARANTINE, landed.where(f"{KEY} IS NULL")),
             lambda: request_table.rewrite(snapshot, collapse_pages(pages)),
         )

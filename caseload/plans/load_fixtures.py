@@ -70,7 +70,7 @@ def load_fixtures(
             "fetched_at",
             "rows",
         )
-        pages = warehouse.landing.land_bundle(fixture_pages(runs), load_id, in_page_order=True)
+        pages = warehouse.landing.land_bundle(fixture_pages(runs), load_id)
 
         snapshot = warehouse.snapshot()
         entries = _log_entries(runs, pages, request_table.read_requests(snapshot))

@@ -49,6 +49,12 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def parse_utc(text: str) -> datetime:
+    """An ISO time as a UTC time without a zone; one that names no zone is in UTC already."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def utc_text(time: datetime) -> str:
     """A UTC time to the second, as reports and fixtures write it."""
     return f"{time:%Y-%m-%dT%H:%M:%SZ}"

@@ -5,11 +5,12 @@ day, and only its `out_of_date` flag tells the two apart. A page is therefore as
 times, and since a watermark cannot skip a page, a run ends at its first page without a good answer.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from caseload.operators.frames import aggregate
+from caseload.operators.skew import with_group_measures
 from caseload.positions import watermark_text_of
 from caseload.schemas import FEED_ORDER, KEY, PAGE, SOURCE_COLUMNS, STAMP
 from caseload.sources.json_rows import field_of, parse_document, row_type, source_columns_of
@@ -34,14 +35,14 @@ def _with_elements(answers: DataFrame, body: str, columns: Iterable[str]) -> Dat
     )
 
 
-def answer_rows(answers: DataFrame) -> DataFrame:
+def answer_rows(answers: DataFrame, beside: Sequence[str] = (*PAGE, "attempt")) -> DataFrame:
     """One row per element of every well-formed body, with its place in it as `row_no`."""
     return (
         _with_elements(answers, "body", SOURCE_COLUMNS)
         # With an inner explode, Catalyst would infer a filter that parses each body twice more.
-        .selectExpr(*PAGE, "attempt", "posexplode_outer(elements) AS (place, element)")
+        .selectExpr(*beside, "posexplode_outer(elements) AS (place, element)")
         .where("place IS NOT NULL")
-        .selectExpr(*PAGE, "attempt", "place + 1 AS row_no", *source_columns_of("element"))
+        .selectExpr(*beside, "place + 1 AS row_no", *source_columns_of("element"))
     )
 
 
@@ -82,26 +83,30 @@ def combine_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def judge_pages(summaries: DataFrame) -> DataFrame:
-    """Add each page's `outcome`: accepted, stale, broken, or skipped after its run's stop.
+    """Add each page's `outcome`, and the time of its run as `loaded_at`.
 
-    The stop is aggregated and joined back, so no task needs all pages of a run. The summaries are
-    read twice, and should be materialized.
+    A page is accepted, stale, broken, or skipped after its run's stop. The summaries are read
+    twice, and should be materialized.
     """
     unusable = "answer.n_rows IS NULL"
-    stops = aggregate(summaries.where(unusable), ["run_id"], stop="min(page_no)")
+    in_runs = with_group_measures(
+        summaries,
+        ["run_id"],
+        "page_no",
+        stop=f"min(if({unusable}, page_no, NULL))",
+        loaded_at="min(requested_at)",
+    )
     outcome = f"""CASE WHEN page_no > stop THEN 'skipped'
                        WHEN answer IS NULL THEN 'stale'
                        WHEN {unusable} THEN 'broken'
                        ELSE 'accepted' END"""
-    return summaries.join(stops, "run_id", "left").selectExpr(
-        *summaries.columns, f"{outcome} AS outcome"
-    )
+    return in_runs.selectExpr("* EXCEPT (stop)", f"{outcome} AS outcome")
 
 
 def accepted_rows(answers: DataFrame, judged: DataFrame) -> DataFrame:
-    """The `answer_rows` of the answers that stand for accepted pages."""
-    accepted = judged.where("outcome = 'accepted'").selectExpr(*PAGE, "answer.attempt")
-    return answer_rows(answers.join(accepted, [*PAGE, "attempt"], "left_semi")).drop("attempt")
+    """The accepted pages as rows. Each comes from one body, so its rows are together already."""
+    accepted = judged.where("outcome = 'accepted'").selectExpr(*PAGE, "answer.attempt", "loaded_at")
+    return answer_rows(answers.join(accepted, [*PAGE, "attempt"]), beside=[*PAGE, "loaded_at"])
 
 
 def run_outcomes(judged: DataFrame) -> DataFrame:

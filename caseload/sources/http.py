@@ -85,8 +85,9 @@ class HttpEndpoint:
         return self.url
 
     def __call__(self, query: FeedQuery) -> Answer:
-        headers = {_TOKEN_HEADER: self.app_token} if self.app_token else {}
-        request = Request(f"{self.url}?{urlencode(query_parameters(query))}", headers=headers)
+        request = Request(f"{self.url}?{urlencode(query_parameters(query))}")
+        if self.app_token:
+            request.add_unredirected_header(_TOKEN_HEADER, self.app_token)
         try:
             with urlopen(request, timeout=self.timeout_seconds) as response:
                 return Answer(
@@ -98,5 +99,5 @@ class HttpEndpoint:
         except HTTPError as refusal:
             wait = refusal.headers.get("Retry-After", "")
             return Answer(refusal.code, retry_after=float(wait) if wait.isdecimal() else None)
-        except (OSError, HTTPException):
+        except (OSError, HTTPException, UnicodeDecodeError):
             return Answer(NO_CONNECTION)

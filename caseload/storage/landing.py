@@ -1,7 +1,7 @@
 """The landing zone: every page as it was delivered, so that a merge can be audited or replayed.
 
     runs/run_id=<id>/page_no=<n>/    a folder per page, for feed runs with their large pages
-    bundles/bundle=<name>/           many small runs together, clustered by run and page number
+    bundles/bundle=<name>/           many small runs together, files sorted by run and page number
 
 Captured answers and saved samples come as a great many runs of a few rows each. A folder per page
 would bury the file system in tiny files, so each batch of them lands as one bundle.
@@ -43,14 +43,16 @@ class LandingZone:
 
         Rows that are `in_page_order` already are written without a shuffle.
         """
-        self._write(self._arranged(pages, in_page_order), self._runs, *PAGE)
+        # Unlike a repartition, a rebalance splits a page that is too large for one task.
+        gathered = pages if in_page_order else pages.hint("rebalance", *PAGE)
+        self._write(self._landed_columns(gathered), self._runs, *PAGE)
 
-    def land_bundle(self, pages: DataFrame, name: str, in_page_order: bool = False) -> DataFrame:
+    def land_bundle(self, pages: DataFrame, name: str) -> DataFrame:
         """Write the pages of many runs as one bundle, replacing one of that name, and read it back.
 
         Bundles expire by name, so `name` should begin like a run id.
         """
-        bundle = self._arranged(pages, in_page_order).withColumn("bundle", F.lit(name))
+        bundle = self._landed_columns(pages).withColumn("bundle", F.lit(name))
         self._write(bundle, self._bundles, "bundle")
         landed = self.spark.read.schema(_BUNDLE_SCHEMA).parquet(self._bundles.make_folder().path)
         return landed.where(F.col("bundle") == name).selectExpr(*_COLUMNS)
@@ -104,12 +106,10 @@ class LandingZone:
         return reduce(DataFrame.union, (part.selectExpr(*_COLUMNS) for part in parts))
 
     @staticmethod
-    def _arranged(pages: DataFrame, in_page_order: bool) -> DataFrame:
+    def _landed_columns(pages: DataFrame) -> DataFrame:
         if "row_no" not in pages.columns:
             pages = pages.selectExpr("*", "cast(NULL AS int) AS row_no")
-        pages = pages.selectExpr(*_COLUMNS)
-        # Unlike a repartition, a rebalance splits a page that is too large for one task.
-        return pages if in_page_order else pages.hint("rebalance", *PAGE)
+        return pages.selectExpr(*_COLUMNS)
 
     @staticmethod
     def _write(pages: DataFrame, folder: Location, *folder_columns: str) -> None:

@@ -5,9 +5,10 @@ that come in quick succession, such as a stream's, do not rewrite it: they appen
 a side table that reads fold in, until the next rewrite absorbs them.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.operators.frames import aggregate
@@ -18,7 +19,6 @@ from caseload.storage.warehouse import Buckets, Snapshot
 
 REQUESTS = "requests"
 _PENDING = "pending_changes"
-_PENDING_SCHEMA = f"{REQUEST_SCHEMA}, _commit bigint"
 
 _MAX_PENDING_FOLDERS = 16
 _MAX_PENDING_SHARE = 0.25
@@ -34,28 +34,27 @@ class TableSize(NamedTuple):
 def read_requests(snapshot: Snapshot, only_keys: DataFrame | None = None) -> DataFrame:
     """The current row of every request, or of those whose key is in `only_keys`."""
 
-    def read(name: str, schema: str) -> DataFrame:
-        rows = snapshot.read(name, schema)
+    def wanted(rows: DataFrame) -> DataFrame:
         return rows if only_keys is None else rows.join(only_keys, KEY, "left_semi")
 
-    stored = read(REQUESTS, REQUEST_SCHEMA)
+    stored = wanted(snapshot.read(REQUESTS, REQUEST_SCHEMA))
     if not snapshot.folders(_PENDING):
         return stored
-    return upsert(stored, _fold(read(_PENDING, _PENDING_SCHEMA)))
+    return upsert(stored, _fold(wanted(_pending(snapshot))))
 
 
 def append_changes(
     snapshot: Snapshot, changes: DataFrame, tally: Observation | None = None
 ) -> None:
-    """Upsert one commit's `changes` by writing only them.
+    """Upsert `changes` by writing only them.
 
     The table is not even read, unless `tally` asks for the counts that `upsert` observes.
     """
     if len(snapshot.folders(_PENDING)) >= _MAX_PENDING_FOLDERS:
         _compact(snapshot)
     if tally is not None:
-        changes = tallied(read_requests(snapshot), changes, tally)
-    snapshot.append(_PENDING, changes.selectExpr("*", f"{snapshot.version + 1}L AS _commit"))
+        changes = tallied(read_requests(snapshot, only_keys=changes.select(KEY)), changes, tally)
+    snapshot.append(_PENDING, changes)
     snapshot.in_step = []
 
 
@@ -68,15 +67,21 @@ def rewrite(
     """Write the table anew in one pass: upsert `changes`, then prune to `window_start`.
 
     A prune moves the state's `covered_from` with it. Were the two ever apart, a wider window
-    would look covered, and the pruned requests would not be fetched again. There are as many
-    buckets as the session has shuffle partitions, so that changes arrive partitioned to match.
+    would look covered, and the pruned requests would not be fetched again.
     """
-    buckets = Buckets(KEY, int(snapshot.warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
-    table = read_requests(snapshot)
+    if changes is not None and snapshot.folders(_PENDING):
+        # A second outer join would shuffle the whole table, so all changes are combined first.
+        append_changes(snapshot, changes, tally)
+        changes = None
+
+    buckets = _buckets(snapshot.warehouse.spark)
+    table = snapshot.read(REQUESTS, REQUEST_SCHEMA)
     if snapshot.buckets.get(REQUESTS) != buckets:
         table = table.repartition(buckets.count, KEY)
     if changes is not None:
         table = upsert(table, changes, tally)
+    elif snapshot.folders(_PENDING):
+        table = upsert(table, _fold(_pending(snapshot)))
 
     sizes = Observation()
     table = table.withColumn("_pruned", left_window(window_start) if window_start else F.lit(False))
@@ -95,18 +100,37 @@ def rewrite(
     return TableSize(**sizes.get)
 
 
+def _buckets(spark: SparkSession) -> Buckets:
+    """One bucket per shuffle partition, so that changes arrive partitioned to match."""
+    setting = spark.conf.get
+    partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = partitions or setting("spark.sql.shuffle.partitions")
+    return Buckets(
+        KEY, min(int(partitions), int(setting("spark.sql.sources.bucketing.maxBuckets")))
+    )
+
+
+def _pending(snapshot: Snapshot) -> DataFrame:
+    """All pending changes, each with the place of its folder among the others as `_turn`."""
+    reader = snapshot.warehouse.spark.read.schema(REQUEST_SCHEMA)
+    parts = (
+        reader.parquet(folder.path).selectExpr("*", f"{turn} AS _turn")
+        for turn, folder in enumerate(snapshot.folders(_PENDING))
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def _fold(pending: DataFrame) -> DataFrame:
-    """One change per key out of several commits' changes; a key has at most one per folder."""
-    newest = {column: f"max_by({column}, _commit)" for column in VALUE_COLUMNS}
+    """One change per key out of all that are pending; a key has at most one per folder."""
+    newest = {column: f"max_by({column}, _turn)" for column in VALUE_COLUMNS}
     return aggregate(
         pending,
         [KEY],
         **newest,
-        _first_loaded_at="min_by(_first_loaded_at, _commit)",
-        _last_loaded_at="max_by(_last_loaded_at, _commit)",
-        _last_run_id="max_by(_last_run_id, _commit)",
+        _first_loaded_at="min_by(_first_loaded_at, _turn)",
+        _last_loaded_at="max_by(_last_loaded_at, _turn)",
+        _last_run_id="max_by(_last_run_id, _turn)",
         _load_count="cast(sum(_load_count) AS int)",
-        _commit="max(_commit)",
     )
 
 
@@ -118,4 +142,4 @@ def _compact(snapshot: Snapshot) -> None:
     if pending > _MAX_PENDING_SHARE * stored:
         rewrite(snapshot)
     else:
-        snapshot.replace(_PENDING, _fold(snapshot.read(_PENDING, _PENDING_SCHEMA)))
+        snapshot.replace(_PENDING, _fold(_pending(snapshot)))

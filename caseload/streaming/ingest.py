@@ -33,10 +33,8 @@ def land_answers(snapshot: Snapshot, batch: DataFrame, work: Location) -> None:
 
     answered_before = known.where("answer IS NOT NULL")
     judged = answers.judge_pages(summaries).join(answered_before, list(PAGE), "left_anti")
-    run_times = aggregate(summaries, ["run_id"], loaded_at="min(requested_at)")
-    rows = answers.accepted_rows(batch, judged).join(run_times, "run_id")
     if name := _bundle_name(batch):
-        snapshot.warehouse.landing.land_bundle(rows, name)
+        snapshot.warehouse.landing.land_bundle(answers.accepted_rows(batch, judged), name)
 
 
 def _bundle_name(batch: DataFrame) -> str | None:

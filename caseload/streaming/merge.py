@@ -55,10 +55,14 @@ def merge_batch(
 
     The list of merged pages is the stream's position, and is committed with the rows. A page
     therefore counts once, whether a crash repeats its batch, it is landed again, or Spark's
-    checkpoint is lost.
+    checkpoint is lost. Runs in the run log are left to the batch jobs that landed them.
     """
     merged = snapshot.read(_MERGED_PAGES, _MERGED_PAGES_SCHEMA)
-    unseen = batch.where(f"{KEY} IS NOT NULL").join(merged, list(PAGE), "left_anti")
+    unseen = (
+        batch.where(f"{KEY} IS NOT NULL")
+        .join(merged, list(PAGE), "left_anti")
+        .join(snapshot.warehouse.runs.read().select("run_id"), "run_id", "left_anti")
+    )
     pages, n_rows = scratch.materialize_counted(unseen, work)
     if not n_rows:
         return

@@ -7,10 +7,16 @@ import pytest
 
 from caseload.cli import BAD_DATA, CRASHED, OK, main
 from caseload.dashboard.export import DATASETS
+from caseload.functions.duckdb_sql import reading_from
+from caseload.models.duckdb_sql import RESOLUTION_TIME_SQL
+from caseload.models.marts import MARTS, RESOLUTION
+from caseload.plans import refresh
+from caseload.plans.duckdb_sql import EXTRACT_BACKFILL_SQL
 from caseload.sources.saved_tables import SavedTables
 from caseload.storage.request_table import read_requests
 from caseload.storage.warehouse import Warehouse
 from tests import made_up
+from tests.compare import assert_matches_sql
 from tests.made_up import NOW
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -57,6 +63,25 @@ def test_a_refresh_of_a_restored_warehouse_publishes_everything(typical_tables,
     assert len(drift["differing_days"]) == drift["days_different"] > 0
 
 
+def test_a_refresh_that_stops_after_its_load_is_finished_by_a_rerun(
+    spark, awkward_tables, warehouse, tmp_path, monkeypatch
+):
+    def lose_the_cluster(_warehouse):
+        raise OSError("the cluster is gone")
+
+    source = SavedTables(spark, awkward_tables).source().name
+    job = {"warehouse": warehouse.root, "source": source, "out": tmp_path / "out", "now": NOW}
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "build", lose_the_cluster)
+        assert caseload("refresh", **job) == CRASHED
+    assert caseload("refresh", **job) == OK
+
+    assert read(tmp_path / "out/extract_run.json")["rows_fetched"] == 0
+    expected = reading_from(RESOLUTION_TIME_SQL, raw_requests=EXTRACT_BACKFILL_SQL)
+    stored = warehouse.snapshot().read(RESOLUTION, MARTS[RESOLUTION].schema)
+    assert_matches_sql(stored, awkward_tables, expected)
+
+
 def test_a_failed_build_stays_off_the_live_dashboard_but_keeps_the_load(spark, tmp_path):
     tables = made_up.write_tables(
         tmp_path,

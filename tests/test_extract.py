@@ -95,6 +95,14 @@ def test_a_run_that_dies_at_a_commit_is_resumed_from_the_one_before(spark, wareh
     assert [row["_load_count"] for row in table(warehouse).values()] == [1] * 7
 
 
+def test_a_run_left_unfinished_after_its_last_page_leaves_only_the_prune(spark, warehouse):
+    source = ListedSource(spark, [request("old"), request("recent", created_date="2025-11-28")])
+    with Extract(warehouse, source, now=NOW) as first:
+        first.commit_through(first.fetch())
+    second = run_extract(warehouse, source, window_days=7, now=LATER).run
+    assert (first.run.status, second.rows_fetched, second.rows_pruned) == ("failed", 0, 1)
+
+
 def test_a_run_is_in_the_log_before_it_loads(spark, warehouse):
     with Extract(warehouse, ListedSource(spark, []), now=NOW):
         entry = require_latest_run(warehouse.runs.read())

@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caseload.operators.components import connected_components
 from caseload.operators.counters import page_counters
@@ -15,6 +16,7 @@ from caseload.operators.merge import collapse_pages, upsert
 from caseload.operators.ordering import NumberedRows
 from caseload.operators.proximity import cluster_points
 from caseload.operators.quantiles import interpolated_quantiles, nearest_rank, order_statistics
+from caseload.operators.skew import with_group_measures
 from caseload.operators.spells import spells
 from caseload.schemas import SOURCE_COLUMNS
 from caseload.sources.saved_tables import SavedTables
@@ -37,6 +39,17 @@ def test_rows_are_numbered_across_many_ranges_despite_a_hot_stamp(spark, setting
         ) == expected[first - 1 : last]
 
 
+def test_a_hot_group_gets_its_measures_without_being_gathered(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(8_000).selectExpr("id", "if(id < 7990, -1, id) AS name")
+    sized = with_group_measures(rows, ["name"], "id", size="count(*)")
+
+    assert dict(sized.groupBy("size").count().collect()) == {7_990: 7_990, 1: 10}
+    per_task = sized.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 1_600
+
+
 def test_order_statistics_equal_those_of_a_full_sort(spark):
     random = Random(3)
     groups = {

@@ -10,8 +10,10 @@ from caseload.models.marts import BACKLOG, MARTS, VOLUME
 from caseload.models.model_set import Models
 from caseload.operators.frames import literal_rows
 from caseload.plans.duckdb_sql import REPLAY_LANDED_PAGES_SQL
+from caseload.plans.extract import run_extract
 from caseload.plans.maintenance import prune
-from caseload.schemas import PAGE, PAGE_SCHEMA, SOURCE_COLUMNS
+from caseload.schemas import PAGE, PAGE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
+from caseload.sources.feed import TableSource
 from caseload.sources.saved_tables import SavedTables
 from caseload.storage.files import Location
 from caseload.storage.request_table import read_requests
@@ -22,7 +24,7 @@ from caseload.streaming.merge import start_merging
 from caseload.streaming.update_batches import read_profile, start_profiling
 from caseload.streaming.version_log import read_versions, start_version_log
 from tests.compare import assert_matches_sql, assert_same_records, records
-from tests.made_up import NOW, landed
+from tests.made_up import NOW, landed, request, write_parquet
 
 start_following = partial(start_merging, followers=followers.ALL)
 
@@ -95,6 +97,13 @@ def test_a_page_landed_again_is_skipped_and_a_late_one_is_merged(warehouse):
     assert dict(loads.collect()) == {"a": 1, "b": 1}
 
 
+def test_pages_of_a_batch_load_are_not_merged_a_second_time(spark, warehouse, tmp_path):
+    source = TableSource(spark, write_parquet(tmp_path / "feed", [request("a")], SOURCE_SCHEMA))
+    run_extract(warehouse, source, now=NOW)
+    start_merging(warehouse).awaitTermination()
+    assert read_requests(warehouse.snapshot()).first()._load_count == 1
+
+
 def test_marts_follow_a_clock_that_goes_back_and_a_prune_by_another_job(warehouse):
     land(
         warehouse,
