@@ -22,7 +22,8 @@ def zip_sql(text: str) -> str:
 
 def time_sql(text: str) -> str:
     """The text as a time if readable."""
-    return f"try_cast(regexp_extract({text}, '^{_SPACE}*({_TIME}){_SPACE}*$', 1) AS timestamp)"
+    shaped = f"regexp_extract({text}, '^{_SPACE}*(?:0000.*|({_TIME})){_SPACE}*$', 1)"
+    return f"try_cast({shaped} AS timestamp)"
 
 
 def stamp_sql(text: str) -> str:

@@ -10,8 +10,8 @@ CITY_ZONE = "America/New_York"
 HOUR = 3_600
 DAY = 86_400
 
-# Spark's cast alone would also take `2025`, `2025-11`, `2025-11-03T08` and zone offsets.
-_TIME_SHAPE = r"^\s*+\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+)?+)?+\s*+\z"
+# Spark's cast alone would also take `2025`, `2025-11`, `2025-11-03T08`, zones and year 0.
+_TIME_SHAPE = r"^\s*+(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+)?+)?+\s*+\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _YEAR_ZERO = "TIMESTAMP_NTZ '0000-01-01'"

@@ -59,24 +59,26 @@ class Models:
         The totals are observed on the way, so they cost no pass of their own.
         """
         totals = Observation()
-        measures = (F.expr(f"{measure} AS {name}") for name, measure in TOTALS.items())
+        measures = (F.expr(f"string({measure}) AS {name}") for name, measure in TOTALS.items())
         parsed = stage(spread(self.requests)).observe(totals, *measures)
         staged = materialize(parsed.selectExpr(*_ANALYSED_COLUMNS))
-        return self.using(
-            staged=staged, totals=literal_rows(self.spark, [totals.get], TOTALS_SCHEMA)
-        )
+        return self.using(staged=staged, totals=self._totals_from(totals.get))
 
     def computing(self, *mart_names: str) -> Models:
         """Compute the totals and the named marts once, for a job that reads them several times."""
         models = self
         if "totals" not in self._computed:
-            models = self.using(
-                totals=literal_rows(self.spark, [only_row(self.totals)], TOTALS_SCHEMA)
-            )
+            texts = self.totals.selectExpr(*(f"string({name}) AS {name}" for name in TOTALS))
+            models = self.using(totals=self._totals_from(only_row(texts)))
         views = [name for name in mart_names if name not in self._computed]
         tables = run_together(self.spark, *(partial(models._materialized, name) for name in views))
         return models.using(**dict(zip(views, tables, strict=True)))
 
+    def _totals_from(self, texts: dict[str, str | None]) -> DataFrame:
+        """The totals pass Python as text: the end of 9999 in UTC is beyond its `datetime`."""
+        row = literal_rows(self.spark, [texts], ", ".join(f"{name} string" for name in TOTALS))
+        return row.selectExpr(f"cast(struct(*) AS struct<{TOTALS_SCHEMA}>) AS t").select("t.*")
+
     def _materialized(self, name: str) -> DataFrame:
         return materialize(getattr(self, name))
 

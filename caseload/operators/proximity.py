@@ -52,8 +52,12 @@ def cluster_points(
     edges = pairs.selectExpr("x.first.id AS a", "y.first.id AS b", "linked")
     links = edges.where("linked").select("a", "b")
     if n_unsettled:
-        members = placed.join(paired.select(*grid, "cell"), grid)
-        links = links.union(_settle(edges.where("NOT linked"), members, reach, work))
+        unsettled = edges.where("NOT linked")
+        in_doubt = paired.join(
+            unsettled.selectExpr("explode(array(a, b)) AS cell"), "cell", "left_semi"
+        )
+        members = placed.join(in_doubt.select(*grid, "cell"), grid)
+        links = links.union(_settle(unsettled, members, reach, work))
 
     components = connected_components(links, work).toDF("cell", "component")
     linked = scratch.materialize(paired.join(components, "cell"), work)
@@ -145,11 +149,9 @@ def _settle(unsettled: DataFrame, members: DataFrame, reach: Reach, work: Locati
     links = pairs.select("a", "b").limit(0)
     while True:
         open_boxes = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
-        points = members.join(open_boxes, "box", "left_semi")
-        points = scratch.materialize(aggregate(points, ["box", *reach], id="min(id)"), work)
-        members = with_group_measures(points, ["box"], "id", **_bounds(reach)).selectExpr(
-            "box AS parent", f"{child} AS box", "id", *reach
-        )
+        points = scratch.materialize(aggregate(members, ["box", *reach], id="min(id)"), work)
+        boxed = with_group_measures(points, ["box"], "id", open_boxes, **_bounds(reach))
+        members = boxed.selectExpr("box AS parent", f"{child} AS box", "id", *reach)
         children = aggregate(members, ["parent", "box"], **_bounds(reach))
         compared, n_open = scratch.materialize_counted(
             _compare_children(pairs, scratch.materialize(children, work), reach), work, "NOT linked"

@@ -10,16 +10,23 @@ _SALTS = 1_024
 
 
 def with_group_measures(
-    rows: DataFrame, group: Sequence[str], spread_by: str, /, **measures: str
+    rows: DataFrame,
+    group: Sequence[str],
+    spread_by: str,
+    only_groups: DataFrame | None = None,
+    /,
+    **measures: str,
 ) -> DataFrame:
-    """Add aggregates over its non-null `group` to each row. `rows` is read twice.
+    """Add aggregates over its non-null `group` to each row, or to each row of `only_groups`.
 
     The aggregates are combined before their shuffle, and joined back on the group and a salt drawn
     from the column `spread_by`. A group's result is copied only for the salts that occur in it,
-    so a hot group is spread over many tasks while a small one costs next to nothing.
+    so a hot group is spread over many tasks while a small one costs next to nothing. `rows` is
+    read twice.
     """
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS _salt")
-    copies = aggregate(salted, group, _salts="collect_set(_salt)", **measures).selectExpr(
-        *group, "explode(_salts) AS _salt", *measures
-    )
+    results = aggregate(salted, group, _salts="collect_set(_salt)", **measures)
+    if only_groups is not None:
+        results = results.join(only_groups, list(group), "left_semi")
+    copies = results.selectExpr(*group, "explode(_salts) AS _salt", *measures)
     return salted.join(copies, [*group, "_salt"]).drop("_salt")

@@ -143,11 +143,14 @@ def write_reconciliation(
     run = latest_feed_run(runs)
     if run is None:
         return None
+    window = source.window(run.window_start, columns=(KEY, STAMP, "created_date"))
     report = {
         "checked_at_utc": utc_text(utc_now()),
         "latest_run_id": run.run_id,
         "window_start": run.window_start,
-        **only_row(summarize(stored, source.window(run.window_start))),
+        # More than one means that the source changed while it was being read.
+        "source_versions": sorted(source.versions_seen),
+        **only_row(summarize(stored, window)),
     }
     file.write_json(report)
     return report

@@ -3,6 +3,7 @@
 Dates, stamps and keys compare as text here, exactly as the source compares them.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from os import PathLike
 from typing import NamedTuple, Protocol
@@ -14,7 +15,7 @@ from caseload.functions.times import time_literal
 from caseload.operators.frames import aggregate, only_row
 from caseload.operators.ordering import NumberedRows
 from caseload.positions import Watermark
-from caseload.schemas import FEED_ORDER, KEY, PAGE, SOURCE_SCHEMA, STAMP
+from caseload.schemas import FEED_ORDER, KEY, PAGE, SOURCE_COLUMNS, SOURCE_SCHEMA, STAMP
 from caseload.storage.files import Location
 
 PAGE_SIZE = 20_000
@@ -35,15 +36,19 @@ class Changes(NamedTuple):
 
 
 class Source(Protocol):
-    """What the jobs need from the upstream dataset."""
+    """What the jobs need from the upstream dataset.
+
+    `versions_seen` are the dataset versions that have answered so far, if the source names them.
+    """
 
     name: str
+    versions_seen: set[str]
 
     def changes(self, window_start: str, after: Watermark | None) -> Changes:
         """The requests of the window that lie strictly after a watermark in the feed."""
 
-    def window(self, window_start: str) -> DataFrame:
-        """All requests created at or after `window_start`."""
+    def window(self, window_start: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+        """All requests created at or after `window_start`; `columns` include key and stamp."""
 
     def count(self, window_start: str) -> int:
         """The number of rows in `window`."""
@@ -70,6 +75,7 @@ class TableSource:
     def __init__(self, spark: SparkSession, path: str | PathLike | Location):
         self._spark = spark
         self.name = str(path)
+        self.versions_seen: set[str] = set()
 
     def read(self) -> DataFrame:
         """The whole table, reduced to the 17 columns that the warehouse keeps."""
@@ -78,8 +84,8 @@ class TableSource:
     def changes(self, window_start: str, after: Watermark | None) -> Changes:
         return Changes(self.window(window_start).where(after_watermark(after)))
 
-    def window(self, window_start: str) -> DataFrame:
-        return self.read().where(F.col("created_date") >= window_start)
+    def window(self, window_start: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+        return self.read().where(F.col("created_date") >= window_start).selectExpr(*columns)
 
     def count(self, window_start: str) -> int:
         return self.window(window_start).count()

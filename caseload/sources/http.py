@@ -8,7 +8,7 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 from caseload.positions import Watermark
-from caseload.schemas import FEED_FIELDS, KEY, STAMP
+from caseload.schemas import FEED_FIELDS, KEY, SOURCE_COLUMNS, STAMP
 
 # The source's HTTP headers: the replica's lag flag, its dataset version, and the caller's token.
 _OUT_OF_DATE_HEADER = "X-SODA2-Data-Out-Of-Date"
@@ -31,6 +31,7 @@ class FeedQuery:
     other_endings: tuple[str, ...] = ()
     limit: int | None = None
     newest_first: bool = False
+    columns: tuple[str, ...] = SOURCE_COLUMNS
 
 
 class Answer(NamedTuple):
@@ -66,7 +67,7 @@ def query_parameters(query: FeedQuery) -> dict[str, str]:
         return {"$select": "count(*) AS n", **where}
     direction = " DESC" if query.newest_first else ""
     return {
-        "$select": ",".join(FEED_FIELDS.values()),
+        "$select": ",".join(FEED_FIELDS[column] for column in query.columns),
         **where,
         "$order": f"{_STAMP_FIELD}{direction}, {KEY}{direction}",
         "$limit": str(query.limit),

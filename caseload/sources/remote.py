@@ -13,7 +13,7 @@ Answers are written to scratch space as they come, so no later step or retry ask
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, product
@@ -90,6 +90,7 @@ class RemoteSource:
         patience: Patience = Patience(),
     ):
         self.name = str(endpoint)
+        self.versions_seen: set[str] = set()
         self._spark = spark
         self._endpoint = endpoint
         self._slice_digits = slice_digits
@@ -99,8 +100,9 @@ class RemoteSource:
     def changes(self, window_start: str, after: Watermark | None) -> Changes:
         return self._follow(FeedQuery(created_from=window_start, after=after))
 
-    def window(self, window_start: str) -> DataFrame:
-        return self._current_rows(FeedQuery(created_from=window_start))
+    def window(self, window_start: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+        query = FeedQuery(created_from=window_start, columns=tuple(columns))
+        return self._current_rows(query).selectExpr(*columns)
 
     def updated_since(self, stamp: str) -> DataFrame:
         return self._current_rows(FeedQuery(updated_from=stamp))
@@ -151,16 +153,21 @@ class RemoteSource:
 
         judged = answers.judge_pages(materialize(answers.summarize_pages(captured)))
         rows = answers.accepted_rows(captured, judged).dropna(subset=FEED_ORDER)
-        stops = aggregate(
-            answers.run_outcomes(judged).where("status != 'success'"),
+        stopped = "FILTER (WHERE status != 'success')"
+        outcome = aggregate(
+            answers.run_outcomes(judged),
             [],
-            status="min(status)",
-            reached="min(struct(last_row)).last_row",
+            status=f"coalesce(min(status) {stopped}, 'success')",
+            # Wrapped in a struct, a slice that stopped before its first row is the least of all.
+            reached=f"(min(struct(last_row)) {stopped}).last_row",
+            versions="array_distinct(flatten(collect_set(source_versions)))",
         )
-        status, reached = only_row(stops).values()
-        if status is not None:
-            rows = rows.where(~after_watermark(reached and Watermark(*reached.values())))
-        return Changes(rows.selectExpr(*SOURCE_COLUMNS), status or "success")
+        status, reached, versions = only_row(outcome).values()
+        self.versions_seen.update(versions)
+        if status != "success":
+            last_safe = Watermark(reached[STAMP], reached[KEY]) if reached else None
+            rows = rows.where(~after_watermark(last_safe))
+        return Changes(rows.selectExpr(*SOURCE_COLUMNS), status)
 
 
 def key_slices(query: FeedQuery, n_digits: int) -> list[FeedQuery]:

@@ -1,17 +1,22 @@
 """The models on requests with known answers, and what a build does when its tests fail."""
 
+import json
 from datetime import datetime, timedelta
 
 import pytest
 
+from caseload.dashboard.export import export_dashboard
 from caseload.models import data_tests, marts
 from caseload.models.build import build, published_models
 from caseload.models.model_set import Models
 from caseload.operators.frames import literal_rows
+from caseload.quality.report import run_checks
 from caseload.schemas import REQUEST_SCHEMA
+from caseload.storage.files import Location
 from caseload.storage.request_table import REQUESTS
+from caseload.storage.run_log import Run
 from tests.compare import records
-from tests.made_up import stored
+from tests.made_up import run, stored
 
 OLD = datetime(2025, 10, 10, 9)
 
@@ -112,6 +117,17 @@ def test_a_warning_publishes_and_a_failure_keeps_the_previous_marts(warehouse):
     assert failed.models.daily_volume.first().n_requests == 3
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_fail_no_job(warehouse, tmp_path):
+    dates = ("0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31T23:59:59")
+    load(warehouse, [stored(date, created_date=date, closed_date=dates[-1]) for date in dates])
+    built = build(warehouse)
+    export_dashboard(built.models, Location(warehouse.spark, tmp_path))
+
+    assert built.status == "pass"
+    assert run_checks(built.models, Run(**run()), None).overall == "pass"
+    assert json.loads((tmp_path / "meta.json").read_text())["n_requests"] == 3
+
+
 def test_a_faulty_mart_holds_back_only_itself(warehouse, monkeypatch):
     correct = marts.backlog_aging
     monkeypatch.setattr(marts, "backlog_aging", lambda rows: correct(rows).union(correct(rows)))

@@ -1,12 +1,15 @@
 """Every query that SQL can state must give the rows that DuckDB gives for that SQL."""
 
+import shutil
 from importlib import import_module
 
 import pytest
 
 from caseload.quality import queries as quality
 from caseload.quality.duckdb_sql import QUALITY_VERDICTS_SQL
+from caseload.schemas import STATE_SCHEMA
 from tests.compare import assert_matches_sql
+from tests.made_up import stamp, write_parquet
 
 PACKAGES = ("sources", "models", "quality", "dashboard", "analytics", "plans", "streaming")
 
@@ -29,3 +32,24 @@ def test_query_gives_the_rows_of_its_sql(spark, tables, query, sql):
 def test_quality_report_gives_the_verdicts_of_its_sql(spark, tables):
     report = quality.quality_report(spark, tables)
     assert_matches_sql(report.drop("detail"), tables, QUALITY_VERDICTS_SQL)
+
+
+_POSITION = {"id": 1, "watermark_updated_at": stamp(22), "watermark_unique_key": "5"}
+_OTHER_STATES = {
+    "no state": [],
+    "half a watermark": [{**_POSITION, "watermark_unique_key": None, "covered_from": "2025-10-06"}],
+    "window not covered": [{**_POSITION, "covered_from": "2025-11-15T00:00:00"}],
+}
+_READING_STATE = ("keyset_delta", "reconcile_versions", "extract_run_audit")
+
+
+@pytest.mark.parametrize("state", _OTHER_STATES)
+@pytest.mark.parametrize(
+    ("query", "sql"), [case for case in queries_with_sql() if case.id in _READING_STATE]
+)
+def test_query_follows_its_sql_from_other_states(
+    spark, awkward_tables, tmp_path, state, query, sql
+):
+    tables = shutil.copytree(awkward_tables, tmp_path / "tables")
+    write_parquet(tables / "extract_state.parquet", _OTHER_STATES[state], STATE_SCHEMA)
+    assert_matches_sql(query(spark, str(tables)), tables, sql)

@@ -52,7 +52,8 @@ class ListedEndpoint:
         self.rows = list({row["unique_key"]: row for row in self.rows + self.update}.values())
         if query.limit is None:
             return Answer(200, json.dumps([{"n": str(len(found))}]))
-        return Answer(200, json.dumps([row_object(row) for row in found[: query.limit]]))
+        page = json.dumps([row_object(row) for row in found[: query.limit]])
+        return Answer(200, page, source_version=f"{len(self.rows)} rows")
 
 
 def source_of(spark, endpoint) -> RemoteSource:
@@ -94,6 +95,15 @@ def test_a_slice_that_gives_up_cuts_all_slices_at_its_position(spark, trouble, s
     assert sorted(int(row.unique_key) for row in changes.rows.collect()) == list(range(10, 24))
 
 
+def test_a_window_holds_each_request_once_and_notes_the_version(spark):
+    update = [request(1, _sys_updated_at=stamp(20))]
+    source = source_of(spark, ListedEndpoint([request(1), request(2)], update))
+    window = source.window(WINDOW_START, columns=("unique_key", "_sys_updated_at"))
+
+    assert sorted(window.collect()) == [("1", stamp(20)), ("2", stamp(19))]
+    assert source.versions_seen == {"2 rows"}
+
+
 def test_a_stale_replica_is_not_taken_for_a_quiet_day(spark):
     source = source_of(spark, lambda query: STALE)
     assert source.changes(WINDOW_START, None).status == "stale_source"
