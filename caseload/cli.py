@@ -79,6 +79,13 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    def _loaded_warehouse(self) -> Warehouse:
+        """A mistyped folder must not pass for a warehouse without requests."""
+        warehouse = self._warehouse()
+        if not warehouse.snapshot().version:
+            raise FileNotFoundError(f"nothing has been loaded into {warehouse.root}")
+        return warehouse
+
     def _source(self) -> Source:
         address = self.options.source
         if not address.startswith(("http://", "https://")):
@@ -105,7 +112,7 @@ class Commands:
 
     def build(self) -> int:
         """Build the models, run the data tests, and publish the marts that pass."""
-        built = build(self._warehouse(), self.options.min_age_days)
+        built = build(self._loaded_warehouse(), self.options.min_age_days)
         for result in built.results:
             print(to_json_text(result))
         return BAD_DATA if built.status == "fail" else OK
@@ -113,7 +120,7 @@ class Commands:
     def quality(self) -> int:
         """Run the six quality checks on the latest load, and write the report."""
         source = None if self.options.offline else self._source()
-        report = check_warehouse(self._warehouse(), source)
+        report = check_warehouse(self._loaded_warehouse(), source)
         report.write(self._path("out"))
         print(report.to_markdown())
         return BAD_DATA if report.overall == "fail" else OK
@@ -121,7 +128,7 @@ class Commands:
     def export(self) -> None:
         """Export the dashboard's datasets from the published marts."""
         report = self._path("quality").read_json() if self.options.quality else None
-        export_dashboard(published_models(self._warehouse()), self._path("out"), report)
+        export_dashboard(published_models(self._loaded_warehouse()), self._path("out"), report)
 
     def refresh(self) -> int:
         """Run extract, build, quality and export as one job."""
@@ -133,12 +140,12 @@ class Commands:
 
     def summary(self) -> None:
         """Write the warehouse's headline numbers."""
-        warehouse = self._warehouse()
+        warehouse = self._loaded_warehouse()
         write_summary(published_models(warehouse), warehouse.runs.read(), self._path("out"))
 
     def reconcile(self) -> int:
         """Compare the warehouse with the source, key by key and day by day."""
-        report = reconcile_warehouse(self._warehouse(), self._source(), self._path("out"))
+        report = reconcile_warehouse(self._loaded_warehouse(), self._source(), self._path("out"))
         print(to_json_text(report) if report else "No run has read the source yet.")
         return OK if report else BAD_DATA
 
@@ -184,17 +191,22 @@ class Commands:
 
     def replay(self) -> None:
         """Merge a whole landing zone into a restored warehouse."""
-        size = maintenance.replay(self._warehouse(), LandingZone(self._path("input")).read())
+        landing = self._path("input")
+        if not landing.exists():
+            raise FileNotFoundError(f"there is no landing zone at {landing}")
+        size = maintenance.replay(self._warehouse(), LandingZone(landing).read())
         print(to_json_text(size._asdict()))
 
     def prune(self) -> None:
         """Delete the requests that have left the rolling window."""
-        size = maintenance.prune(self._warehouse(), self.options.window_days, self.options.now)
+        size = maintenance.prune(
+            self._loaded_warehouse(), self.options.window_days, self.options.now
+        )
         print(to_json_text(size._asdict()))
 
     def reclaimable(self) -> None:
         """List the superseded and expired folders that are safe to delete."""
-        for folder in self._warehouse().reclaimable(self.options.keep_commits):
+        for folder in self._loaded_warehouse().reclaimable(self.options.keep_commits):
             print(folder)
 
     def stream_answers(self) -> None:

@@ -66,6 +66,9 @@ def _fit(train: DataFrame, n_train: int) -> Column:
         "double(is_slow) AS label", "weight", f"concat({tokens}) AS tokens"
     )
     examples, n_examples = materialize_counted(examples)
+    # Few tasks keep an iteration short, and a fixed order keeps its sums repeatable.
+    examples = examples.coalesce(1 + n_examples // _EXAMPLES_PER_TASK)
+    examples = examples.sortWithinPartitions("tokens", "label")
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
     model = LogisticRegression(
         weightCol="weight",
@@ -73,7 +76,7 @@ def _fit(train: DataFrame, n_train: int) -> Column:
         standardization=False,
         maxIter=50,
         tol=1e-4,
-    ).fit(hasher.transform(examples.coalesce(1 + n_examples // _EXAMPLES_PER_TASK)))
+    ).fit(hasher.transform(examples))
 
     # `HashingTF` and SQL's `hash` are the same MurmurHash3 on whole numbers.
     weights = F.from_json(

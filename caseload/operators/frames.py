@@ -33,7 +33,8 @@ def spread(table: DataFrame) -> DataFrame:
     Such a file is typically one Parquet row group, which only one task can read. Any larger
     table splits by itself, and is returned as it is.
     """
-    spark, files = table.sparkSession, table.inputFiles()
+    # Left in the JVM, a list of a million files is not copied over just to be counted.
+    spark, files = table.sparkSession, table._jdf.inputFiles()
     if len(files) == 1 and _WORTH_SPREADING <= Location(spark, files[0]).size() <= _ROW_GROUP_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table

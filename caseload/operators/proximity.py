@@ -38,29 +38,11 @@ def cluster_points(
     `reach` names. Distances are plain differences in the axis's own type.
     """
     work = scratch.new_folder(points.sparkSession, "clusters")
-    grid = [*group, *(f"{axis}_cell" for axis in reach)]
-    placed = _on_grid(points, reach)
+    grid, placed = _grid(group, reach), _on_grid(points, reach)
     cells = aggregate(placed, grid, first=f"min(struct({', '.join(order)}, id))", **_bounds(reach))
     cells = scratch.materialize(cells.selectExpr(*group, "first", *_bounds(reach)), work)
 
-    # Most cells have no neighbour. Only those that do take part in the steps below.
-    pairs, n_unsettled = scratch.materialize_counted(
-        _nearby_cells(cells, group, reach), work, counting="NOT linked"
-    )
-    paired = pairs.selectExpr("inline(array(x, y))").distinct().selectExpr("*", "first.id AS cell")
-    paired = _on_grid(scratch.materialize(paired, work), reach, "_min")
-    edges = pairs.selectExpr("x.first.id AS a", "y.first.id AS b", "linked")
-    links = edges.where("linked").select("a", "b")
-    if n_unsettled:
-        unsettled = edges.where("NOT linked")
-        in_doubt = paired.join(
-            unsettled.selectExpr("explode(array(a, b)) AS cell"), "cell", "left_semi"
-        )
-        members = placed.join(in_doubt.select(*grid, "cell"), grid)
-        links = links.union(_settle(unsettled, members, reach, work))
-
-    components = connected_components(links, work).toDF("cell", "component")
-    linked = scratch.materialize(paired.join(components, "cell"), work)
+    linked = scratch.materialize(_linked_cells(placed, cells, group, reach, work), work)
     in_clusters = with_group_measures(
         linked, ["component"], "cell", leader="min(first).id", size="sum(n)"
     )
@@ -69,12 +51,36 @@ def cluster_points(
         crowded_alone.selectExpr(*grid, "first.id", "n")
     )
     # Once stored, the labels have a known size, and adaptive execution can either broadcast them
-    # or split a hot cell on the other side of the join.
+    # or split a hot cell on the other side of the join. A point without a label is alone.
     return placed.join(scratch.materialize(labels, work), grid, "left").selectExpr(
         "id", "coalesce(leader, id) AS leader", "coalesce(size, 1) AS size"
     )
 
 
+def _linked_cells(
+    placed: DataFrame, cells: DataFrame, group: Sequence[str], reach: Reach, work: Location
+) -> DataFrame:
+    """The cells that are linked to another, usually few, each with its `component`."""
+    nearby = _nearby_cells(cells, group, reach)
+    pairs, n_unsettled = scratch.materialize_counted(nearby, work, counting="NOT linked")
+    paired = pairs.selectExpr("inline(array(x, y))").distinct().selectExpr("*", "first.id AS cell")
+    paired = _on_grid(scratch.materialize(paired, work), reach, "_min")
+
+    edges = pairs.selectExpr("x.first.id AS a", "y.first.id AS b", "linked")
+    links = edges.where("linked").select("a", "b")
+    if n_unsettled:
+        unsettled = edges.where("NOT linked")
+        in_doubt = unsettled.selectExpr("explode(array(a, b)) AS cell")
+        members = placed.join(paired.join(in_doubt, "cell", "left_semi"), _grid(group, reach))
+        links = links.union(_settle(unsettled, members, reach, work))
+    return paired.join(connected_components(links, work).toDF("cell", "component"), "cell")
+
+
+def _grid(group: Sequence[str], reach: Reach) -> list[str]:
+    """The columns that together name a cell."""
+    return [*group, *(f"{axis}_cell" for axis in reach)]
+
+
 def _on_grid(rows: DataFrame, reach: Reach, end: str = "") -> DataFrame:
     """Add the cell along each axis: that of a point, or that of the given `end` of a box."""
     cells = (f"{_cell_of(axis + end, distance)} AS {axis}_cell" for axis, distance in reach.items())
@@ -126,7 +132,8 @@ def _nearby_cells(cells: DataFrame, group: Sequence[str], reach: Reach) -> DataF
         visitors = visitors.selectExpr("*", f"explode({visited}) AS {axis}_block")
 
     block = [*group, *(f"{axis}_block" for axis in reach)]
-    ahead = f"(x.{first_axis}_min, x.first.id) < (y.{first_axis}_min, y.first.id)"
+    start = f"{first_axis}_min"
+    ahead = f"x.{start} < y.{start} OR (x.{start} = y.{start} AND x.first.id < y.first.id)"
     meetings = visitors.alias("x").join(residents.alias("y"), block).where(ahead)
     both = (
         f"struct({', '.join(f'{side}.{column}' for column in cells.columns)}) AS {side}"

@@ -121,12 +121,16 @@ class Extract:
     def commit_through(self, page_no: int) -> None:
         """Land and merge the pages up to `page_no`, and commit them with their watermark."""
         if page_no > self.run.pages:
-            self._commit(page_no, request_table.append_changes)
+            self._commit_pages(page_no, request_table.append_changes)
 
     def finish(self, keep_landed_days: int = RETENTION_DAYS) -> int:
         """Commit the remaining pages and the prune in one rewrite; return the table's size."""
-        merge_and_prune = partial(request_table.rewrite, window_start=self.run.window_start)
-        size = self._commit(self._pages.count, merge_and_prune)
+        if self._pages.count > self.run.pages:
+            merge_and_prune = partial(request_table.rewrite, window_start=self.run.window_start)
+            size = self._commit_pages(self._pages.count, merge_and_prune)
+        else:
+            size = request_table.prune(self._snapshot, self.run.window_start)
+            self._commit_state(self._watermark)
         self.run.rows_pruned = size.rows_pruned
         self._warehouse.landing.expire(self.run.started_at, keep_landed_days)
         if self._feed_status == "failed":
@@ -138,20 +142,23 @@ class Extract:
         pages = self._pages.read(self.run.pages + 1, through_page)
         return as_run(pages, self.run.run_id, self.run.started_at)
 
-    def _commit(self, page_no: int, merge: Callable[..., Any]) -> Any:
+    def _commit_state(self, watermark: Watermark | None) -> None:
+        self._snapshot.state = ExtractState(watermark, self.run.window_start)
+        self._snapshot.commit()
+        self._watermark = watermark
+
+    def _commit_pages(self, page_no: int, merge: Callable[..., Any]) -> Any:
         """Land and `merge` pages side by side; when both are done, commit and count them."""
         run, tally = self.run, Observation()
         _, watermark, merged = run_together(
             self._warehouse.spark,
             lambda: self.land_through(page_no),
-            lambda: self._pages.watermark(page_no) if page_no else self._watermark,
+            lambda: self._pages.watermark(page_no),
             lambda: merge(self._snapshot, collapse_pages(self._uncommitted(page_no)), tally=tally),
         )
-        self._snapshot.state = ExtractState(watermark, run.window_start)
-        self._snapshot.commit()
+        self._commit_state(watermark)
 
         rows, keys = self._pages.rows_through(page_no) - run.rows_fetched, tally.get
-        self._watermark = watermark
         run.pages = page_no
         run.rows_fetched += rows
         run.rows_duplicate_in_run += rows - keys["run_keys"]

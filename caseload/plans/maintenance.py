@@ -33,7 +33,7 @@ def prune(
     """Delete the requests that have left the rolling window, and commit the new `covered_from`."""
     snapshot = warehouse.snapshot()
     window_start = midnight_before(now or utc_now(), window_days)
-    size = request_table.rewrite(snapshot, window_start=window_start)
+    size = request_table.prune(snapshot, window_start)
     snapshot.commit()
     log.info("deleted %d requests created before %s", size.rows_pruned, window_start)
     return size

@@ -43,17 +43,19 @@ def publication_lag(staged: DataFrame) -> DataFrame:
     )
 
 
-def check_late_arriving(staged: DataFrame, lag: DataFrame, run: Run) -> DataFrame:
+def check_late_arriving(staged: DataFrame, lag: DataFrame, run: Run | None) -> DataFrame:
     """The `publication_lag`, and how many known requests `run` changed, in all and among the old.
 
     Only an incremental run has such counts: any other delivers rows whether they changed or not.
     """
+    counts = ("n_updates", "n_late_updates")
+    if run is None or run.mode != "incremental":
+        return lag.selectExpr("*", *(f"bigint(NULL) AS {count}" for count in counts))
     changed = staged.where((F.col("_last_run_id") == run.run_id) & F.expr("_load_count > 1"))
     late = is_late_update(time_literal(run.source_as_of))
     updates = aggregate(changed, [], n_updates="count(*)", n_late_updates=f"count_if({late})")
-    applies = "n_rows > 0" if run.mode == "incremental" else "false"
     return with_scalars(lag, updates).selectExpr(
-        *lag.columns, *(f"if({applies}, {count}, NULL) AS {count}" for count in updates.columns)
+        *lag.columns, *(f"if(n_rows > 0, {count}, NULL) AS {count}" for count in counts)
     )
 
 

@@ -24,7 +24,7 @@ FRESHNESS_FAIL_HOURS = 72
 DUPLICATE_WARN_RATE = 0.01
 SOURCE_COUNT_WARN_RATE = 0.001
 
-_SOURCE_COUNT_SCHEMA = (
+SOURCE_COUNT_SCHEMA = (
     "run_id string, status string, warehouse_rows bigint, source_rows bigint, difference bigint"
 )
 
@@ -60,7 +60,7 @@ def check_source_count(requests: DataFrame, run: Run, source: Source | None) ->
     spark = requests.sparkSession
 
     def without_counts(status: str) -> DataFrame:
-        return literal_rows(spark, [{"run_id": run.run_id, "status": status}], _SOURCE_COUNT_SCHEMA)
+        return literal_rows(spark, [{"run_id": run.run_id, "status": status}], SOURCE_COUNT_SCHEMA)
 
     if source is None or run.source != "api":
         return without_counts("info")

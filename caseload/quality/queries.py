@@ -11,33 +11,29 @@ from caseload.quality import audits, lateness, load_checks, reconcile, source_pr
 from caseload.quality.report import run_checks
 from caseload.sources.saved_tables import AS_OF, SavedTables
 from caseload.storage import scratch
-from caseload.storage.run_log import Run, require_latest_run
-
-
-def _latest_run(spark: SparkSession, sf_dir: str) -> Run:
-    return require_latest_run(SavedTables(spark, sf_dir).runs())
+from caseload.storage.run_log import find_latest_run, require_latest_run
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the six checks for the latest load, write the report, and list their verdicts."""
-    run = _latest_run(spark, sf_dir)
-    models = saved_models(spark, sf_dir).staged_once()
-    report = run_checks(models, run, SavedTables(spark, sf_dir).source())
+    tables = SavedTables(spark, sf_dir)
+    run = require_latest_run(tables.runs())
+    report = run_checks(saved_models(spark, sf_dir).staged_once(), run, tables.source())
     report.write(scratch.new_folder(spark, "quality"))
     return report.to_frame(spark)
 
 
 def check_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the newest source update in the warehouse lags behind the latest run."""
-    as_of = _latest_run(spark, sf_dir).source_as_of
+    as_of = require_latest_run(SavedTables(spark, sf_dir).runs()).source_as_of
     return load_checks.check_freshness(saved_models(spark, sf_dir).totals, as_of)
 
 
 def check_late_arriving(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late requests are first published, and how many old ones the latest run changed."""
     staged = saved_models(spark, sf_dir).staged
-    lag = lateness.publication_lag(staged)
-    return lateness.check_late_arriving(staged, lag, _latest_run(spark, sf_dir))
+    run = find_latest_run(SavedTables(spark, sf_dir).runs())
+    return lateness.check_late_arriving(staged, lateness.publication_lag(staged), run)
 
 
 def publication_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +73,9 @@ def duplicate_rate_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def check_source_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's row count against the source's, for the latest run's window."""
     tables = SavedTables(spark, sf_dir)
-    run = _latest_run(spark, sf_dir)
+    run = find_latest_run(tables.runs())
+    if run is None:
+        return literal_rows(spark, [], load_checks.SOURCE_COUNT_SCHEMA)
     return load_checks.check_source_count(tables.requests(), run, tables.source())
 
 

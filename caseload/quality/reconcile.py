@@ -17,7 +17,7 @@ from caseload.sources.feed import Source, after_watermark
 from caseload.storage import scratch
 from caseload.storage.files import Location
 from caseload.storage.request_table import read_requests
-from caseload.storage.run_log import Run, latest_run
+from caseload.storage.run_log import Run, find_latest_run
 from caseload.storage.warehouse import Warehouse
 
 SAMPLE_SIZE = 10
@@ -30,8 +30,7 @@ REPORT_SCHEMA = (
 
 def latest_feed_run(runs: DataFrame) -> Run | None:
     """The latest run that read the source, whose window the warehouse should match."""
-    entry = only_row(latest_run(runs.where("source = 'api'")))
-    return Run(**entry) if entry else None
+    return find_latest_run(runs.where("source = 'api'"))
 
 
 def compare_keys(stored: DataFrame, source: DataFrame) -> DataFrame:

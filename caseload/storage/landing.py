@@ -9,7 +9,6 @@ would bury the file system in tiny files, so each batch of them lands as one bun
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -48,14 +47,16 @@ class LandingZone:
         self._write(self._landed_columns(gathered), self._runs, *PAGE)
 
     def land_bundle(self, pages: DataFrame, name: str) -> DataFrame:
-        """Write the pages of many runs as one bundle, replacing one of that name, and read it back.
+        """Write the pages of many runs as one bundle, unless it is there already, and read it back.
 
-        Bundles expire by name, so `name` should begin like a run id.
+        Bundles expire by name, so `name` should be formed like a run id.
         """
-        bundle = self._landed_columns(pages).withColumn("bundle", F.lit(name))
-        self._write(bundle, self._bundles, "bundle")
-        landed = self.spark.read.schema(_BUNDLE_SCHEMA).parquet(self._bundles.make_folder().path)
-        return landed.where(F.col("bundle") == name).selectExpr(*_COLUMNS)
+        folder = self._bundles / f"bundle={name}"
+        if not folder.exists():
+            bundle = self._landed_columns(pages).withColumn("bundle", F.lit(name))
+            self._write(bundle, self._bundles, "bundle")
+        landed = self.spark.read.schema(_RUN_SCHEMA).parquet(folder.make_folder().path)
+        return landed.selectExpr(*_COLUMNS)
 
     def read(self) -> DataFrame:
         """All landed rows that have not expired."""
@@ -93,17 +94,15 @@ class LandingZone:
         return self._cutoff_file.read_json() if self._cutoff_file.exists() else ""
 
     def _open(self, new_reader: Callable) -> DataFrame:
-        cutoff = self._cutoff()
-        layouts = ((self._runs, _RUN_SCHEMA, "run_id"), (self._bundles, _BUNDLE_SCHEMA, "bundle"))
-        parts = [
+        def retained(folder: Location, schema: str, named_by: str) -> DataFrame:
+            if not folder.exists():
+                return literal_rows(self.spark, [], schema).selectExpr(*_COLUMNS)
             # A folder name cannot tell an empty run id from a null one, and none is null.
-            new_reader().schema(schema).parquet(folder.path).fillna("", name).where(
-                F.col(name) >= cutoff
-            )
-            for folder, schema, name in layouts
-            if folder.exists()
-        ] or [literal_rows(self.spark, [], _RUN_SCHEMA)]
-        return reduce(DataFrame.union, (part.selectExpr(*_COLUMNS) for part in parts))
+            rows = new_reader().schema(schema).parquet(folder.path).fillna("", named_by)
+            return rows.where(F.col(named_by) >= self._cutoff()).selectExpr(*_COLUMNS)
+
+        runs = retained(self._runs, _RUN_SCHEMA, "run_id")
+        return runs.union(retained(self._bundles, _BUNDLE_SCHEMA, "bundle"))
 
     @staticmethod
     def _landed_columns(pages: DataFrame) -> DataFrame:

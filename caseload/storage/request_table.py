@@ -64,11 +64,7 @@ def rewrite(
     window_start: str | None = None,
     tally: Observation | None = None,
 ) -> TableSize:
-    """Write the table anew in one pass: upsert `changes`, then prune to `window_start`.
-
-    A prune moves the state's `covered_from` with it. Were the two ever apart, a wider window
-    would look covered, and the pruned requests would not be fetched again.
-    """
+    """Write the table anew in one pass: upsert `changes`, then prune to `window_start`."""
     if changes is not None and snapshot.folders(_PENDING):
         # A second outer join would shuffle the whole table, so all changes are combined first.
         append_changes(snapshot, changes, tally)
@@ -94,12 +90,29 @@ def rewrite(
     snapshot.forget(_PENDING)
     snapshot.in_step = []
     if window_start is not None:
-        watermark = snapshot.state.watermark if snapshot.state else None
-        covered_from = max(window_start, snapshot.state.covered_from if snapshot.state else "")
-        snapshot.state = ExtractState(watermark, covered_from)
+        _cover_only(snapshot, window_start)
     return TableSize(**sizes.get)
 
 
+def prune(snapshot: Snapshot, window_start: str) -> TableSize:
+    """Prune without merging. One column tells whether there is any need to rewrite."""
+    table = read_requests(snapshot)
+    if snapshot.folders(_PENDING) or not table.where(left_window(window_start)).isEmpty():
+        return rewrite(snapshot, window_start=window_start)
+    _cover_only(snapshot, window_start)
+    return TableSize(rows_pruned=0, rows_stored=table.count())
+
+
+def _cover_only(snapshot: Snapshot, window_start: str) -> None:
+    """Move `covered_from` with a prune.
+
+    Were the two ever apart, a wider window would look covered, and the pruned requests would
+    never be fetched again.
+    """
+    watermark, covered_from = snapshot.state or (None, window_start)
+    snapshot.state = ExtractState(watermark, max(window_start, covered_from))
+
+
 def _buckets(spark: SparkSession) -> Buckets:
     """One bucket per shuffle partition, so that changes arrive partitioned to match."""
     setting = spark.conf.get

@@ -48,12 +48,18 @@ def latest_run(runs: DataFrame) -> DataFrame:
     return runs.orderBy(F.desc("started_at"), F.desc("run_id")).limit(1)
 
 
-def require_latest_run(runs: DataFrame) -> Run:
-    """The entry of `latest_run`."""
+def find_latest_run(runs: DataFrame) -> Run | None:
+    """The entry of `latest_run`, if there is one."""
     entry = only_row(latest_run(runs))
-    if entry is None:
+    return Run(**entry) if entry else None
+
+
+def require_latest_run(runs: DataFrame) -> Run:
+    """The entry of `latest_run`, for a job that makes no sense without one."""
+    run = find_latest_run(runs)
+    if run is None:
         raise EmptyRunLog("the run log is empty: load the warehouse first")
-    return Run(**entry)
+    return run
 
 
 class RunLog:

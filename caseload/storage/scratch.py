@@ -1,7 +1,7 @@
 """Working folders inside the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-This is the only module that deletes anything, and it deletes only inside folders that it created
-in this process. They go when the application ends, or earlier through `discard`.
+A folder goes when the application ends, or earlier through `discard`. That is the library's only
+way to delete, and it works only inside folders that this process created here.
 """
 
 import tempfile

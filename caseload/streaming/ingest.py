@@ -38,7 +38,7 @@ def land_answers(snapshot: Snapshot, batch: DataFrame, work: Location) -> None:
 
 
 def _bundle_name(batch: DataFrame) -> str | None:
-    """A name that follows from the batch alone, so that a retry replaces its own bundle."""
+    """A name that follows from the batch alone, so that a retry finds its own bundle."""
     found = only_row(
         aggregate(
             batch,

@@ -112,6 +112,30 @@ def test_quality_tells_bad_data_from_a_crash(tmp_path):
     assert (statuses["freshness"], statuses["source_count"]) == ("fail", "info")
 
 
+def test_a_mistyped_warehouse_does_not_blank_the_dashboard(tmp_path):
+    assert caseload("export", warehouse=tmp_path / "nowhere", out=tmp_path / "out") == CRASHED
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_upkeep_commands_report_what_they_did(typical_tables, tmp_path, capsys):
+    def output(command: str, **options) -> list[str]:
+        assert caseload(command, warehouse=tmp_path / "warehouse", **options) == OK
+        return capsys.readouterr().out.splitlines()
+
+    feed = {"source": f"{typical_tables}/source_requests.parquet", "now": "2025-11-30T02:30-05:00"}
+    planned, done = (json.loads(*output(command, **feed)) for command in ("dry-run", "extract"))
+    assert (done["rows_inserted"], done["started_at"]) == (
+        planned["rows_to_insert"],
+        NOW.isoformat(),
+    )
+    assert len({json.loads(line)["test"] for line in output("build")}) == 3 + 5
+
+    pruned = json.loads(*output("prune", window_days=7, now=NOW))
+    assert 0 < pruned["rows_pruned"] == done["rows_inserted"] - pruned["rows_stored"]
+    (superseded,) = output("reclaimable", keep_commits=1)
+    assert "/tables/requests/" in superseded
+
+
 def test_a_saved_sample_runs_the_whole_job_offline(typical_tables, tmp_path):
     feed = {"source": f"{typical_tables}/source_requests.parquet", "now": NOW}
     sample, out = tmp_path / "sample", tmp_path / "out"

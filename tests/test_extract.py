@@ -60,7 +60,9 @@ def test_a_backfill_is_followed_by_increments(spark, warehouse, tmp_path):
     assert after["1"]["closed_date"] is None
     assert (after["1"]["_first_loaded_at"], after["1"]["_load_count"]) == (NOW, 2)
 
+    folders = warehouse.snapshot().tables
     assert run_extract(warehouse, source, now=LATER).run.rows_fetched == 0
+    assert warehouse.snapshot().tables == folders
     assert table(warehouse) == after
     assert sorted(warehouse.landing.read().select("run_id", "page_no", "unique_key").collect()) == [
         *((first.run_id, page_no, key) for page_no, key in ((1, "1"), (1, "2"), (2, "3"))),
