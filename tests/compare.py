@@ -50,7 +50,11 @@ def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
-    assert_same_records(records(frame), sql_records(folder, sql))
+    try:
+        assert_same_records(records(frame), sql_records(folder, sql))
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {folder}")
+        raise
 
 
 def groups_of(nodes: Iterable, links: Iterable[tuple]) -> list[set]:

@@ -1,10 +1,12 @@
 """Every query that SQL can state must give the rows that DuckDB gives for that SQL."""
 
 import shutil
+from functools import partial
 from importlib import import_module
 
 import pytest
 
+from caseload.operators.frames import run_together
 from caseload.quality import queries as quality
 from caseload.quality.duckdb_sql import QUALITY_VERDICTS_SQL
 from caseload.schemas import STATE_SCHEMA
@@ -25,8 +27,15 @@ def queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_gives_the_rows_of_its_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), tables, sql)
+def test_query_gives_the_rows_of_its_sql(
+    spark, typical_tables, awkward_tables, empty_tables, query, sql
+):
+    def compare_on(tables: str) -> None:
+        assert_matches_sql(query(spark, tables), tables, sql)
+
+    # On tables this small a query keeps only a core or two busy.
+    folders = (typical_tables, awkward_tables, empty_tables)
+    run_together(spark, *(partial(compare_on, tables) for tables in folders))
 
 
 def test_quality_report_gives_the_verdicts_of_its_sql(spark, tables):
