@@ -56,7 +56,10 @@ def publication_lag_preview(timed: DataFrame) -> DataFrame:
 
 
 def distinct_keys_preview(pages: DataFrame) -> DataFrame:
-    """Per run: its rows, and about how many different requests it and all runs up to it touched."""
+    """Per run: its rows, and about how many different requests it and all runs up to it touched.
+
+    The running union sees one sketch per run, of a fixed size.
+    """
     sketches = aggregate(
         pages, ["run_id"], n_rows="count(*)", sketch=f"hll_sketch_agg({KEY}, {_HLL_BITS})"
     )

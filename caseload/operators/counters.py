@@ -29,7 +29,10 @@ def page_counters(pages: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_table_size(counters: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to `page_counters` the size of the table after each page, as `rows_stored`."""
+    """Add to `page_counters` the size of the table after each page, as `rows_stored`.
+
+    The running total is taken within each run, and across runs on just one row for each.
+    """
     run_offsets = aggregate(counters, ["run_id"], in_run="sum(rows_inserted)").selectExpr(
         "run_id", "sum(in_run) OVER (ORDER BY run_id) - in_run AS in_earlier_runs"
     )

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -35,9 +36,12 @@ def spread(table: DataFrame) -> DataFrame:
     """
     # Left in the JVM, a list of a million files is not copied over just to be counted.
     spark, files = table.sparkSession, table._jdf.inputFiles()
-    if len(files) == 1 and _WORTH_SPREADING <= Location(spark, files[0]).size() <= _ROW_GROUP_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+    if len(files) != 1:
+        return table
+    size = Location(spark, unquote(files[0])).size()
+    if not _WORTH_SPREADING <= size <= _ROW_GROUP_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism)
 
 
 def with_scalars(rows: DataFrame, *single_rows: DataFrame) -> DataFrame:

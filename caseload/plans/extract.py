@@ -29,7 +29,7 @@ from caseload.positions import (
     utc_now,
     watermark_text,
 )
-from caseload.schemas import KEY
+from caseload.schemas import KEY, STAMP
 from caseload.sources.feed import PAGE_SIZE, Pages, Source, SourceError, as_run
 from caseload.storage import request_table, scratch
 from caseload.storage.files import Location
@@ -174,13 +174,10 @@ def preview_extract(
     """One row on what `run_extract` would do, from keys and dates alone and changing nothing."""
     window_start = midnight_before(now or utc_now(), window_days)
     watermark = resume_point(snapshot.state, window_start)
-    stored, fetched = (
-        rows.select(KEY, left_window(window_start).alias(name))
-        for name, rows in (
-            ("stored_leaves", request_table.read_requests(snapshot)),
-            ("fetched_leaves", source.changes(window_start, watermark).rows),
-        )
-    )
+    leaves = left_window(window_start)
+    stored = request_table.read_requests(snapshot).select(KEY, leaves.alias("stored_leaves"))
+    changes = source.changes(window_start, watermark).rows.withColumn("leaves", leaves)
+    fetched = aggregate(changes, [KEY], fetched_leaves=f"max_by(leaves, {STAMP})")
     counts = aggregate(
         stored.join(fetched, KEY, "full"),
         [],

@@ -62,7 +62,7 @@ def load_fixtures(
                 "count(refusal) AS refused"
             )
         )
-        fixtures = scratch.materialize(parsed, work)
+        fixtures = scratch.materialize(parsed, work, large_rows=True)
         refused = fixtures.where("refusal IS NOT NULL").select("file_name", "refusal")
         runs = fixtures.where("refusal IS NULL").selectExpr(
             f"concat('{load_id}:', file_name) AS run_id",

@@ -55,6 +55,7 @@ def offline_refresh(warehouse: Warehouse, files: DataFrame, out: Location) -> Re
 
 def _publish(warehouse: Warehouse, run: Run, source: Source | None, out: Location) -> Refresh:
     built = build(warehouse)
+    (out / "data_tests.json").write_json(built.results)
     report = run_checks(built.models, run, source)
     report.write(out)
     # Marts that failed their tests must not reach the live dashboard by way of the export.

@@ -21,7 +21,7 @@ from caseload.sources.json_rows import field_of, parse_document, row_type, sourc
 from caseload.storage.files import Location
 
 FIXTURE_PAGE_SIZE = 1_000
-ROWS_PER_FILE = 20_000
+ROWS_PER_FILE = 10_000
 # Keys are given out in sequence, so one ending is an even 1% across days, boroughs and agencies.
 SAMPLE_KEY_SUFFIX = "00"
 

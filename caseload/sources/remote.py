@@ -108,8 +108,10 @@ class RemoteSource:
         return self._current_rows(FeedQuery(updated_from=stamp))
 
     def count(self, window_start: str) -> int:
-        (counted,) = self._ask(FeedQuery(created_from=window_start))
-        return int(counted["n"])
+        match self._ask(FeedQuery(created_from=window_start)):
+            case [{"n": str(rows)}] if rows.isdecimal():
+                return int(rows)
+        raise SourceError(f"{self.name} answered with something other than a count")
 
     def _current_rows(self, query: FeedQuery) -> DataFrame:
         rows, status = self._follow(query)
@@ -149,7 +151,7 @@ class RemoteSource:
         slices = key_slices(replace(query, limit=self._rows_per_request), self._slice_digits)
         fetch = partial(_page_slices, self._endpoint, self._patience, slices)
         tasks = self._spark.range(len(slices), numPartitions=len(slices))
-        captured = materialize(tasks.mapInPandas(fetch, ANSWER_SCHEMA))
+        captured = materialize(tasks.mapInPandas(fetch, ANSWER_SCHEMA), large_rows=True)
 
         judged = answers.judge_pages(materialize(answers.summarize_pages(captured)))
         rows = answers.accepted_rows(captured, judged).dropna(subset=FEED_ORDER)
@@ -191,10 +193,9 @@ def _page_slices(
         query = slices[slice_no]
         for page_no in count(1):
             for attempt, answer in enumerate(patience.attempts(endpoint, query), start=1):
-                place = (f"slice-{slice_no}", page_no, attempt, utc_now())
-                yield pd.DataFrame(
-                    [(*place, answer.out_of_date, answer.source_version, answer.body)]
-                )
+                asked = (f"slice-{slice_no}", page_no, attempt, utc_now())
+                answered = (answer.out_of_date, answer.source_version, answer.body)
+                yield pd.DataFrame([asked + answered])
             records = _records(answer)
             if records is None or len(records) < query.limit:
                 break

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from caseload.storage.files import Location
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 _made_here: set[str] = set()
 
 
@@ -55,14 +57,17 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
         discard(folder)
 
 
-def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, within: Location | None = None, large_rows: bool = False
+) -> DataFrame:
     """Compute `rows` once into Parquet and read them back.
 
     Unlike a cache, the copy outlives any executor. It also cuts the lineage, lets every reader
-    prune columns, and gives the optimizer a true size to choose joins by.
+    prune columns, and gives the optimizer a true size to choose joins by. `large_rows`, of
+    megabytes each, get small row groups, since a reader holds thousands of a group's rows at once.
     """
     table = (within or new_folder(rows.sparkSession, "table")) / uuid4().hex
-    rows.write.parquet(table.path)
+    rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(table.path)
     return table.spark.read.schema(rows.schema).parquet(table.path)
 
 

@@ -93,6 +93,8 @@ def test_a_failed_build_stays_off_the_live_dashboard_but_keeps_the_load(spark, t
     source = tmp_path / "source_requests.parquet"
     assert caseload("refresh", source=source, out=tmp_path / "out", now=NOW, **at) == BAD_DATA
 
+    (failure,) = (test for test in read(tmp_path / "out/data_tests.json") if test["n_failures"])
+    assert (failure["model"], failure["column_name"]) == ("raw_requests", "created_date")
     assert not (tmp_path / "out/dashboard").exists()
     assert read(tmp_path / "out/dashboard_held_back/meta.json")["n_requests"] == 1
     assert read_requests(Warehouse(spark, at["warehouse"]).snapshot()).count() == 2

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseload.operators.components import connected_components
 from caseload.operators.counters import page_counters
-from caseload.operators.frames import aggregate, literal_rows
+from caseload.operators.frames import aggregate, literal_rows, spread
 from caseload.operators.merge import collapse_pages, upsert
 from caseload.operators.ordering import NumberedRows
 from caseload.operators.proximity import cluster_points
@@ -39,6 +39,16 @@ def test_rows_are_numbered_across_many_ranges_despite_a_hot_stamp(spark, setting
         ) == expected[first - 1 : last]
 
 
+def test_only_a_table_of_one_small_file_is_spread(spark, tmp_path):
+    noise = spark.range(200_000, numPartitions=2).selectExpr("xxhash64(id)")
+    noise.coalesce(1).write.parquet(str(tmp_path / "one file"))
+    noise.write.parquet(str(tmp_path / "two files"))
+    one, two = (spark.read.parquet(str(tmp_path / name)) for name in ("one file", "two files"))
+
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(two) is two
+
+
 def test_a_hot_group_gets_its_measures_without_being_gathered(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")

@@ -112,6 +112,11 @@ def test_a_stale_replica_is_not_taken_for_a_quiet_day(spark):
             read(WINDOW_START)
 
 
+def test_an_answer_that_is_no_count_is_a_source_error(spark):
+    with pytest.raises(SourceError):
+        source_of(spark, lambda query: Answer(200, "[]")).count(WINDOW_START)
+
+
 def test_waits_double_after_failures_and_obey_the_source(monkeypatch):
     waits = []
     monkeypatch.setattr(remote.time, "sleep", waits.append)
