@@ -7,6 +7,7 @@ from caseload.functions.text import quoted
 from caseload.learning.splits import split_of
 from caseload.models.staging import BOROUGHS, NO_BOROUGH
 from caseload.operators.frames import aggregate, with_scalars
+from caseload.operators.skew import SALTS_SEEN, join_salted, salted
 from caseload.schemas import KEY
 from caseload.storage.scratch import materialize
 
@@ -26,16 +27,25 @@ def impute_borough(staged: DataFrame) -> DataFrame:
     and ZIP code. A square's shares lean on those of the larger square around it, so borders are
     traced as finely as the data allows. Square and ZIP code then vote as independent evidence.
     """
-    squares = (f"{_square(side)} AS {kind}" for kind, side in _SQUARE_DEGREES.items())
-    labelled = split_of(f"borough != '{NO_BOROUGH}'")
-    requests = materialize(
-        staged.selectExpr(KEY, "borough", f"{labelled} AS split", "incident_zip AS zip", *squares)
+    squares = ", ".join(f"{_square(side)} AS {kind}" for kind, side in _SQUARE_DEGREES.items())
+    split = split_of(f"borough != '{NO_BOROUGH}'")
+    requests = staged.selectExpr(
+        KEY, "borough", f"{split} AS split", f"struct({squares}, incident_zip AS zip) AS spot"
     )
-    counts = materialize(_count_boroughs(requests.where("split = 'train'")))
+    requests = salted(materialize(requests), KEY)
 
+    # Requests at one spot share a prediction, so each spot is scored once however busy it is.
+    taught = ", ".join(f"count_if(split = 'train' AND borough = '{name}')" for name in _NAMES)
+    spots = materialize(aggregate(requests, ["spot"], taught=f"array({taught})", **SALTS_SEEN))
+    return join_salted(requests, _predict(spots), ["spot"]).drop("spot")
+
+
+def _predict(spots: DataFrame) -> DataFrame:
+    """Each spot's `predicted_borough`, which is null only if nothing was taught anywhere."""
+    counts = materialize(_count_boroughs(spots))
     city = counts.where("kind = 'city'").selectExpr("transform(hits, n -> n / total) AS overall")
-    evidence = with_scalars(requests, city).selectExpr(
-        "*", "overall AS by_square", "overall AS by_zip"
+    evidence = with_scalars(spots, city).selectExpr(
+        "*", "spot.*", "overall AS by_square", "overall AS by_zip"
     )
     for kind in _SQUARE_DEGREES:
         evidence = _refine(evidence, "by_square", counts, kind)
@@ -43,11 +53,9 @@ def impute_borough(staged: DataFrame) -> DataFrame:
 
     posterior = "transform(overall, (share, i) -> try_divide(by_square[i] * by_zip[i], share))"
     likeliest = "int(array_position(posterior, array_max(posterior)))"
+    names = ", ".join(map(quoted, _NAMES))
     return evidence.selectExpr("*", f"{posterior} AS posterior").selectExpr(
-        KEY,
-        "borough",
-        "split",
-        f"elt({likeliest}, {', '.join(map(quoted, _NAMES))}) AS predicted_borough",
+        "spot", *SALTS_SEEN, f"elt({likeliest}, {names}) AS predicted_borough"
     )
 
 
@@ -57,24 +65,24 @@ def _square(side: float) -> str:
     return f"if(latitude != 0 AND longitude != 0, {name}, NULL)"
 
 
-def _count_boroughs(train: DataFrame) -> DataFrame:
-    """Per `kind` of place and `place`: its `total` of requests, and the `hits` of each borough."""
-    kinds = ", ".join(f"'{kind}', {kind}" for kind in _PLACES)
-    places = train.selectExpr(
-        "borough", f"stack({len(_PLACES) + 1}, 'city', '', {kinds}) AS (kind, place)"
+def _count_boroughs(spots: DataFrame) -> DataFrame:
+    """Per `kind` of place and `place`: its training requests in `total` and per borough."""
+    kinds = ", ".join(f"'{kind}', spot.{kind}" for kind in _PLACES)
+    places = spots.where("array_max(taught) > 0").selectExpr(
+        "taught", f"stack({len(_PLACES) + 1}, 'city', '', {kinds}) AS (kind, place)"
     )
-    hits = ", ".join(f"count_if(borough = '{name}')" for name in _NAMES)
+    hits = [f"sum(taught[{index}])" for index in range(len(_NAMES))]
     return aggregate(
-        places.where("place IS NOT NULL"), [
-            "kind",
-            "place",
-        ], total="count(*)", hits=f"array({hits})"
+        places.where("place IS NOT NULL"),
+        ["kind", "place"],
+        total=" + ".join(hits),
+        hits=f"array({', '.join(hits)})",
     )
 
 
-def _refine(requests: DataFrame, shares: str, counts: DataFrame, kind: str) -> DataFrame:
-    """Update the boroughs' `shares` by what was seen at each request's place of one kind."""
+def _refine(spots: DataFrame, shares: str, counts: DataFrame, kind: str) -> DataFrame:
+    """Update the boroughs' `shares` by what was seen in each spot's place of one kind."""
     seen = counts.where(f"kind = '{kind}'").selectExpr(f"place AS {kind}", "total", "hits")
     smoothed = f"(n + {_PRIOR_WEIGHT} * share) / (total + {_PRIOR_WEIGHT})"
     updated = F.expr(f"coalesce(zip_with({shares}, hits, (share, n) -> {smoothed}), {shares})")
-    return requests.join(seen, kind, "left").withColumn(shares, updated).drop("total", "hits")
+    return spots.join(seen, kind, "left").withColumn(shares, updated).drop("total", "hits")

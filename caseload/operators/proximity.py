@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from caseload.operators.components import connected_components
 from caseload.operators.frames import aggregate
-from caseload.operators.skew import with_group_measures
+from caseload.operators.skew import SALTS_SEEN, join_salted, salted, with_group_measures
 from caseload.storage import scratch
 from caseload.storage.files import Location
 
@@ -38,21 +38,21 @@ def cluster_points(
     `reach` names. Distances are plain differences in the axis's own type.
     """
     work = scratch.new_folder(points.sparkSession, "clusters")
-    grid, placed = _grid(group, reach), _on_grid(points, reach)
-    cells = aggregate(placed, grid, first=f"min(struct({', '.join(order)}, id))", **_bounds(reach))
-    cells = scratch.materialize(cells.selectExpr(*group, "first", *_bounds(reach)), work)
+    grid = _grid(group, reach)
+    placed = salted(_on_grid(points, reach), "id")
+    measures = {"first": f"min(struct({', '.join(order)}, id))", **_bounds(reach), **SALTS_SEEN}
+    cells = aggregate(placed, grid, **measures).selectExpr(*group, *measures)
+    cells = scratch.materialize(cells, work)
 
     linked = scratch.materialize(_linked_cells(placed, cells, group, reach, work), work)
     in_clusters = with_group_measures(
         linked, ["component"], "cell", leader="min(first).id", size="sum(n)"
     )
     crowded_alone = _on_grid(cells.where("n > 1"), reach, "_min").join(linked, grid, "left_anti")
-    labels = in_clusters.selectExpr(*grid, "leader", "size").union(
-        crowded_alone.selectExpr(*grid, "first.id", "n")
+    labels = in_clusters.selectExpr(*grid, *SALTS_SEEN, "leader", "size").union(
+        crowded_alone.selectExpr(*grid, *SALTS_SEEN, "first.id", "n")
     )
-    # Once stored, the labels have a known size, and adaptive execution can either broadcast them
-    # or split a hot cell on the other side of the join. A point without a label is alone.
-    return placed.join(scratch.materialize(labels, work), grid, "left").selectExpr(
+    return join_salted(placed, scratch.materialize(labels, work), grid, "left").selectExpr(
         "id", "coalesce(leader, id) AS leader", "coalesce(size, 1) AS size"
     )
 
@@ -71,7 +71,8 @@ def _linked_cells(
     if n_unsettled:
         unsettled = edges.where("NOT linked")
         in_doubt = unsettled.selectExpr("explode(array(a, b)) AS cell")
-        members = placed.join(paired.join(in_doubt, "cell", "left_semi"), _grid(group, reach))
+        in_doubt = paired.join(in_doubt, "cell", "left_semi")
+        members = join_salted(placed, in_doubt, _grid(group, reach))
         links = links.union(_settle(unsettled, members, reach, work))
     return paired.join(connected_components(links, work).toDF("cell", "component"), "cell")
 
@@ -156,8 +157,10 @@ def _settle(unsettled: DataFrame, members: DataFrame, reach: Reach, work: Locati
     links = pairs.select("a", "b").limit(0)
     while True:
         open_boxes = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
-        points = scratch.materialize(aggregate(members, ["box", *reach], id="min(id)"), work)
-        boxed = with_group_measures(points, ["box"], "id", open_boxes, **_bounds(reach))
+        points = aggregate(members, ["box", *reach], id="min(id)")
+        points = salted(scratch.materialize(points, work), "id")
+        boxes = aggregate(points, ["box"], **_bounds(reach), **SALTS_SEEN)
+        boxed = join_salted(points, boxes.join(open_boxes, "box", "left_semi"), ["box"])
         members = boxed.selectExpr("box AS parent", f"{child} AS box", "id", *reach)
         children = aggregate(members, ["parent", "box"], **_bounds(reach))
         compared, n_open = scratch.materialize_counted(

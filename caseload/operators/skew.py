@@ -1,4 +1,9 @@
-"""Group-wide figures on every row, without gathering a group in one task as a window would."""
+"""Joining figures of a group back to its rows, without gathering a hot group in one task.
+
+Rows get a salt, and the aggregation that computes a group's figures also notes which salts occur
+in it. The figures are copied for just those, so a hot group is spread over many tasks while a
+small one costs next to nothing.
+"""
 
 from collections.abc import Sequence
 
@@ -8,25 +13,26 @@ from caseload.operators.frames import aggregate
 
 _SALTS = 1_024
 
+# The measure by which an aggregation of `salted` rows notes its group's salts.
+SALTS_SEEN = {"_salts": "collect_set(_salt)"}
+
+
+def salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a salt drawn from a column that varies within groups; a retry draws the same."""
+    return rows.selectExpr("*", f"smallint(pmod(hash({spread_by}), {_SALTS})) AS _salt")
+
+
+def join_salted(
+    rows: DataFrame, per_group: DataFrame, group: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `salted` rows to the one row of their non-null `group`, which has `SALTS_SEEN`."""
+    copies = per_group.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
+    return rows.join(copies, [*group, "_salt"], how).drop("_salt")
+
 
 def with_group_measures(
-    rows: DataFrame,
-    group: Sequence[str],
-    spread_by: str,
-    only_groups: DataFrame | None = None,
-    /,
-    **measures: str,
+    rows: DataFrame, group: Sequence[str], spread_by: str, /, **measures: str
 ) -> DataFrame:
-    """Add aggregates over its non-null `group` to each row, or to each row of `only_groups`.
-
-    The aggregates are combined before their shuffle, and joined back on the group and a salt drawn
-    from the column `spread_by`. A group's result is copied only for the salts that occur in it,
-    so a hot group is spread over many tasks while a small one costs next to nothing. `rows` is
-    read twice.
-    """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS _salt")
-    results = aggregate(salted, group, _salts="collect_set(_salt)", **measures)
-    if only_groups is not None:
-        results = results.join(only_groups, list(group), "left_semi")
-    copies = results.selectExpr(*group, "explode(_salts) AS _salt", *measures)
-    return salted.join(copies, [*group, "_salt"]).drop("_salt")
+    """Add aggregates over its `group` to each row, as a window would. `rows` is read twice."""
+    rows = salted(rows, spread_by)
+    return join_salted(rows, aggregate(rows, group, **SALTS_SEEN, **measures), group)
