@@ -40,10 +40,10 @@ def survival_curve(enriched: DataFrame) -> DataFrame:
         "int(floor(if(is_open, open_age_days, resolution_hours / 24))) AS age_days",
     )
     steps = aggregate(
-        ages, [
-            "agency",
-            "age_days",
-        ], n_closed="count_if(NOT is_open)", n_censored="count_if(is_open)"
+        ages,
+        ["agency", "age_days"],
+        n_closed="count_if(NOT is_open)",
+        n_censored="count_if(is_open)",
     ).selectExpr(
         "agency",
         "age_days",

@@ -79,10 +79,7 @@ def _fit(train: DataFrame, n_train: int) -> Column:
     ).fit(hasher.transform(examples))
 
     # `HashingTF` and SQL's `hash` are the same MurmurHash3 on whole numbers.
-    weights = F.from_json(
-        F.lit(to_json_text(model.coefficients.toArray().tolist())), "array<double>"
-    )
     slots = F.expr(f"transform(concat({tokens}), token -> pmod(hash(token), {_HASHED_FEATURES}))")
-    return F.aggregate(
-        slots, F.lit(model.intercept), lambda total, slot: total + F.get(weights, slot)
-    )
+    coefficients = to_json_text(model.coefficients.toArray().tolist())
+    weights = F.from_json(F.lit(coefficients), "array<double>")
+    return F.aggregate(slots, F.lit(model.intercept), lambda odds, at: odds + F.get(weights, at))

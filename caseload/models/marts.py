@@ -4,12 +4,11 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseload.functions.text import quoted
 from caseload.functions.times import HOUR
 from caseload.models.enrichment import OUTCOME_KNOWN
-from caseload.operators.frames import aggregate, where_computed
+from caseload.operators.frames import aggregate, named, where_computed
 from caseload.operators.quantiles import nearest_rank, order_statistics
 
 VOLUME = "daily_volume"
@@ -81,8 +80,7 @@ def by_type_and_agency(
     """
     detail, rollup = ["agency", "complaint_type", *also_by], ["agency", *also_by]
     grouped = requests.groupingSets([detail, rollup], *detail).agg(
-        F.expr("grouping(complaint_type) = 1 AS is_rollup"),
-        *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()),
+        *named({"is_rollup": "grouping(complaint_type) = 1", **measures})
     )
     return grouped.selectExpr(
         "agency",

@@ -5,12 +5,11 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from caseload.models import marts
 from caseload.models.enrichment import TOTALS, TOTALS_SCHEMA, enrich, request_totals
 from caseload.models.staging import stage
-from caseload.operators.frames import literal_rows, only_row, run_together, spread
+from caseload.operators.frames import literal_rows, observed, only_row, run_together, spread
 from caseload.storage.scratch import materialize
 
 # The staged columns that marts, tests, checks and exports read; long texts are not among them.
@@ -56,11 +55,12 @@ class Models:
     def staged_once(self) -> Models:
         """Parse the request table once, for a job that reads the models several times.
 
-        The totals are observed on the way, so they cost no pass of their own.
+        The totals are observed on the way, so they cost no pass of their own. Of the staged
+        columns, only those that the daily job reads are kept.
         """
         totals = Observation()
-        measures = (F.expr(f"string({measure}) AS {name}") for name, measure in TOTALS.items())
-        parsed = stage(spread(self.requests)).observe(totals, *measures)
+        as_texts = {name: f"string({measure})" for name, measure in TOTALS.items()}
+        parsed = observed(stage(spread(self.requests)), totals, **as_texts)
         staged = materialize(parsed.selectExpr(*_ANALYSED_COLUMNS))
         return self.using(staged=staged, totals=self._totals_from(totals.get))
 

@@ -6,16 +6,12 @@ from caseload.operators.frames import aggregate, with_scalars
 from caseload.schemas import KEY, PAGE
 
 
-def _deliveries(pages: DataFrame) -> DataFrame:
-    return aggregate(pages, [*PAGE, KEY], deliveries="count(*)")
-
-
 def page_counters(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per page: its rows, and the keys that merging it into `stored` inserts and updates.
 
     A key is inserted by the first page that holds it, unless it is stored already.
     """
-    deliveries = _deliveries(pages)
+    deliveries = aggregate(pages, [*PAGE, KEY], deliveries="count(*)")
     sizes = aggregate(deliveries, PAGE, rows_fetched="sum(deliveries)", n_keys="count(*)")
     first_pages = aggregate(pages, [KEY], first_page="min(struct(run_id, page_no))")
     new_keys = first_pages.join(stored.select(KEY), KEY, "left_anti").select("first_page.*")

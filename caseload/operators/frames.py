@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,10 +57,19 @@ def with_scalars(rows: DataFrame, *single_rows: DataFrame) -> DataFrame:
     return rows.withColumns(holders).selectExpr("*", *fields).drop(*holders)
 
 
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """SQL expressions as columns, each called by its key."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
 def aggregate(rows: DataFrame, groups: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by `groups` and compute each named SQL aggregate; no groups give exactly one row."""
-    columns = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
-    return rows.groupBy(*groups).agg(*columns)
+    return rows.groupBy(*groups).agg(*named(measures))
+
+
+def observed(rows: DataFrame, observation: Observation, /, **measures: str) -> DataFrame:
+    """The rows, with named SQL aggregates over them going to `observation` on the way."""
+    return rows.observe(observation, *named(measures))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caseload.functions.times import readable_time
-from caseload.operators.frames import aggregate
+from caseload.operators.frames import aggregate, observed
 from caseload.operators.ordering import first_per_group
 from caseload.schemas import KEY, PAGE, SOURCE_COLUMNS, STAMP, VALUE_COLUMNS
 
@@ -81,11 +81,12 @@ def _matched(
     if tally is None:
         return matched
     new_to_run = "stored._last_run_id IS DISTINCT FROM incoming._last_run_id"
-    return matched.observe(
+    return observed(
+        matched,
         tally,
-        F.expr("count_if(stored._load_count IS NULL) AS inserted"),
-        F.expr("coalesce(sum(incoming._load_count), 0) AS page_keys"),
-        F.expr(f"count_if({_DELIVERED} AND {new_to_run}) AS run_keys"),
+        inserted="count_if(stored._load_count IS NULL)",
+        page_keys="coalesce(sum(incoming._load_count), 0)",
+        run_keys=f"count_if({_DELIVERED} AND {new_to_run})",
     )
 
 

@@ -4,11 +4,10 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from caseload.functions.times import time_literal
 from caseload.operators.counters import run_counters
-from caseload.operators.frames import aggregate, run_together, spread
+from caseload.operators.frames import aggregate, observed, run_together, spread
 from caseload.operators.merge import collapse_pages
 from caseload.positions import make_run_id, utc_now, watermark_text_of
 from caseload.schemas import KEY, STAMP
@@ -57,10 +56,11 @@ def load_fixtures(
 
     with scratch.working_folder(warehouse.spark, "fixtures") as work:
         verdicts = Observation()
-        parsed = parse_fixtures(spread(files)).observe(
-            verdicts, F.expr("count_if(refusal IS NULL) AS loaded"), F.expr(
-                "count(refusal) AS refused"
-            )
+        parsed = observed(
+            parse_fixtures(spread(files)),
+            verdicts,
+            loaded="count_if(refusal IS NULL)",
+            refused="count(refusal)",
         )
         fixtures = scratch.materialize(parsed, work, large_rows=True)
         refused = fixtures.where("refusal IS NOT NULL").select("file_name", "refusal")

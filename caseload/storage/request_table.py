@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.operators.frames import aggregate
+from caseload.operators.frames import aggregate, observed
 from caseload.operators.merge import left_window, tallied, upsert
 from caseload.positions import ExtractState
 from caseload.schemas import KEY, REQUEST_SCHEMA, VALUE_COLUMNS
@@ -81,10 +81,8 @@ def rewrite(
 
     sizes = Observation()
     table = table.withColumn("_pruned", left_window(window_start) if window_start else F.lit(False))
-    table = table.observe(
-        sizes,
-        F.expr("count_if(_pruned) AS rows_pruned"),
-        F.expr("count_if(NOT _pruned) AS rows_stored"),
+    table = observed(
+        table, sizes, rows_pruned="count_if(_pruned)", rows_stored="count_if(NOT _pruned)"
     )
     snapshot.replace(REQUESTS, table.where("NOT _pruned").drop("_pruned"), buckets)
     snapshot.forget(_PENDING)
@@ -118,9 +116,8 @@ def _buckets(spark: SparkSession) -> Buckets:
     setting = spark.conf.get
     partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = partitions or setting("spark.sql.shuffle.partitions")
-    return Buckets(
-        KEY, min(int(partitions), int(setting("spark.sql.sources.bucketing.maxBuckets")))
-    )
+    most = setting("spark.sql.sources.bucketing.maxBuckets")
+    return Buckets(KEY, min(int(partitions), int(most)))
 
 
 def _pending(snapshot: Snapshot) -> DataFrame:

@@ -10,8 +10,8 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from caseload.operators.frames import observed
 from caseload.storage.files import Location
 
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
@@ -76,5 +76,5 @@ def materialize_counted(
 ) -> tuple[DataFrame, int]:
     """`materialize`, counting on the way the rows that meet a condition."""
     written = Observation()
-    copy = materialize(rows.observe(written, F.expr(f"count_if({counting}) AS n")), within)
+    copy = materialize(observed(rows, written, n=f"count_if({counting})"), within)
     return copy, written.get["n"]

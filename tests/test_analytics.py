@@ -33,9 +33,7 @@ def test_incidents_are_the_components_of_all_linked_pairs(spark, tables):
     for incident in groups_of(created, links):
         earliest = min(incident, key=lambda key: (created[key], key))
         expected += [(key, earliest, len(incident)) for key in incident]
-    assert sorted(
-        map(tuple, queries.incident_clusters(spark, tables).collect())
-    ) == sorted(expected)
+    assert sorted(queries.incident_clusters(spark, tables).collect()) == sorted(expected)
 
 
 def test_the_resolution_preview_keeps_its_bounds(spark, tables):

@@ -143,9 +143,7 @@ def test_a_saved_sample_runs_the_whole_job_offline(typical_tables, tmp_path):
     sample, out = tmp_path / "sample", tmp_path / "out"
     assert caseload("make-fixture", out=sample, row_limit=1, **feed) == BAD_DATA
     assert caseload("make-fixture", out=sample, **feed) == OK
-    assert caseload(
-        "offline-refresh", input=sample, warehouse=tmp_path / "warehouse", out=out
-    ) == OK
+    assert caseload("offline-refresh", input=sample, warehouse=tmp_path / "own", out=out) == OK
     assert read(out / "dashboard/meta.json")["n_requests"] > 0
 
     assert caseload("profile", out=out / "profile.json", days=2, **feed) == OK

@@ -37,11 +37,8 @@ def test_slow_resolution_is_predicted_better_than_by_agency_alone(spark, tables)
         tables, f"SELECT unique_key, {HELD_OUT}, is_open OR resolution_hours > 336 {COHORT_SQL}"
     )
     labelled = scored[scored.split != "score"]
-    assert set(
-        zip(labelled.unique_key, labelled.split == "test", labelled.is_slow, strict=True)
-    ) == {
-        tuple(label.values()) for label in labels
-    }
+    found = zip(labelled.unique_key, labelled.split == "test", labelled.is_slow, strict=True)
+    assert set(found) == {tuple(label.values()) for label in labels}
 
     train, test = (
         labelled[labelled.split == name].astype({"is_slow": float}) for name in ("train", "test")
@@ -143,11 +140,12 @@ def test_a_forecast_sees_nothing_after_its_origin(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [
+    "query",
+    [
         queries.predict_slow_resolution,
         queries.impute_borough,
         queries.forecast_daily_volume,
-    ]
+    ],
 )
 def test_no_requests_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).isEmpty()

@@ -34,9 +34,7 @@ def test_rows_are_numbered_across_many_ranges_despite_a_hot_stamp(spark, setting
     assert numbered.total == 5_000
     assert len(numbered.between(1, 5_000).inputFiles()) == 8
     for first, last in ((1, 5_000), (1, 1), (620, 3_333), (5_000, 5_000), (5_001, 5_000)):
-        assert sorted(
-            map(tuple, numbered.between(first, last).collect())
-        ) == expected[first - 1 : last]
+        assert sorted(numbered.between(first, last).collect()) == expected[first - 1 : last]
 
 
 def test_only_a_table_of_one_small_file_is_spread(spark, tmp_path):

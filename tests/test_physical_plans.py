@@ -87,6 +87,5 @@ def test_exact_quantiles_scan_their_input_once(spark, typical_tables, plan_of):
     ],
 )
 def test_no_nested_loops_and_no_python_rows(spark, typical_tables, plan_of, query):
-    assert not re.search(
-        "Cartesian|NestedLoop|Python|Pandas", plan_of(query(spark, typical_tables))
-    )
+    plan = plan_of(query(spark, typical_tables))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)

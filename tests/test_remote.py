@@ -141,9 +141,8 @@ def test_a_request_carries_the_keyset_and_the_token(monkeypatch):
 
     monkeypatch.setattr(http, "urlopen", urlopen)
     endpoint = HttpEndpoint("https://requests.example/feed.json", "made-up-token")
-    assert endpoint(
-        FeedQuery(WINDOW_START, after=Watermark("s", "o'k"), key_ending="7", limit=5)
-    ) == STALE
+    query = FeedQuery(WINDOW_START, after=Watermark("s", "o'k"), key_ending="7", limit=5)
+    assert endpoint(query) == STALE
 
     asked = parse_qs(urlsplit(sent[0].full_url).query)
     assert asked["$where"] == [

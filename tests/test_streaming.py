@@ -41,9 +41,7 @@ def crash(monkeypatch):
                 commit(snapshot)
             raise OSError("the machine is gone")
 
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="is gone"
-        ):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="gone"):
             patch.setattr(Snapshot, "commit", die)
             start().awaitTermination()
 
@@ -134,17 +132,15 @@ def test_a_running_stream_picks_up_pages_from_a_zone_that_began_empty(warehouse)
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert sorted(
-        row.unique_key for row in read_requests(warehouse.snapshot()).collect()
-    ) == ["a", "b"]
+    merged = read_requests(warehouse.snapshot()).collect()
+    assert sorted(row.unique_key for row in merged) == ["a", "b"]
 
 
 def test_answers_land_once_however_attempts_fall_into_batches(
     spark, awkward_tables, warehouse, tmp_path, crash
 ):
-    answers, inbox = SavedTables(spark, awkward_tables).answers(), Location(
-        spark, tmp_path / "inbox"
-    )
+    answers = SavedTables(spark, awkward_tables).answers()
+    inbox = Location(spark, tmp_path / "inbox")
     start = partial(start_ingesting, warehouse, inbox)
     for first, last, committed in (
         (0, 22, False),
