@@ -7,6 +7,9 @@ implicitly by `timestampdiff` or `date_trunc`, since that would bring in the ses
 from datetime import datetime
 
 CITY_ZONE = "America/New_York"
+# The hour of the day that occurs twice when the city's clocks go back.
+_REPEATED_HOUR = 1
+
 HOUR = 3_600
 DAY = 86_400
 
@@ -61,18 +64,14 @@ def hours_between(start: str, end: str) -> str:
     return f"({seconds_between(start, end)} / {HOUR})"
 
 
-def wall_to_utc(time: str, zone: str = CITY_ZONE) -> str:
-    """A wall time in UTC; the repeated and the skipped hour both count as standard time.
+def wall_to_utc(time: str) -> str:
+    """The city's wall time in UTC; the repeated and the skipped hour both count as standard time.
 
-    Spark reads the repeated autumn hour as summer time. Also asking for the offset an hour later,
-    and taking the larger, changes that hour and no other. `to_utc_timestamp` resolves a literal
-    zone once, where `convert_timezone` does so for every row at ten times the cost.
+    Spark reads the repeated autumn hour as summer time. So that hour of any day takes its offset
+    from the hour after, which makes no difference on other days. `to_utc_timestamp` resolves a
+    literal zone once, where `convert_timezone` does so for every row at ten times the cost.
     """
-
-    def offset_at(seconds: str) -> str:
-        instant = f"to_utc_timestamp(timestamp_seconds({seconds}), '{zone}')"
-        return f"unix_seconds({instant}) - {seconds}"
-
     wall = epoch_seconds(time)
-    offset = f"greatest({offset_at(wall)}, {offset_at(f'({wall} + {HOUR})')})"
-    return f"({time} + {offset} * INTERVAL 1 SECOND)"
+    probe = f"({wall} + {HOUR} * int(pmod({wall}, {DAY}) DIV {HOUR} = {_REPEATED_HOUR}))"
+    in_utc = f"unix_seconds(to_utc_timestamp(timestamp_seconds({probe}), '{CITY_ZONE}'))"
+    return f"({time} + ({in_utc} - {probe}) * INTERVAL 1 SECOND)"
