@@ -6,9 +6,9 @@ import json
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
-from itertools import chain
 from os import PathLike
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -84,27 +84,51 @@ class Location:
         """Bytes stored in or below this location."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self.file_system.open(self.hadoop_path)
+        return self.read_bytes().decode()
+
+    def write_bytes(self, pieces: Iterable[bytes]) -> None:
+        """Write the pieces one after another as the content of a new file."""
+        stream = self.file_system.create(self.hadoop_path, False)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            for piece in pieces:
+                stream.write(piece)
         finally:
             stream.close()
 
     def write_text(self, pieces: Iterable[str]) -> None:
-        """Write the pieces one after another as this file's content.
+        """Make the pieces this file's content, all at once.
 
-        The old content stays until the first piece is ready, and so survives a failing query.
+        They are written beside the file and then renamed, so a failure midway leaves it as it was.
         """
-        pieces = iter(pieces)
-        first = next(pieces, "")
-        stream = self.file_system.create(self.hadoop_path, True)
+        draft = Location(self.spark, self.qualified().path.rpartition("/")[0]) / f".{uuid4().hex}"
         try:
-            for piece in chain([first], pieces):
-                stream.write(piece.encode())
-        finally:
-            stream.close()
+            draft.write_bytes(piece.encode() for piece in pieces)
+            draft._replace(self)
+        except BaseException:
+            draft.file_system.delete(draft.hadoop_path, False)
+            raise
+
+    def _replace(self, target: Location) -> None:
+        if self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            return
+        # Stores whose plain rename refuses an existing target can replace it through a context.
+        option = self._java("org.apache.hadoop.fs.Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
+            self.file_system.getUri(), self.file_system.getConf()
+        )
+        context.rename(self.hadoop_path, target.hadoop_path, overwrite)
 
     def read_json(self) -> Any:
         """The value held by a small JSON file."""

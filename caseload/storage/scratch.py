@@ -7,6 +7,8 @@ way to delete, and it works only inside folders that this process created here.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,8 +27,7 @@ def _shared_folder(spark: SparkSession) -> Location:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="caseload-")
-        context.setCheckpointDir(folder)
+        folder = Path(tempfile.gettempdir()).resolve().as_uri()
     return Location(spark, folder)
 
 
@@ -71,10 +72,18 @@ def materialize(
     return table.spark.read.schema(rows.schema).parquet(table.path)
 
 
+def materialize_measured(
+    rows: DataFrame, within: Location | None = None, /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, computing named SQL aggregates over the rows on the way."""
+    written = Observation()
+    copy = materialize(observed(rows, written, **measures), within)
+    return copy, written.get
+
+
 def materialize_counted(
     rows: DataFrame, within: Location | None = None, counting: str = "true"
 ) -> tuple[DataFrame, int]:
     """`materialize`, counting on the way the rows that meet a condition."""
-    written = Observation()
-    copy = materialize(observed(rows, written, n=f"count_if({counting})"), within)
-    return copy, written.get["n"]
+    copy, measures = materialize_measured(rows, within, n=f"count_if({counting})")
+    return copy, measures["n"]
