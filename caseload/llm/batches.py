@@ -96,6 +96,25 @@ def map_slices(
     return rows.mapInArrow(mapped, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    compute: Callable[[tuple, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Turn the key and the rows of each group, which must be bounded, into any rows of `schema`."""
+    ship_package(rows.sparkSession)
+    fields = arrow_schema(schema)
+
+    def mapped(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for columns in compute(tuple(each.as_py() for each in key), pa.Table.from_batches(batches)):
+            yield from table_of(columns, fields).to_batches()
+
+    return rows.groupBy(*group).applyInArrow(mapped, schema)
+
+
 class Tally:
     """Counts of 64-bit keys, added up within a task so that fewer rows reach the shuffle."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.arrays import run_starts
-from caseload.llm.batches import Columns, arrow_schema, byte_strings, table_of
+from caseload.llm.batches import Columns, arrow_schema, byte_strings, map_groups, table_of
 from caseload.shipping import ship_package
 
 PART_BYTES = 2 << 20
@@ -93,12 +93,7 @@ def answer(
 def _per_group(
     rows: DataFrame, group: str, step: Callable[[int, pa.Table], Columns], schema: str
 ) -> DataFrame:
-    fields = arrow_schema(schema)
-
-    def run(key, members):
-        return table_of(step(key[0].as_py(), members), fields)
-
-    return rows.groupBy(group).applyInArrow(run, schema)
+    return map_groups(rows, [group], lambda key, members: [step(*key, members)], schema)
 
 
 def short_keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import bpe
-from caseload.llm.corpus import read_table, read_tokenizer_file
+from caseload.llm import bpe, toxicity
+from caseload.llm.corpus import in_fold, read_table, read_tokenizer_file
 from caseload.llm.decontamination import flag_contamination
+from caseload.llm.jaccard_join import JaccardJoin
+from caseload.llm.language_id import fit_language_identifier, identify_language
 from caseload.llm.line_dedup import drop_boilerplate_lines
+from caseload.llm.lm_scoring import score_texts, train_language_model
+from caseload.llm.neighbours import NeighbourIndex
 from caseload.llm.substring_dedup import remove_repeated_passages
 from caseload.llm.token_counts import UnigramCounter, count_tokens
 from caseload.llm.web_pages import host_of, visible_text
@@ -23,6 +27,11 @@ def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drop_boilerplate_lines(pages)
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id that its links lead to."""
+    return JaccardJoin(read_table(spark, sf_dir, "documents")).groups()
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
@@ -32,6 +41,32 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, from a grammar fitted without the labels of the held-out third."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, of=3)
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "worst_clause",
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, from models that have not seen the held-out quarter."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, of=4)
+    return identify_language(docs, fit_language_identifier(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        "cross_entropy",
+        "rejected",
+    )
+
+
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the scored pieces read as a unigram vocabulary."""
     model = read_tokenizer_file(spark, PIECES_FILE, tokenizer_dir)
@@ -57,3 +92,24 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flag_contamination(docs, benchmark).select(
         "doc_id", "contaminated", "item_ids", "coverage", "reparameterised"
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a model that has not seen the held-out seventh."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for every one whose id is a multiple of 100."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return NeighbourIndex(embeddings).search(embeddings.where("vec_id % 100 = 0"))
