@@ -35,7 +35,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(text, r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
