@@ -6,7 +6,8 @@ from caseload.operators.frames import aggregate, with_scalars
 from caseload.storage.scratch import materialize
 
 HORIZON_DAYS = 7
-HISTORY_WEEKS = 5
+# All history counts, a day half as much as one that is so many days more recent.
+HALF_LIFE_DAYS = 21
 # A storm or an outage moves a past day no further than this from its weekday's median.
 _OUTLIER_BAND = 0.1
 
@@ -23,7 +24,9 @@ def forecast_daily_volume(daily_by_borough: DataFrame, complete_days: DataFrame)
         "*",
         "weekday(created_day) AS weekday",
         f"explode(array(last_day - {HORIZON_DAYS}, last_day)) AS origin",
-    ).where(f"datediff(origin, created_day) BETWEEN 0 AND {7 * HISTORY_WEEKS - 1}")
+    ).where("created_day <= origin")
+    recency = f"pow(0.5D, datediff(origin, created_day) / {HALF_LIFE_DAYS})"
+    history = history.selectExpr("*", f"greatest({recency}, 1e-100) AS weight")
 
     days = f"sequence(last_day - {HORIZON_DAYS - 1}, last_day + {HORIZON_DAYS})"
     targets = (
@@ -52,16 +55,27 @@ def forecast_daily_volume(daily_by_borough: DataFrame, complete_days: DataFrame)
 
 
 def _city_weekdays(history: DataFrame) -> DataFrame:
-    """Per origin and weekday: how many such days were seen, and the city's `typical` volume."""
-    days = aggregate(history, ["origin", "weekday", "created_day"], n="sum(n)").selectExpr(
-        "*", "median(n) OVER (PARTITION BY origin, weekday) AS usual"
+    """Per origin and weekday: the weight of such days `seen`, and the city's `typical` volume."""
+    alike = "PARTITION BY origin, weekday"
+    upper_half = f"2 * sum(weight) OVER ({alike} ORDER BY n) >= sum(weight) OVER ({alike})"
+    days = (
+        aggregate(history, ["origin", "weekday", "created_day", "weight"], n="sum(n)")
+        .selectExpr("*", f"{upper_half} AS in_upper_half")
+        .selectExpr("*", f"min(if(in_upper_half, n, NULL)) OVER ({alike}) AS usual")
     )
     tamed = f"greatest(least(n, usual * {1 + _OUTLIER_BAND}D), usual * {1 - _OUTLIER_BAND}D)"
-    weekdays = aggregate(days, ["origin", "weekday"], seen="count(*)", typical=f"avg({tamed})")
+    weekdays = aggregate(
+        days,
+        ["origin", "weekday"],
+        seen="sum(weight)",
+        typical=f"sum(weight * {tamed}) / sum(weight)",
+        mean_weight="sum(weight * weight) / sum(weight)",
+    )
     return weekdays.selectExpr(
         "*",
         "sum(seen) OVER (PARTITION BY origin) AS n_days",
         "count(*) OVER (PARTITION BY origin) AS n_weekdays",
+        "avg(mean_weight) OVER (PARTITION BY origin) AS one_day",
     )
 
 
@@ -73,16 +87,19 @@ def _borough_shares(history: DataFrame, weekdays: DataFrame) -> DataFrame:
     """
     days = history.selectExpr("*", "n / sum(n) OVER (PARTITION BY origin, created_day) AS share")
     sums = aggregate(
-        days, ["origin", "borough", "weekday"], total="sum(share)", squares="sum(share * share)"
+        days,
+        ["origin", "borough", "weekday"],
+        total="sum(weight * share)",
+        squares="sum(weight * share * share)",
     )
     explained = "sum(total * total / seen)"
     return aggregate(
         sums.join(weekdays, ["origin", "weekday"]),
-        ["origin", "borough", "n_days", "n_weekdays"],
+        ["origin", "borough", "n_days", "n_weekdays", "one_day"],
         own_shares="map_from_entries(collect_list(struct(weekday, total / seen)))",
         usual_share="sum(total) / n_days",
-        within=f"try_divide(sum(squares) - {explained}, n_days - n_weekdays)",
-        across=f"try_divide({explained} - pow(sum(total), 2) / n_days, n_weekdays - 1)",
+        within=f"try_divide(sum(squares) - {explained}, n_days - n_weekdays * one_day)",
+        across=f"try_divide({explained} - pow(sum(total), 2) / n_days, (n_weekdays - 1) * one_day)",
     ).selectExpr(
         "origin",
         "borough",

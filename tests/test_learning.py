@@ -116,7 +116,7 @@ def forecasts(spark, volume: Callable[[str, int], int]) -> list[float]:
     daily = [
         {"created_day": last_day + timedelta(days=day), "borough": name, "n": volume(name, day)}
         for name in ("BRONX", "QUEENS")
-        for day in range(-30, 3)
+        for day in range(-90, 3)
     ]
     found = forecast.forecast_daily_volume(
         literal_rows(spark, daily, "created_day date, borough string, n bigint"),
@@ -133,6 +133,10 @@ def test_a_steady_weekly_pattern_of_a_borough_is_learned_exactly(spark):
     assert forecasts(spark, volume) == pytest.approx(expected)
 
 
+def test_old_days_count_but_less_than_recent_ones(spark):
+    assert all(100 < each < 102 for each in forecasts(spark, lambda _, day: 100 + 8 * (day < -50)))
+
+
 def test_a_forecast_sees_nothing_after_its_origin(spark):
     assert forecasts(spark, lambda _, day: 900 if day > 0 else 50) == pytest.approx([50] * 28)
     backtest = forecasts(spark, lambda _, day: 900 if day > -7 else 50)[:14]
