@@ -5,15 +5,15 @@ day, and only its `out_of_date` flag tells the two apart. A page is therefore as
 times, and since a watermark cannot skip a page, a run ends at its first page without a good answer.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseload.operators.frames import aggregate
+from caseload.operators.frames import aggregate, only_row
 from caseload.operators.skew import with_group_measures
-from caseload.positions import watermark_text_of
+from caseload.positions import run_id_prefix, watermark_text_of
 from caseload.schemas import FEED_ORDER, KEY, PAGE, SOURCE_COLUMNS, STAMP
-from caseload.sources.json_rows import field_of, parse_document, row_type, source_columns_of
+from caseload.sources.json_rows import field_of, source_columns_of, with_row_objects
 
 MAX_ATTEMPTS = 6
 
@@ -27,18 +27,10 @@ PAGE_SUMMARY_SCHEMA = (
 )
 
 
-def _with_elements(answers: DataFrame, body: str, columns: Iterable[str]) -> DataFrame:
-    """Add `elements`: the body parsed, or null unless it is a JSON array of objects."""
-    parsed = parse_document(body, f"array<{row_type(columns)}>")
-    return answers.selectExpr("*", f"{parsed} AS parsed").selectExpr(
-        "*", "if(exists(parsed, element -> element IS NULL), NULL, parsed) AS elements"
-    )
-
-
 def answer_rows(answers: DataFrame, beside: Sequence[str] = (*PAGE, "attempt")) -> DataFrame:
     """One row per element of every well-formed body, with its place in it as `row_no`."""
     return (
-        _with_elements(answers, "body", SOURCE_COLUMNS)
+        with_row_objects(answers, "body", SOURCE_COLUMNS)
         # With an inner explode, Catalyst would infer a filter that parses each body twice more.
         .selectExpr(*beside, "posexplode_outer(elements) AS (place, element)")
         .where("place IS NOT NULL")
@@ -62,7 +54,7 @@ def summarize_pages(answers: DataFrame) -> DataFrame:
         array_size(filter(elements, e -> {key} IS NULL)) AS n_keyless,
         try_element_at({positions}, -1) AS last_row)"""
     candidates = answers.selectExpr("*", f"if({_COUNTS_AS_ANSWER}, body, NULL) AS fresh_body")
-    attempts = _with_elements(candidates, "fresh_body", FEED_ORDER).selectExpr(
+    attempts = with_row_objects(candidates, "fresh_body", FEED_ORDER).selectExpr(
         *PAGE,
         "requested_at",
         f"bigint({IS_STALE}) AS stale_answers",
@@ -106,7 +98,20 @@ def judge_pages(summaries: DataFrame) -> DataFrame:
 def accepted_rows(answers: DataFrame, judged: DataFrame) -> DataFrame:
     """The accepted pages as rows. Each comes from one body, so its rows are together already."""
     accepted = judged.where("outcome = 'accepted'").selectExpr(*PAGE, "answer.attempt", "loaded_at")
-    return answer_rows(answers.join(accepted, [*PAGE, "attempt"]), beside=[*PAGE, "loaded_at"])
+    bodies = answers.where(_COUNTS_AS_ANSWER).join(accepted, [*PAGE, "attempt"])
+    return answer_rows(bodies, beside=[*PAGE, "loaded_at"])
+
+
+def bundle_name(judged: DataFrame) -> str | None:
+    """A name that follows from the accepted pages alone, so that a retry finds its own bundle."""
+    found = aggregate(
+        judged.where("outcome = 'accepted'"),
+        [],
+        latest="max(requested_at)",
+        digest="hex(bit_xor(xxhash64(run_id, page_no, answer.attempt)))",
+    )
+    latest, digest = only_row(found).values()
+    return latest and f"{run_id_prefix(latest)}Z-answers-{digest}"
 
 
 def run_outcomes(judged: DataFrame) -> DataFrame:

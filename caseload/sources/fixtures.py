@@ -1,7 +1,8 @@
 """Fixtures: samples of the source saved as JSON, so that the whole job can run without it.
 
 A file holds one object, `{"source", "sample", "fetched_at", "rows"}`, and is gzip-compressed if
-its name ends in `.gz`. One task reads one file, so a large sample is saved as many.
+its name ends in `.gz`. One task reads one file, so a large sample is saved as many; each but the
+first then also has `first_row_no`, the place of its first row in the whole sample.
 """
 
 import gzip
@@ -9,15 +10,22 @@ import zlib
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.times import readable_stamp
-from caseload.operators.frames import aggregate
+from caseload.operators.frames import aggregate, literal_rows
 from caseload.positions import utc_text
-from caseload.schemas import FEED_FIELDS, FEED_ORDER, KEY
+from caseload.schemas import FEED_FIELDS, FEED_ORDER, FIXTURE_FILE_SCHEMA, KEY
+from caseload.shipping import ship_package
 from caseload.sources.feed import Pages, Source
-from caseload.sources.json_rows import field_of, parse_document, row_type, source_columns_of
+from caseload.sources.json_rows import (
+    field_of,
+    parse_strictly,
+    row_type,
+    source_columns_of,
+    values_as_text,
+)
 from caseload.storage.files import Location
 
 FIXTURE_PAGE_SIZE = 1_000
@@ -31,45 +39,53 @@ class SampleTooLarge(ValueError):
 
 
 def read_fixture_files(folder: Location) -> DataFrame:
-    """The name and bytes of a fixture file, or of all those directly in a folder."""
-    return folder.spark.read.load(folder.path, format="binaryFile").selectExpr(
+    """The name and bytes of a fixture file, or of all those directly in a folder.
+
+    Spark reads no file that is empty or hidden. Those are listed without bytes, to be refused.
+    """
+    read = folder.spark.read.load(folder.path, format="binaryFile").selectExpr(
         "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
     )
+    names = {each.name for each in folder.children(hidden_too=True)} - {"_SUCCESS"}
+    listed = literal_rows(folder.spark, [{"file_name": name} for name in names], FIXTURE_FILE_SCHEMA)
+    return read.union(listed.join(read.select("file_name"), "file_name", "left_anti"))
 
 
-def _file_text() -> Column:
-    """A file's text, or null if it cannot be decoded. Spark SQL has no function for gzip."""
-
-    # Defined here, it is sent to the executors by value and needs no copy of this package there.
-    def decode(name: str, content: bytes) -> str | None:
-        try:
-            return (gzip.decompress(content) if name.endswith(".gz") else content).decode()
-        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-            return None
-
-    @F.pandas_udf("string")
-    def file_text(names: pd.Series, contents: pd.Series) -> pd.Series:
-        return pd.Series(map(decode, names, contents), dtype=object)
-
-    return file_text("file_name", "file_bytes")
+def _decoded(name: str, content: bytes | None) -> str | None:
+    """A file's JSON with all values as text, if it has any. Spark SQL has no function for gzip."""
+    content = content or b""
+    try:
+        text = (gzip.decompress(content) if name.endswith(".gz") else content).decode()
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        return None
+    return values_as_text(text, opening="{", depth=3)
 
 
 def parse_fixtures(files: DataFrame) -> DataFrame:
     """One row per file: `fetched_at`, its `rows` as saved, and a `refusal` if it may not load."""
-    document = parse_document("text", f"struct<fetched_at: string, rows: array<{row_type()}>>")
+    ship_package(files.sparkSession)
+
+    @F.pandas_udf("string")
+    def decoded(names: pd.Series, contents: pd.Series) -> pd.Series:
+        return pd.Series(map(_decoded, names, contents), dtype=object)
+
+    document = parse_strictly(
+        decoded("file_name", "file_bytes"),
+        f"struct<fetched_at: string, first_row_no: string, rows: array<{row_type()}>>",
+    )
     required = (*FEED_ORDER, "created_date")
     incomplete = " OR ".join(f"{field_of('r', column)} IS NULL" for column in required)
     refusal = f"""
-        CASE WHEN document IS NULL THEN 'cannot be decoded'
+        CASE WHEN unread THEN 'is empty, hidden or no file'
+             WHEN document IS NULL THEN 'cannot be decoded'
              WHEN fetched_at IS NULL THEN 'has no readable fetched_at'
              WHEN coalesce(array_size(rows), 0) = 0 THEN 'has no rows'
              WHEN exists(rows, r -> {incomplete}) THEN 'has a row without key, stamp or date'
         END"""
     return (
-        files.select("file_name", _file_text().alias("text"))
-        .selectExpr("file_name", f"{document} AS document")
+        files.select("file_name", F.isnull("file_bytes").alias("unread"), document.alias("document"))
         .selectExpr("*", f"{readable_stamp('document.fetched_at')} AS fetched_at", "document.rows")
-        .selectExpr("file_name", "fetched_at", "rows", f"{refusal} AS refusal")
+        .selectExpr("file_name", "fetched_at", "document.first_row_no", "rows", f"{refusal} refusal")
     )
 
 
@@ -106,7 +122,7 @@ def save_sample(
     row_limit: int | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> int:
-    """Save the fixed 1% of a window as `sample_<n>.json.gz` in an empty folder; count its rows.
+    """Save the fixed 1% of a window as `.json.gz` files in an empty folder; count its rows.
 
     Rows are in feed order within and across files, and the same rows give the same bytes. A sample
     that reaches `row_limit` is an error: one cut short would lack the latest changes.
@@ -125,29 +141,21 @@ def save_sample(
     files = aggregate(parts.read(), ["page_no"], rows=f"sort_array(collect_list({placed})).element")
     if parts.n_rows == 0:
         files = folder.spark.sql("SELECT 1 AS page_no, array() AS rows")
-    document = F.struct(
+    documents = files.select(
+        "page_no",
         F.lit(source.name).alias("source"),
         F.lit(f"{KEY} like '%{SAMPLE_KEY_SUFFIX}'").alias("sample"),
         F.lit(utc_text(fetched_at)).alias("fetched_at"),
+        F.expr(f"nullif((page_no - 1L) * {rows_per_file:d} + 1, 1) AS first_row_no"),
         "rows",
     )
-    _write_named_files(files.select("page_no", F.to_json(document)), folder)
+    writer = documents.orderBy("page_no").drop("page_no").write.option("maxRecordsPerFile", 1)
+    writer.json(folder.path, mode="append", compression="gzip", ignoreNullFields=True)
     return parts.n_rows
 
 
-def read_sample(folder: Location, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def read_sample(folder: Location) -> DataFrame:
     """Read back what `save_sample` wrote, with each row's place in the whole sample as `row_no`."""
-    file_no = r"cast(regexp_extract(file_name, r'\d+', 0) AS bigint)"
-    rows = saved_rows(parse_fixtures(read_fixture_files(folder)))
-    return rows.selectExpr(
-        f"({file_no} - 1) * {rows_per_file:d} + place + 1 AS row_no", "fetched_at", *FEED_FIELDS
+    return saved_rows(parse_fixtures(read_fixture_files(folder))).selectExpr(
+        "coalesce(bigint(first_row_no), 1) + place AS row_no", "fetched_at", *FEED_FIELDS
     )
-
-
-def _write_named_files(documents: DataFrame, folder: Location) -> None:
-    """Have the executors write one compressed file per document, then give each its name."""
-    written = folder / "_parts"
-    documents.write.partitionBy("page_no").text(written.path, compression="gzip")
-    for part in written.children():
-        (file,) = part.children()
-        file.move_to(folder / f"sample_{int(part.name.partition('=')[2]):09d}.json.gz")

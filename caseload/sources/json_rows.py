@@ -1,30 +1,37 @@
-"""Strict parsing of the source's JSON into the all-text schema, as SQL expression text."""
+"""Strict parsing of the source's JSON into the all-text schema.
 
+Spark's parser does the bulk of it, but it has three habits that matter here. It renders a value
+anew when it reads one as text, making 40.7 of 40.70. It stops reading after the first value, and it
+takes a lone object for an array. Texts where that could show are first put through Python's parser.
+"""
+
+import json
 from collections.abc import Iterable
+from functools import partial
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caseload.schemas import FEED_FIELDS, SOURCE_COLUMNS
+from caseload.shipping import ship_package
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SPACE = " \t\r\n"
 
+# An array whose only closing bracket ends the text.
+_FLAT_ARRAY = rf"\A[{_SPACE}]*+\[[^\]]*+\][{_SPACE}]*+\z"
+# A nested object, or a number other than a whole or a short decimal one without trailing zeros.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,17}+|-?[1-9]\d{0,5}+\.\d{1,9}+(?<!0))[\s,}]"
+_FRAGILE_VALUE = rf':(?<=["\s]:)\s*+(?:\{{|(?=[-\d])(?!{_PLAIN_NUMBER}))'
 
-def _nested_value(depth: int) -> str:
-    """A pattern for a JSON object or array that is at most `depth` levels deep."""
-    inner = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|"(?:[^"\\]++|\\.)*+"{inner})*+[\]}}]'
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
-# In valid JSON a quote after a letter closes a string, and a colon then makes it a field name.
-# The name `rows` is left out, since it holds the row objects of a saved sample.
-_NAME_END = r'"(?<=\w")(?<!"rows")\s*+:\s*+'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_NUMBER_OR_NESTED_FIELD = f"({_NAME_END})({_NUMBER}|{_nested_value(depth=16)})"
 
-# Finds a value that Spark might not give back as written: a number other than a whole or a short
-# decimal one without trailing zeros, or an object or array where a column is expected.
-_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?[1-9]\d{0,5}+\.\d{1,9}+(?<!0))[\s,}]"
-_COLUMN_NAMES = "|".join(FEED_FIELDS.values())
-_AFTER_COLUMN = rf'(?<="(?:{_COLUMN_NAMES})"\s{{0,20}}:\s{{0,20}}.)'
-_FRAGILE_VALUE = rf':(?<=["\s]:)\s*+(?:(?=[-\d])(?!{_PLAIN_NUMBER})|[\[{{]{_AFTER_COLUMN})'
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
 
 
 def row_type(columns: Iterable[str] = SOURCE_COLUMNS) -> str:
@@ -43,30 +50,53 @@ def source_columns_of(row: str) -> list[str]:
     return [f"{field_of(row, column)} AS {column}" for column in SOURCE_COLUMNS]
 
 
-def parse_document(json: str, data_type: str) -> str:
-    """The text as one JSON value of the declared type; null if it is anything more or less.
+def parse_strictly(text: Column, data_type: str) -> Column:
+    """Spark's parser, without its extensions to JSON."""
+    return F.from_json(text, data_type, _STRICT)
 
-    Spark stops reading after the first value and takes a lone object for an array. As the first
-    of exactly two array elements, the text gets neither favour.
-    """
-    two_elements = f"concat('[', {_values_as_strings(json)}, ',null]')"
-    pair = f"from_json({two_elements}, 'array<{data_type}>', {_STRICT})"
-    return f"transform(array({pair}), pair -> if(size(pair) = 2, pair[0], NULL))[0]"
+
+def with_row_objects(rows: DataFrame, body: str, columns: Iterable[str]) -> DataFrame:
+    """Add `elements`: the column `body` parsed, or null unless it is a JSON array of objects."""
+    ship_package(rows.sparkSession)
+
+    @F.pandas_udf("string")
+    def rewritten(bodies: pd.Series) -> pd.Series:
+        return bodies.map(partial(values_as_text, opening="[", depth=2), na_action="ignore")
+
+    is_plain = F.col(body).rlike(_FLAT_ARRAY) & ~F.col(body).rlike(_FRAGILE_VALUE)
+    # Made by a generator, the flag is computed once instead of being pasted in at each use.
+    flagged = rows.withColumn("is_plain", F.explode(F.array(is_plain)))
+    plain = F.col("is_plain")
+    text = F.coalesce(F.when(plain, F.col(body)), rewritten(F.when(~plain, F.col(body))))
+    parsed = flagged.withColumn("parsed", parse_strictly(text, f"array<{row_type(columns)}>"))
+    elements = "if(exists(parsed, element -> element IS NULL), NULL, parsed) AS elements"
+    return parsed.selectExpr(*rows.columns, elements)
 
 
-def _values_as_strings(json: str) -> str:
-    """The JSON text, with its values turned into strings if that is needed to keep them as written.
+def values_as_text(text: str, opening: str, depth: int) -> str | None:
+    """The JSON text with every value at `depth` as a string of just what was written there.
 
-    Spark renders a value anew when it reads one as text, making 40.7 of 40.70 and 1000.0 of 1e3.
-    Few texts hold such a value, and only those are taken apart, quoted and joined again.
+    The result is None unless the text is exactly one JSON value that begins with `opening`.
     """
-    field = f"r'{_NUMBER_OR_NESTED_FIELD}'"
-    pieces = (
-        f"arrays_zip(split({json}, {field}), regexp_extract_all({json}, {field}, 1), "
-        f"regexp_extract_all({json}, {field}, 2))"
-    )
-    escaped = "concat_ws('', p.`0`, concat(p.`1`, btrim(to_json(array(p.`2`)), '[]')))"
-    return f"""
-        CASE WHEN {json} RLIKE r'{_FRAGILE_VALUE}' AND get_json_object({json}, '$') IS NOT NULL
-             THEN array_join(transform({pieces}, p -> {escaped}), '')
-             ELSE {json} END"""
+    text = text.strip(_SPACE)
+    try:
+        value, end = _read(text, 0, depth)
+    except (ValueError, StopIteration, RecursionError):
+        return None
+    return json.dumps(value) if end == len(text) and text[0] == opening else None
+
+
+def _read(text: str, at: int, depth: int) -> tuple[Any, int]:
+    inner, opening = partial(_read, depth=depth - 1), text[at : at + 1]
+    if depth and opening == "[":
+        return _DECODER.parse_array((text, at + 1), inner)
+    value, end = _DECODER.scan_once(text, at)
+    if depth and opening == "{":
+        if all(map(_is_text, value.values())):
+            return value, end
+        return _DECODER.parse_object((text, at + 1), True, inner, None, None)
+    return value if _is_text(value) else text[at:end], end
+
+
+def _is_text(value: Any) -> bool:
+    return value is None or isinstance(value, str)

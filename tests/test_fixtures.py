@@ -10,7 +10,7 @@ import pytest
 
 from caseload.plans import queries
 from caseload.plans.duckdb_sql import REFRESHED_WAREHOUSE_SQL
-from caseload.plans.load_fixtures import FeedWarehouse, load_fixtures
+from caseload.plans.load_fixtures import FeedWarehouse, load_fixtures, refused_files
 from caseload.schemas import FEED_FIELDS, SOURCE_COLUMNS, SOURCE_SCHEMA
 from caseload.sources.feed import TableSource
 from caseload.sources.fixtures import SampleTooLarge, read_fixture_files, read_sample, save_sample
@@ -127,7 +127,7 @@ def test_a_sample_in_several_files_loads_whole_and_leaves_no_watermark(
 ):
     folder = Location(spark, tmp_path / "sample")
     assert save_sample(source, folder, WINDOW_START, made_up.NOW, rows_per_file=4) == 11
-    saved = read_sample(folder, rows_per_file=4).select("row_no", "unique_key").collect()
+    saved = read_sample(folder).select("row_no", "unique_key").collect()
     assert sorted(saved) == list(enumerate(sorted(map(str, range(100, 1_200, 100))), start=1))
 
     assert load_fixtures(warehouse, read_fixture_files(folder)) == {"loaded": 3, "refused": 0}
@@ -142,7 +142,7 @@ def test_the_same_sample_gives_the_same_bytes_in_the_sources_own_names(spark, so
     contents = []
     for name in ("first", "second"):
         save_sample(source, Location(spark, tmp_path / name), WINDOW_START, made_up.NOW)
-        contents += [file.read_bytes() for file in (tmp_path / name).glob("sample*.json.gz")]
+        contents += [file.read_bytes() for file in (tmp_path / name).glob("*.json.gz")]
 
     first, second = contents
     saved = json.loads(gzip.decompress(first))
@@ -153,6 +153,17 @@ def test_the_same_sample_gives_the_same_bytes_in_the_sources_own_names(spark, so
         save_sample(source, Location(spark, tmp_path / "first"), WINDOW_START, made_up.NOW)
 
 
+def test_files_that_spark_passes_over_are_refused_by_name(spark, warehouse, tmp_path):
+    content = made_up.fixture_file("a.json", [made_up.request(1)])["file_bytes"]
+    (tmp_path / "in").mkdir()
+    for name, written in {"a 1%.json": content, "empty.json": b"", "_b.json": content}.items():
+        (tmp_path / "in" / name).write_bytes(written)
+    files = read_fixture_files(Location(spark, tmp_path / "in"))
+
+    assert load_fixtures(warehouse, files) == {"loaded": 1, "refused": 2}
+    assert {row.file_name for row in refused_files(warehouse).collect()} == {"empty.json", "_b.json"}
+
+
 def test_a_sample_that_reaches_its_limit_is_not_saved(spark, source, tmp_path):
     with pytest.raises(SampleTooLarge):
         save_sample(
