@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from caseload.models.marts import RESOLUTION, VOLUME
 from caseload.models.model_set import Models
 from caseload.operators.frames import aggregate, only_row, run_together
 from caseload.positions import utc_now, utc_text
-from caseload.storage.files import Location
+from caseload.storage.files import Location, to_json_text
 
 SUMMARY_TOP_TYPES = 5
 
@@ -89,15 +89,14 @@ def describe_export(folder: Location) -> DataFrame:
     )
 
 
-def write_summary(models: Models, runs: DataFrame, file: Location) -> dict[str, Any]:
-    """Write and return the warehouse's headline numbers together with its run log."""
+def write_summary(models: Models, runs: DataFrame, file: Location) -> None:
+    """Write the warehouse's headline numbers together with its run log, which is streamed in."""
     models = models.computing(RESOLUTION)
 
     def records(rows: DataFrame, *order: str) -> list[dict[str, Any]]:
         return [row.asDict() for row in rows.orderBy(*order).collect()]
 
     sections = {
-        "runs": lambda: records(runs, "started_at", "run_id"),
         "meta": lambda: only_row(datasets.meta(models)),
         "resolution_cohort": lambda: only_row(datasets.cohort_totals(models)),
         "resolution_by_agency": lambda: records(datasets.resolution_by_agency(models), "rank_no"),
@@ -105,6 +104,7 @@ def write_summary(models: Models, runs: DataFrame, file: Location) -> dict[str,
             datasets.top_complaint_types(models, SUMMARY_TOP_TYPES), "rank_no"
         ),
     }
-    summary = dict(zip(sections, run_together(models.spark, *sections.values()), strict=True))
-    file.write_json(summary)
-    return summary
+    figures = zip(sections, run_together(models.spark, *sections.values()), strict=True)
+    fields = (f'"{name}": {to_json_text(value, indent=2)},\n' for name, value in figures)
+    log = _json_array(runs.orderBy("started_at", "run_id"))
+    file.write_text(chain(["{"], fields, ['"runs": '], log, ["}\n"]))

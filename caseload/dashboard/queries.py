@@ -63,20 +63,21 @@ def backlog_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_tiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four tiles: requests, open now, share still open after 14 days, and window start."""
-    return charts.tiles(saved_models(spark, sf_dir))
+    return charts.tiles(saved_models(spark, sf_dir).staged_once())
 
 
 def export_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the six datasets as JSON, and describe each file as read back."""
     folder = scratch.new_folder(spark, "dashboard")
-    export.export_dashboard(saved_models(spark, sf_dir), folder)
+    export.export_dashboard(saved_models(spark, sf_dir).staged_once(), folder)
     return export.describe_export(folder)
 
 
 def headline_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the warehouse's headline numbers as JSON, and give them as one row."""
     file = scratch.new_folder(spark, "summary") / "summary.json"
-    export.write_summary(saved_models(spark, sf_dir), SavedTables(spark, sf_dir).runs(), file)
+    models = saved_models(spark, sf_dir).staged_once()
+    export.write_summary(models, SavedTables(spark, sf_dir).runs(), file)
     return spark.read.json(file.path, _SUMMARY_SCHEMA, multiLine=True).selectExpr(
         "runs.run_id AS run_ids",
         "meta.*",

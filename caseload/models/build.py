@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from caseload.models.data_tests import ALL_TESTS, UPSTREAM_MODELS, run_tests
+from caseload.models.data_tests import ALL_TESTS, GRAIN_TEST, UPSTREAM_MODELS, run_tests
 from caseload.models.enrichment import TOTALS_SCHEMA
 from caseload.models.marts import COHORT_MIN_AGE_DAYS, MARTS
 from caseload.models.model_set import Models
@@ -88,4 +88,12 @@ def build(warehouse: Warehouse, min_age_days: int = COHORT_MIN_AGE_DAYS) -> Buil
         current.tables.update(draft.tables)
         current.in_step = sorted({*current.in_step, *draft.tables})
         current.commit()
-    return Build(models.using(**written), results, held_back)
+    return Build(models.using(**written), _one_per_test(results), held_back)
+
+
+def _one_per_test(results: list[dict[str, Any]]) -> list[dict[str, Any]]:
+    """The grain test has a part for each mart; report it once, with the worst part's model."""
+    parts = [result for result in results if result["test"] == GRAIN_TEST]
+    counts = {name: sum(part[name] for part in parts) for name in ("n_checked", "n_failures")}
+    whole = max(parts, key=lambda part: part["n_failures"]) | counts
+    return [*(result for result in results if result["test"] != GRAIN_TEST), whole]

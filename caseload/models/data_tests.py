@@ -22,6 +22,8 @@ RAW, STAGED, ENRICHED = "raw_requests", "stage_requests", "enrich_requests"
 # Every mart derives from these three; the values are their attributes in `Models`.
 UPSTREAM_MODELS = {RAW: "requests", STAGED: "staged", ENRICHED: "enriched"}
 
+GRAIN_TEST = "mart_grains_unique"
+
 _STATUS = "CASE WHEN n_failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END"
 
 
@@ -74,7 +76,7 @@ def unique(model: str, column: str) -> DataTest:
 
 
 def _unique_grain(mart: str) -> DataTest:
-    return DataTest(mart, "mart_grains_unique", partial(_repeated_keys, mart, MARTS[mart].grain))
+    return DataTest(mart, GRAIN_TEST, partial(_repeated_keys, mart, MARTS[mart].grain))
 
 
 def _repeated_keys(model: str, key: Sequence[str], models: Models) -> Column:

@@ -1,8 +1,8 @@
-"""Comparing the warehouse with the source. Drift is reported here, never repaired.
+"""Comparing the warehouse with the source. Drift is reported here; `plans.repair` mends it.
 
 Equal row counts prove little, since a request that paging skipped can be offset by one that was
 deleted upstream. So keys, days and versions are compared one by one. Keys are unique on both
-sides, which keeps these joins free of skew, and the stored side is already bucketed by key.
+sides, which keeps these joins free of skew.
 """
 
 from typing import Any
