@@ -93,3 +93,12 @@ def test_fractions_are_dropped_downwards_on_both_sides_of_1970(spark):
         datetime(1969, 12, 31, 23, 59, 59, 900_000): -1,
     }
     assert_maps(spark, times.epoch_seconds("value"), expected, "timestamp_ntz")
+
+
+def test_times_before_standard_time_are_on_the_citys_mean_solar_time(spark):
+    expected = {datetime(1880, 1, 1, 12): datetime(1880, 1, 1, 16, 56, 2)}
+    assert_maps(spark, times.wall_to_utc("value"), expected, "timestamp_ntz")
+
+
+def test_upper_case_follows_the_full_unicode_mapping(spark):
+    assert_maps(spark, text.upper_trimmed("value"), {" straße": "STRASSE"})
