@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from caseload.dashboard.export import export_dashboard, write_summary
 from caseload.models.build import build, published_models
@@ -21,6 +21,8 @@ from caseload.plans import maintenance, refresh
 from caseload.plans.extract import preview_extract, run_extract
 from caseload.plans.load_answers import load_answers
 from caseload.plans.load_fixtures import FeedWarehouse, load_fixtures, refused_files
+from caseload.plans.repair import repair_drift
+from caseload.plans.roll_forward import roll_forward
 from caseload.positions import WINDOW_DAYS, midnight_before, parse_utc, utc_now
 from caseload.quality.reconcile import reconcile_warehouse
 from caseload.quality.report import check_warehouse
@@ -28,7 +30,7 @@ from caseload.quality.source_profile import PROFILE_DAYS, write_profile
 from caseload.schemas import ANSWER_SCHEMA
 from caseload.session import get_session
 from caseload.sources.feed import PAGE_SIZE, Source, TableSource
-from caseload.sources.fixtures import SampleTooLarge, read_fixture_files, save_sample
+from caseload.sources.fixtures import ROWS_PER_FILE, SampleTooLarge, read_fixture_files, save_sample
 from caseload.sources.http import HttpEndpoint
 from caseload.sources.remote import RemoteSource
 from caseload.sources.saved_tables import SavedTables
@@ -58,8 +60,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "now": {"type": parse_utc, "help": "run as if at this ISO time, by default in UTC"},
     "stats-out": {"help": "also write the run's counters to this file"},
     "row-limit": {"type": int, "help": "fail if the sample reaches this many rows"},
+    "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "size of a sample's files"},
     "min-age-days": {"type": int, "default": COHORT_MIN_AGE_DAYS, "help": "age of the cohort"},
-    "quality": {"help": "a quality_report.json to export as well"},
+    "quality": {"help": "a quality_report.json to export as well, if it is there"},
     "days": {"type": int, "default": PROFILE_DAYS, "help": "how far back to look"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "keep-commits": {"type": int, "default": 2, "help": "recent commits that must stay readable"},
@@ -93,6 +96,12 @@ class Commands:
         endpoint = HttpEndpoint(address, os.environ.get(TOKEN_VARIABLE))
         return RemoteSource(self.spark, endpoint, self.options.slice_digits)
 
+    def _landed_pages(self) -> DataFrame:
+        landing = self._path("input")
+        if not landing.exists():
+            raise FileNotFoundError(f"there is no landing zone at {landing}")
+        return LandingZone(landing).read()
+
     def _extract_options(self) -> dict[str, Any]:
         names = ("window_days", "page_size", "pages_per_commit", "now")
         return {name: getattr(self.options, name) for name in names}
@@ -104,11 +113,13 @@ class Commands:
             result.write(self._path("stats_out"))
         print(to_json_text(asdict(result.run)))
 
-    def dry_run(self) -> None:
+    def dry_run(self) -> int:
         """Say what extract would do, without changing the warehouse."""
         snapshot, options = self._warehouse().snapshot(), self.options
         preview = preview_extract(snapshot, self._source(), options.window_days, options.now)
-        print(to_json_text(only_row(preview)))
+        planned = only_row(preview)
+        print(to_json_text(planned))
+        return {"success": OK, "stale_source": BAD_DATA, "failed": CRASHED}[planned["status"]]
 
     def build(self) -> int:
         """Build the models, run the data tests, and publish the marts that pass."""
@@ -127,7 +138,11 @@ class Commands:
 
     def export(self) -> None:
         """Export the dashboard's datasets from the published marts."""
-        report = self._path("quality").read_json() if self.options.quality else None
+        report = None
+        if self.options.quality and self._path("quality").exists():
+            report = self._path("quality").read_json()
+        elif self.options.quality:
+            log.warning("there is no %s; exporting without a report", self.options.quality)
         export_dashboard(published_models(self._loaded_warehouse()), self._path("out"), report)
 
     def refresh(self) -> int:
@@ -149,6 +164,11 @@ class Commands:
         print(to_json_text(report) if report else "No run has read the source yet.")
         return OK if report else BAD_DATA
 
+    def repair(self) -> None:
+        """Remove the requests deleted upstream, and load what the feed skipped."""
+        repaired = repair_drift(self._loaded_warehouse(), self._source(), self.options.now)
+        print(to_json_text(repaired._asdict()))
+
     def profile(self) -> None:
         """Describe the source's largest update batches."""
         write_profile(self._source(), self._path("out"), self.options.days, self.options.now)
@@ -157,9 +177,8 @@ class Commands:
         """Save a fixed 1 in 100 sample of the source's window."""
         now = self.options.now or utc_now()
         window_start = midnight_before(now, self.options.window_days)
-        rows = save_sample(
-            self._source(), self._path("out"), window_start, now, self.options.row_limit
-        )
+        sizes = self.options.row_limit, self.options.rows_per_file
+        rows = save_sample(self._source(), self._path("out"), window_start, now, *sizes)
         print(to_json_text({"rows": rows}))
 
     def load_fixture(self) -> int:
@@ -191,11 +210,16 @@ class Commands:
 
     def replay(self) -> None:
         """Merge a whole landing zone into a restored warehouse."""
-        landing = self._path("input")
-        if not landing.exists():
-            raise FileNotFoundError(f"there is no landing zone at {landing}")
-        size = maintenance.replay(self._warehouse(), LandingZone(landing).read())
-        print(to_json_text(size._asdict()))
+        counts = maintenance.replay(self._warehouse(), self._landed_pages())
+        print(to_json_text(counts._asdict()) if counts else "No page was left to merge.")
+
+    def roll_forward(self) -> int:
+        """Load a landing zone's runs day after day, moving the window; then build and export."""
+        warehouse = self._warehouse()
+        for result in roll_forward(warehouse, self._landed_pages(), self.options.window_days):
+            print(to_json_text(asdict(result.run)))
+        built = refresh.rebuild_dashboard(warehouse, self._path("out"))
+        return BAD_DATA if built.status == "fail" else OK
 
     def prune(self) -> None:
         """Delete the requests that have left the rolling window."""
@@ -204,6 +228,12 @@ class Commands:
         )
         print(to_json_text(size._asdict()))
 
+    def compact(self) -> None:
+        """Rewrite the request table without its dead rows; list the folders now safe to delete."""
+        warehouse, options = self._loaded_warehouse(), self.options
+        for folder in maintenance.reclaim(warehouse, options.now, options.keep_commits):
+            print(folder)
+
     def reclaimable(self) -> None:
         """List the superseded and expired folders that are safe to delete."""
         for folder in self._loaded_warehouse().reclaimable(self.options.keep_commits):
@@ -239,14 +269,17 @@ _COMMAND_OPTIONS: dict[Callable[[Commands], int | None], str] = {
     Commands.refresh: f"{_EXTRACT} out",
     Commands.summary: "warehouse out",
     Commands.reconcile: f"warehouse {_FEED} out",
+    Commands.repair: f"warehouse {_FEED} now",
     Commands.profile: f"{_FEED} out days now",
-    Commands.make_fixture: f"{_FEED} out window-days row-limit now",
+    Commands.make_fixture: f"{_FEED} out window-days row-limit rows-per-file now",
     Commands.load_fixture: "warehouse input",
     Commands.offline_refresh: "warehouse input out",
     Commands.load_answers: "warehouse input window-days",
     Commands.restore: "warehouse input",
     Commands.replay: "warehouse input",
+    Commands.roll_forward: "warehouse input window-days out",
     Commands.prune: "warehouse window-days now",
+    Commands.compact: "warehouse now keep-commits",
     Commands.reclaimable: "warehouse keep-commits",
     Commands.stream_answers: "warehouse input every",
     Commands.stream_merge: "warehouse every",

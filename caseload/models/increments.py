@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 
 from caseload.functions.times import DAY, epoch_seconds
 from caseload.models.enrichment import IS_OPEN
-from caseload.models.marts import bucket_ages
+from caseload.models.marts import AGE_BUCKETS, bucket_ages
 from caseload.models.staging import stage
-from caseload.operators.frames import aggregate, with_scalars
+from caseload.operators.frames import aggregate
 
 BACKLOG_BASIS_SCHEMA = (
     "agency string, complaint_type string, created_second bigint, n_requests bigint"
 )
+BACKLOG_DAYS_SCHEMA = f"{BACKLOG_BASIS_SCHEMA}, last_second bigint"
+BASIS_DAY = f"floor(created_second / {DAY})"
 
 # Maps rows of the request table to the columns that a stored count groups them by.
 Grouping = Callable[[DataFrame], DataFrame]
@@ -71,10 +73,23 @@ def counts_after(recounted: DataFrame) -> DataFrame:
     return remaining.selectExpr("* EXCEPT (n_before, n_after, n_change)", "n_after AS n_requests")
 
 
-def backlog_from(basis: DataFrame) -> DataFrame:
-    """The backlog mart, given the counts of `backlog_groups`."""
-    clocked = with_scalars(
-        basis.where("agency IS NOT NULL"), basis.selectExpr("max(created_second) AS clock")
-    )
-    aged = clocked.selectExpr("*", f"(clock - created_second) / {DAY} AS open_age_days")
-    return bucket_ages(aged, weight="n_requests")
+def backlog_days(basis: DataFrame) -> DataFrame:
+    """The counts of `backlog_groups` per UTC day, each at its first second and with its last."""
+    return aggregate(
+        basis.selectExpr("*", f"{BASIS_DAY} AS day"),
+        ["day", "agency", "complaint_type"],
+        created_second="min(created_second)",
+        n_requests="sum(n_requests)",
+        last_second="max(created_second)",
+    ).drop("day")
+
+
+def split_days(clock: int) -> list[int]:
+    """The days that an age bucket ends in. Any other day falls into one bucket as a whole."""
+    return [clock // DAY - age for age in AGE_BUCKETS.values() if age]
+
+
+def backlog_from(basis: DataFrame, clock: int) -> DataFrame:
+    """The backlog mart at the second `clock`, given the counts of `backlog_groups`."""
+    age = f"({clock:d} - created_second) / {DAY} AS open_age_days"
+    return bucket_ages(basis.where("agency IS NOT NULL").selectExpr("*", age), weight="n_requests")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from caseload.models import marts
 from caseload.models.enrichment import TOTALS, TOTALS_SCHEMA, enrich, request_totals
 from caseload.models.staging import stage
-from caseload.operators.frames import literal_rows, observed, only_row, run_together, spread
+from caseload.operators.frames import literal_rows, observed, only_row, run_together
 from caseload.storage.scratch import materialize
 
 # The staged columns that marts, tests, checks and exports read; long texts are not among them.
@@ -60,7 +60,7 @@ class Models:
         """
         totals = Observation()
         as_texts = {name: f"string({measure})" for name, measure in TOTALS.items()}
-        parsed = observed(stage(spread(self.requests)), totals, **as_texts)
+        parsed = observed(stage(self.requests), totals, **as_texts)
         staged = materialize(parsed.selectExpr(*_ANALYSED_COLUMNS))
         return self.using(staged=staged, totals=self._totals_from(totals.get))
 

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,11 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseload.storage.files import Location
-
-_WORTH_SPREADING = 512 << 10
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on columns that are costly to compute, computing them only once.
@@ -28,22 +22,6 @@ def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     return rows.withColumn("_kept", marker).drop("_kept")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal out a table that is a single small file to all cores, ahead of costly work per row.
-
-    Such a file is typically one Parquet row group, which only one task can read. Any larger
-    table splits by itself, and is returned as it is.
-    """
-    # Left in the JVM, a list of a million files is not copied over just to be counted.
-    spark, files = table.sparkSession, table._jdf.inputFiles()
-    if len(files) != 1:
-        return table
-    size = Location(spark, unquote(files[0])).size()
-    if not _WORTH_SPREADING <= size <= _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism)
-
-
 def with_scalars(rows: DataFrame, *single_rows: DataFrame) -> DataFrame:
     """Add the columns of one-row frames to every row, as scalar subqueries.
 

@@ -5,15 +5,13 @@ the last page wins even with an older stamp, and a winning row overwrites every
 nulls too. They are associative, so any number of pages is merged with a single join.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.times import readable_time
-from caseload.operators.frames import aggregate, observed
+from caseload.operators.frames import aggregate
 from caseload.operators.ordering import first_per_group
-from caseload.schemas import KEY, PAGE, SOURCE_COLUMNS, STAMP, VALUE_COLUMNS
-
-_DELIVERED = "incoming._load_count IS NOT NULL"
+from caseload.schemas import KEY, PAGE, SOURCE_COLUMNS, STAMP
 
 
 def _newest_first(pages: DataFrame) -> list[str]:
@@ -39,58 +37,52 @@ def collapse_pages(pages: DataFrame) -> DataFrame:
         _first_loaded_at="min_by(loaded_at, struct(run_id, page_no))",
         _load_count="cast(count(*) AS int)",
     )
-    return winners.join(deliveries, KEY, "left").selectExpr(
-        *SOURCE_COLUMNS,
-        "_first_loaded_at",
-        "loaded_at AS _last_loaded_at",
-        "run_id AS _last_run_id",
-        "_load_count",
-    )
+    return as_loaded(winners.join(deliveries, KEY, "left"), "_first_loaded_at", "_load_count")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, tally: Observation | None = None) -> DataFrame:
-    """Apply `changes` to `stored`. Both have one row per key, so the join cannot be skewed.
+def collapse_feed_run(pages: DataFrame) -> DataFrame:
+    """`collapse_pages` in one shuffle, for the pages that one run cut from the feed.
 
-    `tally` receives, from the job that computes the result: `inserted` keys, `page_keys` (each
-    key once per page that holds it) and `run_keys` (keys new to the run that delivered them).
+    The feed holds a key once, and again only if it changes during the run, so no key is hot.
     """
+    last_first = f"PARTITION BY {KEY} ORDER BY page_no DESC, row_no DESC"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    ranked = pages.selectExpr(
+        "*",
+        f"row_number() OVER ({last_first}) AS turn",
+        f"collect_set(page_no) OVER ({last_first} {whole}) AS on_pages",
+    )
+    return as_loaded(ranked.where("turn = 1"), n_pages="size(on_pages)")
 
-    def newer(column: str) -> str:
-        return f"if({_DELIVERED}, incoming.{column}, stored.{column}) AS {column}"
 
-    return _matched(stored, changes, "full", tally).selectExpr(
-        KEY,
-        *map(newer, VALUE_COLUMNS),
-        "coalesce(stored._first_loaded_at, incoming._first_loaded_at) AS _first_loaded_at",
-        newer("_last_loaded_at"),
-        newer("_last_run_id"),
-        "coalesce(stored._load_count, 0) + coalesce(incoming._load_count, 0) AS _load_count",
+def as_loaded(rows: DataFrame, first_at: str = "loaded_at", n_pages: str = "1") -> DataFrame:
+    """Delivered rows, one per key, as they would stand in a table that had no earlier row."""
+    return rows.selectExpr(
+        *SOURCE_COLUMNS,
+        f"{first_at} AS _first_loaded_at",
+        "loaded_at AS _last_loaded_at",
+        "run_id AS _last_run_id",
+        f"{n_pages} AS _load_count",
     )
 
 
-def tallied(stored: DataFrame, changes: DataFrame, tally: Observation) -> DataFrame:
-    """The `changes` themselves, with `tally` observing what `upsert` would count."""
-    matched = _matched(stored, changes, "right", tally)
-    return matched.selectExpr(*(f"incoming.{column}" for column in changes.columns))
-
-
-def _matched(
-    stored: DataFrame, changes: DataFrame, how: str, tally: Observation | None
-) -> DataFrame:
-    matched = stored.alias("stored").join(changes.alias("incoming"), KEY, how)
-    if tally is None:
-        return matched
-    new_to_run = "stored._last_run_id IS DISTINCT FROM incoming._last_run_id"
-    return observed(
-        matched,
-        tally,
-        inserted="count_if(stored._load_count IS NULL)",
-        page_keys="coalesce(sum(incoming._load_count), 0)",
-        run_keys=f"count_if({_DELIVERED} AND {new_to_run})",
+def upserted(matched: DataFrame) -> DataFrame:
+    """The new rows, given changes that have the stored load columns beside them as `old_`."""
+    return matched.selectExpr(
+        *SOURCE_COLUMNS,
+        "coalesce(old__first_loaded_at, _first_loaded_at) AS _first_loaded_at",
+        "_last_loaded_at",
+        "_last_run_id",
+        "coalesce(old__load_count, 0) + _load_count AS _load_count",
     )
 
 
-def left_window(window_start: str) -> Column:
-    """Whether a request was created before the window; an unreadable date never was."""
-    before = F.expr(readable_time("created_date")) < F.lit(window_start).cast("timestamp_ntz")
-    return F.coalesce(before, F.lit(False))
+def left_window(window_start: str | None, created: str = "created_date") -> Column:
+    """Whether a request was created before the window, if there is one.
+
+    An unreadable date never was. Nor was one that comes later as text, so few have to be parsed.
+    """
+    if window_start is None:
+        return F.lit(False)
+    earlier = F.expr(readable_time(created)) < F.lit(window_start).cast("timestamp_ntz")
+    return F.coalesce((F.expr(created) < window_start) & earlier, F.lit(False))

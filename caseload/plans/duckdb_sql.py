@@ -96,7 +96,7 @@ FROM run_1
 """
 
 EXTRACT_DRY_RUN_SQL = f"""{_DAILY_LOAD}
-SELECT mode, window_start, watermark_before, rows_inserted AS rows_to_insert,
+SELECT mode, 'success' AS status, window_start, watermark_before, rows_inserted AS rows_to_insert,
        rows_updated AS rows_to_update, rows_pruned AS rows_to_prune, rows_stored AS rows_after
 FROM run_1
 """
@@ -138,6 +138,27 @@ REPLAY_LANDED_PAGES_SQL = _merged("raw_requests", DEDUPE_LATEST_SQL)
 
 PRUNE_WINDOW_SQL = pruned("FROM raw_requests")
 
+RECLAIM_STORAGE_SQL = f"""
+SELECT area, run_id, count(*) AS n_rows, count(DISTINCT unique_key) AS n_keys
+FROM (SELECT 'requests' AS area, _last_run_id AS run_id, unique_key
+      FROM ({pruned(REPLAY_LANDED_PAGES_SQL)})
+      UNION ALL
+      SELECT 'landing', run_id, unique_key FROM landed_pages WHERE run_id >= '20251123T073000')
+GROUP BY ALL
+"""
+
+_SKIPPED_ROWS = f"""
+SELECT *, {_RUN_ID} AS run_id, 1 AS page_no, {_NOW} AS loaded_at
+FROM (SELECT {SOURCE_LIST} FROM source_requests EXCEPT SELECT {SOURCE_LIST} FROM raw_requests)
+WHERE [_sys_updated_at, unique_key] <= (SELECT watermark FROM ({STATE_SQL}))
+AND (unique_key IN (SELECT unique_key FROM raw_requests)
+     OR created_date >= (SELECT covered_from FROM ({STATE_SQL})))
+"""
+
+REPAIR_DRIFT_SQL = _merged(
+    "(FROM raw_requests SEMI JOIN source_requests USING (unique_key))", _SKIPPED_ROWS
+)
+
 _VERDICTS = f"""
 SELECT max(status) FILTER (check_name = 'freshness') AS freshness_status,
        max(status) FILTER (check_name = 'volume_anomaly') AS volume_status,

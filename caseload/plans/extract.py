@@ -7,18 +7,16 @@ next one resumes from the stored state without skipping or repeating a row.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime, timedelta
-from functools import partial
 from time import monotonic
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.frames import aggregate, run_together
-from caseload.operators.merge import collapse_pages, left_window
+from caseload.operators.merge import collapse_feed_run, left_window
 from caseload.positions import (
     WINDOW_DAYS,
     ExtractState,
@@ -81,6 +79,7 @@ class Extract:
         self._snapshot = warehouse.snapshot()
         self._watermark = resume_point(self._snapshot.state, window_start)
         self._pages: Pages | None = None
+        self._pages_before = 0
         self._feed_status = "success"
         self._began = monotonic()
         self._scratch = scratch.new_folder(warehouse.spark, "extract")
@@ -107,63 +106,76 @@ class Extract:
         self._warehouse.runs.record(self.run)
         scratch.discard(self._scratch)
 
-    def fetch(self) -> int:
-        """Read the changes once, cut them into pages, and return how many pages there are."""
-        rows, self._feed_status = self._source.changes(self.run.window_start, self._watermark)
-        self._pages = Pages(rows, self._page_size, self._scratch)
-        return self._pages.count
+    @property
+    def paused(self) -> bool:
+        """Whether the source has more to fetch, once the pages at hand are committed."""
+        return self._feed_status == "paused"
+
+    def fetch(self, about_rows: int | None = None) -> int:
+        """Read the changes after what is committed, cut them into pages, and name the last page."""
+        changes = self._source.changes(self.run.window_start, self._watermark, about_rows)
+        self._pages = Pages(changes.rows, self._page_size, self._scratch)
+        self._pages_before, self._feed_status = self.run.pages, changes.status
+        return self._pages_before + self._pages.count
 
     def land_through(self, page_no: int) -> None:
         """Land the uncommitted pages up to `page_no`."""
         if page_no > self.run.pages:
-            self._warehouse.landing.land(self._uncommitted(page_no), in_page_order=True)
+            self._warehouse.landing.land_run(self._uncommitted(page_no), self.run.run_id)
 
     def commit_through(self, page_no: int) -> None:
         """Land and merge the pages up to `page_no`, and commit them with their watermark."""
         if page_no > self.run.pages:
-            self._commit_pages(page_no, request_table.append_changes)
+            self._commit_pages(page_no)
 
     def finish(self, keep_landed_days: int = RETENTION_DAYS) -> int:
-        """Commit the remaining pages and the prune in one rewrite; return the table's size."""
-        if self._pages.count > self.run.pages:
-            merge_and_prune = partial(request_table.rewrite, window_start=self.run.window_start)
-            size = self._commit_pages(self._pages.count, merge_and_prune)
+        """Commit the remaining pages together with the prune; return the table's size.
+
+        If the source failed, only the pages that it delivered are committed, and nothing goes.
+        """
+        last_page = self._pages_before + self._pages.count
+        if self._feed_status == "failed":
+            self.commit_through(last_page)
+            raise SourceError(f"{self._source.name} failed after {self.run.rows_fetched} rows")
+        if last_page > self.run.pages:
+            size = self._commit_pages(last_page, prune_to=self.run.window_start)
         else:
             size = request_table.prune(self._snapshot, self.run.window_start)
-            self._commit_state(self._watermark)
+            # A backfill that got no answer has not begun, and the stored position still holds.
+            if self._feed_status == "success":
+                self._snapshot.state = ExtractState(self._watermark, self.run.window_start)
+            self._snapshot.commit()
         self.run.rows_pruned = size.rows_pruned
-        self._warehouse.landing.expire(self.run.started_at, keep_landed_days)
-        if self._feed_status == "failed":
-            raise SourceError(f"{self._source.name} failed after {self.run.rows_fetched} rows")
+        self._warehouse.expire_landing(self.run.started_at, keep_landed_days)
         self.run.status = self._feed_status
         return size.rows_stored
 
     def _uncommitted(self, through_page: int) -> DataFrame:
-        pages = self._pages.read(self.run.pages + 1, through_page)
+        before = self._pages_before
+        pages = self._pages.read(self.run.pages + 1 - before, through_page - before)
+        pages = pages.withColumn("page_no", F.col("page_no") + before)
         return as_run(pages, self.run.run_id, self.run.started_at)
 
-    def _commit_state(self, watermark: Watermark | None) -> None:
-        self._snapshot.state = ExtractState(watermark, self.run.window_start)
-        self._snapshot.commit()
-        self._watermark = watermark
-
-    def _commit_pages(self, page_no: int, merge: Callable[..., Any]) -> Any:
-        """Land and `merge` pages side by side; when both are done, commit and count them."""
-        run, tally = self.run, Observation()
+    def _commit_pages(self, page_no: int, prune_to: str | None = None) -> request_table.MergeCounts:
+        """Land and merge pages side by side; when both are done, commit and count them."""
+        run, changes = self.run, collapse_feed_run(self._uncommitted(page_no))
+        first, last = run.pages - self._pages_before, page_no - self._pages_before
         _, watermark, merged = run_together(
             self._warehouse.spark,
             lambda: self.land_through(page_no),
-            lambda: self._pages.watermark(page_no),
-            lambda: merge(self._snapshot, collapse_pages(self._uncommitted(page_no)), tally=tally),
+            lambda: self._pages.watermark(last),
+            lambda: request_table.merge(self._snapshot, changes, prune_to),
         )
-        self._commit_state(watermark)
+        self._snapshot.state = ExtractState(watermark, run.window_start)
+        self._snapshot.commit()
+        self._watermark = watermark
 
-        rows, keys = self._pages.rows_through(page_no) - run.rows_fetched, tally.get
+        rows = self._pages.rows_through(last) - self._pages.rows_through(first)
         run.pages = page_no
         run.rows_fetched += rows
-        run.rows_duplicate_in_run += rows - keys["run_keys"]
-        run.rows_inserted += keys["inserted"]
-        run.rows_updated += keys["page_keys"] - keys["inserted"]
+        run.rows_duplicate_in_run += rows - merged.run_keys
+        run.rows_inserted += merged.inserted
+        run.rows_updated += merged.page_keys - merged.inserted
         log.info("run %s: %d rows committed through page %d", run.run_id, run.rows_fetched, page_no)
         return merged
 
@@ -171,12 +183,16 @@ class Extract:
 def preview_extract(
     snapshot: Snapshot, source: Source, window_days: int = WINDOW_DAYS, now: datetime | None = None
 ) -> DataFrame:
-    """One row on what `run_extract` would do, from keys and dates alone and changing nothing."""
+    """One row on what `run_extract` would do, from keys and dates alone and changing nothing.
+
+    Unless its `status` is `success`, the source broke off, and the counts are only for what came.
+    """
     window_start = midnight_before(now or utc_now(), window_days)
     watermark = resume_point(snapshot.state, window_start)
     leaves = left_window(window_start)
     stored = request_table.read_requests(snapshot).select(KEY, leaves.alias("stored_leaves"))
-    changes = source.changes(window_start, watermark).rows.withColumn("leaves", leaves)
+    delivered, status = source.changes(window_start, watermark)
+    changes = delivered.withColumn("leaves", leaves)
     fetched = aggregate(changes, [KEY], fetched_leaves=f"max_by(leaves, {STAMP})")
     counts = aggregate(
         stored.join(fetched, KEY, "full"),
@@ -188,6 +204,7 @@ def preview_extract(
     )
     return counts.select(
         F.lit(_mode(watermark)).alias("mode"),
+        F.lit(status).alias("status"),
         F.lit(window_start).alias("window_start"),
         F.lit(watermark_text(watermark)).cast("string").alias("watermark_before"),
         "*",
@@ -207,15 +224,19 @@ def run_extract(
     """Bring the warehouse's rolling window up to date with the source.
 
     The run resumes from the stored watermark, or backfills the window if it cannot. All its pages
-    are merged in one commit, unless `pages_per_commit` asks for progress to be saved on the way.
+    are merged in one commit, unless `pages_per_commit` asks for progress to be saved on the way;
+    a remote source is then also read in stretches of about that size.
     """
     extract = Extract(
         warehouse, source, window_days=window_days, page_size=page_size, now=now, run_id=run_id
     )
     with extract:
-        last_page = extract.fetch()
-        if pages_per_commit:
-            for page_no in range(pages_per_commit, last_page, pages_per_commit):
-                extract.commit_through(page_no)
+        while True:
+            last_page = extract.fetch(pages_per_commit * page_size if pages_per_commit else None)
+            while pages_per_commit and extract.run.pages + pages_per_commit < last_page:
+                extract.commit_through(extract.run.pages + pages_per_commit)
+            if not extract.paused:
+                break
+            extract.commit_through(last_page)
         rows_stored = extract.finish()
     return ExtractResult(extract.run, rows_stored)

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame
 
 from caseload.operators.counters import run_counters
-from caseload.operators.frames import run_together
+from caseload.operators.frames import aggregate, run_together
 from caseload.operators.merge import collapse_pages
-from caseload.positions import WINDOW_DAYS, make_run_id, utc_now
-from caseload.schemas import KEY, PAGE_SCHEMA
-from caseload.sources.answers import accepted_rows, judge_pages, run_outcomes, summarize_pages
+from caseload.positions import WINDOW_DAYS
+from caseload.schemas import KEY, PAGE, PAGE_SCHEMA
+from caseload.sources.answers import (
+    accepted_rows,
+    bundle_name,
+    judge_pages,
+    run_outcomes,
+    summarize_pages,
+)
 from caseload.storage import request_table, scratch
+from caseload.storage.page_lists import MERGED_PAGES
 from caseload.storage.warehouse import Warehouse
 
 _QUARANTINE = "rows_without_key"
@@ -25,29 +32,45 @@ def load_answers(warehouse: Warehouse, answers: DataFrame, window_days: int = WI
 
     Rows without a key cannot be merged and go to a quarantine table. The watermark is not touched
     and nothing is pruned; `window_days` is only logged, as the window that the runs asked for.
+    A page that was merged before is passed over, so loading the same answers again changes nothing.
     """
+    snapshot = warehouse.snapshot()
     with scratch.working_folder(warehouse.spark, "answers") as work:
-        judged = judge_pages(scratch.materialize(summarize_pages(answers), work))
-        landed = warehouse.landing.land_bundle(
-            accepted_rows(answers, judged), make_run_id(utc_now(), "answers")
-        )
+        summaries = scratch.materialize(summarize_pages(answers), work)
+        judged = judge_pages(summaries)
+        merged_before = MERGED_PAGES.read(snapshot, MERGED_PAGES.days_of(summaries))
+        unseen = judged.where("outcome = 'accepted'").join(merged_before, list(PAGE), "left_anti")
+        unseen = scratch.materialize(unseen, work)
+        landed = accepted_rows(answers, unseen)
+        if name := bundle_name(unseen):
+            landed = warehouse.landing.land_bundle(landed, name)
 
         pages = landed.where(f"{KEY} IS NOT NULL")
-        snapshot = warehouse.snapshot()
         counters = run_counters(pages, request_table.read_requests(snapshot))
-        entries = _log_entries(run_outcomes(judged), counters, window_days)
-        entries, *_ = run_together(
-            warehouse.spark,
-            lambda: scratch.materialize(entries, work),
+        entries = _log_entries(run_outcomes(judged), counters, warehouse.runs.read(), window_days)
+        writes = (
             lambda: snapshot.append(_QUARANTINE, landed.where(f"{KEY} IS NULL")),
-            lambda: request_table.rewrite(snapshot, collapse_pages(pages)),
+            lambda: MERGED_PAGES.append(snapshot, unseen.select(*PAGE)),
+            lambda: request_table.merge(snapshot, collapse_pages(pages)),
+        )
+        entries, *_ = run_together(
+            warehouse.spark, lambda: scratch.materialize(entries, work), *(writes if name else ())
         )
         snapshot.commit()
         warehouse.runs.record_all(entries)
 
 
-def _log_entries(outcomes: DataFrame, counters: DataFrame, window_days: int) -> DataFrame:
-    merged = outcomes.join(counters.select("run_id", *_MERGE_COUNTERS), "run_id", "left")
+def _log_entries(
+    outcomes: DataFrame, counters: DataFrame, logged: DataFrame, window_days: int
+) -> DataFrame:
+    """An entry for each run that is new or has gone on, counting on from what is logged."""
+    finished = logged.selectExpr("run_id", "finished_at AS logged_until")
+    news = outcomes.join(finished, "run_id", "left").where("(finished_at <= logged_until) IS NOT true")
+    parts = (each.select("run_id", *_MERGE_COUNTERS) for each in (counters, logged))
+    totals = aggregate(
+        DataFrame.union(*parts), ["run_id"], **{name: f"sum({name})" for name in _MERGE_COUNTERS}
+    )
+    merged = news.join(totals, "run_id", "left")
     return merged.fillna(0, subset=_MERGE_COUNTERS).selectExpr(
         "*",
         "'api' AS source",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 
 from caseload.functions.times import time_literal
 from caseload.operators.counters import run_counters
-from caseload.operators.frames import aggregate, observed, run_together, spread
+from caseload.operators.frames import aggregate, observed, run_together
 from caseload.operators.merge import collapse_pages
 from caseload.positions import make_run_id, utc_now, watermark_text_of
 from caseload.schemas import KEY, STAMP
@@ -57,7 +57,7 @@ def load_fixtures(
     with scratch.working_folder(warehouse.spark, "fixtures") as work:
         verdicts = Observation()
         parsed = observed(
-            parse_fixtures(spread(files)),
+            parse_fixtures(files),
             verdicts,
             loaded="count_if(refusal IS NULL)",
             refused="count(refusal)",
@@ -78,7 +78,7 @@ def load_fixtures(
             warehouse.spark,
             lambda: scratch.materialize(entries, work),
             lambda: snapshot.replace(_REFUSED, refused),
-            lambda: request_table.rewrite(snapshot, collapse_pages(pages)),
+            lambda: request_table.merge(snapshot, collapse_pages(pages)),
         )
         snapshot.commit()
         finished_at = time_literal(max(now, utc_now()))

@@ -8,23 +8,30 @@ from pyspark.sql import DataFrame
 from caseload.operators.merge import collapse_pages
 from caseload.positions import WINDOW_DAYS, midnight_before, utc_now
 from caseload.schemas import KEY
-from caseload.storage import request_table
-from caseload.storage.request_table import TableSize
+from caseload.storage import request_table, scratch
+from caseload.storage.files import Location
+from caseload.storage.page_lists import MERGED_PAGES, take_unseen
+from caseload.storage.request_table import MergeCounts, TableSize
 from caseload.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def replay(warehouse: Warehouse, pages: DataFrame) -> TableSize:
+def replay(warehouse: Warehouse, pages: DataFrame) -> MergeCounts | None:
     """Catch a restored warehouse up from landed pages, in one commit.
 
     The result is that of merging page after page in load order. The watermark stays where it is,
-    since landed pages need not be an unbroken stretch of the feed.
+    since landed pages need not be an unbroken stretch of the feed. Pages that this warehouse has
+    taken in before are passed over, and if that is all of them there is nothing to count.
     """
     snapshot = warehouse.snapshot()
-    size = request_table.rewrite(snapshot, collapse_pages(pages.where(f"{KEY} IS NOT NULL")))
+    with scratch.working_folder(warehouse.spark, "replay") as work:
+        unseen = take_unseen(snapshot, MERGED_PAGES, pages, work)
+        if unseen is None:
+            return None
+        counts = request_table.merge(snapshot, collapse_pages(unseen.where(f"{KEY} IS NOT NULL")))
     snapshot.commit()
-    return size
+    return counts
 
 
 def prune(
@@ -37,3 +44,18 @@ def prune(
     snapshot.commit()
     log.info("deleted %d requests created before %s", size.rows_pruned, window_start)
     return size
+
+
+def reclaim(
+    warehouse: Warehouse, now: datetime | None = None, keep_commits: int = 1
+) -> list[Location]:
+    """Free the space of replaced and pruned requests, old table copies and expired landed runs.
+
+    The table is compacted and committed first, so a stop at any point leaves it whole. Folders are
+    deleted only if this process made the warehouse; the others are returned, for the operator.
+    """
+    snapshot = warehouse.snapshot()
+    request_table.compact(snapshot)
+    snapshot.commit()
+    warehouse.expire_landing(now or utc_now())
+    return [folder for folder in warehouse.reclaimable(keep_commits) if not scratch.discard(folder)]

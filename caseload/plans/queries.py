@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.dashboard import datasets
+from caseload.models.model_set import Models
 from caseload.operators.frames import aggregate, literal_rows, only_row, with_scalars
-from caseload.plans import maintenance, refresh
+from caseload.plans import maintenance, refresh, repair
 from caseload.plans.extract import Extract, ExtractResult, preview_extract, run_extract
 from caseload.plans.load_answers import load_answers
 from caseload.plans.load_fixtures import fixture_name_of, load_fixtures, refused_files
+from caseload.plans.roll_forward import roll_forward
 from caseload.quality.reconcile import compare_keys
-from caseload.schemas import SOURCE_COLUMNS
+from caseload.schemas import KEY, SOURCE_COLUMNS
 from caseload.sources.queries import SMALL_PAGE_SIZE
 from caseload.sources.saved_tables import AS_OF, WINDOW_START, SavedTables, numbered_run_id
-from caseload.storage import scratch
+from caseload.storage import request_table, scratch
 from caseload.storage.request_table import read_requests
 from caseload.storage.warehouse import Warehouse
 
@@ -153,6 +155,59 @@ def prune_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored(warehouse)
 
 
+def roll_warehouse_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the landed runs day after day, then publish; per run, what it did and what it left."""
+    tables = SavedTables(spark, sf_dir)
+    warehouse = tables.restore()
+    runs = [
+        {
+            **only_row(datasets.meta(Models(_stored(warehouse))).select("n_requests", "n_open")),
+            **asdict(result.run),
+            "rows_stored": result.rows_stored,
+        }
+        for result in roll_forward(warehouse, tables.landed_pages())
+    ]
+    refresh.rebuild_dashboard(warehouse, scratch.new_folder(spark, "refresh"))
+    return literal_rows(
+        spark,
+        runs,
+        "run_id string, window_start string, rows_fetched bigint, rows_inserted bigint, "
+        "rows_updated bigint, rows_pruned bigint, rows_stored bigint, n_requests bigint, "
+        "n_open bigint",
+    )
+
+
+def reclaim_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge, prune and free space in a warehouse of its own; count by run what is left on disk."""
+    tables = SavedTables(spark, sf_dir)
+    warehouse = tables.restore()
+    snapshot = warehouse.snapshot()
+    request_table.compact(snapshot)
+    snapshot.commit()
+    warehouse.landing.land(tables.landed_pages())
+    maintenance.replay(warehouse, warehouse.landing.read())
+    maintenance.prune(warehouse, now=AS_OF)
+    maintenance.reclaim(warehouse, AS_OF)
+
+    def on_disk(area: str, folder: str, run_id: str) -> DataFrame:
+        files = spark.read.schema(f"{KEY} string, {run_id} string")
+        path = (warehouse.root / folder).make_folder().path
+        rows = files.parquet(path, recursiveFileLookup=area == "requests").dropna(subset=KEY)
+        return rows.selectExpr(f"'{area}' AS area", f"coalesce({run_id}, '') AS run_id", KEY)
+
+    left = on_disk("requests", "tables", "_last_run_id")
+    left = left.union(on_disk("landing", "landing/runs", "run_id"))
+    return aggregate(left, ["area", "run_id"], n_rows="count(*)", n_keys=f"count(DISTINCT {KEY})")
+
+
+def repair_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The request table after removing what is gone upstream and loading what was skipped."""
+    tables = SavedTables(spark, sf_dir)
+    warehouse = tables.restore(state=True)
+    repair.repair_drift(warehouse, tables.source(), **_nth_run(1))
+    return _stored(warehouse)
+
+
 def _loaded_samples(spark: SparkSession, sf_dir: str) -> Warehouse:
     tables = SavedTables(spark, sf_dir)
     warehouse = tables.empty_warehouse()

@@ -53,12 +53,28 @@ def offline_refresh(warehouse: Warehouse, files: DataFrame, out: Location) -> Re
     return _publish(warehouse, require_latest_run(warehouse.runs.read()), None, out)
 
 
+def rebuild_dashboard(warehouse: Warehouse, out: Location) -> Build:
+    """Build, test and export what the warehouse holds, without a load or a quality report."""
+    built = _build(warehouse, out)
+    _export(built, None, out)
+    return built
+
+
 def _publish(warehouse: Warehouse, run: Run, source: Source | None, out: Location) -> Refresh:
-    built = build(warehouse)
-    (out / "data_tests.json").write_json(built.results)
+    built = _build(warehouse, out)
     report = run_checks(built.models, run, source)
     report.write(out)
+    return Refresh(built, report, _export(built, report, out))
+
+
+def _build(warehouse: Warehouse, out: Location) -> Build:
+    built = build(warehouse)
+    (out / "data_tests.json").write_json(built.results)
+    return built
+
+
+def _export(built: Build, report: QualityReport | None, out: Location) -> Location:
     # Marts that failed their tests must not reach the live dashboard by way of the export.
     dashboard = out / ("dashboard_held_back" if built.held_back else "dashboard")
-    export_dashboard(built.models, dashboard, report.to_json())
-    return Refresh(built, report, dashboard)
+    export_dashboard(built.models, dashboard, report and report.to_json())
+    return dashboard

@@ -28,7 +28,8 @@ class SourceError(RuntimeError):
 class Changes(NamedTuple):
     """An unbroken stretch of the feed, and whether it reaches the feed's end.
 
-    `status` is `success` if it does, else `stale_source` or `failed`.
+    `status` is `success` if it does, `paused` if there is more to ask for, and otherwise
+    `stale_source` or `failed`.
     """
 
     rows: DataFrame
@@ -44,8 +45,13 @@ class Source(Protocol):
     name: str
     versions_seen: set[str]
 
-    def changes(self, window_start: str, after: Watermark | None) -> Changes:
-        """The requests of the window that lie strictly after a watermark in the feed."""
+    def changes(
+        self, window_start: str, after: Watermark | None, about_rows: int | None = None
+    ) -> Changes:
+        """The requests of the window that lie strictly after a watermark in the feed.
+
+        A source that is slow to read pauses after `about_rows`, so that they can be committed.
+        """
 
     def window(self, window_start: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
         """All requests created at or after `window_start`; `columns` include key and stamp."""
@@ -81,7 +87,9 @@ class TableSource:
         """The whole table, reduced to the 17 columns that the warehouse keeps."""
         return self._spark.read.schema(SOURCE_SCHEMA).parquet(self.name)
 
-    def changes(self, window_start: str, after: Watermark | None) -> Changes:
+    def changes(
+        self, window_start: str, after: Watermark | None, about_rows: int | None = None
+    ) -> Changes:
         return Changes(self.window(window_start).where(after_watermark(after)))
 
     def window(self, window_start: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:

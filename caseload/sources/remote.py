@@ -6,7 +6,7 @@ task pages its own slice. Two rules make the slices add up to an unbroken stretc
 
 - All slices stop at the feed's newest row as of the start. A slice that ends early could
   otherwise miss a change that a slower one sees, and the watermark would pass over it.
-- If a slice gives up, only rows up to its last position are taken, from all slices.
+- If a slice pauses or gives up, only rows up to its last position are taken, from all slices.
 
 Answers are written to scratch space as they come, so no later step or retry asks the source again.
 """
@@ -16,11 +16,13 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count, product
+from itertools import count, islice, product
+from math import ceil
 from string import digits
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseload.operators.frames import aggregate, literal_rows, only_row
 from caseload.operators.ordering import first_per_group
@@ -34,6 +36,7 @@ from caseload.schemas import (
     SOURCE_SCHEMA,
     STAMP,
 )
+from caseload.shipping import ship_package
 from caseload.sources import answers
 from caseload.sources.feed import PAGE_SIZE, Changes, SourceError, after_watermark
 from caseload.sources.http import NO_CONNECTION, Answer, FeedQuery
@@ -43,15 +46,17 @@ Endpoint = Callable[[FeedQuery], Answer]
 
 # Throttling, passing server faults and lost connections.
 _WORTH_RETRYING = frozenset({429, 500, 502, 503, 504, NO_CONNECTION})
-# How often a run goes back for what changed while it was reading. The next run takes the rest.
-_MAX_PASSES = 3
 
 
 @dataclass(frozen=True)
 class Patience:
-    """How long to keep asking: doubling waits after a failure, fixed ones after a stale answer."""
+    """How long to keep asking: doubling waits after a failure, fixed ones after a stale answer.
+
+    A source that has changed yet again after `catch_ups` readings to its end counts as stale.
+    """
 
     retries: int = 5
+    catch_ups: int = 50
     first_retry_seconds: float = 2.0
     stale_wait_seconds: float = 10.0
 
@@ -97,8 +102,12 @@ class RemoteSource:
         self._rows_per_request = rows_per_request
         self._patience = patience
 
-    def changes(self, window_start: str, after: Watermark | None) -> Changes:
-        return self._follow(FeedQuery(created_from=window_start, after=after))
+    def changes(
+        self, window_start: str, after: Watermark | None, about_rows: int | None = None
+    ) -> Changes:
+        rows_per_round = self._rows_per_request * 10**self._slice_digits
+        pause_after = about_rows and ceil(about_rows / rows_per_round)
+        return self._follow(FeedQuery(created_from=window_start, after=after), pause_after)
 
     def window(self, window_start: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
         query = FeedQuery(created_from=window_start, columns=tuple(columns))
@@ -119,22 +128,23 @@ class RemoteSource:
             raise SourceError(f"{self.name} could not be read to the end: {status}")
         return first_per_group(rows, [KEY], [f"{STAMP} DESC"])
 
-    def _follow(self, query: FeedQuery) -> Changes:
-        """Read up to the newest row, then go back for whatever has changed in the meantime."""
-        rows, status = literal_rows(self._spark, [], SOURCE_SCHEMA), "success"
-        for _ in range(_MAX_PASSES):
+    def _follow(self, query: FeedQuery, pause_after: int | None = None) -> Changes:
+        """Read up to the newest row, again and again, until nothing newer exists."""
+        rows = literal_rows(self._spark, [], SOURCE_SCHEMA)
+        for readings in count():
             try:
                 newest = self._newest(query)
             except _NoAnswer as stop:
                 return Changes(rows, stop.status)
             if newest is None:
-                break
-            stretch, status = self._read(replace(query, through=newest))
+                return Changes(rows, "success")
+            if readings == self._patience.catch_ups:
+                return Changes(rows, "stale_source")
+            stretch, status = self._read(replace(query, through=newest), pause_after)
             rows = rows.union(stretch)
             if status != "success":
-                break
+                return Changes(rows, status)
             query = replace(query, after=newest)
-        return Changes(rows, status)
 
     def _ask(self, query: FeedQuery) -> list[dict]:
         *_, answer = self._patience.attempts(self._endpoint, query)
@@ -146,20 +156,24 @@ class RemoteSource:
     def _newest(self, query: FeedQuery) -> Watermark | None:
         return _last_position(self._ask(replace(query, limit=1, newest_first=True)))
 
-    def _read(self, query: FeedQuery) -> Changes:
-        """Page all slices of a query that has an end, and keep what is unbroken."""
+    def _read(self, query: FeedQuery, pause_after: int | None) -> Changes:
+        """Page each slice to the query's end, or for so many requests; keep what is unbroken."""
+        ship_package(self._spark)
         slices = key_slices(replace(query, limit=self._rows_per_request), self._slice_digits)
-        fetch = partial(_page_slices, self._endpoint, self._patience, slices)
+        fetch = partial(_page_slices, self._endpoint, self._patience, slices, pause_after)
         tasks = self._spark.range(len(slices), numPartitions=len(slices))
         captured = materialize(tasks.mapInPandas(fetch, ANSWER_SCHEMA), large_rows=True)
 
         judged = answers.judge_pages(materialize(answers.summarize_pages(captured)))
         rows = answers.accepted_rows(captured, judged).dropna(subset=FEED_ORDER)
         stopped = "FILTER (WHERE status != 'success')"
+        allowance = pause_after * self._rows_per_request if pause_after else "NULL"
+        ended = f"if(rows_fetched >= {allowance}, 'paused', status)"
+        gravest = "min_by(status, struct(status = 'paused', status))"
         outcome = aggregate(
-            answers.run_outcomes(judged),
+            answers.run_outcomes(judged).withColumn("status", F.expr(ended)),
             [],
-            status=f"coalesce(min(status) {stopped}, 'success')",
+            status=f"coalesce({gravest} {stopped}, 'success')",
             # Wrapped in a struct, a slice that stopped before its first row is the least of all.
             reached=f"(min(struct(last_row)) {stopped}).last_row",
             versions="array_distinct(flatten(collect_set(source_versions)))",
@@ -186,12 +200,16 @@ def key_slices(query: FeedQuery, n_digits: int) -> list[FeedQuery]:
 
 
 def _page_slices(
-    endpoint: Endpoint, patience: Patience, slices: list[FeedQuery], tasks: Iterator[pd.DataFrame]
+    endpoint: Endpoint,
+    patience: Patience,
+    slices: list[FeedQuery],
+    pause_after: int | None,
+    tasks: Iterator[pd.DataFrame],
 ) -> Iterator[pd.DataFrame]:
     """Page each slice as a run of its own, handing on every answer before asking for the next."""
     for slice_no in (slice_no for task in tasks for slice_no in task["id"]):
         query = slices[slice_no]
-        for page_no in count(1):
+        for page_no in islice(count(1), pause_after):
             for attempt, answer in enumerate(patience.attempts(endpoint, query), start=1):
                 asked = (f"slice-{slice_no}", page_no, attempt, utc_now())
                 answered = (answer.out_of_date, answer.source_version, answer.body)

@@ -69,8 +69,8 @@ class Location:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
-    def children(self) -> list[Location]:
-        """The visible entries of this folder by name; none if the folder is missing."""
+    def children(self, hidden_too: bool = False) -> list[Location]:
+        """The entries of this folder by name; none if it is missing. `.` and `_` hide a name."""
         if not self.exists():
             return []
         # Joined in the JVM, a listing of any length costs a fixed number of calls.
@@ -78,7 +78,7 @@ class Location:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         names = sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
-        return [self / name for name in names if not name.startswith((".", "_"))]
+        return [self / name for name in names if hidden_too or not name.startswith((".", "_"))]
 
     def size(self) -> int:
         """Bytes stored in or below this location."""

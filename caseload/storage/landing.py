@@ -10,6 +10,7 @@ would bury the file system in tiny files, so each batch of them lands as one bun
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _COLUMNS = (*PAGE, "row_no", "loaded_at", *SOURCE_COLUMNS)
 _RUN_SCHEMA = f"row_no int, loaded_at timestamp_ntz, {SOURCE_SCHEMA}, run_id string, page_no int"
 _BUNDLE_SCHEMA = f"{_RUN_SCHEMA}, bundle string"
 
+# Picks, from rows that name pages, those of the pages that must not expire yet.
+Needed = Callable[[DataFrame], DataFrame]
+
 
 class LandingZone:
     """Landed pages under one folder, which need not exist yet."""
@@ -35,7 +39,7 @@ class LandingZone:
         self.spark = root.spark
         self._runs = root / "runs"
         self._bundles = root / "bundles"
-        self._cutoff_file = root / "retained_from.json"
+        self._expired_file = root / "expired.json"
 
     def land(self, pages: DataFrame, in_page_order: bool = False) -> None:
         """Write whole pages. A page that was landed before is replaced; all others stay.
@@ -46,6 +50,18 @@ class LandingZone:
         gathered = pages if in_page_order else pages.hint("rebalance", *PAGE)
         self._write(self._landed_columns(gathered), self._runs, *PAGE)
 
+    def land_run(self, pages: DataFrame, run_id: str) -> None:
+        """`land` for ordered pages of one run. Its first pages are moved in with a single rename."""
+        names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        folder = self._runs / names.getPartitionPathString("run_id", run_id)
+        if folder.exists():
+            self.land(pages, in_page_order=True)
+            return
+        draft = self._runs / f".{uuid4().hex}"
+        rows = self._landed_columns(pages).drop("run_id").sortWithinPartitions("page_no", "row_no")
+        rows.write.partitionBy("page_no").parquet(draft.path)
+        draft.move_to(folder)
+
     def land_bundle(self, pages: DataFrame, name: str) -> DataFrame:
         """Write the pages of many runs as one bundle, unless it is there already, and read it back.
 
@@ -60,49 +76,66 @@ class LandingZone:
 
     def read(self) -> DataFrame:
         """All landed rows that have not expired."""
-        return self._open(lambda: self.spark.read)
+        rows = self._open(lambda: self.spark.read)
+        return rows.where(~F.col("folder").isin(self._expired_names())).drop("folder")
 
     def stream(self) -> DataFrame:
-        """The landed rows as a stream. A page appears whole: its folder is moved in at once."""
+        """The landed rows as a stream, however old. A page appears whole: it is moved in at once."""
         self._runs.make_folder()
         self._bundles.make_folder()
-        return self._open(lambda: self.spark.readStream)
+        return self._open(lambda: self.spark.readStream).drop("folder")
 
-    def expire(self, now: datetime, keep_days: int = RETENTION_DAYS) -> list[Location]:
+    def expire(
+        self, now: datetime, keep_days: int = RETENTION_DAYS, needed: Needed | None = None
+    ) -> list[Location]:
         """Drop the runs and bundles that began more than `keep_days` ago; return their folders.
 
-        Readers stop seeing them at once. Their files go too if this process made the zone as
+        `read` stops seeing them at once. Their files go too if this process made the zone as
         scratch space; otherwise they wait, listed by `expired_folders`, for the operator.
         """
-        if not (self._runs.exists() or self._bundles.exists()):
-            return []
         cutoff = run_id_prefix(now - timedelta(days=keep_days))
-        self._cutoff_file.write_json(max(cutoff, self._cutoff()))
-        expired = self.expired_folders()
-        for folder in expired:
-            scratch.discard(folder)
-        return expired
-
-    def expired_folders(self) -> list[Location]:
+        folders, before = self._folders(), set(self._expired_names())
+        old = {name for name in folders.keys() - before if name.partition("=")[2] < cutoff}
+        expired = sorted(self._not_needed(old, needed) | before & folders.keys())
+        if expired or before:
+            self._expired_file.write_json(expired)
+        for name in expired:
+            scratch.discard(folders[name])
+        return [folders[name] for name in expired]
+
+    def expired_folders(self, needed: Needed | None = None) -> list[Location]:
         """The folders of expired runs and bundles that are still on storage."""
-        cutoff = self._cutoff()
+        folders = self._folders()
+        expired = self._not_needed(folders.keys() & self._expired_names(), needed)
+        return [folders[name] for name in sorted(expired)]
+
+    def _folders(self) -> dict[str, Location]:
         folders = self._runs.children() + self._bundles.children()
-        named = ((folder, *folder.name.partition("=")[1:]) for folder in folders)
-        return [folder for folder, is_landed, name in named if is_landed and unquote(name) < cutoff]
+        return {unquote(folder.name): folder for folder in folders if "=" in folder.name}
+
+    def _expired_names(self) -> list[str]:
+        return self._expired_file.read_json() if self._expired_file.exists() else []
 
-    def _cutoff(self) -> str:
-        return self._cutoff_file.read_json() if self._cutoff_file.exists() else ""
+    def _not_needed(self, names: set[str], needed: Needed | None) -> set[str]:
+        if not names or needed is None:
+            return names
+        rows = self._open(lambda: self.spark.read).where(F.col("folder").isin(sorted(names)))
+        holding = needed(rows.select("folder", *PAGE).distinct()).select("folder").distinct()
+        return names - {row.folder for row in holding.collect()}
 
     def _open(self, new_reader: Callable) -> DataFrame:
-        def retained(folder: Location, schema: str, named_by: str) -> DataFrame:
-            if not folder.exists():
-                return literal_rows(self.spark, [], schema).selectExpr(*_COLUMNS)
-            # A folder name cannot tell an empty run id from a null one, and none is null.
-            rows = new_reader().schema(schema).parquet(folder.path).fillna("", named_by)
-            return rows.where(F.col(named_by) >= self._cutoff()).selectExpr(*_COLUMNS)
-
-        runs = retained(self._runs, _RUN_SCHEMA, "run_id")
-        return runs.union(retained(self._bundles, _BUNDLE_SCHEMA, "bundle"))
+        """All rows on storage, each with the name of its run's or its bundle's `folder`."""
+
+        def below(folder: Location, schema: str, named_by: str) -> DataFrame:
+            if folder.exists():
+                # A folder name cannot tell an empty run id from a null one, and none is null.
+                rows = new_reader().schema(schema).parquet(folder.path).fillna("", named_by)
+            else:
+                rows = literal_rows(self.spark, [], schema)
+            return rows.selectExpr(*_COLUMNS, f"concat('{named_by}=', {named_by}) AS folder")
+
+        runs = below(self._runs, _RUN_SCHEMA, "run_id")
+        return runs.union(below(self._bundles, _BUNDLE_SCHEMA, "bundle"))
 
     @staticmethod
     def _landed_columns(pages: DataFrame) -> DataFrame:

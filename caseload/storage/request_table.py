@@ -1,8 +1,9 @@
 """The warehouse's request table: one row per key, as last loaded.
 
-The bulk of it is bucketed by key, so a merge or a comparison shuffles only the other side. Commits
-that come in quick succession, such as a stream's, do not rewrite it: they append their changes to
-a side table that reads fold in, until the next rewrite absorbs them.
+Its bulk is bucketed by key, so a merge shuffles only the changes. A merge also writes only the rows
+that it changes, as a layer that hides the older rows of their keys, and a prune writes nothing: the
+commit notes for each folder from when its rows still count. `compact` folds all that back into one
+copy, and runs by itself only once the layers have piled up.
 """
 
 from functools import reduce
@@ -11,102 +12,144 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.operators.frames import aggregate, observed
-from caseload.operators.merge import left_window, tallied, upsert
+from caseload.operators.frames import aggregate, observed, only_row
+from caseload.operators.merge import left_window, upserted
+from caseload.operators.ordering import first_per_group
 from caseload.positions import ExtractState
-from caseload.schemas import KEY, REQUEST_SCHEMA, VALUE_COLUMNS
+from caseload.schemas import KEY, LOAD_COLUMNS, REQUEST_SCHEMA, SOURCE_COLUMNS, VALUE_COLUMNS
 from caseload.storage.warehouse import Buckets, Snapshot
 
 REQUESTS = "requests"
-_PENDING = "pending_changes"
+_LAYERS = "request_layers"
 
-_MAX_PENDING_FOLDERS = 16
-_MAX_PENDING_SHARE = 0.25
+_MAX_LAYERS = 8
+_MAX_LAYER_SHARE = 0.25
+
+_COLUMNS = (*SOURCE_COLUMNS, *LOAD_COLUMNS)
 
 
 class TableSize(NamedTuple):
-    """What a rewrite dropped and what it left."""
+    """What a prune dropped and what it left."""
 
     rows_pruned: int
     rows_stored: int
 
 
-def read_requests(snapshot: Snapshot, only_keys: DataFrame | None = None) -> DataFrame:
-    """The current row of every request, or of those whose key is in `only_keys`."""
+class MergeCounts(NamedTuple):
+    """What a merge did.
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only_keys is None else rows.join(only_keys, KEY, "left_semi")
+    It `inserted` some keys. `page_keys` counts each key once per page that holds it, and
+    `run_keys` the keys that were new to the run that delivered them.
+    """
 
-    stored = wanted(snapshot.read(REQUESTS, REQUEST_SCHEMA))
-    if not snapshot.folders(_PENDING):
-        return stored
-    return upsert(stored, _fold(wanted(_pending(snapshot))))
+    inserted: int
+    page_keys: int
+    run_keys: int
+    rows_pruned: int
+    rows_stored: int
 
 
-def append_changes(
-    snapshot: Snapshot, changes: DataFrame, tally: Observation | None = None
-) -> None:
-    """Upsert `changes` by writing only them.
+def read_requests(snapshot: Snapshot) -> DataFrame:
+    """The current row of every request."""
+    rows, newest = _bulk(snapshot), _newest_of_layers(snapshot)
+    if newest is not None:
+        rows = rows.join(newest.select(KEY), KEY, "left_anti").union(newest)
+    return rows.where("_counts").drop("_counts")
 
-    The table is not even read, unless `tally` asks for the counts that `upsert` observes.
+
+def with_old_rows(snapshot: Snapshot, changes: DataFrame, how: str = "left") -> DataFrame:
+    """`changes`, one per key, with the current row of that key in columns named `old_<column>`.
+
+    A `full` join also gives the rows that do not change. Only the columns that are used get read.
     """
-    if len(snapshot.folders(_PENDING)) >= _MAX_PENDING_FOLDERS:
-        _compact(snapshot)
-    if tally is not None:
-        changes = tallied(read_requests(snapshot, only_keys=changes.select(KEY)), changes, tally)
-    snapshot.append(_PENDING, changes)
-    snapshot.in_step = []
+
+    def renamed(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.toDF(KEY, *(f"{prefix}_{column}" for column in rows.columns[1:]))
+
+    newest = _newest_of_layers(snapshot)
+    matched, old = changes, "if(bulk__counts, bulk_{0}, NULL)"
+    if newest is not None:
+        matched = matched.join(renamed(newest, "layer"), KEY, how)
+        old = f"CASE WHEN layer__counts THEN layer_{{0}} WHEN layer__counts IS NULL THEN {old} END"
+    return matched.join(renamed(_bulk(snapshot), "bulk"), KEY, how).selectExpr(
+        *changes.columns,
+        *(f"{old.format(column)} AS old_{column}" for column in (*VALUE_COLUMNS, *LOAD_COLUMNS)),
+    )
 
 
-def rewrite(
-    snapshot: Snapshot,
-    changes: DataFrame | None = None,
-    window_start: str | None = None,
-    tally: Observation | None = None,
-) -> TableSize:
-    """Write the table anew in one pass: upsert `changes`, then prune to `window_start`."""
-    if changes is not None and snapshot.folders(_PENDING):
-        # A second outer join would shuffle the whole table, so all changes are combined first.
-        append_changes(snapshot, changes, tally)
-        changes = None
-
-    buckets = _buckets(snapshot.warehouse.spark)
-    table = snapshot.read(REQUESTS, REQUEST_SCHEMA)
-    if snapshot.buckets.get(REQUESTS) != buckets:
-        table = table.repartition(buckets.count, KEY)
-    if changes is not None:
-        table = upsert(table, changes, tally)
-    elif snapshot.folders(_PENDING):
-        table = upsert(table, _fold(_pending(snapshot)))
-
-    sizes = Observation()
-    table = table.withColumn("_pruned", left_window(window_start) if window_start else F.lit(False))
-    table = observed(
-        table, sizes, rows_pruned="count_if(_pruned)", rows_stored="count_if(NOT _pruned)"
+def merge(snapshot: Snapshot, changes: DataFrame, window_start: str | None = None) -> MergeCounts:
+    """Upsert `changes`, one per key, and then prune to `window_start`; count on the same pass."""
+    store = overwrite
+    if not (snapshot.folders(REQUESTS) or snapshot.folders(_LAYERS)):
+        store, changes = _replace_all, _in_buckets(changes)
+    delivered, was_stored = "_load_count IS NOT NULL", "old__load_count IS NOT NULL"
+    leaves = left_window(window_start, f"if({delivered}, created_date, old_created_date)")
+    counts = Observation()
+    matched = observed(
+        with_old_rows(snapshot, changes, "full").withColumn("_leaves", leaves),
+        counts,
+        inserted=f"count_if({delivered} AND NOT {was_stored})",
+        page_keys="coalesce(sum(_load_count), 0)",
+        run_keys=f"count_if({delivered} AND _last_run_id IS DISTINCT FROM old__last_run_id)",
+        rows_pruned="count_if(_leaves)",
+        rows_stored=f"count_if(({delivered} OR {was_stored}) AND NOT _leaves)",
     )
-    snapshot.replace(REQUESTS, table.where("NOT _pruned").drop("_pruned"), buckets)
-    snapshot.forget(_PENDING)
-    snapshot.in_step = []
+    store(snapshot, upserted(matched.where(delivered)))
     if window_start is not None:
-        _cover_only(snapshot, window_start)
-    return TableSize(**sizes.get)
+        _keep_from(snapshot, window_start)
+    return MergeCounts(**counts.get)
+
+
+def overwrite(snapshot: Snapshot, rows: DataFrame) -> None:
+    """Make `rows` the current ones of their keys; one with a `_load_count` of 0 removes its key."""
+    if len(snapshot.folders(_LAYERS)) >= _MAX_LAYERS:
+        _fold_layers(snapshot)
+    snapshot.append(_LAYERS, rows.selectExpr(*_COLUMNS))
+    snapshot.in_step = []
 
 
 def prune(snapshot: Snapshot, window_start: str) -> TableSize:
-    """Prune without merging. One column tells whether there is any need to rewrite."""
-    table = read_requests(snapshot)
-    if snapshot.folders(_PENDING) or not table.where(left_window(window_start)).isEmpty():
-        return rewrite(snapshot, window_start=window_start)
-    _cover_only(snapshot, window_start)
-    return TableSize(rows_pruned=0, rows_stored=table.count())
+    """Drop the requests created before `window_start`, without touching a file."""
+    rows = read_requests(snapshot).withColumn("leaves", left_window(window_start))
+    size = aggregate(rows, [], rows_pruned="count_if(leaves)", rows_stored="count_if(NOT leaves)")
+    size = TableSize(**only_row(size))
+    _keep_from(snapshot, window_start)
+    if size.rows_pruned:
+        snapshot.in_step = []
+    return size
+
+
+def compact(snapshot: Snapshot) -> None:
+    """Leave the table in files that hold each current row once and nothing else."""
+    is_compact = (
+        snapshot.buckets.get(REQUESTS) == _buckets(snapshot.warehouse.spark)
+        and not snapshot.folders(_LAYERS)
+        and not snapshot.kept_from
+    )
+    if not is_compact:
+        in_step = snapshot.in_step
+        _replace_all(snapshot, _in_buckets(read_requests(snapshot)))
+        snapshot.in_step = in_step
+
+
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    return rows.repartition(_buckets(rows.sparkSession).count, KEY)
+
+
+def _replace_all(snapshot: Snapshot, in_buckets: DataFrame) -> None:
+    snapshot.replace(REQUESTS, in_buckets, _buckets(snapshot.warehouse.spark))
+    snapshot.forget(_LAYERS)
+    snapshot.in_step = []
 
 
-def _cover_only(snapshot: Snapshot, window_start: str) -> None:
-    """Move `covered_from` with a prune.
+def _keep_from(snapshot: Snapshot, window_start: str) -> None:
+    """Note the prune for every folder, and move `covered_from` with it.
 
     Were the two ever apart, a wider window would look covered, and the pruned requests would
     never be fetched again.
     """
+    for folder in (*snapshot.tables.get(REQUESTS, ()), *snapshot.tables.get(_LAYERS, ())):
+        snapshot.kept_from[folder] = max(window_start, snapshot.kept_from.get(folder, ""))
     watermark, covered_from = snapshot.state or (None, window_start)
     snapshot.state = ExtractState(watermark, max(window_start, covered_from))
 
@@ -120,36 +163,38 @@ def _buckets(spark: SparkSession) -> Buckets:
     return Buckets(KEY, min(int(partitions), int(most)))
 
 
-def _pending(snapshot: Snapshot) -> DataFrame:
-    """All pending changes, each with the place of its folder among the others as `_turn`."""
-    reader = snapshot.warehouse.spark.read.schema(REQUEST_SCHEMA)
-    parts = (
-        reader.parquet(folder.path).selectExpr("*", f"{turn} AS _turn")
-        for turn, folder in enumerate(snapshot.folders(_PENDING))
-    )
-    return reduce(DataFrame.union, parts)
-
-
-def _fold(pending: DataFrame) -> DataFrame:
-    """One change per key out of all that are pending; a key has at most one per folder."""
-    newest = {column: f"max_by({column}, _turn)" for column in VALUE_COLUMNS}
-    return aggregate(
-        pending,
-        [KEY],
-        **newest,
-        _first_loaded_at="min_by(_first_loaded_at, _turn)",
-        _last_loaded_at="max_by(_last_loaded_at, _turn)",
-        _last_run_id="max_by(_last_run_id, _turn)",
-        _load_count="cast(sum(_load_count) AS int)",
-    )
+def _marked(rows: DataFrame, kept_from: str | None, present: str = "true") -> DataFrame:
+    """Add `_counts`: whether a row is neither pruned nor the removal of its key."""
+    return rows.withColumn("_counts", F.expr(present) & ~left_window(kept_from))
 
 
-def _compact(snapshot: Snapshot) -> None:
-    """Fold the pending changes into one folder or, once they have grown large, into the table."""
-    pending, stored = (
-        sum(folder.size() for folder in snapshot.folders(name)) for name in (_PENDING, REQUESTS)
+def _bulk(snapshot: Snapshot) -> DataFrame:
+    (folder,) = snapshot.tables.get(REQUESTS, [None])
+    return _marked(snapshot.read(REQUESTS, REQUEST_SCHEMA), snapshot.kept_from.get(folder))
+
+
+def _newest_of_layers(snapshot: Snapshot) -> DataFrame | None:
+    """The last row written for each key that the layers hold, whether or not it counts."""
+    reader = snapshot.warehouse.spark.read.schema(REQUEST_SCHEMA)
+    folders = zip(snapshot.tables.get(_LAYERS, ()), snapshot.folders(_LAYERS), strict=True)
+    layers = [
+        _marked(reader.parquet(folder.path), snapshot.kept_from.get(name), "_load_count != 0")
+        for name, folder in folders
+    ]
+    if len(layers) < 2:
+        return layers[0] if layers else None
+    in_turn = (layer.selectExpr("*", f"{turn} AS _turn") for turn, layer in enumerate(layers))
+    return first_per_group(reduce(DataFrame.union, in_turn), [KEY], ["_turn DESC"]).drop("_turn")
+
+
+def _fold_layers(snapshot: Snapshot) -> None:
+    """Fold the layers into one or, once they have grown large, into the bulk."""
+    layers, bulk = (
+        sum(folder.size() for folder in snapshot.folders(name)) for name in (_LAYERS, REQUESTS)
     )
-    if pending > _MAX_PENDING_SHARE * stored:
-        rewrite(snapshot)
+    if layers > _MAX_LAYER_SHARE * bulk:
+        compact(snapshot)
     else:
-        snapshot.replace(_PENDING, _fold(_pending(snapshot)))
+        loads = F.expr("if(_counts, _load_count, 0)")
+        newest = _newest_of_layers(snapshot).withColumn("_load_count", loads)
+        snapshot.replace(_LAYERS, newest.drop("_counts"))

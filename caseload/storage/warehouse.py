@@ -12,7 +12,9 @@ One job writes to a warehouse at a time; a second that overtakes it makes its co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from os import PathLike
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators.frames import literal_rows
 from caseload.positions import ExtractState, Watermark
-from caseload.storage.files import Location
-from caseload.storage.landing import LandingZone
+from caseload.schemas import PAGE
+from caseload.storage.files import Location, to_json_text
+from caseload.storage.landing import RETENTION_DAYS, LandingZone
+from caseload.storage.page_lists import MERGED_PAGES
 from caseload.storage.run_log import RunLog
 
-_COMMITTED_PARTS = ("state", "tables", "buckets", "in_step")
+_COMMITTED_PARTS = ("state", "tables", "buckets", "in_step", "kept_from")
 
 
 class CommitConflict(RuntimeError):
@@ -43,7 +47,8 @@ class Buckets(NamedTuple):
 class Snapshot:
     """The warehouse as of one commit. Changes made to it are private until `commit`.
 
-    `in_step` names the derived tables that describe the request table as it now is.
+    `in_step` names the derived tables that describe the request table as it now is. `kept_from`
+    has, for each of that table's folders that was pruned, the start of the window that remains.
     """
 
     warehouse: Warehouse
@@ -52,6 +57,7 @@ class Snapshot:
     tables: dict[str, list[str]] = field(default_factory=dict)
     buckets: dict[str, Buckets] = field(default_factory=dict)
     in_step: list[str] = field(default_factory=list)
+    kept_from: dict[str, str] = field(default_factory=dict)
 
     def folders(self, name: str) -> list[Location]:
         """Where a table's files are; nowhere if it has never been written."""
@@ -83,7 +89,7 @@ class Snapshot:
 
     def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
         """Write `rows` as the whole new content of a table."""
-        folder = self._write(name, rows, buckets)
+        folder = self.write(name, rows, buckets)
         self.forget(name)
         self.tables[name] = [folder]
         if buckets is not None:
@@ -91,7 +97,7 @@ class Snapshot:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Write `rows` as an addition to a table."""
-        self.tables[name] = [*self.tables.get(name, []), self._write(name, rows, None)]
+        self.tables[name] = [*self.tables.get(name, []), self.write(name, rows)]
         self.buckets.pop(name, None)
 
     def link(self, name: str, parquet: Location) -> None:
@@ -101,14 +107,16 @@ class Snapshot:
 
     def forget(self, name: str) -> None:
         """Leave a table out of the next commit. Its files stay for readers of earlier ones."""
-        self.tables.pop(name, None)
+        for folder in self.tables.pop(name, ()):
+            self.kept_from.pop(folder, None)
         self.buckets.pop(name, None)
 
     def commit(self) -> None:
         """Publish all tables and the state at once."""
         commits = self.warehouse.root / "commits"
         draft = commits / f"_{uuid4().hex}.json"
-        draft.write_json({part: getattr(self, part) for part in _COMMITTED_PARTS})
+        content = {part: getattr(self, part) for part in _COMMITTED_PARTS}
+        draft.write_bytes([to_json_text(content, indent=2).encode()])
         try:
             draft.move_to(commits / f"{self.version + 1:010d}.json")
         except FileExistsError as taken:
@@ -117,11 +125,18 @@ class Snapshot:
             ) from taken
         self.version += 1
 
-    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None) -> str:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        buckets: Buckets | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> str:
+        """Write a new folder for a table and name it, without making it part of the table yet."""
         folder = f"tables/{name}/{self.version + 1:010d}-{uuid4().hex}"
         writer = rows.write.format("parquet").option("path", (self.warehouse.root / folder).path)
         if buckets is None:
-            writer.save()
+            writer.partitionBy(*partition_by).save()
         else:
             # With a path of its own the table is external: dropping the entry leaves the files.
             entry = _catalog_name()
@@ -148,24 +163,37 @@ class Warehouse:
         commits = (self.root / "commits").children()
         return self._open(commits[-1]) if commits else Snapshot(self)
 
+    def expire_landing(self, now: datetime, keep_days: int = RETENTION_DAYS) -> list[Location]:
+        """Let old landed runs expire, except for those that still wait to be merged."""
+        return self.landing.expire(now, keep_days, needed=self._unmerged)
+
     def reclaimable(self, keep_commits: int = 2) -> list[Location]:
         """Folders that are safe to delete, a step that this library leaves to the operator.
 
         They are the expired parts of the landing zone, and the table folders that none of the
-        last `keep_commits` commits names. What a running job has written so far is not listed.
+        last `keep_commits` commits names. What a running job has written so far is not listed,
+        nor is a landed run with a page that has not been merged.
         """
         if keep_commits < 1:
             raise ValueError("the latest commit must be kept")
         kept = [self._open(each) for each in (self.root / "commits").children()[-keep_commits:]]
         latest = kept[-1].version if kept else 0
         in_use = {f.path for each in kept for name in each.tables for f in each.folders(name)}
+        partly_in_use = {path.rpartition("/")[0] for path in in_use}
         superseded = [
-            folder
+            part
             for table in (self.root / "tables").children()
             for folder in table.children()
-            if folder.path not in in_use and int(folder.name.partition("-")[0]) <= latest
+            if int(folder.name.partition("-")[0]) <= latest
+            for part in (folder.children() if folder.path in partly_in_use else [folder])
+            if part.path not in in_use
         ]
-        return superseded + self.landing.expired_folders()
+        return superseded + self.landing.expired_folders(needed=self._unmerged)
+
+    def _unmerged(self, pages: DataFrame) -> DataFrame:
+        """A logged run has merged its pages, or else left them to be fetched again."""
+        waiting = pages.join(MERGED_PAGES.read(self.snapshot()), list(PAGE), "left_anti")
+        return waiting.join(self.runs.read().select("run_id"), "run_id", "left_anti")
 
     def _open(self, commit: Location) -> Snapshot:
         saved = commit.read_json()
@@ -175,4 +203,5 @@ class Warehouse:
             state = ExtractState(Watermark(*watermark) if watermark else None, covered_from)
         buckets = {name: Buckets(*spec) for name, spec in saved["buckets"].items()}
         version = int(commit.name.removesuffix(".json"))
-        return Snapshot(self, version, state, saved["tables"], buckets, saved["in_step"])
+        notes = saved["in_step"], saved.get("kept_from", {})
+        return Snapshot(self, version, state, saved["tables"], buckets, *notes)

@@ -1,57 +1,79 @@
 """Tables that are updated in the same commit as the requests that they describe."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseload.models import increments
 from caseload.models.marts import BACKLOG, MARTS, VOLUME
 from caseload.models.staging import with_times
-from caseload.operators.frames import aggregate
+from caseload.operators.frames import aggregate, only_row
 from caseload.operators.merge import latest_in_page
 from caseload.quality.lateness import is_late_update
 from caseload.schemas import KEY, PAGE, STAMP
+from caseload.storage.daily_table import DailyTable
+from caseload.storage.page_lists import RUN_DAY
 from caseload.storage.warehouse import Snapshot
 from caseload.streaming.merge import Merge
 
-_BACKLOG_BASIS = "backlog_basis"
+_BY_SECOND = DailyTable("backlog_seconds", increments.BACKLOG_BASIS_SCHEMA, increments.BASIS_DAY)
+_BY_DAY = "backlog_days"
 
-PAGE_METRICS = "page_metrics"
-PAGE_METRICS_SCHEMA = (
+PAGE_METRICS = DailyTable(
+    "page_metrics",
     "run_id string, page_no int, n_keys bigint, n_updates bigint, n_late_updates bigint, "
-    "n_backward bigint"
+    "n_backward bigint",
+    RUN_DAY,
 )
 
 
-def _follow_counts(
-    snapshot: Snapshot, merge: Merge, name: str, schema: str, grouping: increments.Grouping
-) -> DataFrame:
-    """Apply a merge to stored counts, or count anew if another job has changed the requests."""
-    if name in merge.in_step:
-        counts = snapshot.read(name, schema)
-    else:
-        counts = increments.count_groups(merge.table, grouping)
-    recounted = increments.recount(counts, merge.old_rows, merge.new_rows, grouping)
-    snapshot.replace(name, increments.counts_after(recounted))
-    return snapshot.read(name, schema)
-
-
 def follow_daily_volume(snapshot: Snapshot, merge: Merge) -> list[str]:
-    """Keep the volume mart equal to a full rebuild."""
-    _follow_counts(snapshot, merge, VOLUME, MARTS[VOLUME].schema, increments.volume_groups)
+    """Keep the volume mart equal to a full rebuild; count anew if another job has interfered."""
+    if VOLUME in merge.in_step:
+        counts = snapshot.read(VOLUME, MARTS[VOLUME].schema)
+    else:
+        counts = increments.count_groups(merge.table, increments.volume_groups)
+    snapshot.replace(VOLUME, _counts_after(counts, merge, increments.volume_groups))
     return [VOLUME]
 
 
 def follow_backlog(snapshot: Snapshot, merge: Merge) -> list[str]:
-    """Keep the backlog mart equal to a full rebuild, ageing even requests that never arrive."""
-    basis = _follow_counts(
-        snapshot, merge, _BACKLOG_BASIS, increments.BACKLOG_BASIS_SCHEMA, increments.backlog_groups
-    )
-    snapshot.replace(BACKLOG, increments.backlog_from(basis))
-    return [_BACKLOG_BASIS, BACKLOG]
+    """Keep the backlog mart equal to a full rebuild, ageing even requests that never arrive.
+
+    Requests are counted by creation second, and those counts summed by day. A batch rewrites the
+    days that it touches, and ageing needs the seconds of only the days that a bucket ends in.
+    """
+    grouping, day = increments.backlog_groups, F.expr(increments.BASIS_DAY)
+    if _BY_DAY in merge.in_step:
+        touched = _BY_SECOND.days_of(grouping(merge.old_rows).union(grouping(merge.new_rows)))
+        counts = _BY_SECOND.read(snapshot, touched)
+        _BY_SECOND.replace(snapshot, touched, _counts_after(counts, merge, grouping))
+        by_day = snapshot.read(_BY_DAY, increments.BACKLOG_DAYS_SCHEMA)
+        by_day = by_day.where(~day.isin([int(each) for each in touched]))
+        by_day = by_day.union(increments.backlog_days(_BY_SECOND.read(snapshot, touched)))
+    else:
+        snapshot.forget(_BY_SECOND.name)
+        counts = increments.count_groups(merge.table, grouping)
+        _BY_SECOND.append(snapshot, _counts_after(counts, merge, grouping))
+        by_day = increments.backlog_days(_BY_SECOND.read(snapshot))
+    snapshot.replace(_BY_DAY, by_day)
+
+    by_day = snapshot.read(_BY_DAY, increments.BACKLOG_DAYS_SCHEMA)
+    clock = only_row(by_day.selectExpr("coalesce(max(last_second), 0) AS clock"))["clock"]
+    split = increments.split_days(clock)
+    whole_days = by_day.where(~day.isin(split)).drop("last_second")
+    basis = whole_days.union(_BY_SECOND.read(snapshot, [str(each) for each in split]))
+    snapshot.replace(BACKLOG, increments.backlog_from(basis, clock))
+    return [_BY_DAY, BACKLOG]
+
+
+def _counts_after(counts: DataFrame, merge: Merge, grouping: increments.Grouping) -> DataFrame:
+    recounted = increments.recount(counts, merge.old_rows, merge.new_rows, grouping)
+    return increments.counts_after(recounted)
 
 
 def follow_late_updates(snapshot: Snapshot, merge: Merge) -> list[str]:
     """Log each page's updates: of known requests, of old ones, and back to an older stamp."""
-    snapshot.append(PAGE_METRICS, page_metrics(merge.pages, merge.old_rows))
+    PAGE_METRICS.append(snapshot, page_metrics(merge.pages, merge.old_rows))
     return []
 
 

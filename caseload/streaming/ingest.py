@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caseload.operators.frames import aggregate, only_row
-from caseload.positions import run_id_prefix
 from caseload.schemas import ANSWER_SCHEMA, PAGE
 from caseload.sources import answers
+from caseload.storage.daily_table import DailyTable
 from caseload.storage.files import Location
+from caseload.storage.page_lists import RUN_DAY
 from caseload.storage.scratch import materialize
 from caseload.storage.warehouse import Snapshot, Warehouse
 from caseload.streaming.runner import start_stream
 
-_PAGES_ASKED = "pages_asked"
+_PAGES_ASKED = DailyTable("pages_asked", answers.PAGE_SUMMARY_SCHEMA, RUN_DAY)
 
 
 def land_answers(snapshot: Snapshot, batch: DataFrame, work: Location) -> None:
@@ -21,35 +21,21 @@ def land_answers(snapshot: Snapshot, batch: DataFrame, work: Location) -> None:
     A small summary of every page is kept across batches. It tells that a page was answered
     before, or that its run has stopped, and so a batch that comes again lands nothing more.
     """
-    runs = batch.select("run_id").distinct()
+    runs, days = batch.select("run_id").distinct(), _PAGES_ASKED.days_of(batch)
 
     def pages_asked() -> DataFrame:
-        stored = snapshot.read(_PAGES_ASKED, answers.PAGE_SUMMARY_SCHEMA)
-        return stored.join(runs, "run_id", "left_semi")
+        return _PAGES_ASKED.read(snapshot, days).join(runs, "run_id", "left_semi")
 
     known = pages_asked()
-    snapshot.append(_PAGES_ASKED, answers.summarize_pages(batch))
+    _PAGES_ASKED.append(snapshot, answers.summarize_pages(batch))
     summaries = materialize(answers.combine_summaries(pages_asked()), work)
 
     answered_before = known.where("answer IS NOT NULL")
     judged = answers.judge_pages(summaries).join(answered_before, list(PAGE), "left_anti")
-    if name := _bundle_name(batch):
+    if name := answers.bundle_name(judged):
         snapshot.warehouse.landing.land_bundle(answers.accepted_rows(batch, judged), name)
 
 
-def _bundle_name(batch: DataFrame) -> str | None:
-    """A name that follows from the batch alone, so that a retry finds its own bundle."""
-    found = only_row(
-        aggregate(
-            batch,
-            [],
-            latest="max(requested_at)",
-            digest="hex(bit_xor(xxhash64(run_id, page_no, attempt)))",
-        )
-    )
-    return found["latest"] and f"{run_id_prefix(found['latest'])}Z-answers-{found['digest']}"
-
-
 def start_ingesting(
     warehouse: Warehouse, inbox: Location, every: str | None = None
 ) -> StreamingQuery:

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.operators.frames import run_together
-from caseload.operators.merge import collapse_pages
-from caseload.schemas import KEY, PAGE
+from caseload.operators.merge import collapse_pages, upserted
+from caseload.schemas import KEY, LOAD_COLUMNS, STAMP, VALUE_COLUMNS
 from caseload.storage import request_table, scratch
 from caseload.storage.files import Location
+from caseload.storage.page_lists import MERGED_PAGES, take_unseen
 from caseload.storage.warehouse import Snapshot, Warehouse
 from caseload.streaming.runner import start_stream
 
-_MERGED_PAGES = "merged_pages"
-_MERGED_PAGES_SCHEMA = "run_id string, page_no int"
+# What followers get to see of a replaced row. The long texts are never read.
+_FOLLOWED = (STAMP, "created_date", "agency", "complaint_type", "status", "borough", *LOAD_COLUMNS)
 
 
 class Merge(NamedTuple):
@@ -37,14 +38,21 @@ class Merge(NamedTuple):
 Follower = Callable[[Snapshot, Merge], Sequence[str]]
 
 
-def plan_merge(snapshot: Snapshot, pages: DataFrame) -> Merge:
-    """What merging `pages` into the snapshot's request table replaces, and with what."""
+def plan_merge(snapshot: Snapshot, pages: DataFrame, work: Location | None = None) -> Merge:
+    """What merging `pages` into the request table replaces, and with what, from one scan of it."""
+    unfollowed = [column for column in VALUE_COLUMNS if column not in _FOLLOWED]
+    matched = request_table.with_old_rows(snapshot, collapse_pages(pages))
+    matched = scratch.materialize(matched.drop(*(f"old_{column}" for column in unfollowed)), work)
     return Merge(
         table=request_table.read_requests(snapshot),
         in_step=tuple(snapshot.in_step),
         pages=pages,
-        old_rows=request_table.read_requests(snapshot, only_keys=pages.select(KEY).distinct()),
-        new_rows=collapse_pages(pages),
+        old_rows=matched.where("old__load_count IS NOT NULL").selectExpr(
+            KEY,
+            *(f"old_{column} AS {column}" for column in _FOLLOWED),
+            *(f"string(NULL) AS {column}" for column in unfollowed),
+        ),
+        new_rows=upserted(matched),
     )
 
 
@@ -53,24 +61,15 @@ def merge_batch(
 ) -> None:
     """Merge those pages of a batch that have not been merged, and let the followers apply them.
 
-    The list of merged pages is the stream's position, and is committed with the rows. A page
-    therefore counts once, whether a crash repeats its batch, it is landed again, or Spark's
-    checkpoint is lost. Runs in the run log are left to the batch jobs that landed them.
+    Runs in the run log are left to the batch jobs that landed them.
     """
-    merged = snapshot.read(_MERGED_PAGES, _MERGED_PAGES_SCHEMA)
-    unseen = (
-        batch.where(f"{KEY} IS NOT NULL")
-        .join(merged, list(PAGE), "left_anti")
-        .join(snapshot.warehouse.runs.read().select("run_id"), "run_id", "left_anti")
-    )
-    pages, n_rows = scratch.materialize_counted(unseen, work)
-    if not n_rows:
+    pages = take_unseen(snapshot, MERGED_PAGES, batch, work, snapshot.warehouse.runs.read())
+    if pages is None:
         return
-    merge = plan_merge(snapshot, pages)
-    _, _, *followed = run_together(
+    merge = plan_merge(snapshot, pages.where(f"{KEY} IS NOT NULL"), work)
+    _, *followed = run_together(
         snapshot.warehouse.spark,
-        lambda: request_table.append_changes(snapshot, merge.new_rows),
-        lambda: snapshot.replace(_MERGED_PAGES, merged.union(pages.select(*PAGE)).distinct()),
+        lambda: request_table.overwrite(snapshot, merge.new_rows),
         *(partial(follower, snapshot, merge) for follower in followers),
     )
     snapshot.in_step = [name for names in followed for name in names]

@@ -81,7 +81,7 @@ def stream_open_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_late_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per arriving page: updates of known and of old requests, and versions that go back."""
     snapshot = _merged(spark, sf_dir, followers.follow_late_updates).snapshot()
-    return snapshot.read(followers.PAGE_METRICS, followers.PAGE_METRICS_SCHEMA)
+    return followers.PAGE_METRICS.read(snapshot)
 
 
 def stream_version_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def daily_volume_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
         return recounted
 
     recounted, _ = run_together(
-        spark, update_mart, lambda: request_table.append_changes(snapshot, merge.new_rows)
+        spark, update_mart, lambda: request_table.overwrite(snapshot, merge.new_rows)
     )
     snapshot.in_step = [VOLUME]
     snapshot.commit()

@@ -1,17 +1,17 @@
 """A running profile of the source's update batches, from pages that arrive in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.functions.times import hours_between, readable_stamp
 from caseload.operators.frames import aggregate
-from caseload.operators.ordering import first_per_group
 from caseload.schemas import STAMP
 from caseload.storage.files import Location
+from caseload.storage.page_lists import page_list, take_unseen
 from caseload.storage.warehouse import Snapshot, Warehouse
 from caseload.streaming.runner import start_stream
 
+_PROFILED_PAGES = page_list("profiled_pages")
 _PROFILE = "update_batches"
 _PROFILE_SCHEMA = (
     "updated_at string, n_rows bigint, first_loaded_at timestamp_ntz, "
@@ -20,29 +20,28 @@ _PROFILE_SCHEMA = (
 
 
 def read_profile(snapshot: Snapshot) -> DataFrame:
-    """The `batch_profile` of all pages seen so far."""
+    """Per stamp seen so far: its rows, their first and last load, and how soon they were picked up."""
     return snapshot.read(_PROFILE, _PROFILE_SCHEMA)
 
 
-def batch_profile(pages: DataFrame) -> DataFrame:
-    """Per stamp: its rows, their first and last load, and how soon they were picked up."""
-    pickup = hours_between(readable_stamp("updated_at"), "first_loaded_at")
-    return aggregate(
-        pages.select(F.col(STAMP).alias("updated_at"), "loaded_at"),
+def profile_batch(snapshot: Snapshot, batch: DataFrame, work: Location) -> None:
+    """Add to the profile those pages of a batch that it does not count yet."""
+    pages = take_unseen(snapshot, _PROFILED_PAGES, batch, work)
+    if pages is None:
+        return
+    so_far = read_profile(snapshot).drop("pickup_hours")
+    totals = aggregate(
+        so_far.union(pages.selectExpr(STAMP, "1L", "loaded_at", "loaded_at")),
         ["updated_at"],
-        n_rows="count(*)",
-        first_loaded_at="min(loaded_at)",
-        last_loaded_at="max(loaded_at)",
-    ).selectExpr("*", f"{pickup} AS pickup_hours")
-
-
-def _store_updates(snapshot: Snapshot, updated: DataFrame, _work: Location) -> None:
-    """Spark's state holds the running totals; a stamp's newest is simply its largest."""
-    both = read_profile(snapshot).union(updated)
-    snapshot.replace(_PROFILE, first_per_group(both, ["updated_at"], ["n_rows DESC"]))
+        n_rows="sum(n_rows)",
+        first_loaded_at="min(first_loaded_at)",
+        last_loaded_at="max(last_loaded_at)",
+    )
+    pickup = hours_between(readable_stamp("updated_at"), "first_loaded_at")
+    snapshot.replace(_PROFILE, totals.selectExpr("*", f"{pickup} AS pickup_hours"))
 
 
 def start_profiling(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Profile the pages that arrive in the warehouse's landing zone; every delivery counts."""
-    totals = batch_profile(warehouse.landing.stream())
-    return start_stream(warehouse, "update_batches", totals, _store_updates, every, "update")
+    """Profile the pages that arrive in the warehouse's landing zone, each exactly once."""
+    arriving = warehouse.landing.stream()
+    return start_stream(warehouse, "update_profile", arriving, profile_batch, every)

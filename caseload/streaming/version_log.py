@@ -6,30 +6,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseload.operators.ordering import first_per_group
 from caseload.schemas import KEY, PAGE, PAGE_SCHEMA, STAMP
+from caseload.storage.daily_table import DailyTable
 from caseload.storage.files import Location
 from caseload.storage.warehouse import Snapshot, Warehouse
 from caseload.streaming.runner import start_stream
 
-_VERSIONS = "request_versions"
+_STAMP_DAY = rf"regexp_substr({STAMP}, r'^\d{{4}}-\d\d-\d\d')"
+_VERSIONS = DailyTable("request_versions", PAGE_SCHEMA, _STAMP_DAY)
 
 
 def read_versions(snapshot: Snapshot) -> DataFrame:
     """Every version logged so far, as its first page delivered it."""
-    return snapshot.read(_VERSIONS, PAGE_SCHEMA)
+    return _VERSIONS.read(snapshot)
 
 
 def log_versions(snapshot: Snapshot, batch: DataFrame, _work: Location) -> None:
     """Append the versions that the log lacks. A version is a key and a stamp, even a null one.
 
     A replay can come at any time, so `dropDuplicates` would have to keep every version in its
-    state for ever, and would not pick the first page. The log's own two columns serve instead.
+    state for ever, and would not pick the first page. The log's own two columns serve instead,
+    and are read only for the days of the batch's stamps.
     """
     delivered = first_per_group(batch.where(f"{KEY} IS NOT NULL"), [KEY, STAMP], [*PAGE, "row_no"])
     same_version = F.expr(f"new.{KEY} = old.{KEY} AND new.{STAMP} <=> old.{STAMP}")
-    unseen = delivered.alias("new").join(
-        read_versions(snapshot).alias("old"), same_version, "left_anti"
-    )
-    snapshot.append(_VERSIONS, unseen.drop("row_no"))
+    logged = _VERSIONS.read(snapshot, _VERSIONS.days_of(batch))
+    unseen = delivered.alias("new").join(logged.alias("old"), same_version, "left_anti")
+    _VERSIONS.append(snapshot, unseen.drop("row_no"))
 
 
 def start_version_log(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -30,8 +30,14 @@ def test_any_value_becomes_its_text_as_written(spark):
         "true",
         '{"a": [1.50, "}\\""], "b" : {}}',
         "[ 1 ]",
+        "9" * 5_000,
+        '{"a": [' * 100 + "1.50" + "]}" * 100,
     )
-    expected = {f'[{{"latitude": 1.5, "descriptor" : {value}}}]': [value] for value in values}
+    expected = {
+        f'[{{"latitude": 1.5, "descriptor"{gap}:{gap}{value}}}]': [value]
+        for value in values
+        for gap in ("", " ", " " * 500)
+    }
     assert descriptors(spark, expected) == expected
 
 
@@ -60,11 +66,12 @@ def test_a_body_that_is_not_an_array_of_objects_gives_no_rows(spark):
         *(None, "", "null", "{}", "[{}, 1]", "[{}, null]", "[[{}]]", "[{}", "[{},]", "[{}] x"),
         *("[{}][{}]", "[{'descriptor': 1}]", '[{"descriptor": NaN}]', '[{"descriptor": 01}]'),
         '[{"descriptor": {"a": tru}}]',
+        *("[{}],null] error", "[{}]]", '[{}, ""]', "[" * 100_000),
     )
     assert descriptors(spark, bodies) == {body: [] for body in bodies}
 
 
-def test_runs_load_up_to_their_stop_and_keyless_rows_are_set_aside(spark, warehouse):
+def test_runs_load_once_up_to_their_stop_and_keyless_rows_are_set_aside(spark, warehouse):
     answers = [
         answer("fine", 1, 1, [request("from a stale replica")], out_of_date="True"),
         answer("fine", 1, 2, [request(1), request(1), request(None)]),
@@ -74,7 +81,8 @@ def test_runs_load_up_to_their_stop_and_keyless_rows_are_set_aside(spark, wareho
         answer("cut off", 1, 1, '[{"unique_key": "3"'),
         answer("cut off", 1, 2, [request("second fresh answer")]),
     ]
-    load_answers(warehouse, literal_rows(spark, answers, ANSWER_SCHEMA))
+    for captured in (answers[:3], answers, answers):
+        load_answers(warehouse, literal_rows(spark, captured, ANSWER_SCHEMA))
 
     snapshot = warehouse.snapshot()
     assert dict(read_requests(snapshot).select("unique_key", "_load_count").collect()) == {

@@ -49,7 +49,7 @@ def test_a_refresh_of_a_restored_warehouse_publishes_everything(typical_tables,
     assert exported["resolution_by_agency"][-1]["median_hours"] is None
     assert exported.pop("meta").keys() >= {"data_as_of", "generated_at_utc"}
 
-    assert caseload("export", out=out / "dashboard", **at) == OK
+    assert caseload("export", out=out / "dashboard", quality=out / "absent.json", **at) == OK
     assert {name: read(out / f"dashboard/{name}.json") for name in exported} == exported
     assert read(out / "dashboard/quality.json") is None
 
@@ -130,11 +130,14 @@ def test_the_upkeep_commands_report_what_they_did(typical_tables, tmp_path, caps
         planned["rows_to_insert"],
         NOW.isoformat(),
     )
-    assert len({json.loads(line)["test"] for line in output("build")}) == 3 + 5
+    tests = [json.loads(line)["test"] for line in output("build")]
+    assert (len(tests), len(set(tests))) == (26, 3 + 5)
+    assert set(json.loads(*output("repair", **feed)).values()) == {0}
 
     pruned = json.loads(*output("prune", window_days=7, now=NOW))
     assert 0 < pruned["rows_pruned"] == done["rows_inserted"] - pruned["rows_stored"]
-    (superseded,) = output("reclaimable", keep_commits=1)
+    (superseded,) = output("compact", keep_commits=1, now=NOW)
+    assert output("reclaimable", keep_commits=1) == [superseded]
     assert "/tables/requests/" in superseded
 
 

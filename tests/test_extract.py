@@ -8,7 +8,7 @@ import pytest
 
 from caseload.operators.frames import literal_rows
 from caseload.plans import maintenance
-from caseload.plans.extract import Extract, run_extract
+from caseload.plans.extract import Extract, preview_extract, run_extract
 from caseload.positions import ExtractState, Watermark, make_run_id, resume_point
 from caseload.schemas import SOURCE_SCHEMA
 from caseload.sources.feed import Changes, SourceError, TableSource
@@ -33,7 +33,7 @@ class ListedSource(TableSource):
     def read(self):
         return self._rows
 
-    def changes(self, window_start, after):
+    def changes(self, window_start, after, about_rows=None):
         return Changes(super().changes(window_start, after).rows, self._status)
 
 
@@ -153,6 +153,48 @@ def test_a_feed_that_breaks_off_keeps_what_it_delivered(spark, warehouse):
     assert warehouse.snapshot().state.watermark.key == "2"
 
 
+@pytest.mark.parametrize("window_days", [7, 60])
+def test_a_failed_run_prunes_nothing_and_keeps_the_state(spark, warehouse, window_days):
+    run_extract(warehouse, ListedSource(spark, [request("old")]), now=NOW)
+    state, much_later = warehouse.snapshot().state, NOW + timedelta(days=10)
+    with pytest.raises(SourceError):
+        dead = ListedSource(spark, [], "failed")
+        run_extract(warehouse, dead, window_days=window_days, now=much_later)
+    assert (list(table(warehouse)), warehouse.snapshot().state) == (["old"], state)
+    assert warehouse.landing.read().count() == 1
+
+
+def test_a_wider_window_on_a_stale_source_keeps_the_watermark(spark, warehouse):
+    run_extract(warehouse, ListedSource(spark, [request(1)]), now=NOW)
+    state = warehouse.snapshot().state
+    run_extract(warehouse, ListedSource(spark, [], "stale_source"), window_days=60, now=LATER)
+    assert warehouse.snapshot().state == state
+
+
+@pytest.mark.parametrize("status", ["success", "stale_source", "failed"])
+def test_a_dry_run_tells_a_quiet_day_from_a_source_in_trouble(spark, warehouse, status):
+    planned = preview_extract(warehouse.snapshot(), ListedSource(spark, [], status), now=NOW).first()
+    assert (planned.status, planned.rows_to_insert) == (status, 0)
+
+
+def test_a_daily_load_writes_only_its_changes_and_a_prune_nothing(spark, warehouse, tmp_path):
+    def files() -> set:
+        return set((tmp_path / "warehouse/tables").rglob("*.parquet"))
+
+    rows = [request(day, created_date=f"2025-11-{day:02d}T08:00") for day in range(1, 30)]
+    run_extract(warehouse, ListedSource(spark, rows), now=NOW)
+    backfilled = files()
+    moved = request(1, created_date="2025-11-20T08:00", _sys_updated_at=stamp(30))
+    second = run_extract(warehouse, ListedSource(spark, [moved]), window_days=27, now=LATER)
+    (added,) = files() - backfilled
+
+    assert (second.run.rows_updated, second.run.rows_pruned, second.rows_stored) == (1, 1, 28)
+    assert spark.read.parquet(str(added)).count() == 1
+    assert maintenance.prune(warehouse, window_days=26, now=LATER) == (1, 27)
+    assert files() == backfilled | {added}
+    assert table(warehouse)["1"]["_load_count"] == 2
+
+
 def test_only_a_covered_window_resumes_from_the_watermark():
     watermark = Watermark(stamp(19), "5")
     assert resume_point(ExtractState(watermark, WINDOW_START), WINDOW_START) == watermark

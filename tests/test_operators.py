@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from caseload.operators.components import connected_components
 from caseload.operators.counters import page_counters
-from caseload.operators.frames import aggregate, literal_rows, spread
-from caseload.operators.merge import collapse_pages, upsert
+from caseload.operators.frames import aggregate, literal_rows
 from caseload.operators.ordering import NumberedRows
 from caseload.operators.proximity import cluster_points
 from caseload.operators.quantiles import interpolated_quantiles, nearest_rank, order_statistics
 from caseload.operators.skew import with_group_measures
 from caseload.operators.spells import spells
+from caseload.plans.maintenance import replay
 from caseload.schemas import SOURCE_COLUMNS
 from caseload.sources.saved_tables import SavedTables
+from caseload.storage.request_table import read_requests
 from tests.compare import assert_same_records, groups_of, records
 
 
@@ -37,16 +38,6 @@ def test_rows_are_numbered_across_many_ranges_despite_a_hot_stamp(spark, setting
         assert sorted(numbered.between(first, last).collect()) == expected[first - 1 : last]
 
 
-def test_only_a_table_of_one_small_file_is_spread(spark, tmp_path):
-    noise = spark.range(200_000, numPartitions=2).selectExpr("xxhash64(id)")
-    noise.coalesce(1).write.parquet(str(tmp_path / "one file"))
-    noise.write.parquet(str(tmp_path / "two files"))
-    one, two = (spark.read.parquet(str(tmp_path / name)) for name in ("one file", "two files"))
-
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(two) is two
-
-
 def test_a_hot_group_gets_its_measures_without_being_gathered(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
@@ -122,7 +113,10 @@ def test_one_merge_equals_merging_page_after_page(spark, awkward_tables):
                 "_load_count": before["_load_count"] + 1,
             }
 
-    merged = upsert(tables.requests(), collapse_pages(tables.landed_pages()))
+    warehouse = tables.restore()
+    replay(warehouse, tables.landed_pages())
+    assert replay(warehouse, tables.landed_pages()) is None
+    merged = read_requests(warehouse.snapshot())
     assert_same_records(records(merged), list(table.values()))
     assert_same_records(records(page_counters(tables.landed_pages(), tables.requests())), counters)
 

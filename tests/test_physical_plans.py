@@ -7,12 +7,14 @@ import pytest
 from caseload.analytics import queries as analytics
 from caseload.dashboard import queries as dashboard
 from caseload.models.queries import saved_models
-from caseload.operators.merge import collapse_pages, upsert
+from caseload.operators.merge import collapse_feed_run, collapse_pages
 from caseload.quality import queries as quality
 from caseload.quality.reconcile import compare_keys
 from caseload.sources import queries as sources
 from caseload.sources.saved_tables import SavedTables
-from caseload.storage import request_table
+from caseload.storage import request_table, scratch
+from caseload.storage.page_lists import MERGED_PAGES, take_unseen
+from caseload.streaming.merge import plan_merge
 
 
 @pytest.fixture
@@ -55,14 +57,38 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, typical_tables, plan_of
 def test_the_stored_table_is_not_shuffled_to_merge_or_compare(spark, typical_tables, plan_of):
     tables = SavedTables(spark, typical_tables)
     snapshot = tables.restore().snapshot()
-    request_table.rewrite(snapshot)
+    request_table.compact(snapshot)
     stored, changes = request_table.read_requests(snapshot), collapse_pages(tables.landed_pages())
 
     assert len(stored.inputFiles()) == snapshot.buckets[request_table.REQUESTS].count
-    assert plan_of(upsert(stored, changes)).count("Exchange") == plan_of(changes).count("Exchange")
+    matched = request_table.with_old_rows(snapshot, changes, "full")
+    assert plan_of(matched).count("Exchange") == plan_of(changes).count("Exchange")
     assert plan_of(compare_keys(stored, tables.source().read())).count("Exchange") == 1
 
 
+def test_the_changes_of_a_feed_run_are_shuffled_once(spark, typical_tables, plan_of):
+    pages = SavedTables(spark, typical_tables).landed_pages().selectExpr("*", "hash(*) AS row_no")
+    assert plan_of(collapse_feed_run(pages)).count("Exchange") == 1
+
+
+def test_a_batch_is_not_gathered_by_run_and_its_followers_do_not_scan_the_table(
+    spark, typical_tables, plan_of
+):
+    tables = SavedTables(spark, typical_tables)
+    snapshot, work = tables.restore().snapshot(), scratch.new_folder(spark, "test")
+    take_unseen(snapshot, MERGED_PAGES, tables.landed_pages().where("page_no = 1"), work)
+    pages = take_unseen(snapshot, MERGED_PAGES, tables.landed_pages(), work, tables.runs())
+    assert all("_salt" in keys for keys in re.findall("Exchange (.*)", plan_of(pages)))
+
+    merge = plan_merge(snapshot, pages, work)
+    assert "raw_requests" not in plan_of(merge.old_rows.unionByName(merge.new_rows))
+
+
+@pytest.mark.parametrize("query", [quality.check_volume, dashboard.dashboard_tiles])
+def test_requests_are_staged_once(spark, typical_tables, plan_of, query):
+    assert "raw_requests" not in plan_of(query(spark, typical_tables))
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(spark, typical_tables, plan_of):
     before_shuffle = plan_of(sources.dedupe_latest(spark, typical_tables)).partition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)

@@ -56,8 +56,22 @@ class ListedEndpoint:
         return Answer(200, page, source_version=f"{len(self.rows)} rows")
 
 
-def source_of(spark, endpoint) -> RemoteSource:
-    patience = Patience(retries=1, first_retry_seconds=0, stale_wait_seconds=0)
+@dataclass
+class RestlessEndpoint(ListedEndpoint):
+    """Its first request changes again, `changes` times, whenever the feed's end has been looked up."""
+
+    changes: int = 5
+
+    def __call__(self, query: FeedQuery) -> Answer:
+        answer = super().__call__(query)
+        if query.newest_first and self.changes:
+            self.changes -= 1
+            self.rows[0]["_sys_updated_at"] = stamp(29 - self.changes)
+        return answer
+
+
+def source_of(spark, endpoint, **limits) -> RemoteSource:
+    patience = Patience(retries=1, first_retry_seconds=0, stale_wait_seconds=0, **limits)
     return RemoteSource(spark, endpoint, rows_per_request=2, patience=patience)
 
 
@@ -104,6 +118,33 @@ def test_a_window_holds_each_request_once_and_notes_the_version(spark):
     assert source.versions_seen == {"2 rows"}
 
 
+def test_a_source_that_keeps_changing_is_read_to_its_end_or_not_called_complete(spark):
+    def restless(**limits) -> RemoteSource:
+        return source_of(spark, RestlessEndpoint([request(key) for key in "123"]), **limits)
+
+    assert sorted(row.unique_key for row in restless().window(WINDOW_START).collect()) == list("123")
+    with pytest.raises(SourceError):
+        restless(catch_ups=1).window(WINDOW_START)
+
+
+def test_pages_fetched_before_a_crash_are_committed(spark, warehouse):
+    listed = ListedEndpoint([request(key) for key in range(10, 60)])
+
+    def crashing(query: FeedQuery) -> Answer:
+        if query.newest_first and query.after and query.after.key > "30":
+            raise OSError("the network is gone")
+        return listed(query)
+
+    options = {"page_size": 20, "pages_per_commit": 1, "now": NOW}
+    with pytest.raises(OSError, match="gone"):
+        run_extract(warehouse, source_of(spark, crashing), **options)
+    assert warehouse.snapshot().state.watermark.key == "31"
+
+    resumed = run_extract(warehouse, source_of(spark, listed), **options | {"page_size": 40})
+    assert (resumed.run.status, resumed.run.rows_inserted, resumed.rows_stored) == ("success", 28, 50)
+    assert warehouse.landing.read().count() == 50
+
+
 def test_a_stale_replica_is_not_taken_for_a_quiet_day(spark):
     source = source_of(spark, lambda query: STALE)
     assert source.changes(WINDOW_START, None).status == "stale_source"

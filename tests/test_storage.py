@@ -1,18 +1,23 @@
 """Commits, the request table, the landing zone, the run log and scratch space."""
 
 import shutil
+import tempfile
+from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from caseload.operators.frames import literal_rows
+from caseload.plans import maintenance
 from caseload.positions import ExtractState, Watermark
 from caseload.schemas import PAGE_SCHEMA, REQUEST_SCHEMA, RUN_SCHEMA
-from caseload.storage import request_table, scratch
+from caseload.storage import daily_table, request_table, scratch
 from caseload.storage.files import Location
 from caseload.storage.landing import LandingZone
 from caseload.storage.run_log import RunLog
 from caseload.storage.warehouse import CommitConflict, Warehouse
+from tests.compare import assert_same_records, records
 from tests.made_up import NOW, landed, run, stored, write_parquet
 
 
@@ -30,7 +35,7 @@ def keys(frame) -> list[str]:
 
 def test_readers_see_rows_and_state_only_together(spark, warehouse):
     writing = warehouse.snapshot()
-    request_table.rewrite(writing, requests(spark, stored(1)))
+    request_table.merge(writing, requests(spark, stored(1)))
     writing.state = ExtractState(Watermark("a|b", "é"), "2025-10-31T00:00:00")
     before = warehouse.snapshot()
     writing.commit()
@@ -45,7 +50,7 @@ def test_readers_see_rows_and_state_only_together(spark, warehouse):
 
 def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, warehouse, tmp_path):
     snapshot = warehouse.snapshot()
-    request_table.rewrite(snapshot, requests(spark, stored(1)))
+    request_table.merge(snapshot, requests(spark, stored(1)))
     snapshot.commit()
     copy = shutil.copytree(tmp_path / "warehouse", tmp_path / "the team's copy")
 
@@ -54,21 +59,54 @@ def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, warehouse, tmp_pa
     assert all("copy" in file for file in restored.inputFiles())
 
 
-@pytest.mark.parametrize("pending_share", [0, 1_000], ids=["into the table", "among themselves"])
-def test_pending_changes_read_the_same_after_being_folded(
-    spark, warehouse, monkeypatch, pending_share
+@pytest.mark.parametrize("layer_share", [0, 1_000], ids=["into the bulk", "among themselves"])
+def test_merges_and_prunes_act_as_if_in_place_however_layers_are_folded(
+    spark, warehouse, monkeypatch, layer_share
 ):
-    monkeypatch.setattr(request_table, "_MAX_PENDING_FOLDERS", 2)
-    monkeypatch.setattr(request_table, "_MAX_PENDING_SHARE", pending_share)
-    snapshot = warehouse.snapshot()
-    request_table.rewrite(snapshot, requests(spark, stored("hot", _first_loaded_at=NOW)))
-    for status in ("a", "b", "c", None):
-        request_table.append_changes(snapshot, requests(spark, stored("hot", status=status)))
+    monkeypatch.setattr(request_table, "_MAX_LAYERS", 3)
+    monkeypatch.setattr(request_table, "_MAX_LAYER_SHARE", layer_share)
+    random, table = Random(layer_share), {}
+    dates = ["2025-11-01", " 2025-11-05", "2025-11-05 00:00", "2025-11-09T08:00", "unknown"]
+    for step, day in enumerate([None, 5, None, 9, 1, 5, None, 1]):
+        at = dict.fromkeys(("_first_loaded_at", "_last_loaded_at"), NOW + timedelta(hours=step))
+        changes = [
+            stored(key, created_date=random.choice(dates), status=random.choice(["a", None]), **at)
+            for key in random.sample("abcdefghijklmnop", 7)
+        ]
+        size_before = len(table)
+        for row in changes:
+            old = table.get(row["unique_key"], row | {"_load_count": 0})
+            kept = {"_first_loaded_at": old["_first_loaded_at"]}
+            table[row["unique_key"]] = row | kept | {"_load_count": old["_load_count"] + 1}
+        size_merged, start = len(table), f"2025-11-0{day or 0}"
+        table = {key: row for key, row in table.items() if row["created_date"].strip() >= start}
+
+        snapshot = warehouse.snapshot()
+        counts = request_table.merge(snapshot, requests(spark, *changes), day and f"{start}T00:00:00")
         snapshot.commit()
+        assert (counts.inserted, counts.rows_pruned, counts.rows_stored) == (
+            size_merged - size_before,
+            size_merged - len(table),
+            len(table),
+        )
+        assert_same_records(records(request_table.read_requests(snapshot)), list(table.values()))
+        assert all(len(folders) <= 3 for folders in snapshot.tables.values())
+
+
+def test_a_daily_table_rewrites_only_the_days_that_it_is_told_to(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(daily_table, "_MAX_FOLDERS_PER_DAY", 2)
+    numbers = daily_table.DailyTable("numbers", "id bigint", "nullif(id DIV 10, 0)")
+    snapshot = warehouse.snapshot()
+    numbers.append(snapshot, spark.range(5, 30, 10))
+    first_day, second_day, _ = map(str, snapshot.folders("numbers"))
+    for number in (11, 12, 13):
+        numbers.append(snapshot, spark.range(number, number + 1))
+    snapshot.commit()
 
-    (row,) = request_table.read_requests(warehouse.snapshot()).collect()
-    assert (row.status, row._first_loaded_at, row._load_count) == (None, NOW, 5)
-    assert all(len(folders) <= 2 for folders in snapshot.tables.values())
+    assert sorted(row.id for row in numbers.read(snapshot).collect()) == [5, 11, 12, 13, 15, 25]
+    assert numbers.read(snapshot, {"none"}).collect() == [(5,)]
+    assert len(snapshot.folders("numbers")) == 4
+    assert {first_day, second_day} & set(map(str, warehouse.reclaimable())) == {first_day}
 
 
 def test_only_superseded_folders_are_reclaimable(spark, warehouse):
@@ -102,16 +140,42 @@ def test_retention_deletes_expired_runs_from_a_scratch_zone(spark):
 
 def test_retention_only_retires_runs_in_a_folder_that_it_was_given(spark, warehouse):
     warehouse.landing.land(pages(spark, landed(22, 1, "old"), landed(29, 1, "new")))
-    (expired,) = warehouse.landing.expire(NOW)
+    maintenance.replay(warehouse, warehouse.landing.read())
+    (expired,) = warehouse.expire_landing(NOW)
 
     assert keys(warehouse.landing.read()) == ["new"]
     assert expired.exists()
     assert list(map(str, warehouse.reclaimable())) == [expired.path]
 
 
+def test_a_run_expires_only_once_all_its_pages_are_merged(spark, warehouse):
+    warehouse.landing.land(pages(spark, landed(21, 1, "a")))
+    assert warehouse.expire_landing(NOW) == []
+
+    maintenance.replay(warehouse, warehouse.landing.read())
+    (expired,) = maintenance.reclaim(warehouse, NOW)
+    assert "run_id=20251121" in expired.path and expired.exists()
+    warehouse.landing.land(pages(spark, landed(21, 2, "late")))
+    assert warehouse.reclaimable() == []
+
+
+def test_a_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    def failing_midway():
+        yield "[1,"
+        raise OSError("the query failed")
+
+    file = Location(spark, tmp_path / "live.json")
+    for value in ("old", "new"):
+        file.write_json(value)
+    with pytest.raises(OSError, match="query failed"):
+        file.write_text(failing_midway())
+    assert file.read_json() == "new"
+    assert [each.name for each in Location(spark, tmp_path).children(hidden_too=True)] == [file.name]
+
+
 def test_scratch_lies_in_the_shared_folder_and_deletes_nothing_else(spark, tmp_path):
     folder = scratch.new_folder(spark, "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert folder.path.startswith(Location(spark, shared).qualified().path)
 
     assert not scratch.discard(Location(spark, tmp_path))

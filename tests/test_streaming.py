@@ -1,6 +1,7 @@
 """The streams under other batch boundaries, crashes, repeats and interference."""
 
 from functools import partial
+from itertools import chain
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +25,7 @@ from caseload.streaming.merge import start_merging
 from caseload.streaming.update_batches import read_profile, start_profiling
 from caseload.streaming.version_log import read_versions, start_version_log
 from tests.compare import assert_matches_sql, assert_same_records, records
-from tests.made_up import NOW, landed, request, write_parquet
+from tests.made_up import NOW, landed, request, stamp, write_parquet
 
 start_following = partial(start_merging, followers=followers.ALL)
 
@@ -75,7 +76,7 @@ def test_page_streams_count_each_page_once_through_crashes(spark, awkward_tables
             start().awaitTermination()
 
     snapshot = warehouse.snapshot()
-    metrics = snapshot.read(followers.PAGE_METRICS, followers.PAGE_METRICS_SCHEMA)
+    metrics = followers.PAGE_METRICS.read(snapshot)
     for table, sql in (
         (read_requests(snapshot), REPLAY_LANDED_PAGES_SQL),
         (snapshot.read(VOLUME, MARTS[VOLUME].schema), duckdb_sql.STREAM_DAILY_VOLUME_SQL),
@@ -95,6 +96,28 @@ def test_a_page_landed_again_is_skipped_and_a_late_one_is_merged(warehouse):
     assert dict(loads.collect()) == {"a": 1, "b": 1}
 
 
+def test_a_page_older_than_the_retention_reaches_every_stream_once(warehouse):
+    def deliver(*rows: dict) -> None:
+        land(warehouse, *rows)
+        warehouse.expire_landing(NOW)
+        for start in (start_following, start_version_log, start_profiling):
+            start(warehouse).awaitTermination()
+
+    late = landed(21, 2, "late", created_date="2025-11-02", _sys_updated_at=stamp(3))
+    deliver(landed(21, 1, "early"))
+    first_days = {each for each in chain(*warehouse.snapshot().tables.values()) if "=" in each}
+    deliver(landed(21, 1, "early"), late)
+    deliver(late)
+
+    snapshot = warehouse.snapshot()
+    assert [row._load_count for row in read_requests(snapshot).collect()] == [1, 1]
+    assert [row.n_rows for row in read_profile(snapshot).collect()] == [1, 1]
+    assert read_versions(snapshot).count() == followers.PAGE_METRICS.read(snapshot).count() == 2
+    assert_marts_equal_a_rebuild(warehouse)
+    assert len(first_days) == 5
+    assert first_days <= set(chain(*snapshot.tables.values()))
+
+
 def test_pages_of_a_batch_load_are_not_merged_a_second_time(spark, warehouse, tmp_path):
     source = TableSource(spark, write_parquet(tmp_path / "feed", [request("a")], SOURCE_SCHEMA))
     run_extract(warehouse, source, now=NOW)
