@@ -26,7 +26,8 @@ TABLE_BITS = 14
 COMMON_WORDS = 1 << 18
 
 _TALLY_KEYS = 1 << 20
-_TOKENS_PER_TASK = 20_000_000
+# A task sends a whole gradient, so it should have far more text than that to work on.
+_FEWEST_TOKENS_PER_TASK, _MOST_TOKENS_PER_TASK = 2_500_000, 25_000_000
 _WEIGHTS_PER_ROW = 4096
 
 
@@ -86,9 +87,10 @@ def train_language_model(
     vocabulary = Vocabulary(word_counts, common_words)
     maxent = MaxEnt(vocabulary.masses, table_bits)
 
-    # Each task sends a whole gradient, so there are no more of them than the work calls for.
+    per_step = vocabulary.n_tokens / max(steps, 1)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, ceil(vocabulary.n_tokens / max(steps, 1) / _TOKENS_PER_TASK))
+    n_tasks = min(cores, per_step / _FEWEST_TOKENS_PER_TASK)
+    n_tasks = ceil(max(n_tasks, per_step / _MOST_TOKENS_PER_TASK, 1))
     ascent = GradientAscent(maxent)
     for step in range(steps):
         batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(n_tasks)
@@ -170,11 +172,12 @@ def _expectations(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt) -> n
         for batch in batches:
             for block in batch["counts"].to_pylist():
                 total = total + np.frombuffer(block, np.float32)
-        yield pa.record_batch({"start": batch["start"][:1], "counts": [total.tobytes()]})
+        block = total.astype(np.float32).tobytes()
+        yield pa.record_batch({"start": batch["start"][:1], "counts": [block]})
 
     schema = "start long, counts binary"
     blocks = map_slices(texts, of_task, schema).groupBy("start").applyInArrow(added, schema)
     counts = np.zeros(size)
     for start, block in blocks.collect():
-        counts[start : start + _WEIGHTS_PER_ROW] = np.frombuffer(block)
+        counts[start : start + _WEIGHTS_PER_ROW] = np.frombuffer(block, np.float32)
     return counts.reshape(2, -1)

@@ -123,7 +123,9 @@ def _attacks_in(examples: DataFrame, lexicon: Mapping[str, str]) -> pa.Table:
         ]
 
     schema = "n_tokens long, attacks array<struct<term: string, factors: array<boolean>, n: int>>"
-    return with_computed(examples, "text", counted, schema).drop("text").toArrow()
+    found = with_computed(examples, "text", counted, schema).withColumn("text", F.xxhash64("text"))
+    # In a fixed order, the same examples give the same weights to the last digit.
+    return found.toArrow().sort_by("text")
 
 
 def _fit_weights(start: ToxicityModel, examples: pa.Table) -> ToxicityModel:
