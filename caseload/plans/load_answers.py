@@ -65,7 +65,9 @@ def _log_entries(
 ) -> DataFrame:
     """An entry for each run that is new or has gone on, counting on from what is logged."""
     finished = logged.selectExpr("run_id", "finished_at AS logged_until")
-    news = outcomes.join(finished, "run_id", "left").where("(finished_at <= logged_until) IS NOT true")
+    news = outcomes.join(finished, "run_id", "left").where(
+        "logged_until IS NULL OR finished_at > logged_until"
+    )
     parts = (each.select("run_id", *_MERGE_COUNTERS) for each in (counters, logged))
     totals = aggregate(
         DataFrame.union(*parts), ["run_id"], **{name: f"sum({name})" for name in _MERGE_COUNTERS}

@@ -47,7 +47,8 @@ def read_fixture_files(folder: Location) -> DataFrame:
         "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
     )
     names = {each.name for each in folder.children(hidden_too=True)} - {"_SUCCESS"}
-    listed = literal_rows(folder.spark, [{"file_name": name} for name in names], FIXTURE_FILE_SCHEMA)
+    entries = [{"file_name": name} for name in names]
+    listed = literal_rows(folder.spark, entries, FIXTURE_FILE_SCHEMA)
     return read.union(listed.join(read.select("file_name"), "file_name", "left_anti"))
 
 
@@ -77,15 +78,15 @@ def parse_fixtures(files: DataFrame) -> DataFrame:
     incomplete = " OR ".join(f"{field_of('r', column)} IS NULL" for column in required)
     refusal = f"""
         CASE WHEN unread THEN 'is empty, hidden or no file'
-             WHEN document IS NULL THEN 'cannot be decoded'
+             WHEN saved IS NULL THEN 'cannot be decoded'
              WHEN fetched_at IS NULL THEN 'has no readable fetched_at'
              WHEN coalesce(array_size(rows), 0) = 0 THEN 'has no rows'
              WHEN exists(rows, r -> {incomplete}) THEN 'has a row without key, stamp or date'
         END"""
     return (
-        files.select("file_name", F.isnull("file_bytes").alias("unread"), document.alias("document"))
-        .selectExpr("*", f"{readable_stamp('document.fetched_at')} AS fetched_at", "document.rows")
-        .selectExpr("file_name", "fetched_at", "document.first_row_no", "rows", f"{refusal} refusal")
+        files.select("file_name", F.expr("file_bytes IS NULL AS unread"), document.alias("saved"))
+        .selectExpr("*", f"{readable_stamp('saved.fetched_at')} AS fetched_at", "saved.rows")
+        .selectExpr("file_name", "fetched_at", "saved.first_row_no", "rows", f"{refusal} AS refusal")
     )
 
 

@@ -19,7 +19,7 @@ _MAX_FOLDERS_PER_DAY = 16
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table whose rows are filed under the SQL expression `day`, or under `none` if it is null."""
+    """A table whose rows are filed under the SQL expression `day`; null is filed as `none`."""
 
     name: str
     schema: str

@@ -51,7 +51,7 @@ class LandingZone:
         self._write(self._landed_columns(gathered), self._runs, *PAGE)
 
     def land_run(self, pages: DataFrame, run_id: str) -> None:
-        """`land` for ordered pages of one run. Its first pages are moved in with a single rename."""
+        """`land` for ordered pages of one run. Its first ones are moved in by a single rename."""
         names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         folder = self._runs / names.getPartitionPathString("run_id", run_id)
         if folder.exists():
@@ -80,7 +80,7 @@ class LandingZone:
         return rows.where(~F.col("folder").isin(self._expired_names())).drop("folder")
 
     def stream(self) -> DataFrame:
-        """The landed rows as a stream, however old. A page appears whole: it is moved in at once."""
+        """The landed rows as a stream, however old. A page is moved in at once, and so is whole."""
         self._runs.make_folder()
         self._bundles.make_folder()
         return self._open(lambda: self.spark.readStream).drop("folder")

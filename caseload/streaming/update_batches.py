@@ -20,7 +20,7 @@ _PROFILE_SCHEMA = (
 
 
 def read_profile(snapshot: Snapshot) -> DataFrame:
-    """Per stamp seen so far: its rows, their first and last load, and how soon they were picked up."""
+    """Per stamp: its rows so far, their first and last load, and how soon they were picked up."""
     return snapshot.read(_PROFILE, _PROFILE_SCHEMA)
 
 

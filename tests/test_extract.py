@@ -173,7 +173,8 @@ def test_a_wider_window_on_a_stale_source_keeps_the_watermark(spark, warehouse):
 
 @pytest.mark.parametrize("status", ["success", "stale_source", "failed"])
 def test_a_dry_run_tells_a_quiet_day_from_a_source_in_trouble(spark, warehouse, status):
-    planned = preview_extract(warehouse.snapshot(), ListedSource(spark, [], status), now=NOW).first()
+    source = ListedSource(spark, [], status)
+    planned = preview_extract(warehouse.snapshot(), source, now=NOW).first()
     assert (planned.status, planned.rows_to_insert) == (status, 0)
 
 

@@ -161,7 +161,7 @@ def test_files_that_spark_passes_over_are_refused_by_name(spark, warehouse, tmp_
     files = read_fixture_files(Location(spark, tmp_path / "in"))
 
     assert load_fixtures(warehouse, files) == {"loaded": 1, "refused": 2}
-    assert {row.file_name for row in refused_files(warehouse).collect()} == {"empty.json", "_b.json"}
+    assert dict(refused_files(warehouse).collect()).keys() == {"empty.json", "_b.json"}
 
 
 def test_a_sample_that_reaches_its_limit_is_not_saved(spark, source, tmp_path):

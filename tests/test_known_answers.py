@@ -47,14 +47,18 @@ def city(tmp_path_factory):
     requests = [
         *(closed(f"f{n}", n, agency="FAST", complaint_type="Noise") for n in range(1, 31)),
         *(closed(f"h{n}", 48, agency="HALF", complaint_type="Leak") for n in range(15)),
-        *(stored(f"o{n}", agency="HALF", complaint_type="Leak", borough="Kings") for n in range(15)),
+        *(stored(n, agency="HALF", complaint_type="Leak", borough="Kings") for n in range(15)),
         *(closed(f"t{n}", 1, agency="TINY", complaint_type="Rats", borough="?") for n in range(29)),
         stored("latest", agency="TINY", complaint_type="Tree", created_date="2025-11-24T08:00"),
     ]
     return write_tables(tmp_path_factory.mktemp("city"), raw_requests=requests)
 
 
-DAILY = [(november(5), "QUEENS", 45), (november(5), "UNSPECIFIED", 29), (november(10), "BROOKLYN", 15)]
+DAILY = [
+    (november(5), "QUEENS", 45),
+    (november(5), "UNSPECIFIED", 29),
+    (november(10), "BROOKLYN", 15),
+]
 FAST, HALF = (30, 30, 0, 15, 27), (30, 15, 0.5, 48, None)
 DASHBOARD = {
     dashboard.dashboard_meta: [
@@ -207,7 +211,8 @@ def test_profiles_of_the_source(ask):
         (2, stamp(22), 2, 3, 5, 1),
         (3, stamp(20), 1, 3, 5, 1),
     ]
-    assert [row[1:] for row in ask(quality.replica_staleness)] == [(7, 3, 1, 0.333333), (8, 1, 1, 1)]
+    hours = [(november(30), 7, 3, 1, 0.333333), (november(30), 8, 1, 1, 1)]
+    assert ask(quality.replica_staleness) == hours
     ages = [(8, 1, 0.166667), (9, 1, 0.333333), (10, 2, 0.666667), (11, 2, 1)]
     assert ask(quality.last_change_ages) == ages
 

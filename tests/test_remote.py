@@ -58,7 +58,7 @@ class ListedEndpoint:
 
 @dataclass
 class RestlessEndpoint(ListedEndpoint):
-    """Its first request changes again, `changes` times, whenever the feed's end has been looked up."""
+    """Its first request changes, `changes` times, as soon as the feed's end has been looked up."""
 
     changes: int = 5
 
@@ -122,7 +122,7 @@ def test_a_source_that_keeps_changing_is_read_to_its_end_or_not_called_complete(
     def restless(**limits) -> RemoteSource:
         return source_of(spark, RestlessEndpoint([request(key) for key in "123"]), **limits)
 
-    assert sorted(row.unique_key for row in restless().window(WINDOW_START).collect()) == list("123")
+    assert sorted(row.unique_key for row in restless().window(WINDOW_START).collect()) == [*"123"]
     with pytest.raises(SourceError):
         restless(catch_ups=1).window(WINDOW_START)
 
@@ -141,8 +141,8 @@ def test_pages_fetched_before_a_crash_are_committed(spark, warehouse):
     assert warehouse.snapshot().state.watermark.key == "31"
 
     resumed = run_extract(warehouse, source_of(spark, listed), **options | {"page_size": 40})
-    assert (resumed.run.status, resumed.run.rows_inserted, resumed.rows_stored) == ("success", 28, 50)
-    assert warehouse.landing.read().count() == 50
+    assert (resumed.run.status, resumed.run.rows_inserted) == ("success", 28)
+    assert warehouse.landing.read().count() == resumed.rows_stored == 50
 
 
 def test_a_stale_replica_is_not_taken_for_a_quiet_day(spark):

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 
 from caseload.functions.duckdb_sql import time_sql
+from caseload.functions.text import SPACE_SEPARATORS
 from caseload.plans import queries, roll_forward
 from caseload.plans.repair import repair_drift
 from caseload.sources.feed import SourceError
@@ -18,8 +19,8 @@ from tests.test_remote import STALE, source_of
 
 def test_rolling_forward_equals_loading_run_by_run(spark, awkward_tables):
     def rows_of(name: str, order: str) -> list[dict]:
-        created = time_sql("created_date")
-        return sql_records(awkward_tables, f"SELECT *, {created} created FROM {name} ORDER BY {order}")
+        sql = f"SELECT *, {time_sql('created_date')} AS created FROM {name} ORDER BY {order}"
+        return sql_records(awkward_tables, sql)
 
     table, expected = {row["unique_key"]: row for row in rows_of("raw_requests", "1")}, []
     pages = rows_of("landed_pages", "run_id, page_no, _sys_updated_at NULLS FIRST")
@@ -30,11 +31,13 @@ def test_rolling_forward_equals_loading_run_by_run(spark, awkward_tables):
         inserted = len(merged) - len(table)
         updated = len({(row["page_no"], row["unique_key"]) for row in rows}) - inserted
         table = {key: row for key, row in merged.items() if (row["created"] or NOW).date() >= start}
-        sizes = len(merged) - len(table), len(table), sum(bool(r["created"]) for r in table.values())
+        dated = [row for row in table.values() if row["created"]]
+        statuses = [(row["status"] or "").strip(SPACE_SEPARATORS) for row in dated]
+        n_open = sum(status not in ("Closed", "Unspecified", "") for status in statuses)
+        sizes = len(merged) - len(table), len(table), len(dated), n_open or None
         expected.append((run_id, f"{start}T00:00:00", len(rows), inserted, updated, *sizes))
 
-    found = queries.roll_warehouse_forward(spark, awkward_tables)
-    assert found.drop("n_open").collect() == expected
+    assert queries.roll_warehouse_forward(spark, awkward_tables).collect() == expected
 
 
 def test_a_run_that_stops_before_its_prune_is_finished_without_merging_again(
@@ -43,8 +46,8 @@ def test_a_run_that_stops_before_its_prune_is_finished_without_merging_again(
     def lose_the_cluster(*_arguments):
         raise OSError("the cluster is gone")
 
-    saved = {"raw_requests": [stored("old", created_date="2025-10-01")]}
-    tables = SavedTables(spark, write_tables(tmp_path, **saved, landed_pages=[landed(25, 1, "new")]))
+    old, new = stored("old", created_date="2025-10-01"), landed(25, 1, "new")
+    tables = SavedTables(spark, write_tables(tmp_path, raw_requests=[old], landed_pages=[new]))
     warehouse = tables.restore()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
         patch.setattr(roll_forward, "prune", lose_the_cluster)
@@ -53,7 +56,7 @@ def test_a_run_that_stops_before_its_prune_is_finished_without_merging_again(
     assert warehouse.runs.read().first().status == "failed"
 
     (result,) = roll_forward.roll_forward(warehouse, tables.landed_pages())
-    assert (result.run.rows_pruned, read_requests(warehouse.snapshot()).first()._load_count) == (1, 1)
+    assert result.run.rows_pruned == read_requests(warehouse.snapshot()).first()._load_count == 1
     assert list(roll_forward.roll_forward(warehouse, tables.landed_pages())) == []
 
 
@@ -80,7 +83,8 @@ def test_a_repair_mends_only_what_the_daily_load_will_never_see(spark, tmp_path)
     assert repair_drift(warehouse, tables.source(), NOW) == (0, 0, 0)
 
     snapshot = warehouse.snapshot()
-    assert sorted(read_requests(snapshot).select("unique_key", "status", "_load_count").collect()) == [
+    repaired = read_requests(snapshot).select("unique_key", "status", "_load_count")
+    assert sorted(repaired.collect()) == [
         ("m", "Open", 1),
         ("missed", None, 2),
         ("pending", "Open", 1),
