@@ -151,31 +151,37 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _consistent_alignments(matches: DataFrame, min_consistency: float) -> DataFrame:
-    """Gather the matches that place an item at one spot of a document, and check their slots."""
+    """Gather the matches that place an item at one spot of a document, and check their slots.
+
+    Of an alignment that is filled inconsistently, only the windows that match word for word count.
+    """
     # Only the matches are dealt out anew, and all that follows is grouped within a document.
     aligned_words = matches.repartition("id", "version").selectExpr(
-        "*", "place - item_place AS shift", "posexplode(slots) AS (step, slot)"
+        "*",
+        "place - item_place AS shift",
+        "slice(doc_values, 1, width) = item_values AS is_verbatim",
+        "posexplode(slots) AS (step, slot)",
     )
     filling = "struct(item_values[step] AS in_item, doc_values[step] AS in_doc)"
     alignments = aggregate(
         aligned_words,
         ["id", "version", "item_id", "wording", "item_words", "shift"],
         covered="collect_set(item_place + step)",
+        verbatim="collect_set(if(is_verbatim, item_place + step, NULL))",
         fillings=f"collect_set(if(startswith(slot, '<'), {filling}, NULL))",
     )
     in_item, in_doc = (
         F.size(F.array_distinct(f"fillings.{side}")) for side in ("in_item", "in_doc")
     )
-    return alignments.where(F.least(in_item, in_doc) >= min_consistency * F.size("fillings"))
+    consistent = F.least(in_item, in_doc) >= min_consistency * F.size("fillings")
+    refilled = F.exists("fillings", lambda filling: filling.in_item != filling.in_doc)
+    covered = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
+    return alignments.withColumns({"covered": covered, "refilled": consistent & refilled})
 
 
 def _leaks(alignments: DataFrame, min_matched_words: int) -> DataFrame:
     per_item = aggregate(
-        alignments.selectExpr(
-            "*",
-            "exists(fillings, filling -> filling.in_item != filling.in_doc) AS refilled",
-            "explode(covered) AS item_word",
-        ),
+        alignments.selectExpr("*", "explode(covered) AS item_word"),
         ["id", "version", "item_id", "wording", "item_words"],
         matched="count(DISTINCT item_word)",
         refilled="any(refilled)",

@@ -33,6 +33,7 @@ def test_copies_and_consistent_refills_are_found(spark, setting, broadcast_bytes
         QUESTION.format(**refilled, a2="Maria", b2="Émile"): ([1], True),
         QUESTION.format(**refilled, a2="Zoe", b2="Karl"): ([], False),
         QUESTION.format(**refilled, a2="Émile", b2="Maria"): ([], False),
+        ORIGINAL.replace("Tom walk than Ann", "Zoe walk than Karl"): ([1], False),
         " ".join(ORIGINAL.split()[4:17]): ([1], False),
         " ".join(ORIGINAL.split()[4:16]): ([], False),
         f"So, which planet has the most moons? I wonder. {ORIGINAL}": ([1, 2], False),
