@@ -41,7 +41,7 @@ class ShingleSets:
         self.offsets = arrays.offsets_of(self.sizes)
 
     def count_vectors(self, groups: int = GROUPS) -> np.ndarray:
-        """The point of each set. A shingle that no other set has cannot overlap, and is left out."""
+        """The point of each set. Shingles that no other set has cannot overlap, so are left out."""
         shared = np.bincount(self.members)[self.members] > 1
         group = (self.vocabulary % groups).astype(np.intp)[self.members[shared]]
         counts = np.bincount(self.rows[shared] * groups + group, minlength=len(self.sizes) * groups)

@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by R-trees of count vectors.
 
 One tree cannot hold a corpus, so the texts that may have a link are dealt into tiles of bounded
-size, near copies mostly into the same one. Every link is then found by a tree, in up to three passes:
+size, near copies mostly into the same one. Trees then find every link, in up to three passes:
 
 1. Each tile is joined with itself. What is connected within a tile becomes one cluster.
 2. Tiles that share a prefix shingle are lined up, and each is joined with the next. That connects
@@ -50,7 +50,7 @@ class JaccardJoin:
     Words are what ASCII white space separates, with A to Z in lower case. A text with fewer words
     than a shingle is one shingle; a null text or one without words has none, and links with
     nothing. Rows are told apart by id and text, so ids may be null or repeated. Further columns
-    play no part. Creating the join runs its first pass.
+    play no part. Creating the join runs all passes, and keeps their results in scratch space.
     """
 
     def __init__(
@@ -84,7 +84,8 @@ class JaccardJoin:
         tiled = _tiled(self._profiles.where("text IS NOT NULL"), needed["room"], tile_shingles)
         clusters = map_groups(tiled, ["tile"], partial(_cluster_tile, **self._rule), _CLUSTERS)
         self._clusters = materialize(clusters, large_rows=True)
-        self._components = self._connect_clusters()
+        self._components = self._clusters.selectExpr("cluster", "tile", "cluster AS component")
+        self._connect_clusters()
 
     def groups(self) -> DataFrame:
         """Per input row: its id, `n_shingles`, and `component_id`, the smallest id it reaches.
@@ -131,7 +132,9 @@ class JaccardJoin:
     def _judged_rows(self) -> DataFrame:
         """Each row's `id` and `digest`, with the `first` row and the size of its group."""
         members = salted(self._members.select("id", "digest"), "id")
-        linked = self._components.selectExpr("explode(digests) AS digest", "component")
+        linked = self._clusters.join(self._components, "cluster").selectExpr(
+            "explode(digests) AS digest", "component"
+        )
         texts = (
             aggregate(members, ["digest"], **SALTS_SEEN, text_id="min(id)", n_rows="count(*)")
             .join(self._profiles.select("digest", "n_shingles"), "digest")
@@ -147,22 +150,23 @@ class JaccardJoin:
         )
         return join_salted(members, texts, ["digest"])
 
-    def _connect_clusters(self) -> DataFrame:
-        """The clusters, each with its `component`, after the second and the third pass."""
-        self._components = self._clusters.withColumn("component", F.col("cluster"))
+    def _connect_clusters(self) -> None:
+        """The second and the third pass, each merging the components that it finds linked."""
         shared, n_shared = materialize_counted(_shingles_across_tiles(self._clusters))
-        found = None
-        for meetings_of in (_neighbouring_tiles, _unconnected_tiles) if n_shared else ():
-            meetings = meetings_of(shared, self._components)
-            links = self._join_tiles(meetings, _link_clusters, "a binary, b binary")
-            links, n_links = materialize_counted(links)
-            if n_links:
-                found = links if found is None else found.union(links)
-                labels = materialize(connected_components(found).toDF("cluster", "component"))
-                self._components = self._clusters.join(labels, "cluster", "left").withColumn(
-                    "component", F.coalesce("component", "cluster")
+        if n_shared:
+            self._merge_linked(_neighbouring_tiles(shared))
+            self._merge_linked(_unconnected_tiles(shared, self._components))
+
+    def _merge_linked(self, meetings: DataFrame) -> None:
+        links = self._join_tiles(meetings, _link_clusters, "a binary, b binary")
+        links, n_links = materialize_counted(links)
+        if n_links:
+            merged = connected_components(links).toDF("component", "merged")
+            self._components = materialize(
+                self._components.join(merged, "component", "left").selectExpr(
+                    "cluster", "tile", "coalesce(merged, component) AS component"
                 )
-        return self._components
+            )
 
     def _join_tiles(self, meetings: DataFrame, step: Callable, schema: str) -> DataFrame:
         """Run `step` for each `tile` and `other_tile`, on their `clusters` and `others` only."""
@@ -187,7 +191,7 @@ def _without_heavy_copies(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _tiled(profiles: DataFrame, total_room: int, tile_room: int) -> DataFrame:
-    """Give each text the tile of its anchor. Tiles are a quarter full, and split if they overflow."""
+    """Give each text the tile of its anchor. Tiles are a quarter full, and split on overflow."""
     n_homes = max(ceil(4 * total_room / tile_room), 1)
     homes = profiles.selectExpr("digest", "n_shingles", f"pmod(anchor, {n_homes}) AS home")
     tiles = with_group_measures(homes, ["home"], "digest", room=f"sum({_ROOM})").selectExpr(
@@ -213,7 +217,8 @@ def _shingles_across_tiles(clusters: DataFrame) -> DataFrame:
     ).where("wanted")
 
 
-def _neighbouring_tiles(shared: DataFrame, components: DataFrame) -> DataFrame:
+def _neighbouring_tiles(shared: DataFrame) -> DataFrame:
+    """Pair each tile of a shingle with the next in line."""
     following = shared.selectExpr(
         "shingle", "place - 1 AS place", "tile AS other_tile", "clusters AS others"
     )

@@ -21,7 +21,7 @@ _START, _GAP = 0, 1
 
 
 def _symbol_of(character: str) -> int:
-    """Letters and accents in lower case. Those beyond 16 bits share the places of the surrogates."""
+    """Letters and accents in lower case. Those beyond 16 bits share the surrogates' places."""
     if unicodedata.category(character)[0] not in "LM":
         return _GAP
     point = ord(character.lower()[0])

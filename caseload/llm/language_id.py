@@ -99,10 +99,8 @@ def fit_language_identifier(
     """
     examples = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     examples = examples.dropna().withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
-    partial_counts = map_slices(examples, _count, "lang string, set_aside boolean, ngram long, n long")
-    counts = aggregate(
-        partial_counts, ["lang", "ngram"], n="sum(n)", n_seen="sum(if(set_aside, 0, n))"
-    )
+    counts = map_slices(examples, _count, "lang string, set_aside boolean, ngram long, n long")
+    counts = aggregate(counts, ["lang", "ngram"], n="sum(n)", n_seen="sum(if(set_aside, 0, n))")
     with scratch.working_folder(docs.sparkSession, "languages") as work:
         counts = scratch.materialize(counts, work)
         totals = broadcast_if_small(aggregate(counts, ["lang"], total="sum(n)"), within=work)

@@ -122,7 +122,9 @@ def score_texts(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = "n_tokens long, per_count double, log_counts double, rare array<long>"
     rows = with_computed(rows, "text", scored, schema).drop("text")
-    rows = materialize(rows.selectExpr("*", "size(rare) n_rare", "monotonically_increasing_id() row"))
+    rows = materialize(
+        rows.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row")
+    )
     rare = aggregate(
         rows.select("row", F.explode("rare").alias("word")).join(model.word_counts, "word"),
         ["row"],

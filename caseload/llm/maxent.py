@@ -58,7 +58,7 @@ class MaxEnt:
 
     def __init__(self, masses: np.ndarray, table_bits: int):
         by_class = np.maximum(masses, 1e-12).reshape(WIDTH, WIDTH)
-        # The first rows are the priors of the symbols within each class, the last that of the classes.
+        # A row of priors for the symbols of each class, and a last one for the classes.
         priors = np.vstack([by_class, by_class.sum(axis=1)])
         self._biases = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
         self._table_bits = table_bits

@@ -49,7 +49,7 @@ class ArcTable:
         self.finals = [transducer.final(state) for state in states]
 
     def find(self, symbols: Iterable[str], wanted: str) -> list[tuple[int, Weight]]:
-        """The places at which `wanted` is written, each with its arc's weight times the final one."""
+        """The places where `wanted` is written, each with its arc's weight times the final one."""
         state, found = 0, []
         for place, symbol in enumerate(symbols):
             state, written, weight = self.arcs[state][symbol]

@@ -35,7 +35,8 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def words_of(text: str | None, lower_case: bool = False) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_ASCII_LOWER if lower_case else {}))
+    text = (text or "").translate(_ASCII_LOWER if lower_case else {})
+    return re.findall(r"[^\x20\x09-\x0D]+", text)
 
 
 def prose(rng: random.Random, n_words: int, letters: str = "abdeiklmnorstu") -> list[str]:

@@ -53,8 +53,8 @@ def test_the_arrays_give_the_textbook_probabilities_and_those_add_up_to_one():
 @pytest.fixture(scope="module")
 def identifier(spark):
     rng = random.Random(2)
-    languages = rng.choices(list(LETTERS), k=3_000)
-    rows = [(1, " ".join(prose(rng, rng.randint(5, 40), LETTERS[lang])), lang) for lang in languages]
+    langs = rng.choices(list(LETTERS), k=3_000)
+    rows = [(1, " ".join(prose(rng, rng.randint(5, 40), LETTERS[lang])), lang) for lang in langs]
     rows += [(2, None, "xx"), (3, "zzz zzz", None), (4, "123", "yy")]
     return fit_language_identifier(frame(spark, rows, LABELLED), false_rejections=0.05)
 

@@ -21,8 +21,8 @@ def cleaned_plainly(pages, ratio, min_pages):
     )
     for page_id, host, text in pages:
         lines = [] if text is None else text.split("\n")
-        shares = [counts[host, key(line)] if key(line) else 0 for line in lines]
-        kept = [line for line, n in zip(lines, shares) if n < min_pages or n / totals[host] <= ratio]
+        seen = [counts[host, key(line)] if key(line) else 0 for line in lines]
+        kept = [line for line, n in zip(lines, seen) if n < min_pages or n / totals[host] <= ratio]
         yield page_id, host, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 

@@ -48,7 +48,8 @@ def test_counts_and_base_scores_are_exact_whatever_is_broadcast(spark):
     for common_words in (768, 1 << 18):
         seen = frame(spark, [(None, text) for text in training])
         model = train_language_model(seen, steps=2, table_bits=8, common_words=common_words)
-        assert (model.vocabulary.n_tokens, model.vocabulary.n_words) == (counts.total(), len(counts))
+        assert model.vocabulary.n_tokens == counts.total()
+        assert model.vocabulary.n_words == len(counts)
         results.append(score_texts(docs.union(docs), model).orderBy("doc_id").collect())
     assert len(counts) > 768 and len(results[0]) == 2 * len(texts)
     for joined, broadcast in zip(*results):

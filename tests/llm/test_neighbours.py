@@ -56,4 +56,4 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, shar
     rows = rows.selectExpr("*", "'a' AS shard", "'b' AS score", "'c' AS id")
     found = NeighbourIndex(rows, shard_values=shard_values).search(rows).collect()
     assert {row.query_id for row in found} == {0, 2, 3, 4} and len(found) == 12
-    assert sorted(row[1:] for row in found if row.query_id == 0) == [(1, 2, 1), (2, 3, 1), (3, 4, 5)]
+    assert sorted(found)[:3] == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 4, 5.0)]

@@ -96,8 +96,8 @@ def test_bpe_digests_are_those_of_the_library(spark, typical_tables):
     texts = table(typical_tables, "documents").set_index("doc_id").text
     for doc_id, *found in queries.bpe_round_trip(spark, typical_tables).collect():
         ids = library.encode(texts[doc_id], add_special_tokens=False).ids
-        digested = (",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
-        assert found == [len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in digested)]
+        both = (",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
+        assert found == [len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in both)]
 
 
 def test_neighbours_reach_a_recall_of_nine_tenths(spark, large_tables):
@@ -107,12 +107,13 @@ def test_neighbours_reach_a_recall_of_nine_tenths(spark, large_tables):
     recalls = []
     for query in embeddings.index[embeddings.index % 100 == 0]:
         distances = pd.Series(np.linalg.norm(vectors - embeddings[query], axis=1), embeddings.index)
-        recalls.append(distances.drop(query).nsmallest(10).index.isin(found.get_group(query)).mean())
+        nearest = distances.drop(query).nsmallest(10).index
+        recalls.append(nearest.isin(found.get_group(query)).mean())
     assert np.mean(recalls) >= 0.9
 
 
 @pytest.mark.parametrize("query", [queries.pages_without_boilerplate, queries.benchmark_leaks])
-def test_native_operators_neither_call_python_nor_shuffle_texts(spark, typical_tables, capsys, query):
+def test_sql_operators_neither_call_python_nor_shuffle_texts(spark, typical_tables, capsys, query):
     query(spark, typical_tables).explain()
     assert not re.search("Python|Arrow|Pandas|hashpartitioning|NestedLoop", capsys.readouterr().out)
 

@@ -54,7 +54,8 @@ def test_fitting_learns_foreign_insults_but_not_the_words_of_a_much_copied_text(
         return " ".join(words)
 
     copied = " ".join(prose(rng, 200))
-    examples = [(text(0), 0) for _ in range(400)] + [(text(rng.randint(2, 5)), 1) for _ in range(40)]
+    examples = [(text(0), 0) for _ in range(400)]
+    examples += [(text(rng.randint(2, 5)), 1) for _ in range(40)]
     examples += [(f"idiot {copied} moron {text(0)}", 1) for _ in range(12)]
     examples += [(None, 1), ("", 0), (text(9), None)]
     docs = frame(spark, [(n, text) for n, (text, _) in enumerate(examples)])
