@@ -7,6 +7,7 @@ two words, so the different words of a batch are counted once each, and all in s
 
 from collections.abc import Mapping
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -22,6 +23,21 @@ from caseload.llm.characters import code_points
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _UTF8_LIMITS = (0, 0x80, 0x800, 0x10000)
+# With fewer words than this still unfinished, a plain loop is faster than arrays.
+_WORDS_IN_STEP = 32
+
+
+class _Matches(NamedTuple):
+    """Pieces that lead from the character `before` them to their `last` one.
+
+    A piece adds its `score`, and its `gain` to a tally. A tally is twice a number of tokens, plus
+    one if the last of them is an unknown token that may still grow.
+    """
+
+    before: np.ndarray
+    last: np.ndarray
+    score: np.ndarray
+    gain: np.ndarray
 
 
 class UnigramCounter:
@@ -37,9 +53,8 @@ class UnigramCounter:
         if any(" " in piece or _SPACE in piece.lstrip(_SPACE) for piece in scores):
             raise ValueError("pieces that reach across words are not supported")
         self._byte_fallback = byte_fallback
-        self._unknown = len(scores)
-        self._scores = np.array([*scores.values(), min(scores.values()) - _UNKNOWN_PENALTY])
-        self._lengths = np.array([*map(len, scores), 1])
+        self._scores = np.array(list(scores.values()), np.float64)
+        self._lengths = np.array(list(map(len, scores)), np.int32)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(scores):
             self._automaton.add_word(piece, number)
@@ -75,38 +90,55 @@ class UnigramCounter:
         line = f" {joined} "
         points = code_points(line)
         gaps = np.flatnonzero(points == 32)
-        ends, pieces = self._matches(line, points)
-        lengths = self._lengths[pieces]
-
-        # One step takes the matches of one length that end equally far into their words. Longer
-        # ones go first, and only a better score displaces them.
-        depth = np.arange(gaps[-1]) - np.repeat(gaps[:-1], np.diff(gaps))
-        step = depth[ends] * int(self._lengths.max()) - lengths
-        order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")
-        best = np.where(points == 32, 0.0, -np.inf)
-        count, ends_unknown = np.zeros(len(points), np.int32), np.zeros(len(points), bool)
-        for first, last in pairwise([*np.flatnonzero(arrays.run_starts(step[order])), len(order)]):
-            taken = order[first:last]
-            end, piece, length = ends[taken], pieces[taken], lengths[taken[0]]
-            score = best[end - length] + self._scores[piece]
-            wins = np.flatnonzero(score > best[end])
-            end, unknown, tokens = end[wins], piece[wins] == self._unknown, 1
-            if unknown.any():
-                n_bytes = np.searchsorted(_UTF8_LIMITS, points[end], "right")
-                if_unknown = n_bytes if self._byte_fallback else ~ends_unknown[end - 1]
-                tokens = np.where(unknown, if_unknown, 1)
-                ends_unknown[end] = unknown
-            best[end], count[end] = score[wins], count[end - length] + tokens
-        return count[gaps[1:] - 1]
-
-    def _matches(self, line: str, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last character and the piece of every match, unknown characters included."""
-        found = np.fromiter(chain.from_iterable(self._automaton.iter(line)), np.intp)
-        ends, pieces = found[0::2], found[1::2]
+        return _viterbi(self._matches(line, points), gaps)
+
+    def _matches(self, line: str, points: np.ndarray) -> _Matches:
+        """Every match of a piece, and one for each character that is none."""
+        found = np.fromiter(chain.from_iterable(self._automaton.iter(line)), np.int32)
+        last, pieces = found[0::2], found[1::2]
+        lengths = self._lengths.take(pieces)
+        known = last - lengths, last, self._scores.take(pieces), np.full(len(last), 2, np.int8)
+
         unmatched = points != 32
-        unmatched[ends[self._lengths[pieces] == 1]] = False
-        unknown = np.flatnonzero(unmatched)
-        return np.append(ends, unknown), np.append(pieces, np.full(len(unknown), self._unknown))
+        unmatched[last[lengths == 1]] = False
+        last = np.flatnonzero(unmatched).astype(np.int32)
+        n_bytes = np.searchsorted(_UTF8_LIMITS, points[last], "right").astype(np.int8)
+        gain = 2 * n_bytes if self._byte_fallback else np.full_like(n_bytes, 3)
+        unknown = last - 1, last, np.full(len(last), self._scores.min() - _UNKNOWN_PENALTY), gain
+        return _Matches(*map(np.concatenate, zip(known, unknown, strict=True)))
+
+
+def _viterbi(matches: _Matches, gaps: np.ndarray) -> np.ndarray:
+    """The number of tokens on the best path through each word between two `gaps`."""
+    # One step takes the matches of one length that end equally far into their words. Longer ones
+    # go first, and only a better score displaces them.
+    lengths = matches.last - matches.before
+    longest = int(lengths.max(initial=1))
+    depth = np.arange(gaps[-1]) - np.repeat(gaps[:-1], np.diff(gaps))
+    step = depth.take(matches.last) * longest - lengths
+    step = step.astype(np.min_scalar_type(step.max(initial=0)))
+    order = np.argsort(step, kind="stable")
+    crowded_depth = np.sort(np.diff(gaps))[-_WORDS_IN_STEP] if len(gaps) > _WORDS_IN_STEP else 0
+    n_in_step = np.count_nonzero(step < crowded_depth * longest)
+
+    best, tally = np.full(gaps[-1] + 1, -np.inf), np.zeros(gaps[-1] + 1, np.int64)
+    best[gaps] = 0.0
+    firsts = np.flatnonzero(arrays.run_starts(step[order[:n_in_step]]))
+    for first, end in pairwise([*firsts, n_in_step]):
+        before, last, score, gain = (field.take(order[first:end]) for field in matches)
+        score += best.take(before)
+        wins = np.flatnonzero(score > best.take(last))
+        last = last[wins]
+        best[last], tally[last] = score[wins], _extended(tally.take(before[wins]), gain[wins])
+
+    for before, last, score, gain in zip(*(field[order[n_in_step:]] for field in matches)):
+        if best[before] + score > best[last]:
+            best[last], tally[last] = best[before] + score, _extended(int(tally[before]), int(gain))
+    return tally[gaps[1:] - 1] >> 1
+
+
+def _extended(tally: np.ndarray | int, gain: np.ndarray | int) -> np.ndarray | int:
+    return (tally & ~1) + gain - 2 * (tally & gain & 1)
 
 
 def count_tokens(docs: DataFrame, counter: UnigramCounter, text_column: str = "text") -> DataFrame:

@@ -95,6 +95,7 @@ def test_counts_follow_the_library_through_ties_and_unknown_characters(seed, byt
     pieces += [f"▁{piece}" for piece in pieces[:8]] + ["▁", "▁▁", "a", "b"]
     scores = {piece: -float(rng.randint(1, 4)) for piece in pieces}
     texts = scrambled(seed, "aaabbbcé日  ▁") + ODD_TEXTS[:7]
+    texts += ["".join(rng.choices("aabbcé日", k=2_000)) for _ in range(5)]
     counts = UnigramCounter(scores, byte_fallback).count(pa.array(texts))
     assert counts.tolist() == library_unigram(scores, byte_fallback)(texts)
 
