@@ -60,6 +60,20 @@ def ranked(report: DataFrame, order: Sequence[Column | str], top: int | None = N
     return report.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
 
 
+def heaviest(rows: DataFrame, weight: str, count: int, *ties: str) -> DataFrame:
+    """The `count` rows of greatest positive `weight`, in that order. `rows` is read twice.
+
+    A plain limit has every partition send that many rows to one task, which is too much when both
+    numbers are large. So a histogram of the weights first tells how light a row can be at most.
+    """
+    level = F.expr(f"floor(16 * log2({weight}))")
+    levels = sorted(rows.groupBy(level).count().collect(), reverse=True)
+    enough = bisect_left(list(accumulate(size for _, size in levels)), count)
+    if enough < len(levels):
+        rows = rows.where(level >= levels[enough][0])
+    return rows.orderBy(F.expr(weight).desc(), *ties).limit(count)
+
+
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group in `order`, given as SQL sort keys.
 

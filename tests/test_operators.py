@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseload.operators.components import connected_components
 from caseload.operators.counters import page_counters
 from caseload.operators.frames import aggregate, literal_rows
-from caseload.operators.ordering import NumberedRows
+from caseload.operators.ordering import NumberedRows, heaviest
 from caseload.operators.proximity import cluster_points
 from caseload.operators.quantiles import interpolated_quantiles, nearest_rank, order_statistics
 from caseload.operators.skew import with_group_measures
@@ -38,6 +38,13 @@ def test_rows_are_numbered_across_many_ranges_despite_a_hot_stamp(spark, setting
         assert sorted(numbered.between(first, last).collect()) == expected[first - 1 : last]
 
 
+@pytest.mark.parametrize("count", [1, 10, 15, 2_000])
+def test_the_heaviest_rows_are_those_of_a_full_sort(spark, count):
+    rows = spark.range(1_000).selectExpr("id", "id % 100 + 1 AS n")
+    expected = sorted(rows.collect(), key=lambda row: (-row.n, row.id))[:count]
+    assert heaviest(rows, "n", count, "id").collect() == expected
+
+
 def test_a_hot_group_gets_its_measures_without_being_gathered(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
