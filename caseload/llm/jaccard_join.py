@@ -27,7 +27,7 @@ from caseload.llm.shingle_prefixes import profile_texts
 from caseload.operators.broadcasts import broadcast_if_small
 from caseload.operators.components import connected_components
 from caseload.operators.frames import aggregate
-from caseload.operators.ordering import first_per_group
+from caseload.operators.ordering import first_per_group, heaviest
 from caseload.operators.skew import SALTS_SEEN, join_salted, salted, with_group_measures
 from caseload.storage.scratch import materialize, materialize_counted, materialize_measured
 
@@ -182,10 +182,11 @@ class JaccardJoin:
 
 def _without_heavy_copies(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Keep one row of the most copied texts. The copies of the rest are few enough to meet."""
-    copies = aggregate(members, ["digest"], first_id="min(id)", n="count(*)", total="sum(n_bytes)")
-    heaviest = copies.where("n > 1").orderBy(F.expr("total + 64 * n").desc(), "digest")
-    heaviest = materialize(heaviest.limit(_MOST_COPIED_TEXTS).select("digest", "first_id"))
-    return rows.join(F.broadcast(heaviest), "digest", "left").where(
+    copies = aggregate(
+        members, ["digest"], first_id="min(id)", n="count(*)", n_bytes="sum(n_bytes + 64)"
+    )
+    heavy = heaviest(materialize(copies.where("n > 1")), "n_bytes", _MOST_COPIED_TEXTS, "digest")
+    return rows.join(F.broadcast(heavy.select("digest", "first_id")), "digest", "left").where(
         "first_id IS NULL OR id = first_id"
     )
 

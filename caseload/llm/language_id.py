@@ -15,6 +15,7 @@ from caseload.llm.batches import Columns, Tally, lists, map_slices, with_compute
 from caseload.llm.kneser_ney import KneserNey, alphabet_size, character_ngrams
 from caseload.operators.broadcasts import broadcast_if_small
 from caseload.operators.frames import aggregate
+from caseload.operators.ordering import heaviest
 from caseload.storage import scratch
 
 UNDETERMINED = "und"
@@ -104,8 +105,8 @@ def fit_language_identifier(
     with scratch.working_folder(docs.sparkSession, "languages") as work:
         counts = scratch.materialize(counts, work)
         totals = broadcast_if_small(aggregate(counts, ["lang"], total="sum(n)"), within=work)
-        by_share = counts.join(totals, "lang").orderBy(F.expr("n / total").desc(), "lang", "ngram")
-        kept = by_share.limit(max_ngrams).drop("total").toArrow()
+        kept = heaviest(counts.join(totals, "lang"), "n / total", max_ngrams, "lang", "ngram")
+        kept = kept.drop("total").toArrow()
 
     trial = _identifier(kept, "n_seen")
     sample = _scored_sample(examples.where("set_aside"), trial, calibration_texts)

@@ -19,6 +19,7 @@ from caseload.llm.batches import Columns, Tally, byte_strings, lists, map_slices
 from caseload.llm.hashing import SortedHashes
 from caseload.llm.maxent import N_OWN_SYMBOLS, N_SHAPES, GradientAscent, MaxEnt, tokens_of
 from caseload.operators.frames import aggregate
+from caseload.operators.ordering import heaviest
 from caseload.storage.scratch import materialize
 
 GRADIENT_STEPS = 5
@@ -35,7 +36,7 @@ class Vocabulary:
     """The commonest words with their counts, and the totals of all words by symbol."""
 
     def __init__(self, counts: DataFrame, size: int):
-        common = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
+        common = heaviest(counts, "n", size, "word").toArrow()
         keys, self.counts = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
         self._ranks = SortedHashes(keys)
 

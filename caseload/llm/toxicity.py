@@ -15,6 +15,7 @@ from caseload.llm.abuse_grammar import ENGLISH, FACTORS, Clause, ClauseMatcher
 from caseload.llm.batches import Columns, with_computed
 from caseload.llm.insult_lexicon import learn_insults
 from caseload.operators.frames import aggregate
+from caseload.operators.ordering import heaviest
 from caseload.storage import scratch
 
 THRESHOLD = 0.7
@@ -92,7 +93,7 @@ def fit_toxicity(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("boolean")).dropna()
     marks = marks.join(texts.select("id"), "id", "left_semi")
-    sample = marks.orderBy(F.xxhash64("id"), "toxic").limit(max_examples)
+    sample = heaviest(marks, "1 / abs(xxhash64(id) + 0.5D)", max_examples, "id", "toxic")
     examples = texts.join(F.broadcast(sample), "id").where("text IS NOT NULL")
 
     with scratch.working_folder(docs.sparkSession, "toxicity") as work:
