@@ -2,7 +2,7 @@
 
 import heapq
 from collections.abc import Collection
-from math import log
+from math import fsum, log
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caseload.llm import arrays
 from caseload.llm.abuse_grammar import Terms, tokenize
 from caseload.llm.batches import Columns, lists, with_computed
+from caseload.llm.hashing import mix
 from caseload.operators.frames import aggregate
 from caseload.storage.files import Location
 from caseload.storage.scratch import materialize_measured
@@ -24,13 +25,15 @@ _PURITY = 0.95
 # The evidence, in nats, beyond what the best of a few hundred thousand innocent terms would have.
 _MIN_EVIDENCE = 11.0
 _INSULTS_THAT_EXPLAIN = 2
+_VOTES_OF_EXPLAINED_TEXT = 4
 
 
 def learn_insults(examples: DataFrame, known: Collection[str], work: Location) -> list[str]:
     """The terms that explain the `toxic` rows of a bounded sample, beyond the `known` insults.
 
-    Terms are taken greedily, the purest first, and a text with two insults supports no further
-    term. Otherwise every rare word of a much-copied toxic text would pass for an insult.
+    Terms are taken greedily, the purest first. A text with two insults is explained: it then has
+    only four votes for all its candidates, and texts with the same insults vote as one. Otherwise
+    every rare word of a much-copied toxic text would pass for an insult.
     """
     uses = with_computed(examples, "text", _different_words, "words array<string>")
     words, totals = materialize_measured(
@@ -67,10 +70,10 @@ def learn_insults(examples: DataFrame, known: Collection[str], work: Location) -
     heapq.heapify(queue)
     while queue:
         _, specificity, term = heapq.heappop(queue)
-        n_uses, n_texts = support.unexplained(term)
-        if n_texts < 2 or gain * n_uses + loss * in_clean[term] < _MIN_EVIDENCE:
+        votes, n_texts = support.votes(term)
+        if n_texts < 2 or gain * votes + loss * in_clean[term] < _MIN_EVIDENCE:
             continue
-        entry = (-n_uses / (n_uses + in_clean[term] + 3), specificity, term)
+        entry = (-votes / (votes + in_clean[term] + 3), specificity, term)
         if queue and entry > queue[0]:
             heapq.heappush(queue, entry)
         else:
@@ -99,6 +102,12 @@ class _Support:
         self._text_of = pc.list_parent_indices(words).to_numpy()
         self._is_insult = np.zeros(len(self._text_of), bool)
         self._n_insults = np.zeros(len(words), np.int64)
+        forms = words.flatten().dictionary_encode().indices.to_numpy()
+        self._form_hashes = mix(forms.astype(np.uint64) + 1)
+        self._insult_hashes = np.zeros(len(words), np.uint64)
+        self._shares = _VOTES_OF_EXPLAINED_TEXT / np.bincount(self._text_of).clip(
+            min=_VOTES_OF_EXPLAINED_TEXT
+        )
 
         matches = [each.fill_null(-1).to_numpy() for each in terms.all_matches(words.flatten())]
         pairs = [each.astype(np.int64) << 32 | np.arange(len(each)) for each in matches]
@@ -108,13 +117,18 @@ class _Support:
 
     def accept(self, term: str) -> None:
         """Count the uses of `term` as insults from now on."""
-        uses = self._uses[term]
-        np.add.at(self._n_insults, self._text_of[uses[~self._is_insult[uses]]], 1)
+        uses = self._new_uses(term)
+        np.add.at(self._n_insults, self._text_of[uses], 1)
+        np.add.at(self._insult_hashes, self._text_of[uses], self._form_hashes[uses])
         self._is_insult[uses] = True
 
-    def unexplained(self, term: str) -> tuple[int, int]:
-        """How many new uses `term` has in texts that lack an explanation, and in how many texts."""
-        uses = self._uses[term]
-        texts = self._text_of[uses[~self._is_insult[uses]]]
-        texts = texts[self._n_insults[texts] < _INSULTS_THAT_EXPLAIN]
-        return len(texts), int(arrays.run_starts(texts).sum())
+    def votes(self, term: str) -> tuple[float, int]:
+        """The weight of the uses that `term` would make insults, and their number of texts."""
+        texts = self._text_of[self._new_uses(term)]
+        explained = texts[self._n_insults[texts] >= _INSULTS_THAT_EXPLAIN]
+        _, alike = np.unique(self._insult_hashes[explained], return_inverse=True)
+        discounted = fsum(self._shares[explained] / np.bincount(alike)[alike])
+        return len(texts) - len(explained) + discounted, int(arrays.run_starts(texts).sum())
+
+    def _new_uses(self, term: str) -> np.ndarray:
+        return self._uses[term][~self._is_insult[self._uses[term]]]
