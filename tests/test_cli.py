@@ -136,9 +136,9 @@ def test_the_upkeep_commands_report_what_they_did(typical_tables, tmp_path, caps
 
     pruned = json.loads(*output("prune", window_days=7, now=NOW))
     assert 0 < pruned["rows_pruned"] == done["rows_inserted"] - pruned["rows_stored"]
-    (superseded,) = output("compact", keep_commits=1, now=NOW)
-    assert output("reclaimable", keep_commits=1) == [superseded]
-    assert "/tables/requests/" in superseded
+    superseded = output("compact", keep_commits=1, now=NOW)
+    assert output("reclaimable", keep_commits=1) == superseded
+    assert [folder.split("/")[-2] for folder in superseded] == ["request_layers", "requests"]
 
 
 def test_a_saved_sample_runs_the_whole_job_offline(typical_tables, tmp_path):
