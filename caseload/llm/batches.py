@@ -59,21 +59,25 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed, which a worker would otherwise keep while it is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def with_computed(
-    rows: DataFrame,
-    column: Column | str,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    slice_size: int = SLICE_SIZE,
+    rows: DataFrame, column: Column | str, compute: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, computed from `column`; those of the same name are replaced."""
     ship_package(rows.sparkSession)
     fields = arrow_schema(schema)
 
     @F.arrow_udf(schema)
-    def computed(values: pa.Array) -> pa.Array:
-        results = [table_of(compute(values[each]), fields) for each in slices(values, slice_size)]
-        return pa.concat_tables(results).to_struct_array().combine_chunks()
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Results go back slice by slice, so that those of a whole batch are never held at once.
+        for values in batches:
+            for each in slices(values):
+                yield from table_of(compute(values[each]), fields).to_struct_array().chunks
+        release_memory()
 
     result = computed(column)
     return rows.withColumns({name: result[name] for name in fields.names})
@@ -92,6 +96,7 @@ def map_slices(
         pieces = (batch[each] for batch in batches for each in slices(batch["text"]))
         for columns in compute(pieces):
             yield from table_of(columns, fields).to_batches()
+        release_memory()
 
     return rows.mapInArrow(mapped, schema)
 
@@ -111,6 +116,7 @@ def map_groups(
     ) -> Iterator[pa.RecordBatch]:
         for columns in compute(tuple(each.as_py() for each in key), pa.Table.from_batches(batches)):
             yield from table_of(columns, fields).to_batches()
+        release_memory()
 
     return rows.groupBy(*group).applyInArrow(mapped, schema)
 

@@ -233,16 +233,23 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, text_column: str = "text") -> Da
     return with_computed(docs, text_column, encoded, "token_ids array<int>, n_tokens long")
 
 
-def decode(
-    rows: DataFrame,
-    tokenizer: ByteBpe,
-    ids_column: str = "token_ids",
-    output_column: str = "decoded",
-) -> DataFrame:
-    """Add the text of each list of ids as `output_column`, replacing a column of that name.
+def decode(rows: DataFrame, tokenizer: ByteBpe, ids_column: str = "token_ids") -> DataFrame:
+    """Add the text of each list of ids as `decoded`, replacing a column of that name.
 
     Special tokens are spelled out. Null lists, null ids and unknown ids give no text, and bytes
     that do not form a character give U+FFFD.
     """
-    schema = f"`{output_column}` string"
-    return with_computed(rows, ids_column, lambda ids: [tokenizer.decode(ids)], schema)
+    return with_computed(rows, ids_column, lambda ids: [tokenizer.decode(ids)], "decoded string")
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: ByteBpe, text_column: str = "text", decoded_column: str = "decoded"
+) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker for each task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        ids = tokenizer.encode(texts)
+        return ids, pc.list_value_length(ids), tokenizer.decode(ids)
+
+    schema = f"token_ids array<int>, n_tokens long, `{decoded_column}` string"
+    return with_computed(docs, text_column, there_and_back, schema)

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.arrays import run_starts
-from caseload.llm.batches import Columns, arrow_schema, byte_strings, map_groups, table_of
+from caseload.llm.batches import (
+    Columns,
+    arrow_schema,
+    byte_strings,
+    map_groups,
+    release_memory,
+    table_of,
+)
 from caseload.shipping import ship_package
 
 PART_BYTES = 2 << 20
@@ -77,7 +84,9 @@ class Parts:
         fields = arrow_schema(schema)
 
         def run(key, rows, received):
-            return table_of(step(key[0].as_py(), rows, received), fields)
+            result = table_of(step(key[0].as_py(), rows, received), fields)
+            release_memory()
+            return result
 
         together = self._rows.groupBy("part").cogroup(answers.groupBy("recipient"))
         return together.applyInArrow(run, schema)

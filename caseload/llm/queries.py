@@ -78,8 +78,7 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     tokenizer = bpe.ByteBpe.from_json(read_tokenizer_file(spark, BPE_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), tokenizer).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
