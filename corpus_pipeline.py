@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and `round_trips`: whether the ids decode to the text."""
     tokenizer = bpe.ByteBpe.from_json(read_tokenizer_file(spark, BPE_FILE))
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output_column="round_trips")
+    decoded = bpe.round_trip(docs, tokenizer, decoded_column="round_trips")
     return decoded.withColumn("round_trips", F.expr("round_trips = coalesce(text, '')"))
 
 
