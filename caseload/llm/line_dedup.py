@@ -22,6 +22,7 @@ def drop_boilerplate_lines(
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
     broadcast_bytes: int = BROADCAST_BYTES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Remove from every page the lines found on more than `ratio` of its host's pages.
 
@@ -31,6 +32,9 @@ def drop_boilerplate_lines(
     All rows and columns come back, the text cleaned and with `n_lines` and `n_lines_removed`
     added; columns of those names are replaced. Every row counts as a page, even if it repeats
     another or has no text. A null text stays null and has no lines. Null hosts form one site.
+
+    With `copies_count_once`, a site's pages that have the same lines count as one. Use it where
+    copies have not been removed yet, or a much-copied article would itself pass for boilerplate.
     """
     keyed = pages.select(
         F.struct("*").alias("page"),
@@ -39,7 +43,7 @@ def drop_boilerplate_lines(
     )
     with scratch.working_folder(pages.sparkSession, "lines") as work:
         boilerplate, size = scratch.materialize_measured(
-            _boilerplate_by_site(keyed, ratio, min_pages, work),
+            _boilerplate_by_site(keyed, ratio, min_pages, copies_count_once, work),
             total="coalesce(sum(64 + 8 * size(boilerplate)), 0)",
         )
     if size["total"] <= broadcast_bytes:
@@ -73,7 +77,7 @@ def _line_key(line: Column) -> Column:
 
 
 def _boilerplate_by_site(
-    pages: DataFrame, ratio: float, min_pages: int, work: Location
+    pages: DataFrame, ratio: float, min_pages: int, copies_count_once: bool, work: Location
 ) -> DataFrame:
     """The keys of each site's boilerplate lines, in one array.
 
@@ -82,7 +86,10 @@ def _boilerplate_by_site(
     # Every page is counted as having a blank line, so that the same pass gives the page totals.
     blank = _line_key(F.lit(""))
     keys = F.transform(F.coalesce(_lines(), F.array()), _line_key)
-    on_pages = pages.select("site", F.explode(F.array_union(keys, F.array(blank))).alias("line"))
+    line_sets = pages.select("site", F.array_union(keys, F.array(blank)).alias("lines"))
+    if copies_count_once:
+        line_sets = line_sets.withColumn("lines", F.sort_array("lines")).distinct()
+    on_pages = line_sets.select("site", F.explode("lines").alias("line"))
     counts = aggregate(on_pages, ["site", "line"], n_pages="count(*)")
     counts = scratch.materialize(counts.where(F.col("n_pages") >= min_pages), work)
 

@@ -49,6 +49,14 @@ def test_the_ratio_is_relative_to_the_site_and_must_be_exceeded(spark):
     assert {row.text for row in result.where("page_id = 0").collect()} == {"a0", "b0\nshare this"}
 
 
+@pytest.mark.parametrize(("copies_count_once", "left"), [(False, ""), (True, "story\nends")])
+def test_copies_can_count_as_one_page(spark, copies_count_once, left):
+    pages = [(n, "site", f"menu\nnote {n}" if n < 5 else "menu\nstory\nends") for n in range(20)]
+    result = drop_boilerplate_lines(frame(spark, pages, PAGES), copies_count_once=copies_count_once)
+    texts = [row.text for row in result.orderBy("page_id").collect()]
+    assert texts == [f"note {n}" for n in range(5)] + [left] * 15
+
+
 def test_further_columns_stay_whatever_they_are_called(spark):
     schema = f"{PAGES}, site int, page int, boilerplate int, kept int, `a.b` int, n_lines string"
     result = drop_boilerplate_lines(frame(spark, [(1, "h", "x", 2, 3, 4, 5, 6, "old")], schema))
