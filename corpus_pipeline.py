@@ -27,9 +27,11 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source keeps repeating, and the documents that had no others.
 
+    Copies count as one page, so they reach the next stage whole and one of them stays.
     `n_chars` follows the text where that has changed.
     """
-    cleaned = drop_boilerplate_lines(_wrapped(docs, "source", "text"), host_column="source")
+    pages = _wrapped(docs, "source", "text")
+    cleaned = drop_boilerplate_lines(pages, host_column="source", copies_count_once=True)
     kept = where_computed(cleaned, r"n_lines_removed = 0 OR text RLIKE '\\S'")
     n_chars = F.expr("if(n_lines_removed = 0, doc.n_chars, length(text))")
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
