@@ -139,6 +139,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(row.round_trips and row.n_chars == len(row.text or "") for row in result)
 
 
+def test_one_whole_copy_of_a_much_copied_document_passes_the_pipeline(spark, tmp_path):
+    rng = random.Random(2)
+    texts = ["\n".join(" ".join(prose(rng, 30)) for _ in range(3)) for _ in range(10)]
+    copied = texts + texts[:1] * 20
+    documents = [(n, text, "en", "web", len(text)) for n, text in enumerate(copied)]
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=documents))
+    assert sorted((row.doc_id, row.text) for row in result.collect()) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_leave_further_columns_alone(spark, tmp_path, name, stage):
     clashing = "doc toxicity n_lines contaminated coverage digest id component_id decoded".split()
