@@ -11,8 +11,11 @@ Spark SQL functions only.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.llm.bloom_filter import possibly_among
 from caseload.operators.broadcasts import BROADCAST_BYTES, broadcast_if_small
 from caseload.operators.frames import aggregate
+from caseload.operators.skew import SALTS_SEEN, join_salted, salted
+from caseload.storage.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 8
 MIN_MATCHED_WORDS = 13
@@ -62,22 +65,28 @@ def flag_contamination(
     `reparameterised`, for an item that was found with other values. Each row is judged by its own
     text, whether its id is null or repeated; null and empty texts are clean. Items without an id
     or with fewer than four words are ignored.
+
+    The benchmark's windows are broadcast if they fit in `broadcast_bytes`. Of a larger benchmark
+    only a Bloom filter is, so the windows of clean text are not shuffled in either case.
     """
     items = _canonical(
         benchmark.where("item_id IS NOT NULL").select("item_id", "text").distinct(),
         "item_id",
         F.xxhash64("text").alias("wording"),
     )
-    index = broadcast_if_small(
+    index, measured = materialize_measured(
         _item_windows(items, window_words),
-        "128 + 2 * octet_length(array_join(item_values, '        '))",
-        limit=broadcast_bytes,
+        n_bytes="coalesce(sum(128 + 2 * octet_length(array_join(item_values, '        '))), 0)",
+        widths="collect_set(width)",
     )
-    widths = [row.width for row in index.select("width").distinct().collect()]
 
     row_key = [F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version")]
     texts = _canonical(docs.select(*row_key, F.col(text_column).alias("text")), "id", "version")
-    matches = _document_windows(texts, widths or [window_words]).join(index, "window")
+    windows = _document_windows(texts, sorted(measured["widths"]) or [window_words])
+    if measured["n_bytes"] <= broadcast_bytes:
+        matches = windows.join(F.broadcast(index), "window")
+    else:
+        matches = _join_large_index(windows, index)
     leaks = _leaks(_consistent_alignments(matches, min_consistency), min_matched_words)
     leaks = broadcast_if_small(leaks, "96 + 16 * size(item_ids)", limit=broadcast_bytes)
 
@@ -150,6 +159,13 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _join_large_index(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Shuffle only the windows that may match, salted, as one passage may be in most documents."""
+    suspects = materialize(salted(possibly_among(windows, index, "window"), "id, version, place"))
+    items = aggregate(suspects, ["window"], **SALTS_SEEN).join(index, "window")
+    return join_salted(suspects, items, ["window"])
+
+
 def _consistent_alignments(matches: DataFrame, min_consistency: float) -> DataFrame:
     """Gather the matches that place an item at one spot of a document, and check their slots.
 
