@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, from forests of random-projection trees.
 
-Vectors are dealt into shards of bounded size, and each shard grows a forest. Queries go in blocks
-to every shard, the candidates from its leaves are ranked exactly, and the shards' best are merged.
+A tree over a sample cuts the space into regions. The vectors of a region are dealt into shards of
+bounded size, and each shard grows a forest. Queries go in blocks to the shards of the regions
+around them, the candidates from the leaves are ranked exactly, and the shards' best are merged.
 """
 
 import io
@@ -10,13 +11,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm import arrays
-from caseload.llm.batches import Columns, arrow_schema, map_groups, table_of
+from caseload.llm.batches import Columns, arrow_schema, map_groups, table_of, with_computed
 from caseload.llm.projection_forest import ProjectionForest
+from caseload.llm.regions import Regions, by_length
+from caseload.operators.broadcasts import broadcast_if_small
+from caseload.operators.frames import aggregate
+from caseload.operators.ordering import heaviest
 from caseload.storage.scratch import materialize
 
 NEIGHBOURS = 10
@@ -24,7 +28,11 @@ RECALL = 0.96
 N_TREES = 16
 LEAF_SIZE = 64
 SHARD_VALUES = 1 << 19
+SAMPLE_VALUES = 1 << 23
 
+_SAMPLED_PER_REGION = 256
+# The neighbours that may lie in unvisited regions, for each one that the forests may miss.
+_MISSES_IN_OTHER_REGIONS = 0.25
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -34,7 +42,10 @@ class NeighbourIndex:
     A vector that is null, all zero, or has a null or non-finite component takes no part, and only
     vectors of the same length are compared. Each shard holds about `shard_values` numbers. It
     measures on 64 of its own vectors, against brute force, how many leaves a search must open to
-    find the share `recall` of the `k` nearest. Copies of a vector are indexed as one point.
+    find the share `recall` of the `k` nearest. Copies of a vector are one point to their shard.
+
+    The regions are fitted on a sample of at most `sample_values` numbers, drawn by the hash of the
+    ids. They may miss a quarter as many neighbours again as the shards do.
     """
 
     def __init__(
@@ -47,22 +58,27 @@ class NeighbourIndex:
         n_trees: int = N_TREES,
         leaf_size: int = LEAF_SIZE,
         shard_values: int = SHARD_VALUES,
+        sample_values: int = SAMPLE_VALUES,
     ):
         self._columns, self._k, self._shard_values = (id_column, vector_column), k, shard_values
 
         def grown(key: tuple, shard: pa.Table) -> Iterator[Columns]:
             random = np.random.default_rng(key)
-            for ids, vectors in _by_length(shard):
+            for ids, vectors in _ids_by_length(shard):
                 points, point_of = np.unique(vectors, axis=0, return_inverse=True)
                 point_of, ids = np.unique(np.stack([point_of, ids]), axis=1)
                 offsets = point_of.searchsorted(np.arange(len(points) + 1))
                 forest = ProjectionForest.grow(points, n_trees, leaf_size, random)
                 saved = io.BytesIO()
                 np.savez(saved, forest.budget_for(recall, k, random), ids, offsets, *forest)
-                yield key, [vectors.shape[1]], [saved.getvalue()]
-
-        dealt, self._n_shards = self._dealt(rows, "shard")
-        forests = map_groups(dealt, ["shard"], grown, "shard long, length int, forest binary")
+                yield [[value] for value in (*key, vectors.shape[1], saved.getvalue())]
+
+        rows = self._usable(rows)
+        self._regions = self._fit_regions(rows, recall, sample_values)
+        placed = with_computed(rows, "vector", self._regions.holding, "region long")
+        dealt, self._shard_counts = self._dealt(placed, "shard")
+        schema = "region long, shard long, length int, forest binary"
+        forests = map_groups(dealt, ["region", "shard"], grown, schema)
         self._forests = materialize(forests, large_rows=True)
 
     def search(self, queries: DataFrame) -> DataFrame:
@@ -78,44 +94,69 @@ class NeighbourIndex:
             saved = dict(zip(*(forests[n].to_pylist() for n in ("length", "forest")), strict=True))
             found = [
                 table_of(_search_shard(saved[vectors.shape[1]], ids, vectors, k), fields)
-                for ids, vectors in _by_length(block)
+                for ids, vectors in _ids_by_length(block)
                 if vectors.shape[1] in saved
             ]
-            pairs = pa.concat_tables([fields.empty_table(), *found]).group_by(fields.names[:2])
-            return pairs.aggregate([("score", "min")]).rename_columns({"score_min": "score"})
+            return pa.concat_tables([fields.empty_table(), *found])
 
-        blocks, n_blocks = self._dealt(queries, "block")
-        blocks = blocks.selectExpr("*", f"explode(sequence(0L, {self._n_shards - 1}L)) AS shard")
-        forests = self._forests.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS block")
-        cells = forests.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+        routes = with_computed(
+            self._usable(queries), "vector", self._regions.around, "regions array<long>"
+        )
+        visits = materialize(routes).selectExpr("id", "vector", "explode(regions) AS region")
+        visits, block_counts = self._dealt(visits, "block")
+        cell = ["region", "shard", "block"]
+        forests = _copied(self._forests, block_counts, "block").groupBy(cell)
+        blocks = _copied(visits, self._shard_counts, "shard").groupBy(cell)
+        found = forests.cogroup(blocks).applyInArrow(searched, _FOUND)
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)"
-        ranked = cells.applyInArrow(searched, _FOUND).selectExpr(
+        ranked = aggregate(found, ["query_id", "vec_id"], score="min(score)").selectExpr(
             "query_id", f"{rank} AS rank", "vec_id", "score"
         )
         return ranked.where(F.col("rank") <= k)
 
-    def _dealt(self, rows: DataFrame, group: str) -> tuple[DataFrame, int]:
-        """The usable rows in numbered groups of bounded size, and the number of groups."""
+    def _usable(self, rows: DataFrame) -> DataFrame:
         id_column, vector_column = self._columns
-        rows = rows.select(
+        return rows.select(
             F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
-        )
-        n_values = rows.agg(F.sum(F.array_size("vector"))).first()[0] or 1
-        n_groups = ceil(n_values / self._shard_values)
-        usable = rows.where(
+        ).where(
             "id IS NOT NULL AND exists(vector, x -> x != 0) "
             "AND forall(vector, x -> abs(x) < double('infinity'))"
         )
-        return usable.withColumn(group, F.pmod(F.xxhash64("id"), F.lit(n_groups))), n_groups
+
+    def _fit_regions(self, rows: DataFrame, recall: float, sample_values: int) -> Regions:
+        """Aim at a region per shard; where the sample is too small for that, they are larger."""
+        n_values, longest = rows.selectExpr(
+            "coalesce(sum(size(vector)), 1)", "coalesce(max(size(vector)), 1)"
+        ).first()
+        count = ceil(n_values / self._shard_values)
+        n_sampled = min(count * _SAMPLED_PER_REGION, sample_values // longest)
+        sample = heaviest(rows, "1 / abs(xxhash64(id) + 0.5D)", n_sampled, "id", "vector")
+        reached = 1 - (1 - recall) * _MISSES_IN_OTHER_REGIONS
+        return Regions(sample.toArrow()["vector"], count, self._k, reached)
+
+    def _dealt(self, rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of each region in numbered groups of bounded size, and its `n_groups`.
+
+        A region that holds a much-copied vector simply has more groups.
+        """
+        needed = f"ceil(sum(size(vector)) / {self._shard_values:d})"
+        sizes = broadcast_if_small(aggregate(rows, ["region"], n_groups=needed))
+        dealt = rows.join(sizes, "region", "left").selectExpr(
+            *rows.columns, f"pmod(xxhash64(id), n_groups) AS {group}"
+        )
+        return dealt, sizes
+
+
+def _copied(rows: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
+    """Each row once for each of the `n_groups` of its region."""
+    numbers = f"explode(sequence(0L, n_groups - 1)) AS {group}"
+    return rows.join(sizes, "region").selectExpr(*rows.columns, numbers)
 
 
-def _by_length(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ids_by_length(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ids and the matrix of the vectors of each length."""
-    lengths = pc.list_value_length(rows["vector"])
-    for length in sorted(lengths.unique().to_pylist()):
-        alike = rows.filter(pc.equal(lengths, length))
-        values = pc.list_flatten(alike["vector"]).to_numpy().astype(np.float64)
-        yield alike["id"].to_numpy(), values.reshape(-1, length)
+    for places, vectors in by_length(rows["vector"]):
+        yield rows["id"].to_numpy()[places], vectors
 
 
 def _search_shard(saved: bytes, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Columns:

@@ -48,10 +48,21 @@ class ProjectionForest(NamedTuple):
                     medians[tree, node] = heights[ascending[middle - 1 : middle + 1]].mean()
         return cls(vectors, directions, medians, members)
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of the leaves of all trees, the most promising leaf first."""
+    def planes_only(self) -> "ProjectionForest":
+        """The trees without their vectors, which is enough for `leaf_of` and `ranked_leaves`."""
+        return self._replace(vectors=np.zeros(0), members=np.zeros(0, np.int32))
+
+    def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the leaf of the first tree that each vector falls in."""
+        directions, medians = self.directions[0], self.medians[0]
+        nodes = np.ones(len(vectors), np.int64)
+        for _ in range(len(medians).bit_length() - 1):
+            nodes = 2 * nodes + (np.einsum("ij,ij->i", directions[nodes], vectors) > medians[nodes])
+        return nodes - len(medians)
+
+    def ranked_leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The tree and the number of every leaf, the most promising first."""
         n_trees, n_leaves = self.medians.shape
-        count = len(self.vectors)
         queue = [(0.0, tree, 1) for tree in range(n_trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
@@ -60,7 +71,12 @@ class ProjectionForest(NamedTuple):
                 margin = float(directions[node].dot(query) - medians[node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - n_leaves
+            yield tree, node - n_leaves
+
+    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """The members of each of the `ranked_leaves`."""
+        count, n_leaves = len(self.vectors), self.medians.shape[1]
+        for tree, leaf in self.ranked_leaves(query):
             yield self.members[tree, leaf * count // n_leaves : (leaf + 1) * count // n_leaves]
 
     def search(self, query: np.ndarray, budget: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseload.llm.neighbours import NeighbourIndex
 from caseload.llm.projection_forest import ProjectionForest
+from caseload.llm.regions import Regions
 from tests.llm.made_up import frame
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -27,6 +29,34 @@ def test_clustered_vectors_need_few_leaves():
     assert len(candidates) < 400
 
 
+def clustered(n_clusters, size):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(n_clusters, 16)).repeat(size, axis=0)
+    return (centres + rng.normal(0, 0.05, centres.shape)).astype(np.float32)
+
+
+def test_a_query_among_clusters_visits_few_regions_and_its_own_first():
+    vectors = pa.array(clustered(100, 80).tolist())
+    regions = Regions(vectors[::2], count=64, k=10, recall=0.99)
+    (homes,), (visited,) = regions.holding(vectors), regions.around(vectors)
+    assert set(homes) == set(range(64))
+    assert [each[0] for each in visited] == homes.tolist() and len(visited[0]) <= 16
+    assert regions.around(pa.array([[1.0, 2.0]])) == [[[0]]]
+
+
+def test_recall_holds_when_most_regions_are_passed_over(spark):
+    vectors = clustered(60, 50)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = NeighbourIndex(rows, shard_values=2_000).search(rows.where("vec_id % 30 = 0")).collect()
+    truth = {
+        (query, other)
+        for query in range(0, len(vectors), 30)
+        for other in np.argsort(np.linalg.norm(vectors - vectors[query], axis=1))[1:11]
+    }
+    assert len(found) == len(truth)
+    assert np.mean([(row.query_id, row.vec_id) in truth for row in found]) >= 0.9
+
+
 def test_recall_against_brute_force_with_a_third_of_the_rows_alike(spark):
     vectors = np.random.default_rng(3).normal(size=(6_000, 32)).astype(np.float32)
     vectors[::3] = vectors[0]
