@@ -34,6 +34,7 @@ from caseload.storage.scratch import materialize, materialize_counted, materiali
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TILE_SHINGLES = 400_000
+LINE_CLUSTERS = 100_000
 
 _MOST_COPIED_TEXTS = 100_000
 # A text takes room in a tile for its shingles and for its count vector.
@@ -51,6 +52,7 @@ class JaccardJoin:
     than a shingle is one shingle; a null text or one without words has none, and links with
     nothing. Rows are told apart by id and text, so ids may be null or repeated. Further columns
     play no part. Creating the join runs all passes, and keeps their results in scratch space.
+    `tile_shingles`, `part_bytes` and `line_clusters` bound what a task holds, not the result.
     """
 
     def __init__(
@@ -62,6 +64,7 @@ class JaccardJoin:
         percent: int = SIMILARITY_PERCENT,
         tile_shingles: int = TILE_SHINGLES,
         part_bytes: int = PART_BYTES,
+        line_clusters: int = LINE_CLUSTERS,
     ):
         if not 0 < percent <= 100:
             raise ValueError("percent must be from 1 to 100")
@@ -85,7 +88,7 @@ class JaccardJoin:
         clusters = map_groups(tiled, ["tile"], partial(_cluster_tile, **self._rule), _CLUSTERS)
         self._clusters = materialize(clusters, large_rows=True)
         self._components = self._clusters.selectExpr("cluster", "tile", "cluster AS component")
-        self._connect_clusters()
+        self._connect_clusters(line_clusters)
 
     def groups(self) -> DataFrame:
         """Per input row: its id, `n_shingles`, and `component_id`, the smallest id it reaches.
@@ -150,9 +153,10 @@ class JaccardJoin:
         )
         return join_salted(members, texts, ["digest"])
 
-    def _connect_clusters(self) -> None:
+    def _connect_clusters(self, line_clusters: int) -> None:
         """The second and the third pass, each merging the components that it finds linked."""
-        shared, n_shared = materialize_counted(_shingles_across_tiles(self._clusters))
+        shared = _shingles_across_tiles(self._clusters, line_clusters)
+        shared, n_shared = materialize_counted(shared)
         if n_shared:
             self._merge_linked(_neighbouring_tiles(shared))
             self._merge_linked(_unconnected_tiles(shared, self._components))
@@ -201,47 +205,65 @@ def _tiled(profiles: DataFrame, total_room: int, tile_room: int) -> DataFrame:
     return profiles.join(broadcast_if_small(tiles), "digest")
 
 
-def _shingles_across_tiles(clusters: DataFrame) -> DataFrame:
-    """One row per tile for each prefix shingle that is in several tiles and indexed in any."""
+def _shingles_across_tiles(clusters: DataFrame, line_clusters: int) -> DataFrame:
+    """One row per tile for each prefix shingle that is in several tiles and indexed in any.
+
+    Each tile of a shingle has a `place` in a `line`. A shingle in over `line_clusters` clusters
+    has several lines, `n_lines`, so that no task has to sort the tiles of a huge group of copies.
+    """
+    prefixes = clusters.selectExpr("cluster", "tile", "size(digests) AS n_texts", "inline(prefix)")
+    needed = f"ceil(count(*) / {line_clusters:d})"
+    hot = aggregate(prefixes, ["shingle"], n_lines=needed, wanted="any(indexed)")
     in_tiles = aggregate(
-        clusters.selectExpr("cluster", "tile", "size(digests) AS n_texts", "inline(prefix)"),
+        prefixes,
         ["shingle", "tile"],
         clusters="collect_list(cluster)",
         n_texts="sum(n_texts)",
         indexed="any(indexed)",
-    )
-    line = "PARTITION BY shingle ORDER BY indexed DESC, n_texts DESC, tile"
-    return in_tiles.selectExpr(
-        "*",
-        f"row_number() OVER ({line}) AS place",
-        f"first(indexed) OVER ({line}) AND count(*) OVER (PARTITION BY shingle) > 1 AS wanted",
+    ).join(broadcast_if_small(hot.where("n_lines > 1")), "shingle", "left")
+    lined = in_tiles.fillna({"n_lines": 1}).selectExpr("*", "pmod(xxhash64(tile), n_lines) AS line")
+
+    line = "PARTITION BY shingle, line"
+    in_order = f"{line} ORDER BY indexed DESC, n_texts DESC, tile"
+    sole_line_wanted = f"first(indexed) OVER ({in_order}) AND count(*) OVER ({line}) > 1"
+    return lined.selectExpr(
+        "* EXCEPT (wanted)",
+        f"row_number() OVER ({in_order}) AS place",
+        f"coalesce(wanted, {sole_line_wanted}) AS wanted",
     ).where("wanted")
 
 
 def _neighbouring_tiles(shared: DataFrame) -> DataFrame:
-    """Pair each tile of a shingle with the next in line."""
+    """Pair each tile of a shingle with the next in line, and a line's first with the next one's."""
     following = shared.selectExpr(
-        "shingle", "place - 1 AS place", "tile AS other_tile", "clusters AS others"
+        "shingle",
+        "if(place = 1, line - 1, line) AS line",
+        "greatest(place - 1, 1) AS place",
+        "tile AS other_tile",
+        "clusters AS others",
     )
-    return shared.where("indexed").join(following, ["shingle", "place"])
+    return shared.where("indexed").join(following, ["shingle", "line", "place"])
 
 
 def _unconnected_tiles(shared: DataFrame, components: DataFrame) -> DataFrame:
     """Pair the tiles of a shingle, leaving out those that hold only its main component."""
-    seats = shared.selectExpr("shingle", "tile", "indexed", "place", "explode(clusters) AS cluster")
+    tile = ["shingle", "n_lines", "line", "place", "tile", "indexed"]
+    seats = shared.selectExpr(*tile, "explode(clusters) AS cluster")
     tiles = aggregate(
         seats.join(components.select("cluster", "component"), "cluster"),
-        ["shingle", "tile", "indexed", "place"],
+        tile,
         clusters="collect_list(cluster)",
         commonest="mode(component, true)",
         sole="if(min(component) = max(component), min(component), NULL)",
     )
-    main = "first(commonest) OVER (PARTITION BY shingle ORDER BY place)"
-    strays = tiles.selectExpr("*", f"{main} AS main").where("sole IS DISTINCT FROM main")
-    others = tiles.selectExpr(
-        "shingle", "tile other_tile", "indexed other_indexed", "sole other_sole", "clusters others"
-    )
-    return strays.join(others, "shingle").where(
+    tiles, every_line = materialize(tiles), F.expr("explode(sequence(0L, n_lines - 1))")
+    mains = aggregate(tiles, ["shingle", "n_lines"], main="min_by(commonest, struct(place, line))")
+    mains = mains.select("shingle", "main", every_line.alias("line"))
+    strays = tiles.join(mains, ["shingle", "line"]).where("sole IS DISTINCT FROM main")
+    twins = (f"{column} AS other_{column}" for column in ("tile", "indexed", "sole"))
+    others = tiles.selectExpr("shingle", "line", "clusters AS others", *twins)
+    meetings = strays.withColumn("line", every_line).join(others, ["shingle", "line"])
+    return meetings.where(
         "tile != other_tile AND (indexed OR other_indexed) AND (sole = other_sole) IS NOT TRUE"
     )
 

@@ -48,6 +48,7 @@ def corpus(seed):
         (1, 75, {}),
         (2, 75, {"tile_shingles": 2_000, "part_bytes": 20_000}),
         (3, 60, {"tile_shingles": 700, "part_bytes": 50_000}),
+        (4, 75, {"tile_shingles": 700, "line_clusters": 4}),
     ],
 )
 def test_groups_and_pairs_equal_those_of_all_pairs(spark, seed, percent, sizes):
