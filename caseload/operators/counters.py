@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from caseload.operators.frames import aggregate, with_scalars
 from caseload.schemas import KEY, PAGE
 
+_PAGES_PER_STRETCH = 4_096
+
 
 def page_counters(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per page: its rows, and the keys that merging it into `stored` inserts and updates.
@@ -27,15 +29,18 @@ def page_counters(pages: DataFrame, stored: DataFrame) -> DataFrame:
 def with_table_size(counters: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to `page_counters` the size of the table after each page, as `rows_stored`.
 
-    The running total is taken within each run, and across runs on just one row for each.
+    The running total is taken within stretches of a run's pages, and across the stretches on just
+    one row for each, so a run of any length is spread over many tasks.
     """
-    run_offsets = aggregate(counters, ["run_id"], in_run="sum(rows_inserted)").selectExpr(
-        "run_id", "sum(in_run) OVER (ORDER BY run_id) - in_run AS in_earlier_runs"
+    stretch = ["run_id", "stretch"]
+    placed = counters.selectExpr("*", f"page_no DIV {_PAGES_PER_STRETCH} AS stretch")
+    offsets = aggregate(placed, stretch, inserted="sum(rows_inserted)").selectExpr(
+        *stretch, "sum(inserted) OVER (ORDER BY run_id, stretch) - inserted AS earlier"
     )
     start = aggregate(stored, [], at_start="count(*)")
-    so_far = "sum(rows_inserted) OVER (PARTITION BY run_id ORDER BY page_no)"
-    return with_scalars(counters.join(run_offsets, "run_id"), start).selectExpr(
-        *counters.columns, f"at_start + in_earlier_runs + {so_far} AS rows_stored"
+    so_far = "sum(rows_inserted) OVER (PARTITION BY run_id, stretch ORDER BY page_no)"
+    return with_scalars(placed.join(offsets, stretch), start).selectExpr(
+        *counters.columns, f"at_start + earlier + {so_far} AS rows_stored"
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseload.operators.components import connected_components
-from caseload.operators.counters import page_counters
+from caseload.operators.counters import page_counters, with_table_size
 from caseload.operators.frames import aggregate, literal_rows
 from caseload.operators.ordering import NumberedRows, heaviest
 from caseload.operators.proximity import cluster_points
@@ -208,3 +208,11 @@ def test_clusters_equal_those_of_comparing_all_pairs(spark, layout):
     frame = literal_rows(spark, rows, "id string, kind string, u double, v double, w double")
     found = cluster_points(frame, ["kind"], dict.fromkeys("uvw", 1.0), ["u"])
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_the_table_size_runs_on_across_the_stretches_of_long_runs(spark):
+    counters = spark.range(20_000).selectExpr(
+        "string(id DIV 10000) AS run_id", "int(id % 10000 + 1) AS page_no", "2L AS rows_inserted"
+    )
+    sizes = with_table_size(counters, spark.range(5)).orderBy("run_id", "page_no").collect()
+    assert [row.rows_stored for row in sizes] == list(range(7, 40_007, 2))
