@@ -13,6 +13,8 @@ BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 3
 
 _PADDING = " \t\r\x0b\x0c\xa0"
+# Spark searches arrays and maps entry by entry, so a site's lines are looked up in two steps.
+_LOOKUP_BUCKETS = 256
 
 
 def drop_boilerplate_lines(
@@ -44,7 +46,7 @@ def drop_boilerplate_lines(
     with scratch.working_folder(pages.sparkSession, "lines") as work:
         boilerplate, size = scratch.materialize_measured(
             _boilerplate_by_site(keyed, ratio, min_pages, copies_count_once, work),
-            total="coalesce(sum(64 + 8 * size(boilerplate)), 0)",
+            total="coalesce(sum(64 + 32 * size(flatten(map_values(boilerplate)))), 0)",
         )
     if size["total"] <= broadcast_bytes:
         judged = keyed.join(F.broadcast(boilerplate), "site", "left")
@@ -54,7 +56,9 @@ def drop_boilerplate_lines(
         judged = join_salted(dealt, per_site, ["site"], "left")
 
     def is_content(line: Column) -> Column:
-        return F.col("boilerplate").isNull() | ~F.array_contains("boilerplate", _line_key(line))
+        key = _line_key(line)
+        listed = F.array_contains(F.try_element_at("boilerplate", _bucket(key)), key)
+        return ~F.coalesce(listed, F.lit(False))
 
     cleaned = judged.select("page", "boilerplate", _lines().alias("lines")).select(
         "page", "lines", F.filter("lines", is_content).alias("kept")
@@ -76,12 +80,16 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 
 
+def _bucket(key: Column) -> Column:
+    return F.pmod(key, F.lit(_LOOKUP_BUCKETS))
+
+
 def _boilerplate_by_site(
     pages: DataFrame, ratio: float, min_pages: int, copies_count_once: bool, work: Location
 ) -> DataFrame:
-    """The keys of each site's boilerplate lines, in one array.
+    """The keys of each site's boilerplate lines, in one map from bucket to array.
 
-    However many pages a site has, the array is no longer than its mean page divided by `ratio`.
+    However many pages a site has, it has no more such lines than its mean page divided by `ratio`.
     """
     # Every page is counted as having a blank line, so that the same pass gives the page totals.
     blank = _line_key(F.lit(""))
@@ -98,4 +106,7 @@ def _boilerplate_by_site(
     per_site = aggregate(lines, ["site"], **SALTS_SEEN).join(totals, "site")
     shares = join_salted(lines, per_site, ["site"])
     frequent = shares.where(F.col("n_pages") / F.col("site_pages") > ratio)
-    return aggregate(frequent, ["site"], boilerplate="collect_list(line)")
+    bucketed = frequent.withColumn("bucket", _bucket(F.col("line")))
+    buckets = aggregate(bucketed, ["site", "bucket"], lines="collect_list(line)")
+    entries = "collect_list(struct(bucket, lines))"
+    return aggregate(buckets, ["site"], boilerplate=f"map_from_entries({entries})")

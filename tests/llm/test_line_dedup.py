@@ -57,6 +57,13 @@ def test_copies_can_count_as_one_page(spark, copies_count_once, left):
     assert texts == [f"note {n}" for n in range(5)] + [left] * 15
 
 
+def test_pages_with_a_great_many_boilerplate_lines(spark):
+    index = "\n".join(f"entry {n}" for n in range(50_000))
+    pages = frame(spark, [(n, "site", f"{index}\nnote {n}") for n in range(3)], PAGES)
+    cleaned = drop_boilerplate_lines(pages).select("text", "n_lines_removed").collect()
+    assert sorted(cleaned) == [(f"note {n}", 50_000) for n in range(3)]
+
+
 def test_further_columns_stay_whatever_they_are_called(spark):
     schema = f"{PAGES}, site int, page int, boilerplate int, kept int, `a.b` int, n_lines string"
     result = drop_boilerplate_lines(frame(spark, [(1, "h", "x", 2, 3, 4, 5, 6, "old")], schema))
