@@ -15,8 +15,8 @@ from caseload.llm.characters import CharacterTable, code_points
 from caseload.llm.hashing import SortedHashes, mix
 
 ORDER = 4
+BITS = 16
 
-_BITS = 16
 _START, _GAP = 0, 1
 
 
@@ -61,7 +61,7 @@ class KneserNey:
         self._orders = []
         for order in range(ORDER, 0, -1):
             once, twice = (np.count_nonzero(counts == n) for n in (1, 2))
-            discount = (once + 1) / (once + 2 * twice + 2)
+            discount = discount_of(once, twice)
             contexts, context_of = np.unique(_context(ngrams, order), return_inverse=True)
             totals = np.bincount(context_of, counts)
             shares = np.append((counts - discount) / totals[context_of], 0.0)
@@ -69,13 +69,13 @@ class KneserNey:
             tables = SortedHashes(mix(ngrams)), shares, SortedHashes(mix(contexts)), leftovers
             self._orders.insert(0, tables)
             # A shorter n-gram counts the different characters that it has followed.
-            ngrams, counts = np.unique(ngrams >> _BITS, return_counts=True)
+            ngrams, counts = np.unique(ngrams >> BITS, return_counts=True)
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last character after the ones before it."""
         probability = np.full(len(ngrams), self._uniform)
         for order, (known, shares, contexts, leftovers) in enumerate(self._orders, 1):
-            ending = ngrams >> _BITS * (ORDER - order)
+            ending = ngrams >> BITS * (ORDER - order)
             probability *= leftovers[contexts.find(mix(_context(ending, order)))]
             probability += shares[known.find(mix(ending))]
         return probability
@@ -83,8 +83,18 @@ class KneserNey:
 
 def alphabet_size(ngrams: np.ndarray) -> int:
     """The number of characters that the n-grams predict, plus one for all others."""
-    return len(arrays.distinct(ngrams >> _BITS * (ORDER - 1))) + 1
+    return len(arrays.distinct(ngrams >> BITS * (ORDER - 1))) + 1
+
+
+def discount_of(once: int, twice: int) -> float:
+    """What every count of an order gives up, if so many of its n-grams occur once and twice."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def context_mask(order: int) -> int:
+    """The bits of an n-gram of this order that hold its context."""
+    return (1 << BITS * (order - 1)) - 1
 
 
 def _context(ngrams: np.ndarray, order: int) -> np.ndarray:
-    return ngrams & (1 << _BITS * (order - 1)) - 1
+    return ngrams & context_mask(order)

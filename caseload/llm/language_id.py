@@ -10,12 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.llm import arrays
-from caseload.llm.batches import Columns, Tally, lists, map_slices, with_computed
-from caseload.llm.kneser_ney import KneserNey, alphabet_size, character_ngrams
-from caseload.operators.broadcasts import broadcast_if_small
+from caseload.llm.batches import Columns, Tally, lists, map_slices
+from caseload.llm.character_models import ModelsInMemory, ModelsInTable
+from caseload.llm.kneser_ney import character_ngrams
+from caseload.llm.parts import PART_BYTES
 from caseload.operators.frames import aggregate
-from caseload.operators.ordering import heaviest
 from caseload.storage import scratch
 
 UNDETERMINED = "und"
@@ -29,46 +28,42 @@ _SETTLED_LENGTH = 200
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """A model for each language, and what calibration found out about their cross-entropies.
+class Calibration:
+    """What texts that were set aside showed about the cross-entropies of the `languages`.
 
     `sharpness` turns differences between languages into probabilities. A text is rejected if it
     lies more than `tolerance` above the cross-entropy that is `usual` for its best language.
     """
 
-    models: dict[str, KneserNey]
+    languages: list[str]
     usual: np.ndarray
     sharpness: float = 1.0
     tolerance: float = np.inf
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character, by text and language, and each text's number of characters."""
-        ngrams, offsets = character_ngrams(texts)
-        different, places = arrays.factorize(ngrams)
-        bits = np.zeros((len(texts), len(self.models)))
-        for column, model in enumerate(self.models.values()):
-            surprise = -np.log2(model.probabilities(different))
-            bits[:, column] = arrays.sums(surprise.take(places), offsets)
-        lengths = np.diff(offsets)
-        return bits / np.maximum(lengths, 1)[:, None], lengths
-
     def excess(self, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How far each text is above the usual for its best language, allowing for its length."""
         above = entropies.min(axis=1) - self.usual[entropies.argmin(axis=1)]
         return above / np.sqrt(1 + _SETTLED_LENGTH / np.maximum(lengths, 1))
 
-    def identify(self, texts: pa.Array) -> Columns:
+    def identify(self, entropies: np.ndarray, lengths: np.ndarray) -> Columns:
         """The columns that `identify_language` adds."""
-        if not self.models:
-            return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None, True)]
-        entropies, lengths = self.cross_entropies(texts)
-        blank = lengths == 0
-        best = np.array([*self.models, UNDETERMINED])[np.where(blank, -1, entropies.argmin(axis=1))]
+        if not self.languages:
+            return [[value] * len(lengths) for value in (UNDETERMINED, 0.0, None, True)]
+        blank, names = lengths == 0, np.array([*self.languages, UNDETERMINED])
+        best = names[np.where(blank, -1, entropies.argmin(axis=1))]
         score = np.exp(_log_posteriors(entropies, lengths, self.sharpness).max(axis=1)) * ~blank
         rejected = (score < 0.5) | (self.excess(entropies, lengths) > self.tolerance)
         return best, score, pa.array(entropies.min(axis=1), mask=blank), rejected
 
 
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """A model for each language, and the calibration of their cross-entropies."""
+
+    models: ModelsInMemory | ModelsInTable
+    calibration: Calibration
+
+
 def identify_language(
     docs: DataFrame, identifier: LanguageIdentifier, text_column: str = "text"
 ) -> DataFrame:
@@ -80,7 +75,7 @@ def identify_language(
     and rejected with a score of 0, as is every text if no language was learned.
     """
     schema = "lang_pred string, lang_score double, cross_entropy double, rejected boolean"
-    return with_computed(docs, text_column, identifier.identify, schema)
+    return identifier.models.judged(docs, text_column, identifier.calibration.identify, schema)
 
 
 def fit_language_identifier(
@@ -90,11 +85,13 @@ def fit_language_identifier(
     max_ngrams: int = MAX_NGRAMS,
     calibration_texts: int = CALIBRATION_TEXTS,
     false_rejections: float = FALSE_REJECTIONS,
+    part_bytes: int = PART_BYTES,
 ) -> LanguageIdentifier:
     """Learn from all rows that have both a text and a language.
 
-    N-grams are counted over all those texts. The models keep at most `max_ngrams` between them,
-    the most frequent within their languages, which bounds what the executors are sent. A tenth of
+    The models hold every n-gram of those texts. With up to `max_ngrams` between them they are sent
+    to the executors. Larger ones stay a table, in which the texts look up their n-grams in parts of
+    `part_bytes`; that takes more time and disk, but neither number changes a result. A tenth of
     the texts is counted apart, so that up to `calibration_texts` of them can be scored by models
     that have not seen them; rejection is set to refuse the share `false_rejections` of those.
     """
@@ -103,14 +100,14 @@ def fit_language_identifier(
     counts = map_slices(examples, _count, "lang string, set_aside boolean, ngram long, n long")
     counts = aggregate(counts, ["lang", "ngram"], n="sum(n)", n_seen="sum(if(set_aside, 0, n))")
     with scratch.working_folder(docs.sparkSession, "languages") as work:
-        counts = scratch.materialize(counts, work)
-        totals = broadcast_if_small(aggregate(counts, ["lang"], total="sum(n)"), within=work)
-        kept = heaviest(counts.join(totals, "lang"), "n / total", max_ngrams, "lang", "ngram")
-        kept = kept.drop("total").toArrow()
-
-    trial = _identifier(kept, "n_seen")
-    sample = _scored_sample(examples.where("set_aside"), trial, calibration_texts)
-    return _calibrated(_identifier(kept, "n"), sample, false_rejections)
+        counts, n_ngrams = scratch.materialize_counted(counts, work)
+        seen, whole = (counts.selectExpr("lang", "ngram", f"{n} AS n") for n in ("n_seen", "n"))
+        if n_ngrams <= max_ngrams:
+            trial, models = ModelsInMemory(seen), ModelsInMemory(whole)
+        else:
+            trial, models = ModelsInTable(seen, part_bytes, work), ModelsInTable(whole, part_bytes)
+        sample = _scored_sample(examples.where("set_aside"), trial, calibration_texts)
+    return LanguageIdentifier(models, _calibration(models.languages, sample, false_rejections))
 
 
 def _count(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -135,49 +132,39 @@ def _count(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield from drained()
 
 
-def _identifier(counts: pa.Table, count_column: str) -> LanguageIdentifier:
-    ngrams, n = counts["ngram"].to_numpy().view(np.uint64), counts[count_column].to_numpy()
-    alphabet, models = alphabet_size(ngrams), {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = pc.equal(counts["lang"], lang).to_numpy() & (n > 0)
-        models[lang] = KneserNey(ngrams[own], n[own], alphabet)
-    return LanguageIdentifier(models, usual=np.full(len(models), np.inf))
-
+def _scored_sample(
+    examples: DataFrame, models: ModelsInMemory | ModelsInTable, size: int
+) -> pa.Table:
+    def scored(entropies: np.ndarray, lengths: np.ndarray) -> Columns:
+        return lists(entropies.ravel(), np.arange(len(lengths) + 1) * entropies.shape[1]), lengths
 
-def _scored_sample(examples: DataFrame, identifier: LanguageIdentifier, size: int) -> pa.Table:
-    def scored(texts: pa.Array) -> Columns:
-        entropies, lengths = identifier.cross_entropies(texts)
-        return lists(entropies.ravel(), np.arange(len(texts) + 1) * entropies.shape[1]), lengths
-
-    examples = examples.where(F.col("lang").isin(list(identifier.models)))
-    scores = with_computed(examples, "text", scored, "entropies array<double>, length long")
+    examples = examples.where(F.col("lang").isin(models.languages))
+    scores = models.judged(examples, "text", scored, "entropies array<double>, length long")
     scores = scores.select("lang", "entropies", "length", F.xxhash64("text").alias("lot"))
     sample = scores.distinct().orderBy("lot", "lang").limit(size).toArrow()
     return sample.filter(pc.field("length") > 0)
 
 
-def _calibrated(
-    identifier: LanguageIdentifier, sample: pa.Table, false_rejections: float
-) -> LanguageIdentifier:
+def _calibration(languages: list[str], sample: pa.Table, false_rejections: float) -> Calibration:
+    usual = np.full(len(languages), np.inf)
     if not len(sample):
-        return identifier
+        return Calibration(languages, usual)
     entropies = np.stack(sample["entropies"].to_numpy())
     lengths, rows = sample["length"].to_numpy(), np.arange(len(sample))
-    truth = pc.index_in(sample["lang"], pa.array(list(identifier.models))).to_numpy()
+    truth = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
 
     def misfit(sharpness: float) -> float:
         likelihood = _log_posteriors(entropies, lengths, sharpness)[rows, truth].sum()
         return np.log(sharpness) ** 2 - likelihood
 
-    usual = identifier.usual.copy()
     for language in np.unique(truth):
         usual[language] = np.median(entropies[truth == language, language])
     sharpness = min(np.geomspace(0.01, 10, 61), key=misfit)
-    identifier = replace(identifier, usual=usual, sharpness=float(sharpness))
-    excess = np.sort(identifier.excess(entropies, lengths))
+    calibration = Calibration(languages, usual, float(sharpness))
+    excess = np.sort(calibration.excess(entropies, lengths))
     # The rank that a further text exceeds with the wanted probability; too few texts set no limit.
     rank = int(np.ceil((len(excess) + 1) * (1 - false_rejections)))
-    return replace(identifier, tolerance=float(np.append(excess, np.inf)[rank - 1]))
+    return replace(calibration, tolerance=float(np.append(excess, np.inf)[rank - 1]))
 
 
 def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

@@ -81,3 +81,23 @@ def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
 def test_learning_from_next_to_nothing(spark, rows, expected):
     identifier = fit_language_identifier(frame(spark, rows, LABELLED))
     assert identify_language(frame(spark, [(1, "hi")]), identifier).first().lang_pred == expected
+
+
+def test_results_are_the_same_however_few_ngrams_may_be_sent(spark):
+    rng = random.Random(4)
+    # Hangul syllables fill the highest bit of an n-gram.
+    letters = LETTERS | {"ko": "".join(map(chr, range(0xAC00, 0xAD00)))}
+    langs = rng.choices(list(letters), [9, 1, 1, 3], k=700)
+    rows = [(n, " ".join(prose(rng, 15, letters[lang])), lang) for n, lang in enumerate(langs)]
+    examples = frame(spark, rows[:600], LABELLED)
+    rows += [(None, text, None) for text in ODD_TEXTS * 2]
+    docs = frame(spark, rows, LABELLED).selectExpr("1 AS rejected", "*", "2 AS row", "3 AS doc")
+
+    def results(**options):
+        fitted = fit_language_identifier(examples, false_rejections=0.1, **options)
+        tables = docs, docs.where("text IS NULL"), docs.limit(0)
+        return [identify_language(each, fitted).orderBy("text").collect() for each in tables]
+
+    expected = results()
+    assert len(expected[0]) == len(rows)
+    assert results(max_ngrams=5, part_bytes=20_000) == expected
