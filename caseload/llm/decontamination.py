@@ -21,7 +21,7 @@ WINDOW_WORDS = 8
 MIN_MATCHED_WORDS = 13
 MIN_CONSISTENCY = 0.8
 
-# Fewer fixed words than this identify nothing, be it in a window or in a whole item.
+# Fewer fixed words than this identify nothing, be it in an alignment or in a whole item.
 _MIN_FIXED_WORDS = 4
 
 # Numbers that are written out.
@@ -58,7 +58,8 @@ def flag_contamination(
 
     A document holds an item if consistent matches cover `min_matched_words` of the item's words,
     or all of a shorter item. Case and punctuation play no part. Consistency is the number of
-    different slot values, on the side that has fewer, over the number of different pairings.
+    different slot values, on the side that has fewer, over the number of different pairings. A
+    match with other values needs four fixed words, anywhere in it: not numbers, names or units.
 
     All rows and columns come back with four more, which replace any of the same name:
     `contaminated`, the sorted `item_ids`, the largest share of an item found as `coverage`, and
@@ -131,7 +132,8 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
     placed = items.selectExpr(
         "*", f"explode(sequence(0, greatest(size(words) - {width}, 0))) AS place"
     ).selectExpr("*", f"slice(template, place + 1, {width}) AS slots")
-    telling = f"size(filter(slots, slot -> NOT startswith(slot, '<'))) >= {_MIN_FIXED_WORDS}"
+    # An item with too few fixed words has no alignment with enough, so its template is of no use.
+    telling = f"size(filter(template, slot -> NOT startswith(slot, '<'))) >= {_MIN_FIXED_WORDS}"
     verbatim, template = _window_hash("words", width), _window_hash("template", width)
     return placed.where(f"size(words) >= {_MIN_FIXED_WORDS}").selectExpr(
         f"explode(array_distinct(array({verbatim}, if({telling}, {template}, {verbatim})))) window",
@@ -169,7 +171,8 @@ def _join_large_index(windows: DataFrame, index: DataFrame) -> DataFrame:
 def _consistent_alignments(matches: DataFrame, min_consistency: float) -> DataFrame:
     """Gather the matches that place an item at one spot of a document, and check their slots.
 
-    Of an alignment that is filled inconsistently, only the windows that match word for word count.
+    Of an alignment that is filled inconsistently, or whose windows have too few fixed words between
+    them, only the windows that match word for word count.
     """
     # Only the matches are dealt out anew, and all that follows is grouped within a document.
     aligned_words = matches.repartition("id", "version").selectExpr(
@@ -184,15 +187,17 @@ def _consistent_alignments(matches: DataFrame, min_consistency: float) -> DataFr
         ["id", "version", "item_id", "wording", "item_words", "shift"],
         covered="collect_set(item_place + step)",
         verbatim="collect_set(if(is_verbatim, item_place + step, NULL))",
+        fixed="collect_set(if(startswith(slot, '<'), NULL, item_place + step))",
         fillings=f"collect_set(if(startswith(slot, '<'), {filling}, NULL))",
     )
     in_item, in_doc = (
         F.size(F.array_distinct(f"fillings.{side}")) for side in ("in_item", "in_doc")
     )
     consistent = F.least(in_item, in_doc) >= min_consistency * F.size("fillings")
+    accepted = consistent & (F.size("fixed") >= _MIN_FIXED_WORDS)
     refilled = F.exists("fillings", lambda filling: filling.in_item != filling.in_doc)
-    covered = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
-    return alignments.withColumns({"covered": covered, "refilled": consistent & refilled})
+    covered = F.when(accepted, F.col("covered")).otherwise(F.col("verbatim"))
+    return alignments.withColumns({"covered": covered, "refilled": accepted & refilled})
 
 
 def _leaks(alignments: DataFrame, min_matched_words: int) -> DataFrame:

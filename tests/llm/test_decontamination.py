@@ -52,6 +52,21 @@ def test_a_window_of_placeholders_matches_only_its_own_values(spark):
     assert [row.contaminated for row in verdicts(spark, texts, [(1, texts[0])])] == [True, False]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_refills_of_an_item_dense_in_slots_are_found(spark, broadcast_bytes):
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+    series = "what is the sum of " + "{} " * 14
+    items = [(1, race.format("Tom", 5, 20, "Ann", 3, 15)), (2, series.format(*range(14)))]
+    cases = {
+        race.format("Bob", 7, 30, "Eve", 4, 25): ([1], 1, True),
+        race.format("Bob", 7, 7, "Bob", 7, 7): ([], 0, False),
+        series.format(*range(20, 34)): ([2], 1, True),
+        "a row of " + " ".join(map(str, range(20, 34))): ([], 0, False),
+    }
+    found = verdicts(spark, cases, items, broadcast_bytes=broadcast_bytes)
+    assert {row.text: (row.item_ids, row.coverage, row.reparameterised) for row in found} == cases
+
+
 def test_plain_words_are_judged_as_a_comparison_of_all_windows_would(spark):
     rng = random.Random(1)
     items = [prose(rng, rng.randint(8, 30), "qzvj") for _ in range(10)]
