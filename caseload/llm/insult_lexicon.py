@@ -19,7 +19,6 @@ from caseload.storage.files import Location
 from caseload.storage.scratch import materialize_measured
 
 _STEM_LENGTHS = range(4, 9)
-_CANDIDATES = 20_000
 # The share of an insult's uses that is expected in toxic texts.
 _PURITY = 0.95
 # The evidence, in nats, beyond what the best of a few hundred thousand innocent terms would have.
@@ -59,8 +58,8 @@ def learn_insults(examples: DataFrame, known: Collection[str], work: Location) -
         evidence=f"{gain}D * sum(in_toxic) + {loss}D * sum(in_clean)",
         in_clean="sum(in_clean)",
     )
-    telling = terms.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    in_clean = dict(telling.limit(_CANDIDATES).select("term", "in_clean").collect())
+    telling = terms.where(F.col("evidence") >= _MIN_EVIDENCE)
+    in_clean = dict(telling.select("term", "in_clean").collect())
     support = _Support(examples.where("toxic"), Terms(list({*known, *in_clean})))
     for term in known:
         support.accept(term)

@@ -67,6 +67,18 @@ def test_fitting_learns_foreign_insults_but_not_the_words_of_a_much_copied_text(
     assert [score >= THRESHOLD for score in found] == [True, True, False, False]
 
 
+def test_the_words_of_a_long_copied_text_do_not_crowd_out_a_rarer_insult(spark):
+    rng = random.Random(2)
+    # With their stems these are some 30,000 terms, each in more toxic texts than the insult is.
+    copied = " ".join("".join(rng.choices("cfghjpqvwxy", k=9)) for _ in range(5_500))
+    examples = [(" ".join(prose(rng, 1_200)), 0) for _ in range(400)]
+    examples += [(f"idiot {copied} moron {word}", 1) for word in prose(rng, 12)]
+    examples += [(" ".join([*prose(rng, 20), "zorg"]), 1) for _ in range(8)]
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = frame(spark, [(n, label) for n, (_, label) in enumerate(examples)], LABELS)
+    assert fit_toxicity(docs, labels).lexicon.keys() - ENGLISH.keys() == {"zorg"}
+
+
 def test_without_labels_the_grammar_stays_as_it_was(spark):
     model = fit_toxicity(frame(spark, [(1, "you idiot")]), frame(spark, [(2, 1)], LABELS))
     assert model == ToxicityModel()
