@@ -35,8 +35,9 @@ _WEIGHTS_PER_ROW = 4096
 class Vocabulary:
     """The commonest words with their counts, and the totals of all words by symbol."""
 
-    def __init__(self, counts: DataFrame, size: int):
-        common = heaviest(counts, "n", size, "word").toArrow()
+    def __init__(self, counts: DataFrame, size: int, own_symbols: int):
+        self._own_symbols = own_symbols
+        common = heaviest(counts, "n", max(size, own_symbols), "word").toArrow()
         keys, self.counts = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
         self._ranks = SortedHashes(keys)
 
@@ -46,17 +47,21 @@ class Vocabulary:
         self.n_words = sum(shape.n_words for shape in shapes)
 
         # Every word has its count plus one, and every shape one more for the words never seen.
-        self.masses = np.concatenate([np.zeros(N_OWN_SYMBOLS), np.ones(N_SHAPES)])
+        self.masses = np.concatenate([np.zeros(own_symbols), np.ones(N_SHAPES)])
         for shape, n, n_words in shapes:
-            self.masses[N_OWN_SYMBOLS + shape] += n + n_words
-        own = self.counts[:N_OWN_SYMBOLS] + 1
+            self.masses[own_symbols + shape] += n + n_words
+        own = self.counts[:own_symbols] + 1
         self.masses[: len(own)] = own
-        np.subtract.at(self.masses, _shared_symbols(keys[: len(own)]), own)
+        np.subtract.at(self.masses, self._shared_symbols(keys[: len(own)]), own)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank among the common words, or -1, and its symbol."""
         ranks = self._ranks.find(keys)
-        return ranks, np.where((ranks >= 0) & (ranks < N_OWN_SYMBOLS), ranks, _shared_symbols(keys))
+        has_own = (ranks >= 0) & (ranks < self._own_symbols)
+        return ranks, np.where(has_own, ranks, self._shared_symbols(keys))
+
+    def _shared_symbols(self, keys: np.ndarray) -> np.ndarray:
+        return self._own_symbols + (keys & N_SHAPES - 1).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -74,18 +79,22 @@ def train_language_model(
     steps: int = GRADIENT_STEPS,
     table_bits: int = TABLE_BITS,
     common_words: int = COMMON_WORDS,
+    own_symbols: int = N_OWN_SYMBOLS,
 ) -> LanguageModel:
     """Count the words of all texts, then train on all of them once, in `steps` batches.
 
     Words are what ASCII white space separates, with A to Z in lower case, and every text ends with
     one more token; a null text is an empty one. For each batch the executors compute the gradient,
     a shuffle adds it up, and the weights take one step. Each feature has 2^`table_bits` rows of
-    weights. `common_words` bounds the broadcast; it changes no score as long as it is 768 or more.
+    weights. `common_words` bounds the broadcast and changes no score.
+
+    As history, every word is told from every other. As outcomes, the `own_symbols` commonest are,
+    and the others are predicted by shape and count. Time and memory grow with that number's root.
     """
     texts = docs.select(F.col(text_column).alias("text"))
     partial_counts = map_slices(texts, _count_words, "word long, n long")
     word_counts = materialize(aggregate(partial_counts, ["word"], n="sum(n)"))
-    vocabulary = Vocabulary(word_counts, common_words)
+    vocabulary = Vocabulary(word_counts, common_words, own_symbols)
     maxent = MaxEnt(vocabulary.masses, table_bits)
 
     per_step = vocabulary.n_tokens / max(steps, 1)
@@ -113,7 +122,7 @@ def score_texts(
     def scored(texts: pa.Array) -> Columns:
         keys, offsets = tokens_of(texts)
         ranks, symbols = vocabulary.look_up(keys)
-        per_count = maxent.log10_probabilities(symbols, offsets)
+        per_count = maxent.log10_probabilities(symbols, offsets, keys)
         per_count -= np.log10(vocabulary.masses[symbols])
         log_counts = np.log10(np.append(vocabulary.counts, 0)[ranks] + 1)
         rare = lists(keys[ranks < 0].view(np.int64), arrays.offsets_of(ranks < 0)[offsets])
@@ -143,10 +152,6 @@ def score_texts(
     )
 
 
-def _shared_symbols(keys: np.ndarray) -> np.ndarray:
-    return N_OWN_SYMBOLS + (keys & N_SHAPES - 1).view(np.int64)
-
-
 def _count_words(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     tally = Tally()
     for piece in pieces:
@@ -166,7 +171,7 @@ def _expectations(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt) -> n
         counts = np.zeros(size)
         for piece in pieces:
             keys, offsets = tokens_of(piece["text"])
-            counts += maxent.expectations(vocabulary.look_up(keys)[1], offsets).ravel()
+            counts += maxent.expectations(vocabulary.look_up(keys)[1], offsets, keys).ravel()
         if counts.any():
             yield bounds[:-1], byte_strings(counts.astype(np.float32), bounds)
 

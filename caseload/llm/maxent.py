@@ -1,31 +1,34 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Mikolov et al., 2011).
 
-Words are predicted through 1,024 symbols in 32 classes. The commonest words have a symbol each,
-and all others share the remaining symbols by the way they begin and end:
+Words are predicted through symbols in classes, by default 1,024 in 32. The commonest words have a
+symbol each, and all others share 256 symbols by the way they begin and end:
 
     P(word | history) = P(class | history) · P(symbol | class, history) · P(word | symbol)
 
-The first two factors are softmaxes over 32 outcomes. Each active feature of the history selects a
-row of weights by its hash, and the rows add up to the logits. The last factor is the word's share
-of its symbol's count.
+The first two factors are softmaxes. Each active feature of the history selects a row of weights by
+its hash, and the rows add up to the logits. The history is seen both as words, however rare, and as
+symbols, which carry over to words never seen. The last factor is the word's share of its symbol's
+count.
 """
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from caseload.llm.hashing import MULTIPLIER, Words
+from caseload.llm.hashing import MULTIPLIER, Words, mix
 
-WIDTH = 32
-N_SYMBOLS = WIDTH * WIDTH
+N_SYMBOLS = 1024
 N_SHAPES = 256
 N_OWN_SYMBOLS = N_SYMBOLS - N_SHAPES
 
-# Each feature looks at the symbols so many places back: a bigram, a trigram and a skip bigram.
+# Each feature looks so many places back: a bigram, a trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
 
+# Every feature has a table of weights for symbols and one for words.
+_N_TABLES = 2 * len(FEATURES)
 _END = np.uint64(0)
 _TOKENS_AT_ONCE = 4096
 # A weight needs about this many events behind it before it moves freely.
@@ -54,45 +57,61 @@ class _Softmax(NamedTuple):
 
 
 class MaxEnt:
-    """The two softmax factors. Before training they give each symbol its share of `masses`."""
+    """The two softmax factors. Before training they give each symbol its share of `masses`.
+
+    Texts are given as `symbols` and as the keys of their `words`; without keys, a symbol is a word.
+    """
 
     def __init__(self, masses: np.ndarray, table_bits: int):
-        by_class = np.maximum(masses, 1e-12).reshape(WIDTH, WIDTH)
+        # An even width lets `expectations` add a row's cells in pairs.
+        self._width = width = 2 * ceil(sqrt(len(masses)) / 2)
+        masses = np.pad(masses, (0, width * width - len(masses)))
+        by_class = np.maximum(masses, 1e-12).reshape(width, width)
         # A row of priors for the symbols of each class, and a last one for the classes.
         priors = np.vstack([by_class, by_class.sum(axis=1)])
         self._biases = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
         self._table_bits = table_bits
-        self.weights = np.zeros((len(FEATURES) << table_bits, WIDTH), np.float32)
+        self.weights = np.zeros((_N_TABLES << table_bits, width), np.float32)
 
-    def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_probabilities(
+        self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
         """For each symbol of each text, its probability after those before it."""
         result = np.zeros(len(symbols))
-        for softmax in self._softmaxes(symbols, offsets):
+        for softmax in self._softmaxes(symbols, offsets, words):
             came = softmax.probabilities[np.arange(len(softmax.outcomes)), softmax.outcomes]
             result[softmax.tokens] += np.log10(came, dtype=np.float64)
         return result
 
-    def expectations(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def expectations(
+        self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
         """For every weight, how often its event occurs in the texts, and how often it is expected.
 
         Their difference is the gradient of the log likelihood.
         """
         counts = np.zeros((2, self.weights.size), np.float32)
-        for softmax in self._softmaxes(symbols, offsets):
+        # Read as one complex number, two cells are added in one step.
+        expected, n_pairs = counts[1].view(np.complex64), self._width // 2
+        for softmax in self._softmaxes(symbols, offsets, words):
             # `add.at` is far slower on an array whose type object has been through a pickle.
-            probabilities = softmax.probabilities.view(np.float32).ravel()
+            probabilities = softmax.probabilities.view(np.complex64).ravel()
             for rows in softmax.rows:
-                np.add.at(counts[0], rows * WIDTH + softmax.outcomes, np.float32(1))
-                cells = (rows * WIDTH)[:, None] + np.arange(WIDTH)
-                np.add.at(counts[1], cells.ravel(), probabilities)
+                np.add.at(counts[0], rows * self._width + softmax.outcomes, np.float32(1))
+                cells = (rows * n_pairs)[:, None] + np.arange(n_pairs)
+                np.add.at(expected, cells.ravel(), probabilities)
         return counts
 
-    def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Softmax]:
-        contexts = [_contexts(symbols, offsets, distances) for distances in FEATURES]
+    def _softmaxes(
+        self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None
+    ) -> Iterator[_Softmax]:
+        histories = symbols, symbols if words is None else words
+        contexts = [_contexts(each, offsets, back) for each in histories for back in FEATURES]
         for start in range(0, len(symbols), _TOKENS_AT_ONCE):
             tokens = slice(start, start + _TOKENS_AT_ONCE)
-            classes, members = np.divmod(symbols[tokens], WIDTH)
-            for given, outcomes in ((np.full_like(classes, WIDTH), classes), (classes, members)):
+            classes, members = np.divmod(symbols[tokens], self._width)
+            no_class = np.full_like(classes, self._width)
+            for given, outcomes in ((no_class, classes), (classes, members)):
                 rows = [self._rows(n, each[tokens], given) for n, each in enumerate(contexts)]
                 scores = self._biases.take(given, axis=0)
                 for each in rows:
@@ -103,7 +122,7 @@ class MaxEnt:
 
     def _rows(self, feature: int, contexts: np.ndarray, given: np.ndarray) -> np.ndarray:
         """Each feature hashes into a table of its own, so sparse ones do not disturb dense ones."""
-        hashes = (contexts * (WIDTH + 1) + given).view(np.uint64) * MULTIPLIER
+        hashes = (contexts * (self._width + 1) + given).view(np.uint64) * MULTIPLIER
         return (hashes >> 64 - self._table_bits).view(np.int64) + (feature << self._table_bits)
 
 
@@ -118,16 +137,16 @@ class GradientAscent:
         """Update the model from the `expectations` of one batch."""
         events = (observed + expected) / 2
         # The features of a token all move at once, so each may only go its share of the way.
-        move = (observed - expected) / (self._curvature + len(FEATURES) * events)
+        move = (observed - expected) / (self._curvature + _N_TABLES * events)
         self._curvature += events / 2
         self._model.weights += move.reshape(self._model.weights.shape).astype(np.float32)
 
 
-def _contexts(symbols: np.ndarray, offsets: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:
-    """A number for the symbols at these distances before each token; a text's start has its own."""
-    place = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
-    contexts = np.zeros(len(symbols), np.int64)
+def _contexts(tokens: np.ndarray, offsets: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:
+    """A hash of the tokens at these distances before each token; a text's start has its own."""
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    keys, contexts = tokens.astype(np.uint64) + 1, np.zeros(len(tokens), np.uint64)
     for distance in distances:
-        earlier = np.where(place >= distance, np.roll(symbols, distance), N_SYMBOLS)
-        contexts = contexts * (N_SYMBOLS + 1) + earlier
-    return contexts
+        earlier = np.where(place >= distance, np.roll(keys, distance), 0)
+        contexts = mix(contexts * MULTIPLIER + earlier)
+    return contexts.view(np.int64)

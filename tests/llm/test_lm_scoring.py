@@ -74,3 +74,19 @@ def test_training_learns_word_order_and_skips(spark):
     right, mismatched, shuffled = scored.orderBy("doc_id").collect()
     assert right.score > mismatched.score + 10 and mismatched.score > shuffled.score + 10
     assert right.score > right.base_score + 30
+
+
+@pytest.mark.parametrize(
+    ("pattern", "options"), [("{rare} {other}", {}), ("{other} {rare}", {"own_symbols": 900})]
+)
+def test_rare_words_of_one_shape_are_told_apart(spark, pattern, options):
+    def text(rare, other):
+        return pattern.format(rare=rare, other=other)
+
+    commoner = " ".join(f"w{n}" for n in range(800))
+    training = [commoner] * 60 + [text("stone", "wall"), text("stage", "door")] * 50
+    model = train_language_model(frame(spark, enumerate(training)), **options)
+    docs = frame(spark, enumerate([text("stone", "wall"), text("stage", "wall")]))
+    right, wrong = score_texts(docs, model).orderBy("doc_id").collect()
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 0.1
