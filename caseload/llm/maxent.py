@@ -30,6 +30,7 @@ FEATURES = ((1,), (1, 2), (2,))
 # Every feature has a table of weights for symbols and one for words.
 _N_TABLES = 2 * len(FEATURES)
 _END = np.uint64(0)
+_SPACE = np.uint8(ord(" "))
 _TOKENS_AT_ONCE = 4096
 # A weight needs about this many events behind it before it moves freely.
 _DAMPING = 16.0
@@ -42,7 +43,9 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words = Words(texts, lower_case=True)
     data = np.frombuffer(words.data, np.uint8)
-    shapes = data[words.starts] * 101 + data[words.starts + 1] * 37 + data[words.ends - 1]
+    # A word of one byte is the same word whichever white space follows it.
+    seconds = np.where(words.ends - words.starts > 1, data[words.starts + 1], _SPACE)
+    shapes = data[words.starts] * 101 + seconds * 37 + data[words.ends - 1]
     keys = np.insert(words.hashes << 8 | shapes, words.offsets[1:], _END)
     return keys, words.offsets + np.arange(len(words.offsets))
 

@@ -59,6 +59,17 @@ def test_counts_and_base_scores_are_exact_whatever_is_broadcast(spark):
         assert tuple(joined) == pytest.approx(tuple(broadcast)) and joined.score < 0
 
 
+def test_a_word_is_the_same_whichever_white_space_follows_it(spark):
+    model = train_language_model(frame(spark, enumerate(["a a\nA\tI\r"])), steps=1, table_bits=8)
+    assert (model.vocabulary.n_tokens, model.vocabulary.n_words) == (5, 3)
+
+    docs = frame(spark, enumerate(f"a{space}i{space}" for space in " \t\n\x0b\x0c\r"))
+    scored = score_texts(docs, model).collect()
+    assert [row.n_known for row in scored] == [3] * 6
+    assert [row.base_score for row in scored] == pytest.approx([log10(4 * 2 * 2 / 9**3)] * 6)
+    assert [row.score for row in scored] == pytest.approx([scored[0].score] * 6)
+
+
 def test_training_learns_word_order_and_skips(spark):
     rng = random.Random(4)
 
