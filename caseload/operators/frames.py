@@ -1,7 +1,8 @@
 """Small DataFrame idioms used throughout the library."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on columns that are costly to compute, computing them only once.
@@ -65,6 +68,17 @@ def only_row(single_row: DataFrame) -> dict[str, Any] | None:
     return found[0].asDict(recursive=True) if found else None
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Have the actions in this block send their rows to Python about `n_bytes` at a time."""
+    before = spark.conf.get(_ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_BYTES, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     in_callers_job_group = inheritable_thread_target(spark)

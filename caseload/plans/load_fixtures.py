@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Observation
 
 from caseload.functions.times import time_literal
 from caseload.operators.counters import run_counters
-from caseload.operators.frames import aggregate, observed, run_together
+from caseload.operators.frames import aggregate, arrow_batches_of, observed, run_together
 from caseload.operators.merge import collapse_pages
 from caseload.positions import make_run_id, utc_now, watermark_text_of
 from caseload.schemas import KEY, STAMP
-from caseload.sources.fixtures import fixture_pages, parse_fixtures
+from caseload.sources.fixtures import DECODING_BYTES, fixture_pages, parse_fixtures
 from caseload.storage import request_table, scratch
 from caseload.storage.warehouse import Warehouse
 
@@ -62,7 +62,8 @@ def load_fixtures(
             loaded="count_if(refusal IS NULL)",
             refused="count(refusal)",
         )
-        fixtures = scratch.materialize(parsed, work, large_rows=True)
+        with arrow_batches_of(files.sparkSession, DECODING_BYTES):
+            fixtures = scratch.materialize(parsed, work, large_rows=True)
         refused = fixtures.where("refusal IS NOT NULL").select("file_name", "refusal")
         runs = fixtures.where("refusal IS NULL").selectExpr(
             f"concat('{load_id}:', file_name) AS run_id",

@@ -7,9 +7,10 @@ first then also has `first_row_no`, the place of its first row in the whole samp
 
 import gzip
 import zlib
+from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ FIXTURE_PAGE_SIZE = 1_000
 ROWS_PER_FILE = 10_000
 # Keys are given out in sequence, so one ending is an even 1% across days, boroughs and agencies.
 SAMPLE_KEY_SUFFIX = "00"
+# About so much of the files, and of their text, is in a Python worker at once.
+DECODING_BYTES = 1 << 20
 
 
 class SampleTooLarge(ValueError):
@@ -62,14 +65,24 @@ def _decoded(name: str, content: bytes | None) -> str | None:
     return values_as_text(text, opening="{", depth=3)
 
 
+def _decoded_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """`_decoded` for each file, returned in pieces: a small batch can unpack to a lot of text."""
+    for names, contents in batches:
+        texts, size = [], 0
+        for name, content in zip(names, contents, strict=True):
+            texts.append(_decoded(name.as_py(), content.as_py()))
+            size += len(texts[-1] or "")
+            if size >= DECODING_BYTES:
+                yield pa.array(texts, pa.string())
+                texts, size = [], 0
+        if texts:
+            yield pa.array(texts, pa.string())
+
+
 def parse_fixtures(files: DataFrame) -> DataFrame:
     """One row per file: `fetched_at`, its `rows` as saved, and a `refusal` if it may not load."""
     ship_package(files.sparkSession)
-
-    @F.pandas_udf("string")
-    def decoded(names: pd.Series, contents: pd.Series) -> pd.Series:
-        return pd.Series(map(_decoded, names, contents), dtype=object)
-
+    decoded = F.arrow_udf(_decoded_batches, "string")
     document = parse_strictly(
         decoded("file_name", "file_bytes"),
         f"struct<fetched_at: string, first_row_no: string, rows: array<{row_type()}>>",

@@ -3,15 +3,19 @@
 import gzip
 import json
 import zlib
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from caseload.operators.frames import literal_rows
 from caseload.plans import queries
 from caseload.plans.duckdb_sql import REFRESHED_WAREHOUSE_SQL
 from caseload.plans.load_fixtures import FeedWarehouse, load_fixtures, refused_files
-from caseload.schemas import FEED_FIELDS, SOURCE_COLUMNS, SOURCE_SCHEMA
+from caseload.schemas import FEED_FIELDS, FIXTURE_FILE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
+from caseload.sources import fixtures
 from caseload.sources.feed import TableSource
 from caseload.sources.fixtures import SampleTooLarge, read_fixture_files, read_sample, save_sample
 from caseload.sources.saved_tables import WINDOW_START, SavedTables
@@ -164,6 +168,35 @@ def test_files_that_spark_passes_over_are_refused_by_name(spark, warehouse, tmp_
     assert dict(refused_files(warehouse).collect()).keys() == {"empty.json", "_b.json"}
 
 
+def test_a_batch_that_unpacks_to_much_text_is_returned_in_small_pieces():
+    texts = [json.dumps({"rows": [{"descriptor": f"{n:02d}" * 100_000}]}) for n in range(40)]
+    contents = [*(gzip.compress(text.encode()) for text in texts), None]
+    batch = pa.array([f"{n}.json.gz" for n in range(41)]), pa.array(contents)
+
+    pieces = list(fixtures._decoded_batches(iter([batch, batch])))
+    assert pa.chunked_array(pieces).to_pylist() == [*texts, None] * 2
+    assert max(piece.nbytes for piece in pieces) < 2 * fixtures.DECODING_BYTES
+
+
+def test_a_load_sends_few_files_to_python_at_once(spark, warehouse, monkeypatch):
+    def watched(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for names, contents in batches:
+            if contents.nbytes > 2 * fixtures.DECODING_BYTES:
+                raise MemoryError(f"{len(names)} files at once")
+            yield from fixtures._decoded_batches(iter([(names, contents)]))
+
+    monkeypatch.setattr(fixtures, "_decoded_batches", watched)
+    saved = [
+        made_up.fixture_file(f"{n}.json", [made_up.request(n, descriptor="x" * 200_000)])
+        for n in range(20)
+    ]
+    files = literal_rows(spark, saved, FIXTURE_FILE_SCHEMA).coalesce(1)
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+
+    assert load_fixtures(warehouse, files) == {"loaded": 20, "refused": 0}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+
+
 def test_a_sample_that_reaches_its_limit_is_not_saved(spark, source, tmp_path):
     with pytest.raises(SampleTooLarge):
         save_sample(
