@@ -1,27 +1,5 @@
-"""A blocked Bloom filter, for thinning out one side of a join. Spark SQL functions only.
+"""The Bloom filter that the corpus operators share with the warehouse."""
 
-The filter is a table of 64-bit blocks. The low bits of a hash choose its block, and its high bits
-the four places that it sets there, so a test is one lookup in a broadcast join.
-"""
+from caseload.operators.bloom_filter import BLOCKS, possibly_among
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from caseload.operators.frames import aggregate
-
-# With ten million keys in this many blocks, about one in a hundred other keys gets through.
-BLOCKS = 1 << 21
-
-_PLACE_SHIFTS = (40, 46, 52, 58)
-
-
-def possibly_among(rows: DataFrame, keys: DataFrame, key: str, blocks: int = BLOCKS) -> DataFrame:
-    """All rows whose `key`, a 64-bit hash, is in `keys`, and a few others; none with a null key.
-
-    `rows` is not shuffled, and at most `blocks` rows are broadcast however many keys there are.
-    """
-    block = f"pmod({key}, {blocks:d}) AS _block"
-    places = " | ".join(f"shiftleft(1L, int(shiftright({key}, {n}) & 63))" for n in _PLACE_SHIFTS)
-    bloom = aggregate(keys.selectExpr(key, block), ["_block"], _taken=f"bit_or({places})")
-    tested = rows.selectExpr("*", block).join(F.broadcast(bloom), "_block")
-    return tested.where(f"(({places}) & ~_taken) = 0").drop("_block", "_taken")
+__all__ = ["BLOCKS", "possibly_among"]

@@ -5,6 +5,7 @@ instead applied as a removal of the old row and an addition of the new one.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ from caseload.operators.frames import aggregate
 BACKLOG_BASIS_SCHEMA = (
     "agency string, complaint_type string, created_second bigint, n_requests bigint"
 )
-BACKLOG_DAYS_SCHEMA = f"{BACKLOG_BASIS_SCHEMA}, last_second bigint"
+CLOCK_SCHEMA = "clock bigint"
 BASIS_DAY = f"floor(created_second / {DAY})"
 
 # Maps rows of the request table to the columns that a stored count groups them by.
@@ -32,16 +33,23 @@ def volume_groups(requests: DataFrame) -> DataFrame:
 
 
 def backlog_groups(requests: DataFrame) -> DataFrame:
-    """The `Grouping` from whose counts the backlog can be aged again whenever the clock moves.
+    """The `Grouping` of open requests, from whose counts the backlog can be aged at any clock."""
+    second = f"{epoch_seconds('created_at_utc')} AS created_second"
+    # A status that is not open as it was written need not be cleaned first.
+    staged = stage(requests.where(IS_OPEN))
+    return staged.where(IS_OPEN).selectExpr("agency", "complaint_type", second)
 
-    The clock is the latest creation of any request, and goes back if that one is corrected. So
-    requests that are not open are counted too, by creation second alone.
+
+def latest_creation(requests: DataFrame, since: int | None = None) -> DataFrame:
+    """One row with the `clock` that ages run to: the last second in which any request was made.
+
+    Requests made before the second `since` may be left out, so that few times have to be parsed.
     """
-    return stage(requests).selectExpr(
-        f"if({IS_OPEN}, agency, NULL) AS agency",
-        f"if({IS_OPEN}, complaint_type, NULL) AS complaint_type",
-        f"{epoch_seconds('created_at_utc')} AS created_second",
-    )
+    if since is not None:
+        # Wall time is less than a day behind UTC, and a padded time sorts before any digit.
+        day = date.fromordinal(max(date(1970, 1, 1).toordinal() + since // DAY - 1, 1))
+        requests = requests.where(f"created_date >= '{day.isoformat()}' OR created_date < '0'")
+    return aggregate(stage(requests), [], clock=epoch_seconds("max(created_at_utc)"))
 
 
 def count_groups(requests: DataFrame, grouping: Grouping) -> DataFrame:
@@ -74,13 +82,12 @@ def counts_after(recounted: DataFrame) -> DataFrame:
 
 
 def backlog_days(basis: DataFrame) -> DataFrame:
-    """The counts of `backlog_groups` per UTC day, each at its first second and with its last."""
+    """The counts of `backlog_groups` per UTC day, each at its first second."""
     return aggregate(
         basis.selectExpr("*", f"{BASIS_DAY} AS day"),
         ["day", "agency", "complaint_type"],
         created_second="min(created_second)",
         n_requests="sum(n_requests)",
-        last_second="max(created_second)",
     ).drop("day")
 
 
@@ -92,4 +99,4 @@ def split_days(clock: int) -> list[int]:
 def backlog_from(basis: DataFrame, clock: int) -> DataFrame:
     """The backlog mart at the second `clock`, given the counts of `backlog_groups`."""
     age = f"({clock:d} - created_second) / {DAY} AS open_age_days"
-    return bucket_ages(basis.where("agency IS NOT NULL").selectExpr("*", age), weight="n_requests")
+    return bucket_ages(basis.selectExpr("*", age), weight="n_requests")

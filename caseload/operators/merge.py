@@ -5,13 +5,15 @@ the last page wins even with an older stamp, and a winning row overwrites every
 nulls too. They are associative, so any number of pages is merged with a single join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.times import readable_time
 from caseload.operators.frames import aggregate
 from caseload.operators.ordering import first_per_group
-from caseload.schemas import KEY, PAGE, SOURCE_COLUMNS, STAMP
+from caseload.schemas import KEY, LOAD_COLUMNS, PAGE, SOURCE_COLUMNS, STAMP
 
 
 def _newest_first(pages: DataFrame) -> list[str]:
@@ -24,20 +26,28 @@ def latest_in_page(pages: DataFrame) -> DataFrame:
     return first_per_group(pages, [*PAGE, KEY], _newest_first(pages))
 
 
-def collapse_pages(pages: DataFrame) -> DataFrame:
-    """The request table that `pages` alone would leave: one row per key, with its load columns.
-
-    The wide rows are shuffled once, to pick the winners. Pages are counted on narrow rows.
-    """
-    last_page_first = [f"{column} DESC" for column in PAGE]
-    winners = first_per_group(pages, [KEY], last_page_first + _newest_first(pages))
-    deliveries = aggregate(
+def count_deliveries(pages: DataFrame) -> DataFrame:
+    """Per key: when its first page was loaded, and how many pages hold it."""
+    return aggregate(
         latest_in_page(pages),
         [KEY],
         _first_loaded_at="min_by(loaded_at, struct(run_id, page_no))",
         _load_count="cast(count(*) AS int)",
     )
-    return as_loaded(winners.join(deliveries, KEY, "left"), "_first_loaded_at", "_load_count")
+
+
+def collapse_pages(pages: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """The request table that `pages` alone would leave: one row per key, with its load columns.
+
+    The wide rows are shuffled once, to pick the winners. Pages are counted on narrow rows, unless
+    `deliveries` has their `count_deliveries` already; its further columns are kept.
+    """
+    last_page_first = [f"{column} DESC" for column in PAGE]
+    winners = first_per_group(pages, [KEY], last_page_first + _newest_first(pages))
+    deliveries = count_deliveries(pages) if deliveries is None else deliveries
+    further = [column for column in deliveries.columns if column not in (KEY, *LOAD_COLUMNS)]
+    counted = winners.join(deliveries, KEY, "left")
+    return as_loaded(counted, "_first_loaded_at", "_load_count", further)
 
 
 def collapse_feed_run(pages: DataFrame) -> DataFrame:
@@ -55,7 +65,9 @@ def collapse_feed_run(pages: DataFrame) -> DataFrame:
     return as_loaded(ranked.where("turn = 1"), n_pages="size(on_pages)")
 
 
-def as_loaded(rows: DataFrame, first_at: str = "loaded_at", n_pages: str = "1") -> DataFrame:
+def as_loaded(
+    rows: DataFrame, first_at: str = "loaded_at", n_pages: str = "1", further: Sequence[str] = ()
+) -> DataFrame:
     """Delivered rows, one per key, as they would stand in a table that had no earlier row."""
     return rows.selectExpr(
         *SOURCE_COLUMNS,
@@ -63,6 +75,7 @@ def as_loaded(rows: DataFrame, first_at: str = "loaded_at", n_pages: str = "1")
         "loaded_at AS _last_loaded_at",
         "run_id AS _last_run_id",
         f"{n_pages} AS _load_count",
+        *further,
     )
 
 

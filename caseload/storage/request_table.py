@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from caseload.operators.bloom_filter import possibly_among
 from caseload.operators.frames import aggregate, observed, only_row
 from caseload.operators.merge import left_window, upserted
 from caseload.operators.ordering import first_per_group
@@ -24,6 +25,7 @@ _LAYERS = "request_layers"
 
 _MAX_LAYERS = 8
 _MAX_LAYER_SHARE = 0.25
+_FILTER_BLOCKS = 1 << 19
 
 _COLUMNS = (*SOURCE_COLUMNS, *LOAD_COLUMNS)
 
@@ -57,13 +59,21 @@ def read_requests(snapshot: Snapshot) -> DataFrame:
     return rows.where("_counts").drop("_counts")
 
 
-def with_old_rows(snapshot: Snapshot, changes: DataFrame, how: str = "left") -> DataFrame:
+def with_old_rows(
+    snapshot: Snapshot, changes: DataFrame, how: str = "left", thinned: bool = False
+) -> DataFrame:
     """`changes`, one per key, with the current row of that key in columns named `old_<column>`.
 
     A `full` join also gives the rows that do not change. Only the columns that are used get read.
+    A left join can be `thinned`: at the price of reading `changes` twice, a Bloom filter of their
+    keys drops most other stored rows before they are shuffled or sorted.
     """
+    hashed = f"xxhash64({KEY}) AS _hash"
 
     def renamed(rows: DataFrame, prefix: str) -> DataFrame:
+        if thinned and how == "left":
+            rows, keys = rows.selectExpr("*", hashed), changes.selectExpr(hashed)
+            rows = possibly_among(rows, keys, "_hash", _FILTER_BLOCKS).drop("_hash")
         return rows.toDF(KEY, *(f"{prefix}_{column}" for column in rows.columns[1:]))
 
     newest = _newest_of_layers(snapshot)
@@ -100,12 +110,17 @@ def merge(snapshot: Snapshot, changes: DataFrame, window_start: str | None = Non
     return MergeCounts(**counts.get)
 
 
-def overwrite(snapshot: Snapshot, rows: DataFrame) -> None:
-    """Make `rows` the current ones of their keys; one with a `_load_count` of 0 removes its key."""
+def overwrite(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """Make `rows` the current ones of their keys, and return them as read from storage.
+
+    A row with a `_load_count` of 0 removes its key.
+    """
     if len(snapshot.folders(_LAYERS)) >= _MAX_LAYERS:
         _fold_layers(snapshot)
     snapshot.append(_LAYERS, rows.selectExpr(*_COLUMNS))
     snapshot.in_step = []
+    layer = snapshot.folders(_LAYERS)[-1]
+    return snapshot.warehouse.spark.read.schema(REQUEST_SCHEMA).parquet(layer.path)
 
 
 def prune(snapshot: Snapshot, window_start: str) -> TableSize:

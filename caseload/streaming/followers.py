@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caseload.models import increments
 from caseload.models.marts import BACKLOG, MARTS, VOLUME
 from caseload.models.staging import with_times
-from caseload.operators.frames import aggregate, only_row
+from caseload.operators.frames import aggregate, literal_rows, only_row, run_together
 from caseload.operators.merge import latest_in_page
 from caseload.quality.lateness import is_late_update
 from caseload.schemas import KEY, PAGE, STAMP
@@ -17,6 +17,7 @@ from caseload.streaming.merge import Merge
 
 _BY_SECOND = DailyTable("backlog_seconds", increments.BACKLOG_BASIS_SCHEMA, increments.BASIS_DAY)
 _BY_DAY = "backlog_days"
+_CLOCK = "backlog_clock"
 
 PAGE_METRICS = DailyTable(
     "page_metrics",
@@ -39,31 +40,61 @@ def follow_daily_volume(snapshot: Snapshot, merge: Merge) -> list[str]:
 def follow_backlog(snapshot: Snapshot, merge: Merge) -> list[str]:
     """Keep the backlog mart equal to a full rebuild, ageing even requests that never arrive.
 
-    Requests are counted by creation second, and those counts summed by day. A batch rewrites the
-    days that it touches, and ageing needs the seconds of only the days that a bucket ends in.
+    Open requests are counted by creation second, and those counts summed by day. A batch rewrites
+    the days that it touches, and ageing needs the seconds of only the days that a bucket ends in.
+    All other requests matter only for the clock, which is kept as one number.
     """
+    spark = snapshot.warehouse.spark
+    by_day, clock = run_together(
+        spark, lambda: _recount_open(snapshot, merge), lambda: _clock_after(snapshot, merge)
+    )
+    snapshot.replace(_CLOCK, literal_rows(spark, [{"clock": clock}], increments.CLOCK_SCHEMA))
+
+    split = increments.split_days(clock or 0)
+    whole_days = by_day.where(~F.expr(increments.BASIS_DAY).isin(split))
+    basis = whole_days.union(_BY_SECOND.read(snapshot, [str(each) for each in split]))
+    snapshot.replace(BACKLOG, increments.backlog_from(basis, clock or 0))
+    return [_BY_DAY, _CLOCK, BACKLOG]
+
+
+def _recount_open(snapshot: Snapshot, merge: Merge) -> DataFrame:
+    """Bring the counts of open requests up to date, and return those by day."""
     grouping, day = increments.backlog_groups, F.expr(increments.BASIS_DAY)
-    if _BY_DAY in merge.in_step:
+    if _CLOCK in merge.in_step:
         touched = _BY_SECOND.days_of(grouping(merge.old_rows).union(grouping(merge.new_rows)))
         counts = _BY_SECOND.read(snapshot, touched)
         _BY_SECOND.replace(snapshot, touched, _counts_after(counts, merge, grouping))
-        by_day = snapshot.read(_BY_DAY, increments.BACKLOG_DAYS_SCHEMA)
+        by_day = snapshot.read(_BY_DAY, increments.BACKLOG_BASIS_SCHEMA)
         by_day = by_day.where(~day.isin([int(each) for each in touched]))
         by_day = by_day.union(increments.backlog_days(_BY_SECOND.read(snapshot, touched)))
     else:
         snapshot.forget(_BY_SECOND.name)
-        counts = increments.count_groups(merge.table, grouping)
+        # Few requests share a second, so they are added up only once, together with the changes.
+        counts = grouping(merge.table).selectExpr("*", "1L AS n_requests")
         _BY_SECOND.append(snapshot, _counts_after(counts, merge, grouping))
         by_day = increments.backlog_days(_BY_SECOND.read(snapshot))
     snapshot.replace(_BY_DAY, by_day)
+    return snapshot.read(_BY_DAY, increments.BACKLOG_BASIS_SCHEMA)
 
-    by_day = snapshot.read(_BY_DAY, increments.BACKLOG_DAYS_SCHEMA)
-    clock = only_row(by_day.selectExpr("coalesce(max(last_second), 0) AS clock"))["clock"]
-    split = increments.split_days(clock)
-    whole_days = by_day.where(~day.isin(split)).drop("last_second")
-    basis = whole_days.union(_BY_SECOND.read(snapshot, [str(each) for each in split]))
-    snapshot.replace(BACKLOG, increments.backlog_from(basis, clock))
-    return [_BY_DAY, BACKLOG]
+
+def _clock_after(snapshot: Snapshot, merge: Merge) -> int | None:
+    """The latest creation after a merge. The table is read again if the latest is dated back."""
+
+    def latest(requests: DataFrame, since: int | None = None) -> int | None:
+        return only_row(increments.latest_creation(requests, since))["clock"]
+
+    if _CLOCK in merge.in_step:
+        before = only_row(snapshot.read(_CLOCK, increments.CLOCK_SCHEMA))["clock"]
+        arrived = latest(merge.new_rows, since=before)
+    else:
+        arrived = latest(merge.new_rows)
+        before = latest(merge.table, since=arrived)
+    if before is None or (arrived is not None and arrived >= before):
+        return arrived
+    if latest(merge.old_rows, since=before) != before:
+        return before
+    unchanged = merge.table.join(merge.old_rows.select(KEY), KEY, "left_anti")
+    return latest(unchanged.unionByName(merge.new_rows))
 
 
 def _counts_after(counts: DataFrame, merge: Merge, grouping: increments.Grouping) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.operators.frames import run_together
-from caseload.operators.merge import collapse_pages, upserted
+from caseload.operators.merge import collapse_pages, count_deliveries, upserted
 from caseload.schemas import KEY, LOAD_COLUMNS, STAMP, VALUE_COLUMNS
 from caseload.storage import request_table, scratch
 from caseload.storage.files import Location
@@ -39,10 +39,16 @@ Follower = Callable[[Snapshot, Merge], Sequence[str]]
 
 
 def plan_merge(snapshot: Snapshot, pages: DataFrame, work: Location | None = None) -> Merge:
-    """What merging `pages` into the request table replaces, and with what, from one scan of it."""
+    """What merging `pages` into the request table replaces, and with what, from one scan of it.
+
+    Only narrow rows meet the table. The whole new rows are worked out when `apply_merge` stores
+    them, so that they are written once.
+    """
     unfollowed = [column for column in VALUE_COLUMNS if column not in _FOLLOWED]
-    matched = request_table.with_old_rows(snapshot, collapse_pages(pages))
+    deliveries = scratch.materialize(count_deliveries(pages), work)
+    matched = request_table.with_old_rows(snapshot, deliveries, thinned=True)
     matched = scratch.materialize(matched.drop(*(f"old_{column}" for column in unfollowed)), work)
+    loads = matched.select(*deliveries.columns, "old__first_loaded_at", "old__load_count")
     return Merge(
         table=request_table.read_requests(snapshot),
         in_step=tuple(snapshot.in_step),
@@ -52,10 +58,15 @@ def plan_merge(snapshot: Snapshot, pages: DataFrame, work: Location | None = Non
             *(f"old_{column} AS {column}" for column in _FOLLOWED),
             *(f"string(NULL) AS {column}" for column in unfollowed),
         ),
-        new_rows=upserted(matched),
+        new_rows=upserted(collapse_pages(pages, loads)),
     )
 
 
+def apply_merge(snapshot: Snapshot, merge: Merge) -> Merge:
+    """Store a planned merge's new rows. The merge that is returned reads them from there."""
+    return merge._replace(new_rows=request_table.overwrite(snapshot, merge.new_rows))
+
+
 def merge_batch(
     snapshot: Snapshot, batch: DataFrame, work: Location, followers: Sequence[Follower] = ()
 ) -> None:
@@ -66,11 +77,9 @@ def merge_batch(
     pages = take_unseen(snapshot, MERGED_PAGES, batch, work, snapshot.warehouse.runs.read())
     if pages is None:
         return
-    merge = plan_merge(snapshot, pages.where(f"{KEY} IS NOT NULL"), work)
-    _, *followed = run_together(
-        snapshot.warehouse.spark,
-        lambda: request_table.overwrite(snapshot, merge.new_rows),
-        *(partial(follower, snapshot, merge) for follower in followers),
+    merge = apply_merge(snapshot, plan_merge(snapshot, pages.where(f"{KEY} IS NOT NULL"), work))
+    followed = run_together(
+        snapshot.warehouse.spark, *(partial(follower, snapshot, merge) for follower in followers)
     )
     snapshot.in_step = [name for names in followed for name in names]
 

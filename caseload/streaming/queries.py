@@ -23,7 +23,7 @@ from caseload.storage import request_table, scratch
 from caseload.storage.warehouse import Warehouse
 from caseload.streaming import followers, update_batches, version_log
 from caseload.streaming.ingest import start_ingesting
-from caseload.streaming.merge import Follower, plan_merge, start_merging
+from caseload.streaming.merge import Follower, apply_merge, plan_merge, start_merging
 
 _PIVOT_CANDIDATES = 101
 
@@ -36,7 +36,12 @@ def _halves(rows: DataFrame, order: Sequence[str]) -> list[DataFrame]:
         return [rows]
     pivot = candidates[len(candidates) // 2]
     is_early = F.struct(*order) < F.struct(*(F.lit(pivot[name]).alias(name) for name in order))
-    return [rows.where(is_early), rows.where(~is_early)]
+    # A scan cannot skip files by a comparison of structs, but it can by the bound that it implies.
+    leading, bound = F.col(order[0]), pivot[order[0]]
+    return [
+        rows.where(is_early & (leading.isNull() | (leading <= bound))),
+        rows.where(~is_early & (F.lit(bound is None) | (leading >= bound))),
+    ]
 
 
 def _stream_pages(
@@ -112,19 +117,16 @@ def daily_volume_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the landed pages as one batch, update the stored volume mart, and list what changed."""
     tables = SavedTables(spark, sf_dir)
     snapshot = tables.restore().snapshot()
-    merge = plan_merge(snapshot, tables.landed_pages())
-
-    def update_mart() -> DataFrame:
-        before = write_model(snapshot, Models(merge.table), VOLUME)
-        recounted = scratch.materialize(
-            increments.recount(before, merge.old_rows, merge.new_rows, increments.volume_groups)
-        )
-        snapshot.replace(VOLUME, increments.counts_after(recounted))
-        return recounted
-
-    recounted, _ = run_together(
-        spark, update_mart, lambda: request_table.overwrite(snapshot, merge.new_rows)
+    planned = plan_merge(snapshot, tables.landed_pages())
+    before, merge = run_together(
+        spark,
+        lambda: write_model(snapshot, Models(planned.table), VOLUME),
+        lambda: apply_merge(snapshot, planned),
     )
+    recounted = scratch.materialize(
+        increments.recount(before, merge.old_rows, merge.new_rows, increments.volume_groups)
+    )
+    snapshot.replace(VOLUME, increments.counts_after(recounted))
     snapshot.in_step = [VOLUME]
     snapshot.commit()
     return recounted.where("n_change != 0")

@@ -14,7 +14,7 @@ from caseload.sources import queries as sources
 from caseload.sources.saved_tables import SavedTables
 from caseload.storage import request_table, scratch
 from caseload.storage.page_lists import MERGED_PAGES, take_unseen
-from caseload.streaming.merge import plan_merge
+from caseload.streaming.merge import apply_merge, plan_merge
 
 
 @pytest.fixture
@@ -84,6 +84,16 @@ def test_a_batch_is_not_gathered_by_run_and_its_followers_do_not_scan_the_table(
     assert "raw_requests" not in plan_of(merge.old_rows.unionByName(merge.new_rows))
 
 
+def test_a_batch_writes_its_long_texts_only_into_the_table(spark, typical_tables, plan_of):
+    tables = SavedTables(spark, typical_tables)
+    snapshot, work = tables.restore().snapshot(), scratch.new_folder(spark, "test")
+    merge = apply_merge(snapshot, plan_merge(snapshot, tables.landed_pages(), work))
+
+    for copy in work.children():
+        assert "descriptor" not in spark.read.parquet(copy.path).columns
+    assert "Exchange" not in plan_of(merge.new_rows)
+
+
 @pytest.mark.parametrize("query", [quality.check_volume, dashboard.dashboard_tiles])
 def test_requests_are_staged_once(spark, typical_tables, plan_of, query):
     assert "raw_requests" not in plan_of(query(spark, typical_tables))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from caseload.models.increments import latest_creation
 from caseload.models.marts import BACKLOG, MARTS, VOLUME
 from caseload.models.model_set import Models
 from caseload.operators.frames import literal_rows
 from caseload.plans.duckdb_sql import REPLAY_LANDED_PAGES_SQL
 from caseload.plans.extract import run_extract
 from caseload.plans.maintenance import prune
-from caseload.schemas import PAGE, PAGE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
+from caseload.schemas import PAGE, PAGE_SCHEMA, REQUEST_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from caseload.sources.feed import TableSource
 from caseload.sources.saved_tables import SavedTables
 from caseload.storage.files import Location
@@ -25,7 +26,7 @@ from caseload.streaming.merge import start_merging
 from caseload.streaming.update_batches import read_profile, start_profiling
 from caseload.streaming.version_log import read_versions, start_version_log
 from tests.compare import assert_matches_sql, assert_same_records, records
-from tests.made_up import NOW, landed, request, stamp, write_parquet
+from tests.made_up import NOW, landed, request, stamp, stored, write_parquet
 
 start_following = partial(start_merging, followers=followers.ALL)
 
@@ -143,6 +144,32 @@ def test_marts_follow_a_clock_that_goes_back_and_a_prune_by_another_job(warehous
     assert_marts_equal_a_rebuild(warehouse)
 
 
+def test_closed_requests_set_the_backlogs_clock_without_being_counted(warehouse):
+    def deliver(*rows: dict) -> float:
+        land(warehouse, *rows)
+        start_merging(warehouse, [followers.follow_backlog]).awaitTermination()
+        snapshot = warehouse.snapshot()
+        assert followers._BY_SECOND.read(snapshot).count() == 1
+        (waiting,) = snapshot.read(BACKLOG, MARTS[BACKLOG].schema).collect()
+        return waiting.max_age_days
+
+    def closed(run_day: int, key: str, day: int) -> dict:
+        return landed(run_day, 1, key, created_date=f"2025-11-{day}T08:00", status="Closed")
+
+    assert deliver(landed(25, 1, "waiting"), closed(25, "a", 20), closed(25, "b", 18)) == 10
+    assert deliver(closed(26, "b", 15)) == 10
+    assert deliver(closed(27, "a", 12)) == 5
+
+
+@pytest.mark.parametrize(
+    "created", ["2025-11-20T23:59:59", "\t2025-11-20", "0001-01-01", "9999-12-31 23:59"]
+)
+def test_the_search_for_the_clock_finds_a_request_at_its_very_bound(spark, created):
+    requests = literal_rows(spark, [stored("a", created_date=created)], REQUEST_SCHEMA)
+    clock = latest_creation(requests).first().clock
+    assert clock is not None and latest_creation(requests, since=clock).first().clock == clock
+
+
 def test_a_running_stream_picks_up_pages_from_a_zone_that_began_empty(warehouse):
     stream = start_merging(warehouse, every="100 milliseconds")
     try:
